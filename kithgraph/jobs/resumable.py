@@ -6,18 +6,17 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kithgraph.operators import ranking, recommend
 from kithgraph.operators.graph import Graph
 from kithgraph.operators.interests import interests
 from kithgraph.plans.links import LabelSpreading
 from kithgraph.plans.parallel import side_by_side
-from kithgraph.plans.scratch import Snapshot, temporary_snapshots, write_measured
+from kithgraph.plans.scratch import write_measured
 from kithgraph.sources import files, text
 from kithgraph.sources.tables import CommitLog
 
-_DONE = "done"
+_ITERATION, _DONE = "iteration-", "done"
 
 
 @dataclass(frozen=True)
@@ -54,42 +53,45 @@ class ResumableRun:
     def start(self, stop_after: int | None = None) -> Progress:
         """Run to the end, or pause once iteration ``stop_after`` is saved."""
         log = CommitLog(self._spark, self._run_path)
-        found = sum(name.startswith("iteration-") for name in log.commits)
+        found = sum(name.startswith(_ITERATION) for name in log.commits)
         if _DONE in log:
             return Progress(found, found, done=True)
-        last = self._iterations if stop_after is None else min(stop_after, self._iterations)
-        self._graph.prepare()
-        with temporary_snapshots():
-            seeds = Snapshot(recommend.seed_candidates(self._graph, interests(self._profiles)), count=F.count("*"))
-            self._claim(log, seeds.metrics["count"])
-            ranks, candidates = self._iterate(log, seeds.rows, found, last)
-            if last < self._iterations:
-                return Progress(found, max(found, last), done=False)
-            self._publish(ranks, candidates)
-        log.commit(_DONE, lambda attempt: None)
-        return Progress(found, last, done=True)
-
-    def _claim(self, log: CommitLog, seed_count: int) -> None:
-        """Note the size of the work on the first start, and refuse to mix in another run later."""
-        work = f"start-{self._graph.vertex_count}-{self._graph.edge_count}-{seed_count}-{self._iterations}"
+        wanted = self._iterations if stop_after is None else min(stop_after, self._iterations)
+        last = max(found, wanted)
+        seeds = self._seeds(log)
+        ranks, labels = self._iterate(log, seeds, found, last)
+        if last == self._iterations:
+            self._publish(ranks, recommend.resolve_labels(labels, seeds))
+            log.commit(_DONE, lambda attempt: None)
+        return Progress(found, last, done=_DONE in log)
+
+    def _seeds(self, log: CommitLog) -> DataFrame:
+        """The starting candidates. The first start saves them, since later iterations hold only labels.
+
+        Their batch is named after the size of the work, so that another run is not mixed in.
+        """
+        name = f"seeds-{self._graph.vertex_count}-{self._graph.edge_count}-{self._iterations}"
         if not log.commits:
             files.refuse_existing(self._spark, *self._outputs)
-            log.commit(work, lambda attempt: None)
-        elif work not in log:
-            raise ValueError(f"{self._run_path} belongs to a run with other inputs or another iteration count")
+        elif name not in log:
+            raise ValueError(f"{self._run_path} belongs to a run with another graph or iteration count")
+        seeds = recommend.label_seeds(recommend.seed_candidates(self._graph, interests(self._profiles)))
+        log.commit(name, lambda attempt: seeds.write.parquet(f"{log.root}/{attempt}"))
+        return self._spark.read.schema(seeds.schema).parquet(log.folder(name))
 
     def _iterate(self, log: CommitLog, seeds: DataFrame, found: int, last: int) -> tuple[DataFrame, DataFrame]:
-        start = {"ranks": ranking.even_start(self._graph), "candidates": LabelSpreading.start(seeds)}
+        start = {"ranks": ranking.even_start(self._graph), "candidates": recommend.starting_labels(seeds)}
 
         def state_after(number: int, part: str) -> DataFrame:
             if not number:
                 return start[part]
-            return self._spark.read.schema(start[part].schema).parquet(f"{log.folder(f'iteration-{number}')}/{part}")
+            folder = log.folder(f"{_ITERATION}{number}")
+            return self._spark.read.schema(start[part].schema).parquet(f"{folder}/{part}")
 
         iteration = ranking.plain_iteration(self._graph)
         dangling = iteration.measure(state_after(found, "ranks"))
         with self._graph.links() as edges, recommend.topic_links(self._graph, seeds) as topic_edges:
-            spreading = recommend.candidate_spreading(topic_edges)
+            spreading = LabelSpreading(topic_edges, recommend.BY_TOPIC)
 
             def save(number: int, attempt: str) -> None:
                 nonlocal dangling
@@ -102,12 +104,13 @@ class ResumableRun:
                 )
 
             for number in range(found + 1, last + 1):
-                log.commit(f"iteration-{number}", partial(save, number))
+                log.commit(f"{_ITERATION}{number}", partial(save, number))
         return state_after(last, "ranks"), state_after(last, "candidates")
 
     def _publish(self, ranks: DataFrame, candidates: DataFrame) -> None:
         """An output appears whole or not at all, so one that an earlier start published is kept."""
-        found = recommend.for_profiled_vertices(self._graph, self._profiles, recommend.best_candidates(candidates))
-        for path, rows in zip(self._outputs, (ranks.select("user_id", "page_rank"), found)):
+        best = recommend.best_candidates(candidates)
+        results = (ranks.select("user_id", "page_rank"), recommend.for_profiled_vertices(self._graph, self._profiles, best))
+        for path, rows in zip(self._outputs, results):
             if not files.exists(self._spark, path):
                 files.publish_folder(self._spark, path, partial(text.write_tsv, rows))

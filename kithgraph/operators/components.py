@@ -5,111 +5,104 @@ All three are exact and run for as many steps as the graph needs.
 
 from __future__ import annotations
 
-import itertools
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithgraph.operators.graph import PAIR, Graph, both_ways, edge_ends, undirected_pairs
 from kithgraph.plans.links import HOPS_PER_SNAPSHOT, LabelSpreading, Links, with_self_links
-from kithgraph.plans.scratch import Snapshot, materialize
-from kithgraph.plans.skew import HotKeys, skew_join, with_group_totals
+from kithgraph.plans.scratch import Loop, Snapshot, materialize
+from kithgraph.plans.skew import skew_join, with_group_totals
 
-_BY_LEADER = ["priority", "leader", "-hops"]
-_DIRECTION = ["outgoing"]
 
+def _shuffled() -> Column:
+    """A label for each id. XXH64 permutes the longs, so labels are unique but in no special order."""
+    return F.xxhash64("user_id")
 
-def _as_leaders(users: DataFrame, phase: int) -> DataFrame:
-    """Each user as its own leader. Hashed priorities keep ordered ids from being a worst case."""
-    labels = {"priority": F.xxhash64(F.lit(phase), "user_id"), "leader": F.col("user_id")}
-    return LabelSpreading.start(users.withColumns(labels))
 
+def _as_own_labels(users: DataFrame) -> DataFrame:
+    return LabelSpreading.start(users.withColumn("label", _shuffled()))
 
-def _name_components(leaders: DataFrame) -> DataFrame:
-    """Add each component's smallest id and its size to ``(user_id, leader)``."""
-    return with_group_totals(leaders, "leader", component_id=(F.min, "user_id"), component_size=(F.sum, F.lit(1)))
 
-
-def _label_both_ends(edges: DataFrame, labels: DataFrame, hot: HotKeys) -> DataFrame:
-    """Add ``follower_label`` and ``followee_label`` from ``(user_id, label)``, dropping other edges."""
+def _label_both_ends(graph: Graph, labels: DataFrame) -> DataFrame:
+    """The edges with ``follower_label`` and ``followee_label``, where ``(user_id, label)`` has both."""
+    edges = graph.edges
     for end in PAIR:
-        edges = hot.join(edges, labels.toDF(end, f"{end}_label"), end)
+        edges = graph.attach(edges, end, labels.toDF("user_id", f"{end}_label"))
     return edges
 
 
-def weak_components(graph: Graph) -> DataFrame:
-    """``(user_id, component_id, component_size)``, ignoring the direction of edges.
+def _weak_labels(graph: Graph) -> DataFrame:
+    """``(user_id, depth, label)``, where the last two are the same throughout a component.
 
-    Each phase lets users pick a leader within a few hops and contracts the graph to the leaders.
-    A chain shrinks by a constant factor per phase, so the phases grow with its logarithm.
+    Users take the greatest label within a few hops, and the graph is contracted to those labels.
+    That shrinks a chain by a constant factor, so the depth grows with its logarithm.
     """
-    edges, users, hot = graph.edges, graph.vertices, graph.hot
-    phases = []
-    for phase in itertools.count():
-        with Links(with_self_links(both_ways(edges.toDF("user_a", "user_b")), users), hot) as links:
-            leaders = LabelSpreading(links, [], _BY_LEADER).run(_as_leaders(users, phase), HOPS_PER_SNAPSHOT)
-        phases.append(leaders.select("user_id", "leader"))
-        between = _label_both_ends(edges, phases[-1], hot).select("follower_label", "followee_label").toDF(*PAIR)
-        contracted = Graph(undirected_pairs(between).select("user_a", "user_b").toDF(*PAIR))
-        if not contracted.edge_count:
-            break
-        edges, users, hot = contracted.edges, contracted.vertices, contracted.hot
-
-    def follow_on(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        joined = skew_join(earlier, later.toDF("leader", "last_leader"), "leader", "left")
-        return joined.select("user_id", F.coalesce("last_leader", "leader").alias("leader"))
-
-    leaders = materialize(reduce(follow_on, reversed(phases)))
-    return _name_components(leaders).select("user_id", "component_id", "component_size")
-
-
-def _trim(links: Links, users: DataFrame) -> DataFrame | None:
-    """The users who may lie on a cycle: those with endless walks both to and from them."""
-    saved, count = None, None
+    ties = with_self_links(both_ways(graph.edges.toDF("user_a", "user_b")), graph.vertices)
+    with Links(ties, graph.hot) as links:
+        labels = LabelSpreading(links).run(_as_own_labels(graph.vertices), HOPS_PER_SNAPSHOT)
+    labels = labels.select("user_id", "label")
+    between = _label_both_ends(graph, labels).select("follower_label", "followee_label")
+    contracted = Graph(between.where("follower_label != followee_label").toDF(*PAIR))
+    if not contracted.edge_count:
+        return labels.select("user_id", F.lit(0).alias("depth"), "label")
+    deeper = _weak_labels(contracted).toDF("label", "depth", "deeper_label")
+    return skew_join(labels, deeper, "label", "left").selectExpr(
+        "user_id", "coalesce(depth + 1, 0) AS depth", "coalesce(deeper_label, label) AS label"
+    )
+
+
+def weak_components(graph: Graph) -> DataFrame:
+    """``(user_id, component_id, component_size)``, ignoring the direction of edges."""
+    users = materialize(_weak_labels(graph).select("user_id", F.struct("depth", "label").alias("component")))
+    named = with_group_totals(users, "component", component_id=(F.min, "user_id"), component_size=(F.sum, F.lit(1)))
+    return named.select("user_id", "component_id", "component_size")
+
+
+def _in_both_directions(users: DataFrame) -> DataFrame:
+    return users.withColumn("outgoing", F.explode(F.lit([True, False])))
+
+
+def _possibly_on_cycles(links: Links, users: DataFrame) -> DataFrame:
+    """The users with endless walks both to and from them, which rules out chains and trees."""
+    loop, count = Loop(), None
     while True:
-        walks = users.withColumn("outgoing", F.explode(F.lit([True, False])))
+        walks = _in_both_directions(users)
         for _ in range(HOPS_PER_SNAPSHOT):
-            moved = links.deliver(walks).where(F.col("target") != F.col("user_id"))
-            walks = moved.select(F.col("target").alias("user_id"), "outgoing").distinct()
-        both_ways_open = walks.groupBy("user_id").count().where(F.col("count") == 2).select("user_id")
-        saved = (saved.advance if saved else Snapshot)(both_ways_open, count=F.count("*"))
-        if not saved.metrics["count"]:
-            return None
-        if saved.metrics["count"] == count:
-            return saved.rows
-        users, count = saved.rows, saved.metrics["count"]
-
-
-def _cycle_leaders(graph: Graph) -> DataFrame:
-    """``(user_id, leader)`` for at least every user who shares a cycle with another.
-
-    Each phase finds the best leader that reaches a user and the best that the user reaches. Where
-    both are the same, the user is in that leader's component. Users who disagree on either cannot
-    share a component, so the edges between them go, and the next phase has less left to do.
+            moved = links.deliver(walks).where("target != user_id")
+            walks = moved.selectExpr("target AS user_id", "outgoing").distinct()
+        open_both_ways = walks.groupBy("user_id").count().where("count = 2").select("user_id")
+        users = loop.save(open_both_ways, count=F.count("*"))
+        if loop.metrics["count"] in (0, count):
+            return users
+        count = loop.metrics["count"]
+
+
+def _cycle_labels(graph: Graph) -> DataFrame:
+    """``(user_id, label)`` for at least every user who shares a cycle with another.
+
+    Each phase finds the greatest label that reaches a user and the greatest that the user reaches.
+    Where both are the same, the user is in that label's component. Users who differ in either
+    cannot share a component, so the edges between them go and the next phase has less to do.
     """
-    found, remaining = [], graph
-    for phase in itertools.count():
-        lanes = remaining.vertices.withColumn("outgoing", F.explode(F.lit([True, False])))
-        arcs = edge_ends(remaining.edges).withColumnRenamed("other", "target")
-        with Links(with_self_links(arcs, lanes), remaining.hot, _DIRECTION) as links:
-            suspects = _trim(links, remaining.vertices) if phase else remaining.vertices
-            if suspects is None:
+    found = []
+    while not found or graph.edge_count:
+        arcs = edge_ends(graph.edges).withColumnRenamed("other", "target")
+        with Links(with_self_links(arcs, _in_both_directions(graph.vertices)), graph.hot, ["outgoing"]) as links:
+            suspects = _possibly_on_cycles(links, graph.vertices) if found else graph.vertices
+            if found and suspects.isEmpty():
                 break
-            seeds = _as_leaders(suspects.withColumn("outgoing", F.explode(F.lit([True, False]))), phase)
-            labels = LabelSpreading(links, _DIRECTION, _BY_LEADER).run(seeds)
+            labels = LabelSpreading(links, ["outgoing"]).run(_as_own_labels(_in_both_directions(suspects)))
         sides = materialize(
             labels.groupBy("user_id").agg(
-                F.max(F.when(F.col("outgoing"), F.col("leader"))).alias("leader"),
-                F.max(F.when(~F.col("outgoing"), F.col("leader"))).alias("reached"),
+                F.max(F.when(F.col("outgoing"), F.col("label"))).alias("label"),
+                F.max(F.when(~F.col("outgoing"), F.col("label"))).alias("reached"),
             )
         )
-        found.append(sides.where(F.col("leader") == F.col("reached")).select("user_id", "leader"))
-        undecided = sides.where(F.col("leader") != F.col("reached")).select("user_id", F.struct("leader", "reached"))
-        inside = _label_both_ends(remaining.edges, undecided, remaining.hot).where("follower_label = followee_label")
-        remaining = Graph(inside.where("follower != followee"))
-        if not remaining.edge_count:
-            break
+        found.append(sides.where("label = reached").select("user_id", "label"))
+        undecided = sides.where("label != reached").select("user_id", F.struct("label", "reached"))
+        graph = Graph(_label_both_ends(graph, undecided).where("follower_label = followee_label AND follower != followee"))
     return reduce(DataFrame.union, found)
 
 
@@ -118,14 +111,18 @@ def strong_components(graph: Graph) -> DataFrame:
 
     A component traps rank if it has edges and none of them leaves it.
     """
-    everyone = graph.vertices.join(_cycle_leaders(graph), "user_id", "left")
-    leaders = materialize(everyone.select("user_id", F.coalesce("leader", "user_id").alias("leader")))
-    exits = _label_both_ends(graph.edges, leaders, graph.hot).groupBy(F.col("follower").alias("user_id"))
-    users = materialize(leaders.join(exits.agg(F.expr("bool_and(follower_label = followee_label) AS stays")), "user_id", "left"))
+    everyone = graph.vertices.join(_cycle_labels(graph), "user_id", "left")
+    labels = materialize(everyone.select("user_id", F.coalesce("label", _shuffled()).alias("label")))
+    stays = F.bool_and(F.col("follower_label") == F.col("followee_label")).alias("stays")
+    exits = _label_both_ends(graph, labels).groupBy(F.col("follower").alias("user_id")).agg(stays)
     named = with_group_totals(
-        users, "leader", component_id=(F.min, "user_id"), component_size=(F.sum, F.lit(1)), closed=(F.min, "stays")
+        materialize(labels.join(exits, "user_id", "left")),
+        "label",
+        component_id=(F.min, "user_id"),
+        component_size=(F.sum, F.lit(1)),
+        traps_rank=(F.min, "stays"),
     )
-    return named.select("user_id", "component_id", "component_size", F.coalesce("closed", F.lit(False)).alias("traps_rank"))
+    return named.select("user_id", "component_id", "component_size", "traps_rank").fillna({"traps_rank": False})
 
 
 def core_numbers(graph: Graph) -> DataFrame:
@@ -141,24 +138,30 @@ def core_numbers(graph: Graph) -> DataFrame:
     own = F.col("target") == F.col("user_id")
     tally = [F.count_if(~own).alias("neighbours"), F.bool_or(own).alias("own")]
     at_least = F.sum("neighbours").over(Window.partitionBy("target").orderBy(F.desc("core")))
-    verdict = [F.max(F.least("core", "at_least")).alias("supported"), F.max(F.when(F.col("own"), F.col("core"))).alias("before")]
+    verdict = [
+        F.max(F.least("core", "at_least")).alias("supported"),
+        F.max(F.when(F.col("own"), F.col("core"))).alias("before"),
+    ]
+    lowest_change = F.min(F.when(F.col("core") < F.col("before"), F.col("core")))
 
     def lower(links: Links, state: DataFrame, floor: int) -> DataFrame:
-        levels = links.deliver(state).groupBy("target", "core").agg(*tally).withColumn("at_least", at_least)
-        users = levels.groupBy("target").agg(*verdict).where("before IS NOT NULL")
-        return users.selectExpr("target AS user_id", f"least(before, greatest(supported, {floor})) AS core", "before")
+        levels = links.deliver(state.select("user_id", "core")).groupBy("target", "core").agg(*tally)
+        users = levels.withColumn("at_least", at_least).groupBy("target").agg(*verdict)
+        return users.where("before IS NOT NULL").selectExpr(
+            "target AS user_id", f"least(before, greatest(supported, {floor})) AS core", "before"
+        )
 
-    state = graph.degrees.select("user_id", (F.col("followers") + F.col("followees")).alias("core"))
-    lowest_change = F.min(F.when(F.col("core") < F.col("before"), F.col("core")))
-    final, floor, spent = [], 0, None
+    state = graph.degrees.selectExpr("user_id", "followers + followees AS core")
+    final, floor, loop = [], 0, Loop()
     with Links(with_self_links(both_ways(undirected_pairs(graph.edges)), graph.vertices), graph.hot) as links:
         while True:
             for _ in range(HOPS_PER_SNAPSHOT):
-                state = lower(links, state.select("user_id", "core"), floor)
-            saved = (spent.advance if spent else Snapshot)(state, floor=lowest_change, least=F.min("core"))
-            floor = saved.metrics["floor"]
+                state = lower(links, state, floor)
+            state = loop.save(state, floor=lowest_change)
+            floor = loop.metrics["floor"]
             if floor is None:
                 break
-            final.append(saved.rows.where(F.col("core") <= floor))
-            state = saved.rows.where(F.col("core") > floor)
-    return reduce(DataFrame.union, final, saved.rows).select("user_id", F.col("core").cast("int").alias("core_number"))
+            final.append(Snapshot(state.where(F.col("core") <= floor)))
+            state = state.where(F.col("core") > floor)
+    everyone = state.union(Snapshot.union(final)) if final else state
+    return everyone.selectExpr("user_id", "int(core) AS core_number")

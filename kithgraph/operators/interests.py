@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.functions.numbers import finite, sum_or_zero
+from kithgraph.functions.numbers import finite, sum_or_zero, total
 from kithgraph.operators.graph import Graph, vertices
 from kithgraph.operators.structure import TOP_USERS
 from kithgraph.plans.literals import as_rows
@@ -59,6 +59,12 @@ def tastes(profiles: DataFrame, threshold: float = INTEREST_THRESHOLD, topics: S
     return merge_profiles(profiles, topics).select("user_id", *flags)
 
 
+def interest_sets(profiles: DataFrame) -> DataFrame:
+    """``(user_id, likes)``: each profiled user's interests as bits, to be intersected with ``&``."""
+    bits = (F.col(topic).cast("int") * 2**position for position, topic in enumerate(TOPICS))
+    return tastes(profiles).select("user_id", total(bits).alias("likes"))
+
+
 def mark_in_graph(users: DataFrame, follows: DataFrame) -> DataFrame:
     """Add ``in_graph``: whether ``user_id`` is at either end of an edge."""
     members = vertices(follows).withColumn("in_graph", F.lit(True))

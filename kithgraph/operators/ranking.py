@@ -21,7 +21,7 @@ from kithgraph.plans.links import Links
 from kithgraph.plans.literals import small_table
 from kithgraph.plans.ordering import top_overall
 from kithgraph.plans.parallel import side_by_side
-from kithgraph.plans.scratch import Snapshot, materialize
+from kithgraph.plans.scratch import Loop, Snapshot, materialize
 
 ITERATIONS = 10
 DAMPING = 0.85
@@ -97,14 +97,13 @@ def _iterate(
     if track_change:
         change = F.abs(F.col("page_rank") - F.col("previous"))
         measures.update(total_change=sum_or_zero(change), max_change=F.max(change), total_rank=F.sum("page_rank"))
-    history, saved = [iteration.measure(state)], None
+    history, loop = [iteration.measure(state)], Loop()
     with graph.links() as links:
         while graph.vertex_count and not finished(history):
             if track_change:
                 state = state.withColumn("previous", F.col("page_rank"))
-            saved = (saved.advance if saved else Snapshot)(iteration.step(links, state, history[-1]), **measures)
-            state = saved.rows
-            history.append(saved.metrics)
+            state = loop.save(iteration.step(links, state, history[-1]), **measures)
+            history.append(loop.metrics)
     return state, history
 
 
@@ -229,14 +228,14 @@ def personalized_pagerank(
     shares = graph.attach(graph.arcs(), "user_id", graph.degrees.select("user_id", "followees"))
     passed_on = F.sum(damping * F.col("page_rank") / F.col("followees")).alias("page_rank")
     returning = ((1 - F.coalesce("arrived", F.lit(0.0))) / F.col("size")).alias("page_rank")
-    state, saved = restarts.select("list_name", "user_id", (1 / F.col("size")).alias("page_rank")), None
+    state, loop = restarts.select("list_name", "user_id", (1 / F.col("size")).alias("page_rank")), Loop()
     with Links(shares, graph.hot) as links:
         for _ in range(iterations):
             arriving = links.deliver(state).groupBy("list_name", F.col("target").alias("user_id")).agg(passed_on)
-            saved = (saved.advance if saved else Snapshot)(arriving)
-            totals = saved.rows.groupBy("list_name").agg(F.sum("page_rank").alias("arrived"))
+            arrived = loop.save(arriving)
+            totals = arrived.groupBy("list_name").agg(F.sum("page_rank").alias("arrived"))
             returned = restarts.join(totals, "list_name", "left").select("list_name", "user_id", returning)
-            state = saved.rows.unionByName(returned)
+            state = arrived.unionByName(returned)
     return state.groupBy("list_name", "user_id").agg(F.sum("page_rank").alias("page_rank"))
 
 
@@ -252,20 +251,20 @@ def hubs_and_authorities(graph: Graph, iterations: int = ITERATIONS) -> DataFram
         arriving = links.deliver(scores).groupBy(F.col("target").alias("user_id"))
         return arriving.agg(F.sum("score").alias("score"))
 
-    def scaled(saved: Snapshot, name: str = "score") -> DataFrame:
-        return saved.rows.select("user_id", (F.col("score") / (saved.metrics["total"] or 1.0)).alias(name))
+    def scaled(loop: Loop, scores: DataFrame) -> DataFrame:
+        saved = loop.save(scores, total=F.sum("score"))
+        return saved.withColumn("score", F.col("score") / (loop.metrics["total"] or 1.0))
 
-    hubs, saved = graph.vertices.withColumn("score", F.lit(1.0)), None
+    hubs, loop = graph.vertices.withColumn("score", F.lit(1.0)), Loop()
     with graph.links() as forward, graph.links(backward=True) as backward:
         for remaining in reversed(range(iterations)):
             authorities = push(forward, hubs)
             if remaining % 3 == 0:
-                saved = (saved.advance if saved else Snapshot)(authorities, total=F.sum("score"))
-                authorities = scaled(saved)
+                authorities = scaled(loop, authorities)
             hubs = push(backward, authorities)
-        last_hubs = Snapshot(hubs, total=F.sum("score"))
-    scores = graph.vertices.join(scaled(saved, "authority"), "user_id", "left")
-    return scores.join(scaled(last_hubs, "hub"), "user_id", "left").fillna(0.0, ["authority", "hub"])
+        hubs = scaled(Loop(), hubs)
+    scores = graph.vertices.join(authorities.toDF("user_id", "authority"), "user_id", "left")
+    return scores.join(hubs.toDF("user_id", "hub"), "user_id", "left").fillna(0.0, ["authority", "hub"])
 
 
 def ranked_vs_followed(graph: Graph, ranks: DataFrame, count: int = TOP_USERS) -> DataFrame:

@@ -9,6 +9,7 @@ from kithgraph.functions.numbers import sum_or_zero
 from kithgraph.operators.graph import (
     PAIR,
     Graph,
+    both_ways,
     complete_pairs,
     degrees_of,
     distinct_edges,
@@ -71,6 +72,12 @@ def mutual_follows(follows: DataFrame) -> DataFrame:
     return undirected_pairs(follows).where("mutual").select("user_a", "user_b")
 
 
+def with_friend_counts(graph: Graph) -> DataFrame:
+    """Each vertex's degrees and its number of ``friends``, the users it shares a mutual follow with."""
+    friends = both_ways(mutual_follows(graph.edges)).groupBy("user_id").agg(F.count("*").alias("friends"))
+    return graph.degrees.join(friends, "user_id", "left").fillna({"friends": 0})
+
+
 def health_summary(follows: DataFrame) -> DataFrame:
     """One row on a crawl: its size, nulls and repeats, reciprocity, dead ends and top degrees.
 

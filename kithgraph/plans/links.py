@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.plans.scratch import Snapshot
+from kithgraph.plans.scratch import Loop
 from kithgraph.plans.skew import SALT, HotKeys
 
 HOPS_PER_SNAPSHOT = 5
@@ -52,48 +52,54 @@ def with_self_links(links: DataFrame, users: DataFrame) -> DataFrame:
     return others.unionByName(users.withColumn("target", F.col("user_id")))
 
 
+def repeat(step: Callable[[DataFrame], DataFrame], state: DataFrame, times: int) -> DataFrame:
+    """Apply a step that reads its state once, cutting the lineage every few steps and at the end."""
+    loop = Loop()
+    for done in range(1, times + 1):
+        state = step(state)
+        if done % HOPS_PER_SNAPSHOT == 0 or done == times:
+            state = loop.save(state)
+    return state
+
+
 class LabelSpreading:
-    """Hop by hop, every user keeps the best label that it holds or is offered.
+    """Hop by hop, every user keeps the greatest ``label`` that it holds or is offered.
 
-    ``order`` names the columns of a label, most significant first. The greater value wins, or the
-    smaller one for an integer column written as ``"-name"``. It must include ``"-hops"``, the
-    distance that a label has travelled. Only labels that are new to a user are offered on.
-    ``links`` must include self links.
+    With ``first_stays``, a user who holds a label keeps it, as in a breadth-first search. A label
+    is a single long, because Spark aggregates those in a hash table but has to sort for a struct.
+    Only labels that are new to a user are offered on. ``links`` must include self links.
     """
 
-    def __init__(self, links: Links, lanes: Sequence[str], order: Sequence[str]):
+    def __init__(self, links: Links, lanes: Sequence[str] = (), first_stays: bool = False):
         self._links = links
         own = F.col("target") == F.col("user_id")
-        offered = {"hops": F.when(own, F.col("hops")).otherwise(F.col("hops") + 1)}
-        packed, unpacked = [], []
-        for term in order:
-            name = term.removeprefix("-")
-            orient = F.bitwise_not if term.startswith("-") else lambda value: value
-            packed.append(orient(offered.get(name, F.col(name))).alias(name))
-            unpacked.append(orient(F.col(f"best.{name}")).alias(name))
+        held = F.max(F.when(own, F.col("label")))
+        fresh = held.isNull() if first_stays else ~held.eqNullSafe(F.max("label"))
         self._is_offer = own | F.col("fresh")
         self._receiver = [F.col("target").alias("user_id"), *lanes]
-        self._best = F.max(F.struct(*packed, (~own).alias("fresh"))).alias("best")
-        self._state = ["user_id", *lanes, *unpacked, "best.fresh"]
+        self._outcome = [
+            F.when(fresh, F.max("label")).otherwise(held).alias("label"),
+            F.when(fresh, F.max("hops") + 1).otherwise(F.max(F.when(own, F.col("hops")))).alias("hops"),
+            fresh.alias("fresh"),
+        ]
 
     @staticmethod
     def start(seeds: DataFrame) -> DataFrame:
-        """The state before the first hop, from one row per user, lane and starting label."""
+        """The state before the first hop, from rows of ``user_id``, the lanes and ``label``."""
         return seeds.withColumns({"hops": F.lit(0), "fresh": F.lit(True)})
 
     def step(self, state: DataFrame) -> DataFrame:
-        """The state one hop later; ``fresh`` marks the labels that have just arrived."""
-        offers = self._links.deliver(state).where(self._is_offer)
-        return offers.groupBy(*self._receiver).agg(self._best).select(*self._state)
+        """The state one hop later. ``hops`` is how far a label came, ``fresh`` whether it just did."""
+        return self._links.deliver(state).where(self._is_offer).groupBy(*self._receiver).agg(*self._outcome)
 
     def run(self, state: DataFrame, hops: int | None = None) -> DataFrame:
         """The state after ``hops`` hops, or once nothing changes if there is no limit."""
-        saved, done = None, 0
-        while True:
+        loop, done = Loop(), 0
+        while done != hops:
             stride = HOPS_PER_SNAPSHOT if hops is None else min(HOPS_PER_SNAPSHOT, hops - done)
             for _ in range(stride):
                 state = self.step(state)
-            saved = (saved.advance if saved else Snapshot)(state, moving=F.bool_or("fresh"))
-            state, done = saved.rows, done + stride
-            if done == hops or not saved.metrics["moving"]:
-                return state
+            state, done = loop.save(state, moving=F.bool_or("fresh")), done + stride
+            if not loop.metrics["moving"]:
+                break
+        return state

@@ -62,7 +62,7 @@ def write_measured(rows: DataFrame, folder: str, metrics: dict[str, Column]) ->
 class Snapshot:
     """Rows written to the shared folder, with any aggregates named as keyword arguments.
 
-    ``Snapshot(ranks, mass=F.sum("rank"))`` runs one job. Afterwards ``rows`` reads the written
+    ``Snapshot(ranks, mass=F.sum("rank"))`` runs one query. Afterwards ``rows`` reads the written
     table and ``metrics["mass"]`` holds the sum.
     """
 
@@ -74,17 +74,12 @@ class Snapshot:
         if (scope := _scope.get()) is not None:
             scope.append(self)
 
-    def advance(self, rows: DataFrame, /, **metrics: Column) -> Snapshot:
-        """Write the next state of a loop and discard this one, so that scratch space stays flat."""
-        successor = Snapshot(rows, **metrics)
-        self.discard()
-        return successor
-
     @staticmethod
     def union(snapshots: Sequence[Snapshot]) -> DataFrame:
         """The rows of snapshots that share a schema, as a single scan."""
         first = snapshots[0].rows
-        return first.sparkSession.read.schema(first.schema).parquet(*(saved._folder for saved in snapshots))
+        folders = (snapshot._folder for snapshot in snapshots)
+        return first.sparkSession.read.schema(first.schema).parquet(*folders)
 
     def discard(self) -> None:
         """Remove the folder that this snapshot wrote. Its rows cannot be read afterwards."""
@@ -97,6 +92,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Snapshot(rows).rows
 
 
+class Loop:
+    """The changing state of a loop. Only the latest is kept, so scratch space stays flat."""
+
+    def __init__(self) -> None:
+        self._latest: Snapshot | None = None
+        self.metrics: dict[str, Any] = {}
+
+    def save(self, state: DataFrame, /, **metrics: Column) -> DataFrame:
+        """Write the next state, take its :attr:`metrics`, and return it without its lineage."""
+        earlier, self._latest = self._latest, Snapshot(state, **metrics)
+        if earlier:
+            earlier.discard()
+        self.metrics = self._latest.metrics
+        return self._latest.rows
+
+
 @contextmanager
 def temporary_snapshots() -> Iterator[None]:
     """Discard, on leaving, the snapshots taken inside. Results must be written before then.
