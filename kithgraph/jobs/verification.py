@@ -32,10 +32,14 @@ class Verification:
         """Whether nothing at all was reported."""
         return not (self.user_count or self.unreadable_count)
 
+    def describe(self) -> str:
+        """The outcome in one sentence."""
+        return f"{self.user_count} users disagree and {self.unreadable_count} lines name no user."
+
     def raise_if_failed(self) -> None:
         """Raise :class:`VerificationError` unless the check passed."""
         if not self.passed:
-            raise VerificationError(f"{self.user_count} users disagree and {self.unreadable_count} lines name no user")
+            raise VerificationError(self.describe())
 
 
 def _verify(

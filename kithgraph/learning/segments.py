@@ -20,7 +20,7 @@ MIN_PARTITIONS = 8
 
 
 def _learn_centres(points: Snapshot, topics: Sequence[str], segments: int, starts: int) -> list[list[float]]:
-    """The best of several k-means runs.
+    """The centres of the best of ``starts`` k-means runs.
 
     MLlib seeds its draws per partition, so the points are laid out in a way that depends on nothing
     but themselves. That makes the centres the same for the same input.
@@ -29,7 +29,7 @@ def _learn_centres(points: Snapshot, topics: Sequence[str], segments: int, start
     laid_out = points.rows.repartition(partitions, "user_id").sortWithinPartitions("user_id")
     vectors = laid_out.select(array_to_vector(F.array(*topics)).alias("features")).persist()
     try:
-        runs = [KMeans(k=segments, seed=seed, maxIter=30, tol=0.01).fit(vectors) for seed in range(starts)]
+        runs = [KMeans(k=segments, seed=seed, maxIter=20, tol=0.02).fit(vectors) for seed in range(starts)]
     finally:
         vectors.unpersist()
     best = min(runs, key=lambda run: float(f"{run.summary.trainingCost:.{DIGITS}e}"))
@@ -37,7 +37,7 @@ def _learn_centres(points: Snapshot, topics: Sequence[str], segments: int, start
 
 
 def interest_clusters(
-    profiles: DataFrame, segments: int = 8, starts: int = 3, topics: Sequence[str] = TOPICS
+    profiles: DataFrame, segments: int = 8, starts: int = 1, topics: Sequence[str] = TOPICS
 ) -> DataFrame:
     """``user_id``, its ``segment`` and the segment's ``centre_<topic>``, by k-means.
 

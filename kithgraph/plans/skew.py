@@ -91,11 +91,12 @@ class HotKeys:
         """Join skewed rows to a lookup that has few rows per key.
 
         The first column of ``on`` is the one that can be hot. Each lookup row may be seen several
-        times, so ``how`` must be an inner, left, semi or anti join.
+        times, so ``how`` must be an inner, left, semi or anti join. The columns of ``rows`` come first.
         """
         on = [on] if isinstance(on, str) else on
         scattered, replicated = self.scatter(rows, on[0]), self.replicate(lookup, on[0])
-        return scattered.join(replicated, self.salted(on), how).drop(SALT)
+        joined = scattered.join(replicated, self.salted(on), how)
+        return joined.select(*rows.columns, *(name for name in joined.columns if name not in scattered.columns))
 
 
 def skew_join(

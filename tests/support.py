@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from kithgraph.sources.dataset import SCHEMAS
@@ -21,7 +22,10 @@ def local_session(checkpoint_dir: Path) -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
+        .config("spark.buffer.pageSize", "2m")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.codegen.useIdInClassName", "false")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.checkpoint.dir", str(checkpoint_dir))
         .getOrCreate()
@@ -35,6 +39,23 @@ def scale_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
+def read_rows(data_dir: str, name: str) -> list[tuple]:
+    """A table of a dataset as tuples, with timestamps in UTC."""
+    return rows_of(pq.read_table(f"{data_dir}/{name}.parquet"))
+
+
+def write_lines(path: Path, *lines: str) -> str:
+    """Write a text file, creating its folder, and return its path."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("\n".join(lines) + "\n", encoding="utf-8")
+    return str(path)
+
+
+def written_lines(folder: Path) -> list[str]:
+    """The lines of a folder that Spark wrote, in order."""
+    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a dataset."""
     with duckdb.connect() as connection:
