@@ -19,6 +19,7 @@ from kithgraph.operators.graph import PAIR, distinct_edges
 from kithgraph.operators.interests import TOPICS, merge_profiles
 from kithgraph.operators.recommend import recommendation_changes
 from kithgraph.plans.scratch import Snapshot, temporary_snapshots
+from kithgraph.plans.skew import keep_keys
 from kithgraph.sources import files
 from kithgraph.sources.tables import BatchTable
 
@@ -53,7 +54,7 @@ class EdgeTable:
     def follower_gains(self, name: str) -> DataFrame:
         """``(user_id, gain)``: by how much an applied batch changed each follower count."""
         batch = self._table.batch(name)
-        earlier = self._table.stored(before=name).join(batch.select(*PAIR), list(PAIR), "left_semi")
+        earlier = keep_keys(self._table.stored(before=name), batch.select(*PAIR))
         change = F.struct(*changes.EVENT_ORDER, F.col("following").cast("int").alias("edge"))
         was = F.coalesce(F.max(F.when(F.col("earlier"), change))["edge"], F.lit(0))
         pairs = earlier.withColumn("earlier", F.lit(True)).unionByName(batch, allowMissingColumns=True).groupBy(*PAIR)

@@ -1,18 +1,18 @@
-"""How the graph hangs together: weak and strong components, and cores.
+"""How the graph hangs together: weak and strong components.
 
-All three are exact and run for as many steps as the graph needs.
+Both are exact and run for as many steps as the graph needs.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.operators.graph import PAIR, Graph, both_ways, edge_ends, undirected_pairs
+from kithgraph.operators.graph import PAIR, Graph, both_ways, edge_ends
 from kithgraph.plans.links import HOPS_PER_SNAPSHOT, LabelSpreading, Links, with_self_links
-from kithgraph.plans.scratch import Loop, Snapshot, materialize
+from kithgraph.plans.scratch import Loop, materialize
 from kithgraph.plans.skew import skew_join, with_group_totals
 
 
@@ -123,45 +123,3 @@ def strong_components(graph: Graph) -> DataFrame:
         traps_rank=(F.min, "stays"),
     )
     return named.select("user_id", "component_id", "component_size", "traps_rank").fillna({"traps_rank": False})
-
-
-def core_numbers(graph: Graph) -> DataFrame:
-    """``(user_id, core_number)``: the densest k-core that holds each user, ignoring direction.
-
-    Estimates start at the degree and fall to the h-index of the neighbours' estimates until none
-    changes (Montresor et al., "Distributed k-Core Decomposition", 2013). Neighbours are counted per
-    estimate, of which there are at most 2 * sqrt(E), so no user's window is large.
-
-    No estimate can later fall below the lowest one that has just changed. Users at or below that
-    floor are final and leave the loop.
-    """
-    own = F.col("target") == F.col("user_id")
-    tally = [F.count_if(~own).alias("neighbours"), F.bool_or(own).alias("own")]
-    at_least = F.sum("neighbours").over(Window.partitionBy("target").orderBy(F.desc("core")))
-    verdict = [
-        F.max(F.least("core", "at_least")).alias("supported"),
-        F.max(F.when(F.col("own"), F.col("core"))).alias("before"),
-    ]
-    lowest_change = F.min(F.when(F.col("core") < F.col("before"), F.col("core")))
-
-    def lower(links: Links, state: DataFrame, floor: int) -> DataFrame:
-        levels = links.deliver(state.select("user_id", "core")).groupBy("target", "core").agg(*tally)
-        users = levels.withColumn("at_least", at_least).groupBy("target").agg(*verdict)
-        return users.where("before IS NOT NULL").selectExpr(
-            "target AS user_id", f"least(before, greatest(supported, {floor})) AS core", "before"
-        )
-
-    state = graph.degrees.selectExpr("user_id", "followers + followees AS core")
-    final, floor, loop = [], 0, Loop()
-    with Links(with_self_links(both_ways(undirected_pairs(graph.edges)), graph.vertices), graph.hot) as links:
-        while True:
-            for _ in range(HOPS_PER_SNAPSHOT):
-                state = lower(links, state, floor)
-            state = loop.save(state, floor=lowest_change)
-            floor = loop.metrics["floor"]
-            if floor is None:
-                break
-            final.append(Snapshot(state.where(F.col("core") <= floor)))
-            state = state.where(F.col("core") > floor)
-    everyone = state.union(Snapshot.union(final)) if final else state
-    return everyone.selectExpr("user_id", "int(core) AS core_number")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kithgraph.plans.scratch import materialize
+from kithgraph.plans.scratch import Snapshot
 from kithgraph.plans.skew import Fold, HotKeys
 
 Order = Sequence[Column | str]
@@ -41,15 +41,16 @@ def _running_by_range(
 
     The ranges are written first because Spark draws their bounds anew in every job.
     """
-    ranged = materialize(
-        rows.repartitionByRange(*group, *order).withColumns({"_range": F.spark_partition_id(), "_value": value})
-    )
+    placed = rows.repartitionByRange(*group, *order).withColumns({"_range": F.spark_partition_id(), "_value": value})
+    saved = Snapshot(placed, last_range=F.max("_range"))
+    ranged = saved.rows
     earlier_ranges = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     totals = ranged.groupBy(*group, "_range").agg(fold("_value").alias("_value"))
     carried = totals.withColumns({"_value": fold("_value").over(earlier_ranges), "_carried": F.lit(True)})
     in_range = Window.partitionBy(*group, "_range").orderBy(F.desc("_carried"), *order)
     return (
         ranged.unionByName(carried, allowMissingColumns=True)
+        .repartitionById((saved.metrics["last_range"] or 0) + 1, "_range")
         .withColumn(name, fold("_value").over(in_range.rowsBetween(Window.unboundedPreceding, last)))
         .where(F.col("_carried").isNull())
         .select(*rows.columns, name)

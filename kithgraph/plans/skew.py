@@ -13,19 +13,29 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kithgraph.plans.scratch import Snapshot
+
 SALT = "_salt"
 ROWS_PER_PARTITION = 1_000_000
 MIN_HOT_ROWS = 2_000
+BROADCAST_KEYS = 1_000_000
+
+# Salts are hashed to partitions. Several per partition even out the collisions.
+SALTS_PER_PARTITION = 4
 
 # An aggregate that can be applied again to its own partial results: a sum, minimum or maximum.
 Fold = Callable[[Column | str], Column]
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def partitions_for(spark: SparkSession, row_count: int) -> int:
     """The session's shuffle partitions, or fewer if the rows could not keep that many busy."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     useful = max(spark.sparkContext.defaultParallelism, math.ceil(row_count / ROWS_PER_PARTITION))
-    return min(configured, useful)
+    return min(shuffle_partitions(spark), useful)
 
 
 def fair_share(row_count: int, partitions: int) -> int:
@@ -48,9 +58,8 @@ class HotKeys:
     def find(cls, rows: DataFrame, *key: str) -> HotKeys:
         """Count the rows per key, with map-side combining, and keep the hot ones."""
         spark = rows.sparkSession
-        most = int(spark.conf.get("spark.sql.shuffle.partitions"))
         counts = rows.select(F.xxhash64(*key).alias("hash")).rollup("hash").count()
-        largest = counts.orderBy(F.desc("count")).take(most + 1)
+        largest = counts.orderBy(F.desc("count")).take(shuffle_partitions(spark) + 1)
         row_count = largest[0]["count"] if largest else 0
         partitions = partitions_for(spark, row_count)
         share = fair_share(row_count, partitions)
@@ -60,6 +69,10 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
+    @property
+    def _salts(self) -> int:
+        return self.partitions * SALTS_PER_PARTITION
+
     def holds(self, *key: str) -> Column:
         """True for the rows of a hot key."""
         return F.xxhash64(*key).isin(*self.hashes)
@@ -71,14 +84,14 @@ class HotKeys:
         """
         if not self:
             return rows
-        dealt = F.pmod(F.xxhash64(*rows.columns), F.lit(self.partitions)).cast("int")
+        dealt = F.pmod(F.xxhash64(*rows.columns), F.lit(self._salts)).cast("int")
         return rows.withColumn(SALT, F.when(self.holds(key), dealt).otherwise(0))
 
     def replicate(self, lookup: DataFrame, key: str) -> DataFrame:
         """Repeat the lookup rows of each hot key once per salt."""
         if not self:
             return lookup
-        last = F.when(self.holds(key), self.partitions - 1).otherwise(0)
+        last = F.when(self.holds(key), self._salts - 1).otherwise(0)
         return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
     def salted(self, on: Sequence[str]) -> list[str]:
@@ -106,6 +119,18 @@ def skew_join(
     return HotKeys.find(rows, on if isinstance(on, str) else on[0]).join(rows, lookup, on, how)
 
 
+def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose values in the columns of ``keys``, all of them ids, occur there.
+
+    The keys are counted first. Up to a million are broadcast, so that the rows are not shuffled at
+    all; more take a salted join.
+    """
+    distinct = Snapshot(keys.distinct(), count=F.count("*"))
+    if distinct.metrics["count"] > BROADCAST_KEYS:
+        return skew_join(rows, distinct.rows, keys.columns, "left_semi")
+    return rows.join(F.broadcast(distinct.rows), keys.columns, "left_semi").select(*rows.columns)
+
+
 def with_group_totals(
     users: DataFrame, group: str, **totals: tuple[Fold, Column | str]
 ) -> DataFrame:
@@ -114,7 +139,7 @@ def with_group_totals(
     Each total is given as ``name=(F.sum, column)``. Groups are cut into parts by ``user_id``; only
     the parts' totals meet in a window, and each part is joined to its own copy of the result.
     """
-    parts = int(users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = shuffle_partitions(users.sparkSession) * SALTS_PER_PARTITION
     salted = users.withColumn(SALT, F.pmod(F.xxhash64("user_id"), F.lit(parts)))
     partial = salted.groupBy(group, SALT).agg(*(fold(value).alias(name) for name, (fold, value) in totals.items()))
     whole = partial.withColumns({name: fold(name).over(Window.partitionBy(group)) for name, (fold, _) in totals.items()})

@@ -144,7 +144,7 @@ class DatedTable:
         days = sorted(row[0] for row in rows.select(F.unix_date(self._date)).distinct().collect())
 
         def append(attempt: str) -> None:
-            new = rows.distinct().join(self.read(days), self._id, "left_anti").hint("rebalance", self._date)
+            new = rows.distinct().join(self.read(days), self._id, "left_anti")
             new.withColumn("attempt", F.lit(attempt)).write.partitionBy(self._date, "attempt").parquet(self._log.root, "append")
 
         if days:

@@ -19,7 +19,7 @@ from kithgraph.operators.graph import PAIR
 from kithgraph.operators.interests import tastes
 from kithgraph.plans.ordering import top_per_group
 from kithgraph.plans.scratch import materialize
-from kithgraph.plans.skew import skew_join
+from kithgraph.plans.skew import keep_keys
 from kithgraph.sources.dataset import SCHEMAS
 from kithgraph.sources.tables import BatchTable, DatedTable
 from kithgraph.streaming.base import EventJob
@@ -106,9 +106,9 @@ class FollowBacks(_FollowsJob):
     schema = "event_id long, follower long, followee long, event_time timestamp, back_time timestamp, back_event_id long"
 
     def derive(self, new: DataFrame, days: list[int]) -> DataFrame:
-        pair = F.struct(F.least(*PAIR), F.greatest(*PAIR)).cast("struct<user_a: long, user_b: long>").alias("pair")
-        nearby = self.follows.read(_and_next_to(days)).select("*", pair)
-        return activity.follow_backs(materialize(skew_join(nearby, new.select(pair).distinct(), "pair", "left_semi").drop("pair")))
+        """Only the pairs with a new follow, in either direction, can have a new answer."""
+        pairs = new.select(*PAIR).union(new.select(*reversed(PAIR)))
+        return activity.follow_backs(keep_keys(self.follows.read(_and_next_to(days)), pairs))
 
     def fold(self, rows: DataFrame) -> DataFrame:
         """An answer can only be displaced by an earlier one that arrives late."""
@@ -128,11 +128,11 @@ class FollowBursts(_FollowsJob):
 
     def derive(self, new: DataFrame, days: list[int]) -> DataFrame:
         """New follows can join sessions. A short one lies within a day of them; a long one is stored."""
-        active, nearby = new.select("follower").distinct(), _and_next_to(days)
+        active, nearby = new.select("follower"), _and_next_to(days)
         spanned = F.sequence(slot_of("burst_start", DAY), slot_of("burst_end", DAY))
         adjoining = self.results.stored().where(F.arrays_overlap(spanned, F.lit(nearby))).join(active, "follower", "left_semi")
         needed = {*nearby, *(row[0] for row in adjoining.select(F.explode(spanned)).distinct().collect())}
-        sessions = activity.follow_sessions(skew_join(self.follows.read(needed), active, "follower", "left_semi"))
+        sessions = activity.follow_sessions(keep_keys(self.follows.read(needed), active))
         return sessions.where(F.col("follow_count") >= self.MIN_FOLLOWS)
 
     def fold(self, rows: DataFrame) -> DataFrame:
