@@ -57,7 +57,7 @@ def _resume(
 def _analyse(spark: SparkSession, analysis: str, data_dir: str, output_path: str) -> None:
     """Run a ready-made analysis on a dataset folder and write its result to a new Parquet folder."""
     files.refuse_existing(spark, output_path)
-    files.publish_folder(spark, output_path, ANALYSES[analysis](spark, data_dir).write.parquet)
+    files.write_parquet(ANALYSES[analysis](spark, data_dir), output_path)
 
 
 def _catch_up(spark: SparkSession, stream: str, inbox: str, folder: str) -> None:

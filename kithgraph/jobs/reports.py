@@ -35,8 +35,7 @@ def top_followed_text_job(
     """Write ``user TAB followers`` for the most-followed users to a new folder, most followed first."""
     files.refuse_existing(spark, output_path)
     top = structure.top_followed(text.read_edges(spark, graph_path, strict), count)
-    in_order = top.sortWithinPartitions("place").select("user_id", "followers")
-    files.publish_folder(spark, output_path, lambda draft: text.write_tsv(in_order, draft))
+    text.write_tsv(top.sortWithinPartitions("place").select("user_id", "followers"), output_path)
 
 
 def top_followed_parquet_job(
@@ -47,8 +46,7 @@ def top_followed_parquet_job(
     Ids stay text and are compared as they stand, so this also serves graphs keyed by user names.
     """
     counts = text.read_text_edges(spark, graph_path).distinct().groupBy("followee").count()
-    top = counts.orderBy(F.desc("count"), "followee").limit(count)
-    files.publish_folder(spark, output_path, top.write.parquet)
+    files.write_parquet(counts.orderBy(F.desc("count"), "followee").limit(count), output_path)
 
 
 def rank_and_recommend_job(
@@ -71,8 +69,8 @@ def rank_and_recommend_job(
         graph = Graph(text.read_edges(spark, graph_path, strict))
         profiles = materialize(text.read_profiles(spark, topics_path, strict=strict))
         ranks, recommendations = rank_and_recommend(graph, profiles, iterations)
-        files.publish_folder(spark, ranks_path, lambda draft: text.write_tsv(ranks, draft))
-        files.publish_folder(spark, recommendations_path, lambda draft: text.write_tsv(recommendations, draft, null_text))
+        text.write_tsv(ranks, ranks_path)
+        text.write_tsv(recommendations, recommendations_path, null_text)
 
 
 def export_dense_graph(graph: Graph, output_path: str) -> None:
@@ -81,13 +79,10 @@ def export_dense_graph(graph: Graph, output_path: str) -> None:
     ``ids`` is a Parquet table ``(user_id, dense_id)``; ``adjacency`` has the lines
     ``dense_id TAB followee_list``.
     """
-
-    def write(draft: str) -> None:
-        ids = structure.dense_ids(graph)
-        ids.write.parquet(f"{draft}/{DENSE_IDS_FOLDER}")
-        text.write_tsv(structure.adjacency_lists(graph, ids).drop("user_id"), f"{draft}/{ADJACENCY_FOLDER}")
-
-    files.publish_folder(graph.spark, output_path, write)
+    files.refuse_existing(graph.spark, output_path)
+    ids = structure.dense_ids(graph)
+    files.write_parquet(ids, f"{output_path}/{DENSE_IDS_FOLDER}")
+    text.write_tsv(structure.adjacency_lists(graph, ids).drop("user_id"), f"{output_path}/{ADJACENCY_FOLDER}")
 
 
 def read_dense_graph(spark: SparkSession, path: str) -> DataFrame:

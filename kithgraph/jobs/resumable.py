@@ -109,8 +109,7 @@ class ResumableRun:
 
     def _publish(self, ranks: DataFrame, candidates: DataFrame) -> None:
         """An output appears whole or not at all, so one that an earlier start published is kept."""
-        best = recommend.best_candidates(candidates)
-        results = (ranks.select("user_id", "page_rank"), recommend.for_profiled_vertices(self._graph, self._profiles, best))
-        for path, rows in zip(self._outputs, results):
+        found = recommend.for_profiled_vertices(self._graph, self._profiles, recommend.best_candidates(candidates))
+        for path, rows in zip(self._outputs, (ranks.select("user_id", "page_rank"), found)):
             if not files.exists(self._spark, path):
-                files.publish_folder(self._spark, path, partial(text.write_tsv, rows))
+                text.write_tsv(rows, path)

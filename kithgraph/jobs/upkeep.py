@@ -90,7 +90,8 @@ class ProfileTable:
     def read(self) -> DataFrame:
         """``user_id``, a frequency per topic, and ``updated_at``, the time of the latest update."""
         updated_at = F.greatest(*(f"{topic}.event_time" for topic in TOPICS)).alias("updated_at")
-        return self._table.read().select("user_id", *(F.col(f"{topic}.freq").alias(topic) for topic in TOPICS), updated_at)
+        frequencies = (F.col(f"{topic}.freq").alias(topic) for topic in TOPICS)
+        return self._table.read().select("user_id", *frequencies, updated_at)
 
 
 def apply_by_day(log: DataFrame, merge: Callable[[DataFrame, str], bool]) -> int:
@@ -101,8 +102,9 @@ def apply_by_day(log: DataFrame, merge: Callable[[DataFrame, str], bool]) -> int
     """
     dated = log.withColumn("day", utc_date("received_time").cast("string"))
     with temporary_snapshots():
-        days = Snapshot(dated.repartitionByRange("day", *log.columns[:1]).sortWithinPartitions("day"), days=F.collect_set("day"))
-        return sum(merge(days.rows.where(F.col("day") == day), f"day-{day}") for day in sorted(days.metrics["days"]))
+        by_day = Snapshot(dated, "day", days=F.collect_set("day"))
+        days = sorted(by_day.metrics["days"])
+        return sum(merge(by_day.rows.where(F.col("day") == day), f"day-{day}") for day in days)
 
 
 class RecommendationTable:
@@ -136,11 +138,10 @@ class RecommendationTable:
 
 def store_follow_history(follows: DataFrame, events: DataFrame, output_path: str) -> DataFrame:
     """Write every spell of following to a new Parquet folder and return that table."""
-    spark = follows.sparkSession
     with temporary_snapshots():
         history = changes.follow_history(follows, events)
-        files.publish_folder(spark, output_path, history.write.parquet)
-    return spark.read.schema(history.schema).parquet(output_path)
+        files.write_parquet(history, output_path)
+    return follows.sparkSession.read.schema(history.schema).parquet(output_path)
 
 
 class ActivityTable:

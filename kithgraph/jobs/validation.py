@@ -50,8 +50,9 @@ def _tally(lines: DataFrame, input_name: str, within: tuple[str, ...], position:
     """One row per faulty line, and one for all sound ``lines`` of a file or split, from one scan."""
     judged = lines.withColumn("reason", _reason(input_name))
     kept = (F.when(F.col("reason").isNotNull(), F.col(name)).alias(name) for name in (position, "raw_line"))
-    counted = judged.groupBy("file_name", *within, "reason", *kept).agg(F.count("*").alias("lines"), F.min(position).alias("first"))
-    return counted.withColumn("input_name", F.lit(input_name))
+    return judged.groupBy("file_name", *within, "reason", *kept).agg(
+        F.count("*").alias("lines"), F.min(position).alias("first"), F.lit(input_name).alias("input_name")
+    )
 
 
 def _tally_files(spark: SparkSession, path: str, input_name: str) -> DataFrame:
@@ -86,11 +87,13 @@ def _report(graph: DataFrame, topics: DataFrame, output_path: str) -> Validation
 def validate_lines(graph_lines: DataFrame, topic_lines: DataFrame, output_path: str) -> Validation:
     """Check two tables of ``(file_name, line_no, raw_line)`` and write the findings to a new folder."""
     with temporary_snapshots():
-        return _report(_tally(graph_lines, "graph", (), "line_no"), _tally(topic_lines, "topics", (), "line_no"), output_path)
+        graph, topics = _tally(graph_lines, "graph", (), "line_no"), _tally(topic_lines, "topics", (), "line_no")
+        return _report(graph, topics, output_path)
 
 
 def validate_files(spark: SparkSession, graph_path: str, topics_path: str, output_path: str) -> Validation:
     """Check graph and topic files and write the findings to a new folder."""
     files.refuse_existing(spark, output_path)
     with temporary_snapshots():
-        return _report(_tally_files(spark, graph_path, "graph"), _tally_files(spark, topics_path, "topics"), output_path)
+        graph, topics = _tally_files(spark, graph_path, "graph"), _tally_files(spark, topics_path, "topics")
+        return _report(graph, topics, output_path)

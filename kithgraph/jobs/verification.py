@@ -43,7 +43,10 @@ class Verification:
 
 
 def _verify(
-    spark: SparkSession, actual_path: str, expected_path: str, compare_lines: Callable[[DataFrame, DataFrame], DataFrame]
+    spark: SparkSession,
+    actual_path: str,
+    expected_path: str,
+    compare_lines: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> Verification:
     actual = read_result_lines(spark, actual_path).withColumn("side", F.lit("actual"))
     expected = read_result_lines(spark, expected_path).withColumn("side", F.lit("expected"))

@@ -27,12 +27,18 @@ def _views() -> dict[str, Column]:
     }
 
 
-def predict_frequencies(graph: Graph, profiles: DataFrame, held_out: Column, topics: Sequence[str] = TOPICS) -> DataFrame:
+def _shrunk_average(offset: Column, weight: Column) -> Column:
+    """A weighted average with one imagined neighbour at 0, so that few neighbours count for less."""
+    return sum_or_zero(weight * offset) / (sum_or_zero(F.when(offset.isNotNull(), weight)) + 1)
+
+
+def predict_frequencies(
+    graph: Graph, profiles: DataFrame, held_out: Column, topics: Sequence[str] = TOPICS
+) -> DataFrame:
     """``(user_id, topic, predicted_freq, actual_freq)`` wherever a vertex's frequency is unknown or held out.
 
     A user's distance from the topic's mean is regressed on weighted averages of the neighbours'
-    distances. Each average is shrunk towards zero by one imagined average neighbour, so that few
-    neighbours count for less. Frequencies of users who match ``held_out`` influence nothing.
+    distances. Frequencies of users who match ``held_out`` influence nothing.
     """
     merged = materialize(finite_profiles(profiles, topics))
     bounded = {
@@ -49,8 +55,8 @@ def predict_frequencies(graph: Graph, profiles: DataFrame, held_out: Column, top
 
     views = _views()
     averages = (
-        (sum_or_zero(weight * offset) / (sum_or_zero(F.when(offset.isNotNull(), weight)) + 1)).alias(f"{topic}_{view}")
-        for topic, offset in ((topic, F.col(f"{topic}_offset")) for topic in topics)
+        _shrunk_average(F.col(f"{topic}_offset"), weight).alias(f"{topic}_{view}")
+        for topic in topics
         for view, weight in views.items()
     )
     ties = both_ways(undirected_pairs(graph.edges), "mutual")

@@ -51,8 +51,9 @@ def event_route() -> Column:
 def follow_backs(follows: DataFrame) -> DataFrame:
     """Each distinct follow that is returned within a day, with ``back_time`` and ``back_event_id``.
 
-    The answer is the first follow in the other direction that is strictly later. Both directions
-    of a pair are sorted together, latest first, so no follow is ever paired with all its answers.
+    The answer is the first follow in the other direction that is strictly later. Each follow asks
+    in the lane of its own direction and answers in the other. A lane is sorted latest first, so a
+    running minimum finds the answer without pairing a follow with all later ones.
     """
     upward = F.col("follower") < F.col("followee")
     paired = follows.where(F.col("follower") != F.col("followee"))
@@ -63,7 +64,7 @@ def follow_backs(follows: DataFrame) -> DataFrame:
         as_rows([{"lane": upward, "answers": F.lit(False)}, {"lane": ~upward, "answers": F.lit(True)}]),
     )
     group = ["user_a", "user_b", "lane"]
-    answer = F.when(F.col("answers"), F.struct(F.col("event_time").alias("back_time"), F.col("event_id").alias("back_event_id")))
+    answer = F.when(F.col("answers"), F.expr("struct(event_time AS back_time, event_id AS back_event_id)"))
     order = [F.desc("event_time"), "answers", "event_id"]
     matched = running_within(roles, group, order, HotKeys.find(roles, *group), "first", F.min, answer)
     in_time = micros_between("event_time", "first.back_time") <= micros(ANSWER_LIMIT)

@@ -126,16 +126,17 @@ def daily_graph_size(follows: DataFrame, events: DataFrame) -> DataFrame:
     Nothing is recounted per day. Edge steps add up to each user's degree, and a user enters or
     leaves the graph when that degree leaves or reaches zero.
     """
-    ends = _daily_edge_steps(follows, events).select(F.explode(F.array(*PAIR)).alias("user_id"), "event_date", "step")
+    ends = _daily_edge_steps(follows, events).withColumn("user_id", F.explode(F.array(*PAIR)))
     users = ends.groupBy("user_id", "event_date").agg(
         F.count_if(F.col("step") > 0).alias("gained"), F.count_if(F.col("step") < 0).alias("lost")
     )
     net = F.col("gained") - F.col("lost")
     degree = F.sum(net).over(Window.partitionBy("user_id").orderBy("event_date"))
+    once_per_edge = (F.expr(f"sum({name}) div 2").alias(name) for name in ("gained", "lost"))
     days = (
         users.withColumn("entered", (degree > 0).cast("int") - (degree - net > 0).cast("int"))
         .groupBy("event_date")
-        .agg(F.sum("entered").alias("entered"), *(F.expr(f"sum({ends}) div 2").alias(ends) for ends in ("gained", "lost")))
+        .agg(F.sum("entered").alias("entered"), *once_per_edge)
     )
     so_far = Window.orderBy("event_date")
     totals = days.select(
@@ -148,29 +149,37 @@ def daily_graph_size(follows: DataFrame, events: DataFrame) -> DataFrame:
     return totals.where(F.col("event_date").isNotNull())
 
 
+def _follower_spans(follows: DataFrame, events: DataFrame) -> DataFrame:
+    """``(user_id, since, until, followers)`` per span of days; a null date leaves that end open."""
+    steps = _daily_edge_steps(follows, events).groupBy(F.col("followee").alias("user_id"), "event_date")
+    by_day = Window.partitionBy("user_id").orderBy("event_date")
+    return steps.agg(F.sum("step").alias("step")).select(
+        "user_id",
+        F.col("event_date").alias("since"),
+        F.lead("event_date").over(by_day).alias("until"),
+        F.sum("step").over(by_day).alias("followers"),
+    )
+
+
+def _can_make_the_list(spans: DataFrame, count: int) -> Column:
+    """The ``count`` users with the best all-time low are ahead of any span below it, on every day."""
+    lows = spans.groupBy("user_id").agg(F.min("followers").alias("followers"), F.expr("any(since IS NULL) AS crawled"))
+    always_ahead = lows.where("crawled AND followers > 0").orderBy(*most_followed_first()).take(count)
+    if len(always_ahead) < count:
+        return F.col("followers") > 0
+    bar, last_id = always_ahead[-1]["followers"], always_ahead[-1]["user_id"]
+    return (F.col("followers") > bar) | ((F.col("followers") == bar) & (F.col("user_id") <= last_id))
+
+
 def daily_top_followed(follows: DataFrame, events: DataFrame, count: int = TOP_USERS) -> DataFrame:
     """``(event_date, user_id, place, followers)``: the top list at the end of each UTC day with events.
 
-    Follower counts are kept as spans of days. The ``count`` users with the best all-time low are
-    ahead of every span below that low, so only spans at or above it are expanded to single days.
+    Follower counts are kept as spans of days, and only the few that can make a list are expanded.
     """
-    steps = _daily_edge_steps(follows, events).groupBy(F.col("followee").alias("user_id"), "event_date")
-    by_day = Window.partitionBy("user_id").orderBy("event_date")
-    spans = materialize(
-        steps.agg(F.sum("step").alias("step")).select(
-            "user_id",
-            F.col("event_date").alias("since"),
-            F.lead("event_date").over(by_day).alias("until"),
-            F.sum("step").over(by_day).alias("followers"),
-        )
-    )
-    lows = spans.groupBy("user_id").agg(F.min("followers").alias("followers"), F.bool_or(F.isnull("since")).alias("old"))
-    always_ahead = lows.where("old").orderBy(*most_followed_first()).take(count)
-    contending = F.col("followers") > 0
-    if len(always_ahead) == count:
-        bar, last_id = always_ahead[-1]["followers"], always_ahead[-1]["user_id"]
-        contending &= (F.col("followers") > bar) | ((F.col("followers") == bar) & (F.col("user_id") <= last_id))
+    spans = materialize(_follower_spans(follows, events))
+    contenders = spans.where(_can_make_the_list(spans, count))
     calendar = spans.agg(F.collect_set("since")).scalar()
-    covered = F.filter("calendar", lambda day: F.coalesce((day >= F.col("since")), F.lit(True)) & F.coalesce(day < F.col("until"), F.lit(True)))
-    days = spans.where(contending).withColumn("calendar", calendar).withColumn("event_date", F.explode(covered))
-    return top_per_group(days, ["event_date"], most_followed_first(), count).select("event_date", "user_id", "place", "followers")
+    covered = F.expr("filter(calendar, day -> (since IS NULL OR day >= since) AND (until IS NULL OR day < until))")
+    days = contenders.withColumn("calendar", calendar).withColumn("event_date", F.explode(covered))
+    lists = top_per_group(days, ["event_date"], most_followed_first(), count)
+    return lists.select("event_date", "user_id", "place", "followers")

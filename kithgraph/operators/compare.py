@@ -55,8 +55,8 @@ def compare_results(actual: DataFrame, expected: DataFrame, key: Sequence[str],
             same &= left.eqNullSafe(right) | close
         return same
 
-    packed = (side.select(*key, F.struct(*(field.name for field in fields)).alias("value")) for side in (actual, expected))
-    return disagreements(*packed, key, agree).select(*key, "verdict")
+    value = F.struct(*(field.name for field in fields)).alias("value")
+    return disagreements(actual.select(*key, value), expected.select(*key, value), key, agree).select(*key, "verdict")
 
 
 def _user_of_line() -> Column:

@@ -102,7 +102,8 @@ def _cycle_labels(graph: Graph) -> DataFrame:
         )
         found.append(sides.where("label = reached").select("user_id", "label"))
         undecided = sides.where("label != reached").select("user_id", F.struct("label", "reached"))
-        graph = Graph(_label_both_ends(graph, undecided).where("follower_label = followee_label AND follower != followee"))
+        alike = _label_both_ends(graph, undecided).where("follower_label = followee_label")
+        graph = Graph(alike.where("follower != followee"))
     return reduce(DataFrame.union, found)
 
 

@@ -25,32 +25,35 @@ def _largest_possible_core(users: DataFrame) -> int:
     return bounds.agg(F.max("bound")).first()[0] or 0
 
 
-def _next_digit(links: Links, users: DataFrame, unit: int) -> DataFrame:
+def _next_digit(links: Links, users: DataFrame, unit: int, top_digit: int) -> DataFrame:
     """``(user_id, core)`` with ``core`` raised by the greatest multiple of ``unit`` that holds.
 
     Links carry their target's core so far as ``floor``. In the state, ``core`` is an upper bound
     that was ``before`` one step ago, and ``left_<d>`` counts the neighbours who may yet reach
     ``floor + d * unit``.
     """
-    digits = range(1, BASE)
     own = "target = user_id"
-    levels = [f"greatest(0, least({BASE - 1}, ({bound} - floor) div {unit})) AS level_{bound}" for bound in ("core", "before")]
+    counts = {digit: f"left_{digit}" for digit in range(1, top_digit + 1)}
+    levels = [
+        f"greatest(0, least({top_digit}, ({bound} - floor) div {unit})) AS level_{bound}"
+        for bound in ("core", "before")
+    ]
     tallies = [
-        F.expr(f"sum(if({own}, left_{digit}, int(level_core >= {digit}) - int(level_before >= {digit}))) AS left_{digit}")
-        for digit in digits
+        F.expr(f"sum(if({own}, {left}, int(level_core >= {digit}) - int(level_before >= {digit}))) AS {left}")
+        for digit, left in counts.items()
     ]
     kept = [F.max("floor").alias("floor"), F.expr(f"max(if({own}, core, NULL)) AS before")]
-    supported = " + ".join(f"int(left_{digit} >= floor + {digit * unit})" for digit in digits)
-    counts = [f"left_{digit}" for digit in digits]
+    supported = " + ".join(f"int({left} >= floor + {digit * unit})" for digit, left in counts.items())
 
     def peel(state: DataFrame) -> DataFrame:
         news = links.deliver(state).selectExpr("*", *levels).where(f"{own} OR level_core != level_before")
         return news.groupBy("target").agg(*kept, *tallies).selectExpr(
-            "target AS user_id", f"least(before, floor + {unit} * ({supported})) AS core", "before", *counts
+            "target AS user_id", f"least(before, floor + {unit} * ({supported})) AS core", "before", *counts.values()
         )
 
-    highest = f"least(degree, core + {(BASE - 1) * unit}) AS core"
-    state, loop = users.selectExpr("user_id", highest, "0L AS before", *(f"0L AS {name}" for name in counts)), Loop()
+    highest = f"least(degree, core + {top_digit * unit}) AS core"
+    state = users.selectExpr("user_id", highest, "0L AS before", *(f"0L AS {left}" for left in counts.values()))
+    loop = Loop()
     while True:
         for _ in range(HOPS_PER_SNAPSHOT):
             state = peel(state)
@@ -66,8 +69,8 @@ def core_numbers(graph: Graph) -> DataFrame:
     cores, unit, largest = graph.vertices.selectExpr("user_id", "0L AS core"), 1, _largest_possible_core(degrees)
     while unit * BASE <= largest:
         unit *= BASE
-    while unit:
+    while 0 < unit <= largest:
         with Links(graph.attach(ties, "target", cores.toDF("user_id", "floor")), graph.hot) as links:
-            cores = _next_digit(links, cores.join(degrees, "user_id"), unit)
+            cores = _next_digit(links, cores.join(degrees, "user_id"), unit, min(BASE - 1, largest // unit))
         unit //= BASE
     return cores.selectExpr("user_id", "int(core) AS core_number")

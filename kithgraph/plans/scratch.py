@@ -47,7 +47,7 @@ def new_folder(spark: SparkSession) -> str:
     return f"{_own_roots[shared]}/{uuid.uuid4().hex}"
 
 
-def write_measured(rows: DataFrame, folder: str, metrics: dict[str, Column]) -> dict[str, Any]:
+def write_measured(rows: DataFrame, folder: str, metrics: dict[str, Column], *layout: str) -> dict[str, Any]:
     """Write rows as Parquet and return aggregates over them that were taken in the same pass.
 
     The aggregates are taken in the writing tasks, which Spark counts once even if they are retried.
@@ -55,7 +55,7 @@ def write_measured(rows: DataFrame, folder: str, metrics: dict[str, Column]) ->
     observation = Observation()
     if metrics:
         rows = rows.observe(observation, *(value.alias(name) for name, value in metrics.items()))
-    rows.write.option("parquet.enable.dictionary", "false").parquet(folder)
+    rows.write.option("parquet.enable.dictionary", "false").parquet(folder, partitionBy=list(layout) or None)
     return observation.get if metrics else {}
 
 
@@ -63,13 +63,13 @@ class Snapshot:
     """Rows written to the shared folder, with any aggregates named as keyword arguments.
 
     ``Snapshot(ranks, mass=F.sum("rank"))`` runs one query. Afterwards ``rows`` reads the written
-    table and ``metrics["mass"]`` holds the sum.
+    table and ``metrics["mass"]`` holds the sum. Columns named as ``layout`` partition the table.
     """
 
-    def __init__(self, rows: DataFrame, /, **metrics: Column):
+    def __init__(self, rows: DataFrame, /, *layout: str, **metrics: Column):
         spark = rows.sparkSession
         self._folder = new_folder(spark)
-        self.metrics = write_measured(rows, self._folder, metrics)
+        self.metrics = write_measured(rows, self._folder, metrics, *layout)
         self.rows = spark.read.schema(rows.schema).parquet(self._folder)
         if (scope := _scope.get()) is not None:
             scope.append(self)

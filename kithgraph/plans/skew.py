@@ -142,5 +142,6 @@ def with_group_totals(
     parts = shuffle_partitions(users.sparkSession) * SALTS_PER_PARTITION
     salted = users.withColumn(SALT, F.pmod(F.xxhash64("user_id"), F.lit(parts)))
     partial = salted.groupBy(group, SALT).agg(*(fold(value).alias(name) for name, (fold, value) in totals.items()))
-    whole = partial.withColumns({name: fold(name).over(Window.partitionBy(group)) for name, (fold, _) in totals.items()})
+    all_parts = Window.partitionBy(group)
+    whole = partial.withColumns({name: fold(name).over(all_parts) for name, (fold, _) in totals.items()})
     return salted.join(whole, [group, SALT]).drop(SALT)

@@ -58,7 +58,8 @@ UPSERT_PROFILES_SQL = f"""
 
 def follow_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spell of following with its start and end, written as a history table."""
-    return upkeep.store_follow_history(inputs.follows(spark, data_dir), inputs.events(spark, data_dir), new_folder(spark))
+    follows, events = inputs.follows(spark, data_dir), inputs.events(spark, data_dir)
+    return upkeep.store_follow_history(follows, events, new_folder(spark))
 
 
 FOLLOW_HISTORY_SQL = f"""
@@ -111,7 +112,8 @@ def rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RANK_MOVERS_SQL = f"""
     WITH {_BOTH_GRAPHS}, {walks()}, {walks(prefix="new_")}
-    SELECT user_id, ranks_10.page_rank AS old_rank, new_ranks_10.page_rank AS new_rank, new_rank / old_rank AS rank_ratio
+    SELECT user_id, ranks_10.page_rank AS old_rank, new_ranks_10.page_rank AS new_rank,
+           new_rank / old_rank AS rank_ratio
     FROM ranks_10 FULL JOIN new_ranks_10 USING (user_id)"""
 
 
@@ -133,6 +135,7 @@ _NEW_INTERESTS = "(SELECT * FROM current_frequencies WHERE freq >= 3 AND topic I
 
 REFRESH_RECOMMENDATIONS_SQL = f"""
     WITH {_BOTH_GRAPHS}, {CURRENT_FREQUENCIES}, {spreading()}, {spreading(_NEW_INTERESTS, "new_")}
-    SELECT user_id, a.rec_id AS old_rec_id, a.rec_freq AS old_rec_freq, b.rec_id AS new_rec_id, b.rec_freq AS new_rec_freq
+    SELECT user_id, a.rec_id AS old_rec_id, a.rec_freq AS old_rec_freq,
+           b.rec_id AS new_rec_id, b.rec_freq AS new_rec_freq
     FROM recommendations a FULL JOIN new_recommendations b USING (user_id)
     WHERE a.rec_id IS DISTINCT FROM b.rec_id OR a.rec_freq IS DISTINCT FROM b.rec_freq"""

@@ -11,7 +11,8 @@ from kithgraph.queries.common_sql import GRAPH, PROFILES
 
 def topic_interests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per user and interest, marked by whether the user is in the graph."""
-    return interests.mark_in_graph(interests.interests(inputs.profiles(spark, data_dir)), inputs.follows(spark, data_dir))
+    found = interests.interests(inputs.profiles(spark, data_dir))
+    return interests.mark_in_graph(found, inputs.follows(spark, data_dir))
 
 
 TOPIC_INTERESTS_SQL = f"""
@@ -47,7 +48,8 @@ AUDIENCE_INTERESTS_SQL = f"""
                count(*) FILTER (movies >= 3) AS movies_fans, count(*) FILTER (music >= 3) AS music_fans
         FROM edges LEFT JOIN profiles ON profiles.user_id = follower GROUP BY followee)
     SELECT *, CASE greatest(games_fans, movies_fans, music_fans)
-              WHEN 0 THEN NULL WHEN games_fans THEN 'games' WHEN movies_fans THEN 'movies' ELSE 'music' END AS main_topic
+              WHEN 0 THEN NULL WHEN games_fans THEN 'games' WHEN movies_fans THEN 'movies'
+              ELSE 'music' END AS main_topic
     FROM audiences"""
 
 
@@ -75,8 +77,10 @@ TOPIC_SUBGRAPH_SIZES_SQL = f"""
     WITH {GRAPH}, {PROFILES},
     sizes AS (
         SELECT topic,
-               (SELECT count(*) FROM interests i JOIN degrees USING (user_id) WHERE i.topic = t.topic) AS interested_users,
-               (SELECT count(*) FROM edges JOIN interests i ON i.user_id = follower WHERE i.topic = t.topic) AS edges_out,
+               (SELECT count(*) FROM interests i JOIN degrees USING (user_id)
+                WHERE i.topic = t.topic) AS interested_users,
+               (SELECT count(*) FROM edges JOIN interests i ON i.user_id = follower
+                WHERE i.topic = t.topic) AS edges_out,
                (SELECT count(*) FROM edges JOIN interests i ON i.user_id = follower
                 JOIN interests j ON j.user_id = followee AND j.topic = i.topic WHERE i.topic = t.topic) AS edges_within
         FROM (VALUES ('games'), ('movies'), ('music')) t(topic))

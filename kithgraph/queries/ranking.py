@@ -63,7 +63,9 @@ def warm_start_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     graph = inputs.graph(spark, data_dir).prepare()
     scores = inputs.scores(spark, data_dir)
-    warm, even = side_by_side(spark, lambda: ranking.pagerank_from_scores(graph, scores), lambda: ranking.pagerank(graph))
+    warm, even = side_by_side(
+        spark, lambda: ranking.pagerank_from_scores(graph, scores), lambda: ranking.pagerank(graph)
+    )
     return compare_results(warm, even, ["user_id"], RANK_TOLERANCE)
 
 
@@ -160,9 +162,9 @@ TOP_RANKED_VS_TOP_FOLLOWED_SQL = f"""
     WITH {GRAPH}, {walks()},
     places AS (
         SELECT user_id, page_rank, followers,
-               row_number() OVER (ORDER BY round(page_rank * (SELECT count(*) FROM degrees), 6) DESC, user_id) AS by_rank,
+               row_number() OVER (ORDER BY round(page_rank * n, 6) DESC, user_id) AS by_rank,
                row_number() OVER (ORDER BY followers DESC, user_id) AS by_followers
-        FROM ranks_10 JOIN degrees USING (user_id))
+        FROM ranks_10 JOIN (SELECT *, count(*) OVER () AS n FROM degrees) USING (user_id))
     SELECT user_id, page_rank, followers, if(by_rank <= 100, by_rank, NULL)::INT AS rank_place,
            if(by_followers <= 100 AND followers > 0, by_followers, NULL)::INT AS follower_place
     FROM places WHERE rank_place IS NOT NULL OR follower_place IS NOT NULL"""

@@ -9,7 +9,7 @@ import posixpath
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def resolve(spark: SparkSession, path: str):
@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names one file, rather than a folder or a glob."""
+    file_system, location = resolve(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it is there."""
     file_system, location = resolve(spark, path)
@@ -73,3 +79,8 @@ def publish_folder(spark: SparkSession, path: str, write: Callable[[str], None])
     draft = posixpath.join(parent, f".{name}-{uuid.uuid4().hex}")
     write(draft)
     rename(spark, draft, path)
+
+
+def write_parquet(rows: DataFrame, path: str) -> None:
+    """Write a Parquet table to a new folder, which appears whole or not at all."""
+    publish_folder(rows.sparkSession, path, rows.write.parquet)

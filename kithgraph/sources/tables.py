@@ -55,7 +55,8 @@ class CommitLog:
             return False
         entry = Commit(f"v{len(self.commits):09d}-{uuid.uuid4().hex[:12]}", _WHOLE if whole else _PART, name)
         write(entry.attempt)
-        files.write_small_file(self._spark, f"{self.root}/{_MARKERS}/{entry.attempt}+{entry.extent}+{quote(name, safe='')}")
+        marker = "+".join((entry.attempt, entry.extent, quote(name, safe="")))
+        files.write_small_file(self._spark, f"{self.root}/{_MARKERS}/{marker}")
         self.commits[name] = entry
         return True
 
@@ -144,8 +145,8 @@ class DatedTable:
         days = sorted(row[0] for row in rows.select(F.unix_date(self._date)).distinct().collect())
 
         def append(attempt: str) -> None:
-            new = rows.distinct().join(self.read(days), self._id, "left_anti")
-            new.withColumn("attempt", F.lit(attempt)).write.partitionBy(self._date, "attempt").parquet(self._log.root, "append")
+            new = rows.distinct().join(self.read(days), self._id, "left_anti").withColumn("attempt", F.lit(attempt))
+            new.write.partitionBy(self._date, "attempt").parquet(self._log.root, "append")
 
         if days:
             self._log.commit(name, append)

@@ -13,6 +13,9 @@ from kithgraph.sources.tables import BatchTable
 
 FILES_PER_BATCH = 1_000
 
+# By default Spark ignores a file that is a week older than the newest, such as one moved in late.
+_ANY_FILE_AGE = "36500d"
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and tables all live in ``folder``.
@@ -40,7 +43,8 @@ class StreamJob(ABC):
 
     def start(self, inbox: str, interval: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
         """Look for new files every ``interval``, such as ``"1 minute"``; without one, only once."""
-        rows = self.source(self.spark.readStream.option("maxFilesPerTrigger", files_per_batch), inbox)
+        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
+        rows = self.source(reader, inbox)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()

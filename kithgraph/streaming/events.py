@@ -24,6 +24,8 @@ from kithgraph.sources.dataset import SCHEMAS
 from kithgraph.sources.tables import BatchTable, DatedTable
 from kithgraph.streaming.base import EventJob
 
+_FOLLOW = "event_id long, follower long, followee long, event_time timestamp"
+
 
 class EventIntake(EventJob):
     """Lands each event exactly once: usable ones by event date, the rest aside with their route."""
@@ -32,12 +34,12 @@ class EventIntake(EventJob):
         super().__init__(spark, folder)
         schema = f"{SCHEMAS['follow_events']}, route string, event_date date"
         self.accepted = DatedTable(spark, f"{self.folder}/accepted", schema, "event_id", "event_date")
-        self.set_aside = DatedTable(spark, f"{self.folder}/set_aside", f"{schema}, received_date date", "event_id", "received_date")
+        schema += ", received_date date"
+        self.set_aside = DatedTable(spark, f"{self.folder}/set_aside", schema, "event_id", "received_date")
 
     def apply(self, batch: DataFrame, name: str) -> None:
-        routed = batch.withColumns(
-            {"route": activity.event_route(), "event_date": utc_date("event_time"), "received_date": utc_date("received_time")}
-        )
+        dates = {"event_date": utc_date("event_time"), "received_date": utc_date("received_time")}
+        routed = batch.withColumns({"route": activity.event_route(), **dates})
         self.accepted.land(routed.where("route = 'accepted'"), name)
         self.set_aside.land(routed.where("route != 'accepted'"), name)
 
@@ -58,7 +60,7 @@ class _FollowsJob(EventJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "event_id long, follower long, followee long, event_time timestamp, event_date date"
+        schema = f"{_FOLLOW}, event_date date"
         self.follows = DatedTable(spark, f"{self.folder}/follows", schema, "event_id", "event_date")
         self.results = BatchTable(spark, f"{self.folder}/results", self.schema, self.fold)
 
@@ -103,7 +105,7 @@ class TrendingUsers(_FollowsJob):
 class FollowBacks(_FollowsJob):
     """The follows that are returned within a day, each with its first answer."""
 
-    schema = "event_id long, follower long, followee long, event_time timestamp, back_time timestamp, back_event_id long"
+    schema = f"{_FOLLOW}, back_time timestamp, back_event_id long"
 
     def derive(self, new: DataFrame, days: list[int]) -> DataFrame:
         """Only the pairs with a new follow, in either direction, can have a new answer."""
@@ -130,15 +132,17 @@ class FollowBursts(_FollowsJob):
         """New follows can join sessions. A short one lies within a day of them; a long one is stored."""
         active, nearby = new.select("follower"), _and_next_to(days)
         spanned = F.sequence(slot_of("burst_start", DAY), slot_of("burst_end", DAY))
-        adjoining = self.results.stored().where(F.arrays_overlap(spanned, F.lit(nearby))).join(active, "follower", "left_semi")
+        recent = self.results.stored().where(F.arrays_overlap(spanned, F.lit(nearby)))
+        adjoining = recent.join(active, "follower", "left_semi")
         needed = {*nearby, *(row[0] for row in adjoining.select(F.explode(spanned)).distinct().collect())}
         sessions = activity.follow_sessions(keep_keys(self.follows.read(needed), active))
         return sessions.where(F.col("follow_count") >= self.MIN_FOLLOWS)
 
     def fold(self, rows: DataFrame) -> DataFrame:
         """Sessions only grow and merge, so an outdated row lies within the row that replaces it."""
-        widest_first = Window.partitionBy("follower").orderBy("burst_start", F.desc("burst_end"), F.desc("follow_count"))
-        covered_to = F.max("burst_end").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
+        widest_first = ["burst_start", F.desc("burst_end"), F.desc("follow_count")]
+        earlier = Window.partitionBy("follower").orderBy(*widest_first).rowsBetween(Window.unboundedPreceding, -1)
+        covered_to = F.max("burst_end").over(earlier)
         judged = rows.withColumn("stands", F.coalesce(F.col("burst_end") > covered_to, F.lit(True)))
         return judged.where("stands").drop("stands")
 

@@ -14,13 +14,14 @@ from kithgraph.jobs.upkeep import EdgeTable
 from kithgraph.operators import structure
 from kithgraph.operators.graph import degrees_of, distinct_edges
 from kithgraph.plans.ordering import top_overall
+from kithgraph.plans.skew import Fold
 from kithgraph.sources import files, text
 from kithgraph.sources.dataset import SCHEMAS
 from kithgraph.sources.tables import BatchTable
 from kithgraph.streaming.base import FILES_PER_BATCH, EventJob, StreamJob, merge_stateful
 
 
-def _per_user(fold, rows: DataFrame) -> DataFrame:
+def _per_user(fold: Fold, rows: DataFrame) -> DataFrame:
     return rows.groupBy("user_id").agg(*(fold(name).alias(name) for name in rows.columns if name != "user_id"))
 
 
@@ -83,7 +84,8 @@ class EdgeFileCounts:
 
     def start(self, inbox: str, interval: str, files_per_batch: int = FILES_PER_BATCH) -> list[StreamingQuery]:
         """Start both streams, which look for new files every ``interval``."""
-        return [self._intake.start(inbox, interval, files_per_batch), self._counts.start(self._intake.edges_path, interval)]
+        intake = self._intake.start(inbox, interval, files_per_batch)
+        return [intake, self._counts.start(self._intake.edges_path, interval)]
 
     def catch_up(self, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> None:
         """Process the files that have arrived since the last run, then stop."""
@@ -124,7 +126,8 @@ class LiveTopFollowed(EventJob):
 
     def apply(self, batch: DataFrame, name: str) -> None:
         self._edges.merge(batch, name)
-        self._publish(self._edges.follower_gains(name).selectExpr("user_id", "gain AS followers", "gain AS net_change"), name)
+        gains = self._edges.follower_gains(name)
+        self._publish(gains.selectExpr("user_id", "gain AS followers", "gain AS net_change"), name)
 
     def read(self) -> DataFrame:
         """``(user_id, place, followers, net_change)``, where the change is the one since the crawl."""

@@ -138,7 +138,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         "topic_lines": _numbered("topics.tsv", ["1\t9\t9\t9", *profile_lines]) + _numbered(".odd", TOPIC_LINES),
         "result_lines": [
             *((folder, *row) for folder, lines in RESULT_LINES.items() for row in _numbered("part-1", lines)),
-            *((folder, name, 1, line) for folder in ("ranks_actual", "recs_actual") for name, line in leftovers.items()),
+            *((f"{kind}_actual", name, 1, line) for kind in ("ranks", "recs") for name, line in leftovers.items()),
         ],
     }
 

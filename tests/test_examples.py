@@ -120,6 +120,7 @@ def test_history_gives_the_graph_as_of_any_time(spark, odd_dir):
     crawl, events = (read_table(spark, odd_dir, name) for name in ("follow_edges", "follow_events"))
     moment = F.lit(START.replace(day=5, hour=12))
     begun = F.coalesce(F.col("followed_at") < moment, F.lit(True))
-    open_then = changes.follow_history(crawl, events).where(begun & ~F.coalesce(F.col("unfollowed_at") < moment, F.lit(False)))
+    ended = F.coalesce(F.col("unfollowed_at") < moment, F.lit(False))
+    open_then = changes.follow_history(crawl, events).where(begun & ~ended)
     as_of = changes.current_edges(crawl, events, before=moment).select("follower", "followee")
     assert_rows(open_then.select("follower", "followee"), rows_of(as_of))

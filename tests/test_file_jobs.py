@@ -134,7 +134,7 @@ def test_clean_input_passes_validation(spark, tmp_path, graph_file, topics_file)
 
 
 def test_verification_signals_every_finding(spark, tmp_path):
-    expected = write_lines(tmp_path / "expected.txt", *RECOMMENDATIONS)
+    expected = write_lines(tmp_path / "expected_with_crc.txt", *RECOMMENDATIONS)
     write_lines(tmp_path / "actual" / "part-0", *RECOMMENDATIONS, "")
     write_lines(tmp_path / "actual" / "part-0.crc", "0\t1\t1")
     arguments = ["verify-recommendations", str(tmp_path / "actual"), expected]
@@ -150,7 +150,8 @@ def test_verification_signals_every_finding(spark, tmp_path):
 def test_a_stopped_run_resumes_after_its_last_complete_iteration(spark, tmp_path, graph_file, topics_file):
     def run(iterations=10):
         folders = (str(tmp_path / name) for name in ("run", "ranks", "recs"))
-        return ResumableRun(Graph(read_edges(spark, graph_file)), read_profiles(spark, topics_file), *folders, iterations)
+        graph = Graph(read_edges(spark, graph_file))
+        return ResumableRun(graph, read_profiles(spark, topics_file), *folders, iterations)
 
     def written():
         return {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*") if path.is_file()}

@@ -52,8 +52,7 @@ def test_segments_are_nearest_centres_and_beat_grouping_by_interest(spark, data_
     groups = defaultdict(list)
     for point in points.values():
         groups[tuple(freq >= 3 for freq in point)].append(point)
-    limit = 0.85 if len(points) > 500 else 1.25
-    assert spread <= limit * sum(len(group) * np.var(group, axis=0).sum() for group in groups.values())
+    assert spread <= 0.85 * sum(len(group) * np.var(group, axis=0).sum() for group in groups.values())
     assert_rows(segments.interest_clusters(inputs.profiles(spark, data_dir).repartition(5)), found)
 
 
@@ -96,7 +95,7 @@ def test_follow_back_labels_and_no_look_at_later_events(spark, odd_dir):
     assert sorted(row[:2] for row in found) == sorted(labels) and all(0 <= row[2] <= 1 for row in found)
 
     much_later = START + timedelta(days=30)
-    answers = [(5000 + 5 * at, other, one, "follow", much_later, much_later) for at, (_, one, other, *_) in enumerate(follows)]
+    answers = [(9000 + 5 * row[0], row[2], row[1], "follow", much_later, much_later) for row in follows]
     events = inputs.events(spark, odd_dir).union(spark.createDataFrame(answers, SCHEMAS["follow_events"]))
     graph, profiles = inputs.graph(spark, odd_dir), inputs.profiles(spark, odd_dir)
     again = follow_back.predict_follow_backs(events, graph, profiles, F.col("event_id") % 5 == 0)
@@ -136,15 +135,18 @@ def test_suggestions_are_the_best_of_all_eligible_users(spark, odd_dir):
 def planted_communities(draw):
     """Made-up users in 20 communities of 15, who all follow user 0 as well."""
     inside = {(user, user // 15 * 15 + draw.randrange(15)) for user in range(300) for _ in range(6)}
-    return sorted(inside | {(user, 0) for user in range(300)} | {(user, draw.randrange(300)) for user in range(0, 300, 3)})
+    across = {(user, draw.randrange(300)) for user in range(0, 300, 3)}
+    return sorted(inside | across | {(user, 0) for user in range(300)})
 
 
 def test_embeddings_place_unseen_ties_closer_than_strangers(spark, at_scale):
     edges = planted_communities(random.Random(3))
     graph = Graph(spark.createDataFrame([*edges, (None, 1), (900, 900), edges[0]], SCHEMAS["follow_edges"]))
     vectors = dict(rows_of(embeddings.user_embeddings(graph)))
-    assert len(vectors) == 301 and all(math.isclose(math.hypot(*vector), 1, rel_tol=1e-5) for vector in vectors.values())
-    unlinked = [(one, one + gap) for one in range(270) for gap in (2, 30) if {(one, one + gap), (one + gap, one)}.isdisjoint(edges)]
+    assert len(vectors) == 301
+    assert all(math.isclose(math.hypot(*vector), 1, rel_tol=1e-5) for vector in vectors.values())
+    pairs = ((one, one + gap) for one in range(270) for gap in (2, 30))
+    unlinked = [pair for pair in pairs if pair not in edges and pair[::-1] not in edges]
     near, far = (
         [np.dot(vectors[one], vectors[other]) for one, other in unlinked if (one // 15 == other // 15) == together]
         for together in (True, False)
@@ -158,9 +160,11 @@ def test_planted_bots_get_the_highest_anomaly_scores(spark, at_scale):
     log = [(user, user, user + 1, "follow", START + timedelta(hours=user), START) for user in range(200)]
     for step in range(30):
         moment = START + timedelta(minutes=step)
-        log += [(500 + step, 2000, step, "follow", moment, START), (600 + step, 2000, step, "unfollow", moment + timedelta(days=1), START)]
-    tables = zip((edges, log + log[:5], [(user, 5.0, None, math.nan) for user in range(300)]), ("follow_edges", "follow_events", "topic_profiles"))
-    follows, events, profiles = (spark.createDataFrame(rows, SCHEMAS[name]) for rows, name in tables)
+        log.append((500 + step, 2000, step, "follow", moment, START))
+        log.append((600 + step, 2000, step, "unfollow", moment + timedelta(days=1), START))
+    follows = spark.createDataFrame(edges, SCHEMAS["follow_edges"])
+    events = spark.createDataFrame(log + log[:5], SCHEMAS["follow_events"])
+    profiles = spark.createDataFrame([(user, 5.0, None, math.nan) for user in range(300)], SCHEMAS["topic_profiles"])
     scored = anomalies.anomalous_accounts(Graph(follows), events, profiles).orderBy(F.desc("anomaly_score")).collect()
     assert len(scored) == 305
     assert {row.user_id for row in scored[:5]} == {1000, 1001, 1002, 1003, 2000}

@@ -40,7 +40,8 @@ def test_salted_joins_equal_plain_ones(spark, lopsided, how):
 def test_group_totals_equal_a_window(lopsided):
     whole = Window.partitionBy("key")
     expected = lopsided.withColumns({"total": F.sum("value").over(whole), "least": F.min("user_id").over(whole)})
-    assert_rows(skew.with_group_totals(lopsided, "key", total=(F.sum, "value"), least=(F.min, "user_id")), rows_of(expected))
+    found = skew.with_group_totals(lopsided, "key", total=(F.sum, "value"), least=(F.min, "user_id"))
+    assert_rows(found, rows_of(expected))
 
 
 @pytest.mark.parametrize(("fold", "with_current"), [(F.sum, True), (F.min, False)])

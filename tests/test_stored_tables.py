@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kithgraph.jobs import upkeep
+from kithgraph.jobs.reports import RECOMMENDATIONS_SCHEMA
 from kithgraph.queries.changes import MERGE_FOLLOW_EVENTS_SQL, UPSERT_PROFILES_SQL
 from kithgraph.sources import tables
 from kithgraph.sources.dataset import SCHEMAS, read_table
@@ -54,7 +55,7 @@ def test_a_failed_batch_leaves_no_trace_and_the_rest_is_resumed(spark, tmp_path)
 
 def test_recommendations_are_inserted_updated_and_deleted(spark, tmp_path):
     old, new = [(1, 1, 4.0), (2, 1, 4.0), (3, 3, 5.0)], [(1, 1, 4.0), (2, 4, 6.0), (4, 4, 6.0)]
-    old_rows, new_rows = (spark.createDataFrame(rows, "user_id long, rec_id long, rec_freq double") for rows in (old, new))
+    old_rows, new_rows = (spark.createDataFrame(rows, RECOMMENDATIONS_SCHEMA) for rows in (old, new))
     table = upkeep.RecommendationTable(spark, str(tmp_path))
     table.refresh(old_rows, "monday")
     differences = [(2, 1, 4.0, 4, 6.0), (3, 3, 5.0, None, None), (4, None, None, 4, 6.0)]

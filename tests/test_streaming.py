@@ -1,5 +1,6 @@
 """Streaming jobs under shuffled arrival, redelivery and a crash, held to their definitions."""
 
+import os
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
@@ -168,7 +169,7 @@ def test_edge_files(spark, tmp_path, monkeypatch):
     assert (tmp_path / "job" / "size.txt").read_text() == "num_vertices=2\nnum_edges=2"
 
     write_lines(inbox / "second.tsv", "1\t2", "3\t2", "3")
-    write_lines(inbox / "third.tsv", "3\t2", "2\t4")
+    os.utime(write_lines(inbox / "written long ago.tsv", "3\t2", "2\t4"), (0, 1e9))
     crash_in_next_commit(monkeypatch, lambda: EdgeFileCounts(spark, folder).catch_up(str(inbox), files_per_batch=1))
     job = EdgeFileCounts(spark, folder)
     for query in job.start(str(inbox), "100 milliseconds", files_per_batch=1):
