@@ -15,8 +15,9 @@ from kithgraph.operators.ranking import ITERATIONS
 from kithgraph.operators.structure import TOP_USERS
 from kithgraph.queries.catalog import ANALYSES
 from kithgraph.sources import files, text
-from kithgraph.streaming.events import EventIntake, FollowBacks, FollowBursts, TrendingUsers
-from kithgraph.streaming.graph import EdgeFileCounts
+from kithgraph.sources.dataset import read_table
+from kithgraph.streaming.events import EventIntake, FollowBacks, FollowBursts, TopicFollows, TrendingUsers
+from kithgraph.streaming.graph import EdgeFileCounts, LiveTopFollowed
 from kithgraph.streaming.interests import CurrentInterests
 
 CHECK_FAILED, REFUSED = 1, 2
@@ -28,13 +29,19 @@ _STREAMS = {
     "follow-backs": FollowBacks,
     "bursts": FollowBursts,
     "interests": CurrentInterests,
+    "top-followed": LiveTopFollowed,
+    "topic-follows": TopicFollows,
 }
 
+# The table of a dataset folder that a stream starts from, if it needs one.
+_STARTING_TABLES = {"top-followed": "follow_edges", "topic-follows": "topic_profiles"}
+
 _OPTIONS = {
     "--strict": {"action": "store_true", "help": "fail on an invalid line instead of leaving it out"},
     "--count": {"type": int, "default": TOP_USERS, "help": "the length of the list"},
     "--iterations": {"type": int, "default": ITERATIONS, "help": "how often ranks and candidates spread"},
     "--null-text": {"default": "", "help": "what to write where a user has no recommendation"},
+    "--data-dir": {"help": "the dataset that top-followed and topic-follows start from"},
     "analysis": {"choices": ANALYSES, "metavar": "analysis", "help": "one of: %(choices)s"},
     "stream": {"choices": _STREAMS},
 }
@@ -60,9 +67,14 @@ def _analyse(spark: SparkSession, analysis: str, data_dir: str, output_path: str
     files.write_parquet(ANALYSES[analysis](spark, data_dir), output_path)
 
 
-def _catch_up(spark: SparkSession, stream: str, inbox: str, folder: str) -> None:
+def _catch_up(spark: SparkSession, stream: str, inbox: str, folder: str, data_dir: str | None) -> None:
     """Let a streaming job process the files that have arrived since its last run."""
-    job = _STREAMS[stream](spark, folder)
+    if stream not in _STARTING_TABLES:
+        job = _STREAMS[stream](spark, folder)
+    elif data_dir:
+        job = _STREAMS[stream](spark, folder, read_table(spark, data_dir, _STARTING_TABLES[stream]))
+    else:
+        raise ValueError(f"The stream {stream} needs --data-dir")
     job.catch_up(inbox)
     job.read().show(truncate=False)
 
@@ -82,7 +94,7 @@ _COMMANDS: dict[str, tuple[Callable, str]] = {
     "verify-ranks": (verification.verify_rank_files, "actual_path expected_path"),
     "verify-recommendations": (verification.verify_recommendation_files, "actual_path expected_path"),
     "analyse": (_analyse, "analysis data_dir output_path"),
-    "catch-up": (_catch_up, "stream inbox folder"),
+    "catch-up": (_catch_up, "stream inbox folder --data-dir"),
 }
 
 

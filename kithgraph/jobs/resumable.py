@@ -61,7 +61,7 @@ class ResumableRun:
         seeds = self._seeds(log)
         ranks, labels = self._iterate(log, seeds, found, last)
         if last == self._iterations:
-            self._publish(ranks, recommend.resolve_labels(labels, seeds))
+            self._publish(ranks, recommend.best_across_topics(labels, seeds))
             log.commit(_DONE, lambda attempt: None)
         return Progress(found, last, done=_DONE in log)
 
@@ -107,9 +107,9 @@ class ResumableRun:
                 log.commit(f"{_ITERATION}{number}", partial(save, number))
         return state_after(last, "ranks"), state_after(last, "candidates")
 
-    def _publish(self, ranks: DataFrame, candidates: DataFrame) -> None:
+    def _publish(self, ranks: DataFrame, recommendations: DataFrame) -> None:
         """An output appears whole or not at all, so one that an earlier start published is kept."""
-        found = recommend.for_profiled_vertices(self._graph, self._profiles, recommend.best_candidates(candidates))
+        found = recommend.for_profiled_vertices(self._graph, self._profiles, recommendations)
         for path, rows in zip(self._outputs, (ranks.select("user_id", "page_rank"), found)):
             if not files.exists(self._spark, path):
                 text.write_tsv(rows, path)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.plans.links import Links
-from kithgraph.plans.scratch import Snapshot
+from kithgraph.plans.scratch import Snapshot, snapshots_of_this_scope
 from kithgraph.plans.skew import HotKeys, fair_share, partitions_for
 
 PAIR = ("follower", "followee")
@@ -77,15 +77,16 @@ class Graph:
     def __init__(self, follows: DataFrame):
         self.spark = follows.sparkSession
         self._follows = follows
+        self._snapshot = snapshots_of_this_scope()
 
     @cached_property
     def _edges(self) -> Snapshot:
-        return Snapshot(distinct_edges(self._follows), count=F.count("*"))
+        return self._snapshot(distinct_edges(self._follows), count=F.count("*"))
 
     @cached_property
     def _degrees(self) -> Snapshot:
         busiest = F.max(F.greatest("followers", "followees"))
-        return Snapshot(degrees_of(self.edges), count=F.count("*"), busiest=busiest)
+        return self._snapshot(degrees_of(self.edges), count=F.count("*"), busiest=busiest)
 
     @property
     def edges(self) -> DataFrame:

@@ -25,9 +25,11 @@ class Links:
         self._hot = hot
         self._on = hot.salted(["user_id", *lanes])
         laid_out = hot.scatter(links, "user_id").repartition(hot.partitions, *self._on)
-        self._links = laid_out.sortWithinPartitions(*self._on).persist()
+        self._links = laid_out.sortWithinPartitions(*self._on)
 
     def __enter__(self) -> Links:
+        """Fill the cache now, or the chained steps of the first plan would each set out to."""
+        self._links.persist().count()
         return self
 
     def __exit__(self, *error) -> None:

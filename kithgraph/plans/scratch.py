@@ -8,9 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -122,3 +122,9 @@ def temporary_snapshots() -> Iterator[None]:
         _scope.reset(outer)
         for snapshot in taken:
             snapshot.discard()
+
+
+def snapshots_of_this_scope() -> Callable[..., Snapshot]:
+    """A way to take snapshots later that last as long as ones taken now, for lazy objects."""
+    now = copy_context()
+    return lambda rows, /, **metrics: now.copy().run(Snapshot, rows, **metrics)

@@ -29,6 +29,7 @@ def at_scale(monkeypatch):
     monkeypatch.setattr(similarity, "CHUNK_MEMBERS", 3)
     monkeypatch.setattr(neighbourhoods, "MIN_HUB_FOLLOWEES", 8)
     monkeypatch.setattr(paths, "SOURCES_PER_PASS", 4)
+    monkeypatch.setattr(paths, "MANY_SEEN", 0)
     monkeypatch.setattr(cores, "BASE", 3)
 
 

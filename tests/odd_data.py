@@ -26,7 +26,8 @@ _TYPES = {"long": pa.int64(), "double": pa.float64(), "string": pa.string(), "ti
 
 # Deliberately corrupted lines, made up for the tests.
 GRAPH_LINES = [
-    *("", " \t ", "5", "5\t", "\t5", "5\t\t6", "5 6", "5,6", "7.0\t1", "1e3\t1", '"1"\t2', '3\t"4', "１\t2"),
+    *("\ufeff70\t71", "", " \t ", "5", "5\t", "\t5", "5\t\t6", "5 6", "5,6"),
+    *("7.0\t1", "1e3\t1", '"1"\t2', '3\t"4', "１\t2"),
     *("9223372036854775808\t1", "follower\tfollowee", "# note", "x\t", "1\t2\u0085", "\x0b1\t2", " \t5", "+\t-"),
     *("007\t+8", " 7 \t 8 \tsurplus", "-0\t00000000000000000000009", "7\t8", "a\tÉ", "A\t\U0001f600", "b\tＡ"),
 ]

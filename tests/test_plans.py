@@ -88,6 +88,13 @@ def test_a_loop_leaves_no_lineage_cache_or_spent_state(spark, odd_files):
     assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached
 
 
+def test_a_graph_outlives_the_scopes_in_which_it_is_used(spark):
+    graph = Graph(spark.range(4).selectExpr("id AS follower", "(id + 1) % 4 AS followee"))
+    for _ in range(2):
+        with temporary_snapshots():
+            assert_rows(pagerank(graph, iterations=1), [(user, 0.25) for user in range(4)])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):

@@ -9,13 +9,14 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from kithgraph import cli
 from kithgraph.sources.dataset import read_table
 from kithgraph.sources.tables import CommitLog
 from kithgraph.streaming.events import EventIntake, FollowBacks, FollowBursts, TopicFollows, TrendingUsers
 from kithgraph.streaming.graph import EdgeFileCounts, LiveTopFollowed
 from kithgraph.streaming.interests import CurrentInterests
 from tests import brute_force
-from tests.odd_data import START, write_table
+from tests.odd_data import HUB, START, write_table
 from tests.support import assert_rows, read_rows, write_lines
 
 DAY, HOUR = timedelta(days=1), timedelta(hours=1)
@@ -161,6 +162,15 @@ def test_current_interests(replay, odd_dir):
     assert_rows(replay(CurrentInterests, "profile_updates"), expected)
 
 
+def test_catching_up_from_the_command_line(spark, tmp_path, odd_files):
+    write_table(tmp_path / "inbox", "follow_events", [(1, 424242, HUB, "follow", START, START)])
+    arguments = ["catch-up", "top-followed", str(tmp_path / "inbox"), str(tmp_path / "job")]
+    assert cli.main(arguments) == cli.REFUSED
+    assert cli.main([*arguments, "--data-dir", odd_files]) == 0
+    job = LiveTopFollowed(spark, str(tmp_path / "job"), read_table(spark, odd_files, "follow_edges"))
+    assert_rows(job.read().where("net_change != 0").select("user_id", "place", "net_change"), [(HUB, 1, 1)])
+
+
 def test_edge_files(spark, tmp_path, monkeypatch):
     inbox, folder = tmp_path / "inbox", str(tmp_path / "job")
     # The invalid lines are made up for the test.
