@@ -140,5 +140,5 @@ class Graph:
         return self.edges.select(F.col(sender).alias("user_id"), F.col(receiver).alias("target"))
 
     def links(self, backward: bool = False) -> Links:
-        """:meth:`arcs`, cached for a loop."""
+        """:meth:`arcs`, cached for a loop. Inside ``with graph.links():`` several loops share them."""
         return Links(self.arcs(backward), self.hot)

@@ -17,31 +17,35 @@ class Links:
     """Links ``user_id -> target``, salted, partitioned, sorted and cached by their sender.
 
     ``lanes`` are further columns on which state and links must agree, such as a topic. Use it as
-    a context manager, and snapshot results before leaving: the cache is released on exit. A lost
-    executor's part of the cache is rebuilt from the links' inputs.
+    a context manager, and snapshot results before leaving: the cache is released on exit, unless
+    an enclosing block holds the same links. A lost executor's part is rebuilt from the inputs.
     """
 
     def __init__(self, links: DataFrame, hot: HotKeys, lanes: Sequence[str] = ()):
-        self._hot = hot
+        self._hot, self._owns_cache = hot, False
         self._on = hot.salted(["user_id", *lanes])
         laid_out = hot.scatter(links, "user_id").repartition(hot.partitions, *self._on)
         self._links = laid_out.sortWithinPartitions(*self._on)
 
     def __enter__(self) -> Links:
         """Fill the cache now, or the chained steps of the first plan would each set out to."""
-        self._links.persist().count()
+        self._owns_cache = not self._links.storageLevel.useMemory
+        if self._owns_cache:
+            self._links.persist().count()
         return self
 
     def __exit__(self, *error) -> None:
-        self._links.unpersist()
+        if self._owns_cache:
+            self._links.unpersist()
 
     def deliver(self, state: DataFrame) -> DataFrame:
         """One row per state row and link of its user, with the columns of both.
 
         Only the state moves. The merge join keeps it from being broadcast and can spill.
         """
-        copies = self._hot.replicate(state, "user_id").repartition(self._hot.partitions, *self._on)
-        return self._links.join(copies.hint("merge"), self._on).drop(SALT)
+        copies = self._hot.replicate(state, "user_id", self._links)
+        beside_their_links = copies.repartition(self._hot.partitions, *self._on)
+        return self._links.join(beside_their_links.hint("merge"), self._on).drop(SALT)
 
 
 def with_self_links(links: DataFrame, users: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from kithgraph.plans.scratch import Snapshot
 
@@ -73,7 +74,7 @@ class HotKeys:
     def _salts(self) -> int:
         return self.partitions * SALTS_PER_PARTITION
 
-    def holds(self, *key: str) -> Column:
+    def holds(self, *key: Column | str) -> Column:
         """True for the rows of a hot key."""
         return F.xxhash64(*key).isin(*self.hashes)
 
@@ -87,11 +88,16 @@ class HotKeys:
         dealt = F.pmod(F.xxhash64(*rows.columns), F.lit(self._salts)).cast("int")
         return rows.withColumn(SALT, F.when(self.holds(key), dealt).otherwise(0))
 
-    def replicate(self, lookup: DataFrame, key: str) -> DataFrame:
-        """Repeat the lookup rows of each hot key once per salt."""
+    def replicate(self, lookup: DataFrame, key: str, scattered: DataFrame) -> DataFrame:
+        """Repeat the lookup rows of each hot key once per salt.
+
+        Hashes depend on types, so an integer key is hashed at its width in the ``scattered`` rows.
+        """
         if not self:
             return lookup
-        last = F.when(self.holds(key), self._salts - 1).otherwise(0)
+        key_type = scattered.schema[key].dataType
+        hot = self.holds(F.col(key).try_cast(key_type) if isinstance(key_type, IntegralType) else key)
+        last = F.when(hot, self._salts - 1).otherwise(0)
         return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
     def salted(self, on: Sequence[str]) -> list[str]:
@@ -107,8 +113,8 @@ class HotKeys:
         times, so ``how`` must be an inner, left, semi or anti join. The columns of ``rows`` come first.
         """
         on = [on] if isinstance(on, str) else on
-        scattered, replicated = self.scatter(rows, on[0]), self.replicate(lookup, on[0])
-        joined = scattered.join(replicated, self.salted(on), how)
+        scattered = self.scatter(rows, on[0])
+        joined = scattered.join(self.replicate(lookup, on[0], scattered), self.salted(on), how)
         return joined.select(*rows.columns, *(name for name in joined.columns if name not in scattered.columns))
 
 

@@ -61,11 +61,11 @@ def warm_start_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It holds a warm start against an even one, at the tolerance used for checking rank files.
     """
-    graph = inputs.graph(spark, data_dir).prepare()
-    scores = inputs.scores(spark, data_dir)
-    warm, even = side_by_side(
-        spark, lambda: ranking.pagerank_from_scores(graph, scores), lambda: ranking.pagerank(graph)
-    )
+    graph, scores = inputs.graph(spark, data_dir), inputs.scores(spark, data_dir)
+    with graph.links():
+        warm, even = side_by_side(
+            spark, lambda: ranking.pagerank_from_scores(graph, scores), lambda: ranking.pagerank(graph)
+        )
     return compare_results(warm, even, ["user_id"], RANK_TOLERANCE)
 
 

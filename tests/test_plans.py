@@ -37,6 +37,21 @@ def test_salted_joins_equal_plain_ones(spark, lopsided, how):
     assert_rows(skew.skew_join(lopsided, lookup, "key", how), rows_of(lopsided.join(lookup, "key", how)))
 
 
+def test_ids_of_a_narrower_type_still_meet_their_hot_rows(spark, lopsided):
+    narrow = spark.createDataFrame([(0, 9.0)], "user_id int, games double")
+    graph = Graph(lopsided.selectExpr("key AS follower", "user_id AS followee"))
+    assert graph.attach(graph.edges, "follower", narrow).count() == 10_000
+    with graph.links() as links:
+        assert links.deliver(narrow).count() == 10_000
+
+
+def test_an_outer_loop_keeps_its_cache_for_inner_ones(spark):
+    graph = Graph(spark.range(4).selectExpr("id AS follower", "id + 1 AS followee"))
+    with graph.links() as links:
+        pagerank(graph, iterations=1)
+        assert "InMemoryTableScan" in plan_of(links.deliver(graph.vertices))
+
+
 def test_group_totals_equal_a_window(lopsided):
     whole = Window.partitionBy("key")
     expected = lopsided.withColumns({"total": F.sum("value").over(whole), "least": F.min("user_id").over(whole)})
