@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from kithgraph.operators import cores, neighbourhoods, paths, similarity
-from kithgraph.plans import skew
 from tests.odd_data import odd_tables, write_dataset
-from tests.support import local_session, scale_dir
+from tests.support import local_session, scale_dir, shrink_size_limits
 
 
 @pytest.fixture(scope="session")
@@ -22,15 +20,7 @@ def odd_files(tmp_path_factory):
 
 @pytest.fixture
 def at_scale(monkeypatch):
-    """Shrink the size limits, so that small inputs take the paths that are meant for huge ones."""
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 0)
-    monkeypatch.setattr(skew, "ROWS_PER_PARTITION", 10)
-    monkeypatch.setattr(skew, "BROADCAST_KEYS", 5)
-    monkeypatch.setattr(similarity, "CHUNK_MEMBERS", 3)
-    monkeypatch.setattr(neighbourhoods, "MIN_HUB_FOLLOWEES", 8)
-    monkeypatch.setattr(paths, "SOURCES_PER_PASS", 4)
-    monkeypatch.setattr(paths, "MANY_SEEN", 0)
-    monkeypatch.setattr(cores, "BASE", 3)
+    shrink_size_limits(monkeypatch)
 
 
 @pytest.fixture

@@ -10,8 +10,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from kithgraph.operators import cores, neighbourhoods, paths, similarity
+from kithgraph.plans import skew
 from kithgraph.sources.dataset import SCHEMAS
 
 
@@ -34,6 +37,18 @@ def local_session(checkpoint_dir: Path) -> SparkSession:
     return spark
 
 
+def shrink_size_limits(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Shrink the size limits, so that small inputs take the paths that are meant for huge ones."""
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 0)
+    monkeypatch.setattr(skew, "ROWS_PER_PARTITION", 10)
+    monkeypatch.setattr(skew, "BROADCAST_KEYS", 5)
+    monkeypatch.setattr(similarity, "CHUNK_MEMBERS", 3)
+    monkeypatch.setattr(neighbourhoods, "MIN_HUB_FOLLOWEES", 8)
+    monkeypatch.setattr(paths, "SOURCES_PER_PASS", 4)
+    monkeypatch.setattr(paths, "MANY_SEEN", 0)
+    monkeypatch.setattr(cores, "BASE", 3)
+
+
 def scale_dir(name: str) -> str:
     """One of the generated datasets below ``TEST_DATA_DIR``."""
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
