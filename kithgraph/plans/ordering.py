@@ -34,11 +34,12 @@ def top_per_group(
     return numbered.where(F.col(name) <= count)
 
 
-def _running_by_range(
-    rows: DataFrame, group: Sequence[str], order: Order, name: str, fold: Fold, value: Column, last: int
+def running_by_range(
+    rows: DataFrame, group: Sequence[str], order: Order, name: str, fold: Fold, value: Column, last: int = 0
 ) -> DataFrame:
-    """Spread each group over ordered ranges, and start every range with the total of those before it.
+    """Add a running total per group, up to the row ``last`` from the current, for groups of any size.
 
+    Each group is spread over ordered ranges, and every range starts with the total of those before it.
     The ranges are written first because Spark draws their bounds anew in every job.
     """
     placed = rows.repartitionByRange(*group, *order).withColumns({"_range": F.spark_partition_id(), "_value": value})
@@ -76,7 +77,7 @@ def running_within(
     if not hot:
         return rows.withColumn(name, fold(value).over(so_far))
     ordinary = rows.where(~hot.holds(*group)).withColumn(name, fold(value).over(so_far))
-    return ordinary.unionByName(_running_by_range(rows.where(hot.holds(*group)), group, order, name, fold, value, last))
+    return ordinary.unionByName(running_by_range(rows.where(hot.holds(*group)), group, order, name, fold, value, last))
 
 
 def number_within(rows: DataFrame, group: Sequence[str], order: Order, hot: HotKeys, name: str) -> DataFrame:
@@ -86,4 +87,4 @@ def number_within(rows: DataFrame, group: Sequence[str], order: Order, hot: HotK
 
 def number_by_range(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number the rows of each group from 1, where any group may be large or there is only one."""
-    return _running_by_range(rows, group, order, name, F.sum, F.lit(1), Window.currentRow)
+    return running_by_range(rows, group, order, name, F.sum, F.lit(1))
