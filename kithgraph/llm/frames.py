@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyarrow import Table
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithgraph.plans.scratch import Snapshot
@@ -17,19 +19,25 @@ ROW_KEY = ["id_hash", "text_hash"]
 ROW_KEY_SCHEMA = "id_hash long, text_hash long"
 
 
-def snapshot(rows: DataFrame, /, **metrics: Column) -> Snapshot:
-    """A :class:`Snapshot` that counts its rows and frees the shuffle files that led to it.
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have the queries inside free their shuffle files as they end.
 
     Spark would keep those files until the application next collects garbage, which over a few
     steps adds up to several times the corpus.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        return Snapshot(rows, count=F.count("*"), **metrics)
+        yield
     finally:
-        settings.set(SHUFFLE_CLEANUP, before)
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
+def snapshot(rows: DataFrame, /, **metrics: Column) -> Snapshot:
+    """A :class:`Snapshot` that counts its rows and frees the shuffle files that led to it."""
+    with prompt_shuffle_cleanup(rows.sparkSession):
+        return Snapshot(rows, count=F.count("*"), **metrics)
 
 
 def discard(*snapshots: Snapshot) -> None:
@@ -93,3 +101,11 @@ def each_slice(count: Column | int) -> Column:
 def own_slice(count: Column | int, *key: Column | str) -> Column:
     """The one slice of ``count`` that a row belongs to, by a hash that is the same on a retry."""
     return F.pmod(F.xxhash64(*key), F.lit(count).cast("long"))
+
+
+def apply_to_both(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], apply: Callable[[Table, Table], Table], schema: str
+) -> DataFrame:
+    """Call a function with the rows of both sides for each key. The sides may stem from one table."""
+    left_groups, right_groups = (side.toDF(*side.columns).groupBy(*keys) for side in (left, right))
+    return left_groups.cogroup(right_groups).applyInArrow(lambda one, other: apply(one, other), schema)

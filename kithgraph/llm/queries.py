@@ -9,8 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithgraph.llm import mixing, packing, quality, warc
-from kithgraph.llm.frames import snapshot
+from kithgraph.llm import (
+    embedding_dedup,
+    html_text,
+    inner_products,
+    minhash,
+    mixing,
+    packing,
+    quality,
+    repeats,
+    scoring,
+    warc,
+)
+from kithgraph.llm.frames import snapshot, text_bytes
 from kithgraph.plans.scratch import new_folder
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -47,6 +58,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _in_fold(2, 4).alias("held_out"), "score", "predicted")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The title and the visible text of every page."""
+    return html_text.extract_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "title", "text")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of at most 1,024 tokens."""
     return packing.pack_documents(read_table(spark, data_dir, "documents"), with_ids=False)
@@ -57,3 +73,39 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = snapshot(read_table(spark, data_dir, "documents").select("doc_id", "source", mixing.word_count().alias("size")))
     mix = mixing.allocate_copies(sizes.rows, mixing.cyclic_weights(SOURCE_WEIGHTS), MIX_SHARE, MAX_COPIES, F.col("size"))
     return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
+
+
+def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at a similarity of 0.75 on five-word shingles."""
+    return minhash.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's group of near copies within its label, at a cosine of 0.93."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest integer inner products of every fiftieth embedding with all others."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return inner_products.top_inner_products(embeddings.where(F.col("vec_id") % 50 == 0), embeddings)
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeated 400-byte strings cover, and a digest of what they leave."""
+    marked = repeats.mark_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + (span["end"] - span["start"]))
+    return marked.select(
+        "doc_id",
+        F.length(text_bytes()).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2(repeats.kept_bytes(), 256).alias("kept_sha256"),
+    )
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under models learned from four of five folds."""
+    documents = read_table(spark, data_dir, "documents")
+    scores = scoring.score(documents, scoring.train(documents.where(~_in_fold(1, 5))))
+    return scores.select("doc_id", _in_fold(1, 5).alias("held_out"), *scores.columns[1:])
