@@ -103,6 +103,8 @@ class _Builder:
             return None
         while tag in _IMPLIED_ENDS and self._close(*_IMPLIED_ENDS[tag]):
             pass
+        if tag == "table":
+            self._close({"table"}, {"caption", "td", "th"})
         if tag in BLOCKS:
             self._close({"p"}, SCOPES | {"button"})
         if tag in HEADINGS and self._open[-1].tag in HEADINGS:
@@ -151,6 +153,8 @@ def parse(html: str) -> Element:
             content, position = html[position : end.start()], end.end()
             element.children.append(_decode(content) if tag in ("textarea", "title") else content)
             builder.end(tag)
+        elif tag in ("listing", "pre") and html.startswith("\n", position):
+            position += 1
     if position < len(html):
         builder.add(_decode(html[position:]))
     return builder.root

@@ -134,7 +134,7 @@ def _best_share(counts: np.ndarray, good: np.ndarray, bad: np.ndarray) -> float:
     errors = np.concatenate(([0], np.cumsum(good - bad)))
     best = np.flatnonzero(errors == errors.min())
     below = np.concatenate(([0], np.cumsum(counts)))
-    return below[best[len(best) // 2]] / below[-1] if bad.any() else 0.0
+    return below[best[len(best) // 2]] / below[-1] if good.any() and bad.any() else 0.0
 
 
 def cut_at_quantile(model: QualityModel, documents: DataFrame, drop_share: float | None = None, labels: DataFrame | None = None) -> QualityModel:

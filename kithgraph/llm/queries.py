@@ -109,3 +109,64 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     scores = scoring.score(documents, scoring.train(documents.where(~_in_fold(1, 5))))
     return scores.select("doc_id", _in_fold(1, 5).alias("held_out"), *scores.columns[1:])
+
+
+_WORDS_SQL = r"""
+    regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+')
+"""
+
+
+def _components_sql(rows: str) -> str:
+    """``components(id, component_id)`` of a table of ids, over ``links(id, other)`` in both directions."""
+    return f"""
+    reach(id, other) AS (
+        SELECT id, id FROM {rows} UNION SELECT reach.id, links.other FROM reach JOIN links ON reach.other = links.id),
+    components AS (SELECT id, min(other) AS component_id FROM reach GROUP BY id)
+    """
+
+
+DUPLICATE_DOCUMENTS_SQL = f"""
+    WITH RECURSIVE
+    worded AS (SELECT doc_id AS id, {_WORDS_SQL} AS words FROM documents),
+    shingles AS (
+        SELECT DISTINCT id, array_to_string(words[first : first + 4], ' ') AS shingle
+        FROM worded, unnest(range(1, greatest(len(words) - 4, least(len(words), 1)) + 1)) AS starts(first)),
+    sizes AS (SELECT id, count(shingle) AS size FROM worded LEFT JOIN shingles USING (id) GROUP BY id),
+    shared AS (
+        SELECT one.id, two.id AS other, count(*) AS common
+        FROM shingles AS one JOIN shingles AS two USING (shingle) GROUP BY ALL),
+    links AS (
+        SELECT shared.id, other FROM shared JOIN sizes AS one USING (id) JOIN sizes AS two ON two.id = other
+        WHERE 100 * common >= 75 * (one.size + two.size - common)),
+    {_components_sql("worded")}
+    SELECT id AS doc_id, size AS n_shingles, component_id, id = component_id AS kept
+    FROM sizes JOIN components USING (id)
+"""
+
+_FINITE_SQL = "embedding IS NOT NULL AND len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0"
+
+DUPLICATE_VECTORS_SQL = f"""
+    WITH RECURSIVE
+    ids AS (SELECT vec_id AS id FROM embeddings),
+    usable AS MATERIALIZED (
+        SELECT vec_id AS id, label, embedding::DOUBLE[] AS vector FROM embeddings
+        WHERE {_FINITE_SQL} AND len(list_filter(embedding, lambda x: x <> 0)) > 0),
+    links AS (
+        SELECT one.id, two.id AS other FROM usable AS one JOIN usable AS two USING (label)
+        WHERE one.id <> two.id AND list_cosine_similarity(one.vector, two.vector) >= 0.93),
+    {_components_sql("ids")}
+    SELECT id AS vec_id, count(other) AS n_links, component_id, id = component_id AS kept
+    FROM components LEFT JOIN links USING (id) GROUP BY id, component_id
+"""
+
+BEST_MATCHES_SQL = f"""
+    WITH usable AS MATERIALIZED (
+        SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
+        FROM embeddings WHERE {_FINITE_SQL}),
+    scored AS (
+        SELECT query.vec_id AS query_id, other.vec_id, list_inner_product(query.vector, other.vector)::BIGINT AS score
+        FROM usable AS query JOIN usable AS other ON query.vec_id <> other.vec_id WHERE query.vec_id % 50 = 0)
+    SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+    FROM scored QUALIFY rank <= 5
+"""

@@ -13,7 +13,7 @@ import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
-from urllib.parse import unquote
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -163,7 +163,7 @@ class _Split:
 
 @contextmanager
 def _open_split(path: str, start: int, end: int) -> Iterator[_Split]:
-    file_system, location = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path))
+    file_system, location = FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe="/:@"))
     with file_system.open_input_file(location) as file:
         yield _Split(file, start, end)
 
@@ -206,7 +206,7 @@ def _read_chain(path: str, offset: int, end: int, strict: bool) -> Iterator[dict
             yield {"path": path, "offset": offset, **_parse(found[0])}
             offset = found[1]
     if strict and offset < end:
-        raise ValueError(f"{unquote(path)} has no whole WARC record at offset {offset}.")
+        raise ValueError(f"{path} has no whole WARC record at offset {offset}.")
 
 
 def _chain_entries(files: DataFrame, split_bytes: int, split_count: int, most_splits: int) -> DataFrame:
