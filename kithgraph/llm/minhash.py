@@ -7,8 +7,9 @@ radius share a bucket. Links are confirmed on the full shingle sets.
 
 Buckets are not expanded into pairs. Equal sets become one node first. Every node then tries the
 closest of its buckets' pivots, which connects families of near copies with linear work. Only pairs
-from different components are left, and exact bounds on their overlap rule out most of them, such
-as documents that have no more in common than a licence text.
+from different components are left. A node is done if too few of its shingles occur in another
+component, as when it has no more in common with others than a licence text. The rest meet in tiles
+of bounded size, and a tile returns only the links that join components.
 """
 
 from __future__ import annotations
@@ -19,18 +20,21 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.llm.arrays import blocks, list_array, offsets_of, run_starts, stream_tokens, word_stream
+from kithgraph.llm.arrays import blocks, least_linked, list_array, offsets_of, run_starts, stream_tokens, word_stream
 from kithgraph.llm.components import component_roots, name_components, with_roots
 from kithgraph.llm.frames import (
     ROW_KEY,
     discard,
     join_by_row_key,
     lookup_side,
+    own_slice,
     row_key,
+    slice_count,
     snapshot,
     text_bytes,
 )
@@ -40,6 +44,8 @@ from kithgraph.plans.scratch import Snapshot
 BLOCK_BYTES = 1 << 20
 SHINGLES_AT_ONCE = 2048
 PIVOTS_TRIED = 2
+SLICE_NODES = 256
+SLICE_SHINGLES = 1 << 20
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -143,64 +149,105 @@ def _with_both(pairs: DataFrame, facts: DataFrame, name: str) -> DataFrame:
     return pairs.join(own, "node").join(own.toDF("other", f"other_{name}"), "other")
 
 
+def _overlaps(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
+    """The sizes of the intersections of two lists of sets, as products of incidence matrices."""
+    values = [pc.list_flatten(side).to_numpy() for side in (left, right)]
+    common, placed = np.intersect1d(*values), []
+    for side, own in zip((left, right), values):
+        held = np.isin(own, common)
+        placed.append((pc.list_parent_indices(side).to_numpy()[held], np.searchsorted(common, own[held])))
+    overlaps = np.zeros((len(left), len(right)))
+    for first in range(0, len(common), SHINGLES_AT_ONCE):
+        one, other = (np.zeros((len(side), SHINGLES_AT_ONCE), np.float32) for side in (left, right))
+        for matrix, (rows, columns) in zip((one, other), placed):
+            inside = (columns >= first) & (columns < first + SHINGLES_AT_ONCE)
+            matrix[rows[inside], columns[inside] - first] = 1
+        overlaps += one @ other.T
+    return overlaps
+
+
+def _join_tile(tile: pa.Table, radius: int, threshold: float) -> pa.Table:
+    """Links between the roots of a tile's two slices, which may be the same, without any cycles."""
+    left, right = (tile.filter(pc.equal(tile["slice"], tile[side])) for side in ("left", "right"))
+    one, other = (pc.list_flatten(side["signature"]).to_numpy().reshape(len(side), -1) for side in (left, right))
+    near = ((one[:, None] != other).sum(axis=2) <= radius) & (left["root"].to_numpy()[:, None] != right["root"].to_numpy())
+    rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+    left, right = left.take(rows), right.take(columns)
+    shared = _overlaps(left["shingles"], right["shingles"])
+    unions = left["size"].to_numpy()[:, None] + right["size"].to_numpy() - shared
+    row, column = np.nonzero(near[np.ix_(rows, columns)] & (shared / unions >= threshold))
+    roots, ends = np.unique([left["root"].to_numpy()[row], right["root"].to_numpy()[column]], return_inverse=True)
+    joined = roots[least_linked(len(roots), *ends.reshape(2, -1))]
+    return pa.table({"node": roots[joined != roots], "other": joined[joined != roots]})
+
+
 class _Search:
     """The two passes over the shared buckets of some nodes."""
 
     def __init__(self, nodes: DataFrame, members: DataFrame, sets: DataFrame, index: HammingIndex, threshold: float):
         self._nodes, self._members, self._sets, self._index, self._threshold = nodes, members, sets, index, threshold
 
-    def _within_radius(self, pairs: DataFrame) -> DataFrame:
-        both = _with_both(pairs.distinct(), self._nodes, "signature")
-        measured = both.select("node", "other", self._index.distance("signature", "other_signature").alias("distance"))
-        return measured.where(F.col("distance") <= self._index.radius)
-
-    def _similar(self, shared: Column, size: Column, other_size: Column) -> Column:
-        return shared / (size + other_size - shared) >= self._threshold
-
-    def _confirmed(self, pairs: DataFrame) -> Snapshot:
-        both = _with_both(pairs.select("node", "other"), self._sets, "shingles")
-        shared = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
-        similar = self._similar(shared, F.size("shingles").cast("long"), F.size("other_shingles"))
-        return snapshot(both.where(similar).select("node", "other"))
-
     def links_to_pivots(self) -> Snapshot:
         """Links from each node to the closest few of its buckets' least nodes."""
-        near = self._within_radius(self._members.where("node != pivot").select("node", F.col("pivot").alias("other")))
-        return self._confirmed(top_per_group(near, ["node"], ["distance", "other"], PIVOTS_TRIED))
+        pairs = self._members.where("node != pivot").select("node", F.col("pivot").alias("other")).distinct()
+        distance = self._index.distance("signature", "other_signature").alias("distance")
+        measured = _with_both(pairs, self._nodes, "signature").select("node", "other", distance)
+        near = measured.where(F.col("distance") <= self._index.radius)
+        closest = top_per_group(near, ["node"], ["distance", "other"], PIVOTS_TRIED).select("node", "other")
+        shared = F.size(F.array_intersect("shingles", "other_shingles"))
+        similar = shared / (F.size("shingles").cast("long") + F.size("other_shingles") - shared) >= self._threshold
+        return snapshot(_with_both(closest, self._sets, "shingles").where(similar).select("node", "other"))
 
     @staticmethod
     def _in_mixed_buckets(members: DataFrame) -> Snapshot:
-        """The members of buckets that span components, with the largest of those as ``leader``."""
+        """The members of buckets that span components. Those outside a bucket's largest are ``outsider``."""
         shares = members.groupBy("bucket", "root").count().groupBy("bucket")
-        leaders = shares.agg(F.max_by("root", "count").alias("leader"), F.count("*").alias("roots"))
-        mixed = snapshot(leaders.where("roots > 1").drop("roots"))
-        return snapshot(members.join(lookup_side(mixed), "bucket"))
+        leaders = shares.agg(F.max_by("root", "count").alias("leader"), F.count("*").alias("roots"), F.sum("count"))
+        mixed = snapshot(leaders.where("roots > 1").drop("roots").toDF("bucket", "leader", "crowd"))
+        placed = members.join(lookup_side(mixed), "bucket")
+        return snapshot(placed.withColumn("outsider", F.col("root") != F.col("leader")).drop("leader"))
 
     def _contenders(self, nodes: DataFrame) -> Snapshot:
-        """The nodes that could link to another component, with how many of their shingles occur in one."""
+        """``(node, size)`` of the nodes with enough shingles in other components for a link to one."""
         sets = self._sets.join(nodes, "node")
         shingles = sets.select("node", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
         spread = shingles.groupBy("shingle").agg((F.min("root") != F.max("root")).alias("crosses"))
         crossing = snapshot(spread.where("crosses").select("shingle"))
-        counted = shingles.join(lookup_side(crossing), "shingle").groupBy("node", "size").agg(F.count("*").alias("most"))
-        contenders = snapshot(counted.where(F.col("most") / F.col("size") >= self._threshold))
+        counted = shingles.join(lookup_side(crossing), "shingle").groupBy("node", "size").count()
+        contenders = snapshot(counted.where(F.col("count") / F.col("size") >= self._threshold).drop("count"))
         discard(crossing)
         return contenders
 
+    @staticmethod
+    def _slices(members: DataFrame) -> Snapshot:
+        """``(node, root, size, slice)``. Nodes with the same largest bucket are cut into slices together."""
+        home = F.max(F.struct("crowd", "bucket", "outsider")).alias("home")
+        homed = snapshot(members.groupBy("node", "root", "size").agg(home).withColumn("home", F.xxhash64("home")))
+        needed = F.greatest(slice_count(F.count("*"), SLICE_NODES), slice_count(F.sum("size"), SLICE_SHINGLES))
+        cuts = snapshot(homed.rows.groupBy("home").agg(needed.alias("slices")))
+        own = F.xxhash64("home", own_slice(F.col("slices"), "node")).alias("slice")
+        return snapshot(homed.rows.join(lookup_side(cuts), "home").select("node", "root", "size", own))
+
     def links_across(self, roots: Snapshot) -> Snapshot | None:
-        """All links within the radius that join two of the components found so far."""
+        """Enough links to join all components so far that have a link within the radius between them."""
         unsettled = self._in_mixed_buckets(with_roots(self._members.drop("pivot"), roots))
         if not unsettled.metrics["count"]:
             return None
         contenders = self._contenders(unsettled.rows.select("node", "root").distinct())
-        if not contenders.metrics["count"]:
+        contending = unsettled.rows.select("bucket", "node", "root").join(lookup_side(contenders), "node")
+        members = self._in_mixed_buckets(contending)
+        if not members.metrics["count"]:
             return None
-        members = self._in_mixed_buckets(unsettled.rows.drop("leader").join(lookup_side(contenders), "node")).rows
-        outsider, other = members.where("root != leader").alias("outsider"), members.alias("other")
-        once = F.expr("other.root = other.leader OR other.root < outsider.root")
-        bound = self._similar(F.least("outsider.most", "other.most"), F.col("outsider.size"), F.col("other.size"))
-        pairs = outsider.join(other, "bucket").where(once & bound).selectExpr("outsider.node", "other.node AS other")
-        return self._confirmed(self._within_radius(pairs))
+        slices = self._slices(members.rows)
+        present = members.rows.join(lookup_side(slices).select("node", "slice"), "node").groupBy("bucket", "slice")
+        present = snapshot(present.agg(F.max("outsider").alias("outsider"))).rows
+        meetings = present.where("outsider").selectExpr("bucket", "slice AS other").join(present, "bucket")
+        tiles = meetings.selectExpr("least(slice, other) AS left", "greatest(slice, other) AS right").distinct()
+        seats = tiles.withColumn("slice", F.explode(F.array_distinct(F.array("left", "right"))))
+        described = slices.rows.join(self._nodes.select("node", "signature"), "node").join(self._sets, "node")
+        radius, threshold = self._index.radius, self._threshold
+        seated = described.join(seats, "slice").groupBy("left", "right")
+        return snapshot(seated.applyInArrow(lambda tile: _join_tile(tile, radius, threshold), "node long, other long"))
 
 
 def _component_roots(
