@@ -16,8 +16,8 @@ from kithgraph.operators.structure import with_friend_counts
 from kithgraph.plans.scratch import Snapshot, materialize
 from kithgraph.plans.skew import skew_join, with_group_totals
 
-MIN_FOLLOWEES = 10
-BANDS, HASHES_PER_BAND = 6, 4
+# Sets that agree by 80% share a bucket nine times in ten, and sets that agree by 40% once in sixty.
+BANDS, HASHES_PER_BAND = 10, 7
 
 
 def _unreturned_follows(graph: Graph) -> DataFrame:
@@ -26,17 +26,24 @@ def _unreturned_follows(graph: Graph) -> DataFrame:
 
 
 def _farm_mates(graph: Graph) -> DataFrame:
-    """Other accounts with nearly the same followees: the fullest MinHash bucket, counted, not paired."""
+    """Other accounts with nearly the same followees: the fullest MinHash bucket, counted, not paired.
+
+    A bucket also names the size of the set to within a factor of two, so that sharing one huge
+    followee with many tiny accounts does not count. Each band draws those limits elsewhere.
+    """
     bands = (
-        F.xxhash64(*(F.min(F.xxhash64(F.lit(band), F.lit(row), "followee")) for row in range(HASHES_PER_BAND)))
+        F.xxhash64(
+            F.floor(F.log2(F.count("*")) + band / BANDS),
+            *(F.min(F.xxhash64(F.lit(band), F.lit(row), "followee")) for row in range(HASHES_PER_BAND)),
+        )
         for band in range(BANDS)
     )
     accounts = graph.edges.groupBy(F.col("follower").alias("user_id")).agg(
         F.count("*").alias("followees"), F.array(*bands).alias("buckets")
     )
-    busy = accounts.where(F.col("followees") >= MIN_FOLLOWEES)
-    buckets = materialize(busy.select("user_id", F.explode("buckets").alias("bucket")))
-    return with_group_totals(buckets, "bucket", size=(F.sum, F.lit(1))).groupBy("user_id").agg(F.max("size") - 1)
+    buckets = materialize(accounts.select("user_id", "followees", F.explode("buckets").alias("bucket")))
+    sized = with_group_totals(buckets, "bucket", size=(F.sum, F.lit(1)))
+    return sized.groupBy("user_id").agg(F.max("size") - 1, F.max("followees").alias("support"))
 
 
 def _off_topic_percent(graph: Graph, profiles: DataFrame) -> DataFrame:
@@ -47,7 +54,7 @@ def _off_topic_percent(graph: Graph, profiles: DataFrame) -> DataFrame:
     counts = edges.groupBy("follower").agg(
         F.count("*").alias("known"), F.count_if(F.expr("coalesce(own, 0) & theirs = 0")).alias("off_topic")
     )
-    return counts.where(F.col("known") >= MIN_FOLLOWEES).selectExpr("follower", "100 * off_topic div known")
+    return counts.selectExpr("follower", "100 * off_topic div known", "known AS support")
 
 
 def _longest_spree(events: DataFrame) -> DataFrame:
@@ -63,12 +70,23 @@ def _undone_follows(events: DataFrame) -> DataFrame:
     return pairs.groupBy("follower").agg(F.count_if("undone"))
 
 
+def _readings(signal: str, rows: DataFrame) -> DataFrame:
+    """``(user_id, signal, value, band)``. The band is the binary logarithm of the signal's support, if any."""
+    user, value, *support = (rows[place] for place in range(len(rows.columns)))
+    band = F.floor(F.log2(support[0])) if support else F.lit(0).cast("long")
+    return rows.select(user.alias("user_id"), F.lit(signal).alias("signal"), value.alias("value"), band.alias("band"))
+
+
 def anomalous_accounts(graph: Graph, events: DataFrame, profiles: DataFrame) -> DataFrame:
     """``user_id``, ``anomaly_score``, ``main_signal`` and the signals, for all in the graph or active since.
 
     A signal scores ``-log10`` of the share of accounts in which it is at least as strong, so 3 means
     one in a thousand, and the scores are summed (Li et al., "ECOD", 2022). No labels or scales are
     needed. Signals are small whole numbers, so their tails come from short histograms.
+
+    Every account is measured, however few users it follows. A signal that rests on followees is
+    compared only with accounts that have about as many or more, so a common coincidence among
+    accounts with one followee neither scores high nor hides a farm whose bots follow five.
     """
     signals = {
         "unreturned_follows": _unreturned_follows(graph),
@@ -77,16 +95,17 @@ def anomalous_accounts(graph: Graph, events: DataFrame, profiles: DataFrame) ->
         "longest_spree": _longest_spree(events),
         "undone_follows": _undone_follows(events),
     }
-    named = (rows.toDF("user_id", "value").withColumn("signal", F.lit(name)) for name, rows in signals.items())
+    readings = materialize(reduce(DataFrame.union, (_readings(name, rows) for name, rows in signals.items())))
     strongest = (F.max(F.when(F.col("signal") == name, F.col("value"))).alias(name) for name in signals)
-    accounts = Snapshot(reduce(DataFrame.union, named).groupBy("user_id").agg(*strongest).fillna(0), count=F.count("*"))
+    accounts = Snapshot(readings.groupBy("user_id").agg(*strongest).fillna(0), count=F.count("*"))
 
-    readings = accounts.rows.unpivot("user_id", list(signals), "signal", "value")
-    at_least = F.sum("count").over(Window.partitionBy("signal").orderBy(F.desc("value")))
+    histogram = readings.where("value > 0").groupBy("signal", "band", "value").count()
+    in_lower_bands = histogram.withColumn("band", F.explode(F.sequence(F.lit(0), "band")))
+    at_least = F.sum("count").over(Window.partitionBy("signal", "band").orderBy(F.desc("value")))
     surprise = F.log10(accounts.metrics["count"] / at_least).alias("surprise")
-    tails = readings.groupBy("signal", "value").count().select("signal", "value", surprise)
+    tails = in_lower_bands.select("signal", "band", "value", surprise).distinct()
     scores = (
-        skew_join(readings.where("value > 0"), tails, ["value", "signal"])
+        skew_join(readings.where("value > 0"), tails, ["value", "signal", "band"])
         .groupBy("user_id")
         .agg(
             F.round(F.sum("surprise"), DIGITS).alias("anomaly_score"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,9 +15,6 @@ from kithgraph.operators.interests import TOPICS, finite_profiles
 from kithgraph.plans.literals import as_rows
 from kithgraph.plans.scratch import Snapshot, materialize
 
-# Learning treats frequencies beyond this as this, so that their squares stay finite.
-FREQUENCY_LIMIT = 1e6
-
 
 def _views() -> dict[str, Column]:
     """Ways to weigh a neighbour. A tie to a huge account says little about either user."""
@@ -32,20 +30,25 @@ def _shrunk_average(offset: Column, weight: Column) -> Column:
     return sum_or_zero(weight * offset) / (sum_or_zero(F.when(offset.isNotNull(), weight)) + 1)
 
 
+def _unit(profiles: DataFrame, topics: Sequence[str]) -> float:
+    """The power of ten at or below the largest frequency, in whose multiples squares stay finite."""
+    largest = profiles.agg(F.max(F.greatest(F.lit(0.0), *map(F.abs, topics)))).first()[0]
+    return 10.0 ** max(math.floor(math.log10(largest)), -300) if largest else 1.0
+
+
 def predict_frequencies(
     graph: Graph, profiles: DataFrame, held_out: Column, topics: Sequence[str] = TOPICS
 ) -> DataFrame:
     """``(user_id, topic, predicted_freq, actual_freq)`` wherever a vertex's frequency is unknown or held out.
 
     A user's distance from the topic's mean is regressed on weighted averages of the neighbours'
-    distances. Frequencies of users who match ``held_out`` influence nothing.
+    distances, in a unit measured on the training users. Frequencies of users who match ``held_out``
+    influence nothing.
     """
     merged = materialize(finite_profiles(profiles, topics))
-    bounded = {
-        topic: F.when(F.abs(topic) > FREQUENCY_LIMIT, F.signum(topic) * FREQUENCY_LIMIT).otherwise(F.col(topic))
-        for topic in topics
-    }
-    taught = Snapshot(merged.where(~held_out).withColumns(bounded), **{topic: F.avg(topic) for topic in topics})
+    unit = _unit(merged.where(~held_out), topics)
+    scaled = {topic: F.col(topic) / unit for topic in topics}
+    taught = Snapshot(merged.where(~held_out).withColumns(scaled), **{topic: F.avg(topic) for topic in topics})
     means = {topic: round(taught.metrics[topic] or 0.0, DIGITS) for topic in topics}
     offsets = taught.rows.join(graph.degrees, "user_id").select(
         "user_id",
@@ -67,7 +70,7 @@ def predict_frequencies(
             "topic": F.lit(topic),
             "mean": F.lit(means[topic]),
             "actual_freq": F.col(topic),
-            "offset": bounded[topic] - means[topic],
+            "offset": scaled[topic] - means[topic],
             **{view: F.col(f"{topic}_{view}") for view in views},
         }
         for topic in topics
@@ -77,5 +80,5 @@ def predict_frequencies(
     features = {view: F.col(view) for view in views}
     wanted = held_out | F.col("actual_freq").isNull()
     model = fit_linear(cases.where(~wanted), features, F.col("offset"))
-    predicted = F.round(F.col("mean") + model.margin(features), DIGITS)
+    predicted = F.round(F.col("mean") + model.margin(features), DIGITS) * unit
     return cases.where(wanted).select("user_id", "topic", predicted.alias("predicted_freq"), "actual_freq")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.numbers import total
+from kithgraph.learning import linear
 from kithgraph.learning.linear import DIGITS
 from kithgraph.operators.interests import TOPICS, finite_profiles
 from kithgraph.plans.scratch import Snapshot
@@ -20,7 +21,7 @@ MIN_PARTITIONS = 8
 
 
 def _learn_centres(points: Snapshot, topics: Sequence[str], segments: int, starts: int) -> list[list[float]]:
-    """The centres of the best of ``starts`` k-means runs.
+    """The centres of the best of ``starts`` k-means runs, each until its centres stop moving.
 
     MLlib seeds its draws per partition, so the points are laid out in a way that depends on nothing
     but themselves. That makes the centres the same for the same input.
@@ -29,9 +30,10 @@ def _learn_centres(points: Snapshot, topics: Sequence[str], segments: int, start
     laid_out = points.rows.repartition(partitions, "user_id").sortWithinPartitions("user_id")
     vectors = laid_out.select(array_to_vector(F.array(*topics)).alias("features")).persist()
     try:
-        runs = [KMeans(k=segments, seed=seed, maxIter=20, tol=0.02).fit(vectors) for seed in range(starts)]
+        runs = [KMeans(k=segments, seed=seed, maxIter=linear.MAX_ITERATIONS).fit(vectors) for seed in range(starts)]
     finally:
         vectors.unpersist()
+    linear.require_convergence("k-means clustering", max(run.summary.numIter for run in runs))
     best = min(runs, key=lambda run: float(f"{run.summary.trainingCost:.{DIGITS}e}"))
     return sorted([round(float(value), DIGITS) for value in centre] for centre in best.clusterCenters())
 

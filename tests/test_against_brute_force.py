@@ -8,7 +8,7 @@ from kithgraph.operators import components
 from kithgraph.queries import connectivity, ranking, recommend
 from tests import brute_force
 from tests.odd_data import CHAIN
-from tests.support import assert_rows, read_rows, rows_of
+from tests.support import assert_rows, read_rows, rows_of, scale_dir
 
 
 def members_by_list(data_dir, edges):
@@ -113,3 +113,9 @@ def test_communities_are_nested_and_score_what_they_say(spark, data_dir):
         assert score > finer_score
         finer, finer_score = community, score
     assert finer_score > 0.35
+
+
+def test_the_finest_communities_are_left_to_settle(spark):
+    levels = connectivity.modularity_communities(spark, scale_dir("sf0.01")).select("level", "modularity").distinct()
+    scores = [score for _, score in sorted(rows_of(levels))]
+    assert scores[0] >= 0.45 and scores[-1] >= 0.6

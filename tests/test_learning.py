@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from kithgraph import Graph
-from kithgraph.learning import anomalies, embeddings, follow_back, frequencies, segments, who_to_follow
-from kithgraph.learning.linear import LinearModel
+from kithgraph.learning import anomalies, embeddings, follow_back, frequencies, linear, segments, who_to_follow
+from kithgraph.learning.linear import ConvergenceError, LinearModel
 from kithgraph.queries import inputs, learning
 from kithgraph.sources.dataset import SCHEMAS
 from tests import brute_force
@@ -56,11 +56,14 @@ def test_segments_are_nearest_centres_and_beat_grouping_by_interest(spark, data_
     assert_rows(segments.interest_clusters(inputs.profiles(spark, data_dir).repartition(5)), found)
 
 
-def test_frequencies_beat_the_topic_mean(spark, larger_dir):
+@pytest.mark.parametrize("factor", [1.0, 1e7])
+def test_frequencies_beat_the_topic_mean_at_any_scale(spark, larger_dir, factor):
     known = finite_frequencies(larger_dir)
     taught = [freqs for user, freqs in known.items() if user % 5]
     means = {topic: fmean(freqs[topic] for freqs in taught if topic in freqs) for topic in ("games", "movies", "music")}
-    tested = [row for row in rows_of(learning.predict_topic_frequency(spark, larger_dir)) if row[3] is not None]
+    profiles = inputs.profiles(spark, larger_dir).withColumns({topic: F.col(topic) * factor for topic in means})
+    found = frequencies.predict_frequencies(inputs.graph(spark, larger_dir), profiles, F.col("user_id") % 5 == 0)
+    tested = [(*row[:2], row[2] / factor, row[3] / factor) for row in rows_of(found) if row[3] is not None]
     error = fmean((predicted - actual) ** 2 for _, _, predicted, actual in tested)
     assert math.sqrt(error) <= 0.9 * math.sqrt(fmean((means[topic] - actual) ** 2 for _, topic, _, actual in tested))
 
@@ -78,6 +81,14 @@ def test_held_out_frequencies_influence_nothing(spark, odd_dir):
     assert_rows(again.drop("actual_freq"), (row[:3] for row in found))
 
 
+def test_a_fit_that_does_not_converge_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(linear, "MAX_ITERATIONS", 2)
+    with pytest.raises(ConvergenceError):
+        learning.interest_clusters(spark, scale_dir("sf0.001"))
+    with pytest.raises(ConvergenceError):
+        linear.fit_logistic(spark.range(100), {"size": F.col("id")}, F.col("id") + F.col("id") % 7 > 50)
+
+
 def test_follow_backs_are_ranked_well(spark, larger_dir):
     found = rows_of(learning.predict_follow_back(spark, larger_dir))
     assert area_under_curve(*([chance for _, label, chance in found if label == kind] for kind in (True, False))) >= 0.7
@@ -119,17 +130,33 @@ def test_suggestions_beat_the_most_followed(spark, larger_dir):
 def test_suggestions_are_the_best_of_all_eligible_users(spark, odd_dir):
     edges = brute_force.edges_in(odd_dir)
     targets, followers = brute_force.targets_of(edges), Counter(followee for _, followee in edges)
-    expected = []
+    likes, expected = defaultdict(set), []
+    for user, *freqs in read_rows(odd_dir, "topic_profiles"):
+        likes[user] |= {topic for topic, freq in enumerate(freqs) if freq is not None and not freq < 3}
     for user, followed in list(targets.items()):
         paths = Counter(other for via in followed for other in targets.get(via, ()))
         merits = {
             other: 0.5 * (paths[other] > 0) + 1.5 * math.log1p(paths[other]) + 0.7 * math.log1p(followers[other])
+            + 0.9 * len(likes[user] & likes[other])
             for other in brute_force.vertices_of(edges) - followed - {user}
         }
         best = sorted(merits, key=lambda other: (-merits[other], -followers[other], other))[:10]
         expected += [(user, place, other) for place, other in enumerate(best, start=1)]
-    model = LinearModel(0.0, {"has_path": 0.5, "paths": 1.5, "popularity": 0.7})
-    assert_rows(who_to_follow.suggest_follows(inputs.graph(spark, odd_dir), model), expected)
+    model = LinearModel(0.0, {"has_path": 0.5, "paths": 1.5, "popularity": 0.7, "shared_interests": 0.9})
+    graph, profiles = inputs.graph(spark, odd_dir), inputs.profiles(spark, odd_dir)
+    assert_rows(who_to_follow.suggest_follows(graph, profiles, model), expected)
+
+
+def test_a_profile_changes_a_suggestion_where_users_follow_their_like(spark):
+    draw = random.Random(5)
+    edges = [(user, 2 * draw.randrange(100) + user % 2) for user in range(200) for _ in range(8)] + [(900, 901)]
+    graph = Graph(spark.createDataFrame(edges, SCHEMAS["follow_edges"]))
+    fans = [(user, 5.0 * (user % 2), 5.0 * (1 - user % 2), 0.0) for user in range(200)]
+    model = who_to_follow.learn_follow_model(graph, spark.createDataFrame(fans, SCHEMAS["topic_profiles"]))
+    for parity in (0, 1):
+        profiles = spark.createDataFrame([*fans, (900, *fans[parity][1:])], SCHEMAS["topic_profiles"])
+        best = who_to_follow.suggest_follows(graph, profiles, model, count=3).where("user_id = 900").collect()
+        assert {row.suggested_id % 2 for row in best} == {parity}
 
 
 def planted_communities(draw):
@@ -169,3 +196,14 @@ def test_planted_bots_get_the_highest_anomaly_scores(spark, at_scale):
     assert len(scored) == 305
     assert {row.user_id for row in scored[:5]} == {1000, 1001, 1002, 1003, 2000}
     assert {(row.farm_mates, row.longest_spree, row.undone_follows) for row in scored[:5]} == {(3, 0, 0), (0, 30, 30)}
+
+
+def test_a_farm_with_five_followees_per_bot_stands_out_from_casual_users(spark):
+    farm = [(bot, user) for bot in range(1000, 1006) for user in range(7, 300, 60)]
+    casual = [(user, 0) for user in range(2000, 2200)]
+    follows = spark.createDataFrame([*planted_communities(random.Random(4)), *farm, *casual], SCHEMAS["follow_edges"])
+    events, profiles = (spark.createDataFrame([], SCHEMAS[name]) for name in ("follow_events", "topic_profiles"))
+    scored = anomalies.anomalous_accounts(Graph(follows), events, profiles).orderBy(F.desc("anomaly_score")).collect()
+    flagged = {row.user_id for row in scored[:10] if (row.main_signal, row.farm_mates) == ("farm_mates", 5)}
+    assert flagged == set(range(1000, 1006))
+    assert {row.farm_mates >= 199 for row in scored if row.user_id >= 2000} == {True}
