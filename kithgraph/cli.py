@@ -55,10 +55,13 @@ def _resume(
     ranks_path: str,
     recommendations_path: str,
     iterations: int,
+    strict: bool,
+    null_text: str,
 ) -> None:
     """Rank and recommend, saving every iteration; start it again to continue after a stop."""
-    graph, profiles = Graph(text.read_edges(spark, graph_path)), text.read_profiles(spark, topics_path)
-    print(ResumableRun(graph, profiles, run_path, ranks_path, recommendations_path, iterations).start())
+    graph = Graph(text.read_edges(spark, graph_path, strict))
+    profiles = text.read_profiles(spark, topics_path, strict=strict)
+    print(ResumableRun(graph, profiles, run_path, ranks_path, recommendations_path, iterations, null_text).start())
 
 
 def _analyse(spark: SparkSession, analysis: str, data_dir: str, output_path: str) -> None:
@@ -87,7 +90,10 @@ _COMMANDS: dict[str, tuple[Callable, str]] = {
         reports.rank_and_recommend_job,
         "graph_path topics_path ranks_path recommendations_path --iterations --strict --null-text",
     ),
-    "rank-resumable": (_resume, "graph_path topics_path run_path ranks_path recommendations_path --iterations"),
+    "rank-resumable": (
+        _resume,
+        "graph_path topics_path run_path ranks_path recommendations_path --iterations --strict --null-text",
+    ),
     "load-edges": (loading.load_edge_files, "graph_path table_path quarantine_path --strict"),
     "load-topics": (loading.load_topic_files, "topics_path table_path quarantine_path --strict"),
     "validate": (validation.validate_files, "graph_path topics_path output_path"),

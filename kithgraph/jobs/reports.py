@@ -62,15 +62,17 @@ def rank_and_recommend_job(
     """Write every vertex's PageRank and every profiled vertex's recommendation to two new folders.
 
     Lines are ``user TAB rank`` and ``user TAB rec_id TAB rec_freq``. A user without an interest
-    has ``null_text`` in both fields.
+    has ``null_text`` in both fields. Neither folder appears before both are written.
     """
     files.refuse_existing(spark, ranks_path, recommendations_path)
     with temporary_snapshots():
         graph = Graph(text.read_edges(spark, graph_path, strict))
         profiles = materialize(text.read_profiles(spark, topics_path, strict=strict))
         ranks, recommendations = rank_and_recommend(graph, profiles, iterations)
-        text.write_tsv(ranks, ranks_path)
-        text.write_tsv(recommendations, recommendations_path, null_text)
+        writers = {
+            ranks_path: text.tsv_writer(ranks), recommendations_path: text.tsv_writer(recommendations, null_text)
+        }
+        files.publish_folders(spark, writers)
 
 
 def export_dense_graph(graph: Graph, output_path: str) -> None:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kithgraph.operators import ranking, recommend
 from kithgraph.operators.graph import Graph
@@ -16,7 +17,7 @@ from kithgraph.plans.scratch import write_measured
 from kithgraph.sources import files, text
 from kithgraph.sources.tables import CommitLog
 
-_ITERATION, _DONE = "iteration-", "done"
+_ITERATION, _DRAFTS, _DONE = "iteration-", "drafts", "done"
 
 
 @dataclass(frozen=True)
@@ -28,12 +29,19 @@ class Progress:
     done: bool
 
 
+def _fingerprint(distinct_rows: DataFrame) -> str:
+    """Stands for a set of rows, in whatever order and partitions they come."""
+    row = F.xxhash64(F.to_json(F.struct(*distinct_rows.columns)))
+    return "{}.{}".format(*distinct_rows.agg(F.count("*"), F.hex(F.bit_xor(row))).first())
+
+
 class ResumableRun:
     """Ranks and candidates are saved in ``run_path`` after every iteration, as one batch.
 
     Starting again with the same arguments continues after the last complete iteration; one that
     was only half written has no marker and is ignored. The run is marked done once both outputs
-    are whole, after which a new start changes nothing.
+    are whole, after which a new start changes nothing. A start with other edges, profiles or
+    iterations is refused, and so is an output folder that this run did not write.
     """
 
     def __init__(
@@ -44,37 +52,40 @@ class ResumableRun:
         ranks_path: str,
         recommendations_path: str,
         iterations: int = ranking.ITERATIONS,
+        null_text: str = "",
     ):
         ranking.check_iterations(iterations)
         self._spark, self._graph, self._profiles = graph.spark, graph, profiles
-        self._run_path, self._iterations = run_path, iterations
+        self._run_path, self._iterations, self._null_text = run_path, iterations, null_text
         self._outputs = (ranks_path, recommendations_path)
 
     def start(self, stop_after: int | None = None) -> Progress:
         """Run to the end, or pause once iteration ``stop_after`` is saved."""
         log = CommitLog(self._spark, self._run_path)
         found = sum(name.startswith(_ITERATION) for name in log.commits)
-        if _DONE in log:
+        identity = self._identity(log)
+        if _DRAFTS in log:
+            self._publish(log)
             return Progress(found, found, done=True)
+        files.refuse_existing(self._spark, *self._outputs)
         wanted = self._iterations if stop_after is None else min(stop_after, self._iterations)
         last = max(found, wanted)
-        seeds = self._seeds(log)
+        seeds = self._seeds(log, identity)
         ranks, labels = self._iterate(log, seeds, found, last)
         if last == self._iterations:
-            self._publish(ranks, recommend.best_across_topics(labels, seeds))
-            log.commit(_DONE, lambda attempt: None)
+            log.commit(_DRAFTS, partial(self._write_drafts, ranks, recommend.best_across_topics(labels, seeds)))
+            self._publish(log)
         return Progress(found, last, done=_DONE in log)
 
-    def _seeds(self, log: CommitLog) -> DataFrame:
-        """The starting candidates. The first start saves them, since later iterations hold only labels.
+    def _identity(self, log: CommitLog) -> str:
+        """The name of the run's first batch, which is made from its input and refuses any other."""
+        name = f"seeds-{_fingerprint(self._graph.edges)}-{_fingerprint(self._profiles.distinct())}-{self._iterations}"
+        if log.commits and name not in log:
+            raise ValueError(f"{self._run_path} belongs to a run with another graph, profiles or iteration count")
+        return name
 
-        Their batch is named after the size of the work, so that another run is not mixed in.
-        """
-        name = f"seeds-{self._graph.vertex_count}-{self._graph.edge_count}-{self._iterations}"
-        if not log.commits:
-            files.refuse_existing(self._spark, *self._outputs)
-        elif name not in log:
-            raise ValueError(f"{self._run_path} belongs to a run with another graph or iteration count")
+    def _seeds(self, log: CommitLog, name: str) -> DataFrame:
+        """The starting candidates. The first start saves them, since later iterations hold only labels."""
         seeds = recommend.label_seeds(recommend.seed_candidates(self._graph, interests(self._profiles)))
         log.commit(name, lambda attempt: seeds.write.parquet(f"{log.root}/{attempt}"))
         return self._spark.read.schema(seeds.schema).parquet(log.folder(name))
@@ -107,9 +118,19 @@ class ResumableRun:
                 log.commit(f"{_ITERATION}{number}", partial(save, number))
         return state_after(last, "ranks"), state_after(last, "candidates")
 
-    def _publish(self, ranks: DataFrame, recommendations: DataFrame) -> None:
-        """An output appears whole or not at all, so one that an earlier start published is kept."""
+    def _write_drafts(self, ranks: DataFrame, recommendations: DataFrame, attempt: str) -> None:
         found = recommend.for_profiled_vertices(self._graph, self._profiles, recommendations)
         for path, rows in zip(self._outputs, (ranks.select("user_id", "page_rank"), found)):
-            if not files.exists(self._spark, path):
-                text.write_tsv(rows, path)
+            text.tsv_writer(rows, self._null_text)(files.draft_path(path, attempt))
+
+    def _publish(self, log: CommitLog) -> None:
+        """Rename the recorded drafts. An output is this run's own only if its draft is gone."""
+        drafts = {path: files.draft_path(path, log.commits[_DRAFTS].attempt) for path in self._outputs}
+        waiting = [path for path, draft in drafts.items() if files.exists(self._spark, draft)]
+        files.refuse_existing(self._spark, *waiting)
+        for path in self._outputs:
+            if path in waiting:
+                files.rename(self._spark, drafts[path], path)
+            elif not files.exists(self._spark, path):
+                raise ValueError(f"{self._run_path} has written its outputs already, and {path} is not among them")
+        log.commit(_DONE, lambda attempt: None)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,6 +45,25 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def matching_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths of the files that match a glob, hidden ones included."""
+    file_system, location = resolve(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or () if status.isFile()]
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes in a folder and below it."""
+    file_system, location = resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def copy_file(spark: SparkSession, source: str, destination: str) -> None:
+    """Copy one file, also between file systems."""
+    source_system, source_path = resolve(spark, source)
+    copy = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+    copy(source_system, source_path, *resolve(spark, destination), False, source_system.getConf())
+
+
 def write_small_file(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a short UTF-8 file such as a report or a marker, in place of an earlier one."""
     file_system, location = resolve(spark, path)
@@ -69,16 +88,29 @@ def rename(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"Could not rename {source} to {destination}")
 
 
-def publish_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
-    """Let ``write`` fill a hidden sibling of ``path``, then give the sibling its final name.
+def draft_path(path: str, attempt: str) -> str:
+    """A hidden sibling of an output folder, from which it can be renamed."""
+    parent, name = posixpath.split(path.rstrip("/"))
+    return posixpath.join(parent, f".{name}-{attempt}")
+
 
-    A run that is stopped while writing thus leaves no partial folder under the output's name.
+def publish_folders(spark: SparkSession, writers: Mapping[str, Callable[[str], None]]) -> None:
+    """Let each writer fill a hidden sibling of its path; once all are whole, rename them.
+
+    A run that is stopped while writing thus leaves nothing under any output's name.
     """
-    refuse_existing(spark, path)
-    parent, name = posixpath.split(path.rstrip("/"))
-    draft = posixpath.join(parent, f".{name}-{uuid.uuid4().hex}")
-    write(draft)
-    rename(spark, draft, path)
+    refuse_existing(spark, *writers)
+    attempt = uuid.uuid4().hex
+    for path, write in writers.items():
+        write(draft_path(path, attempt))
+    refuse_existing(spark, *writers)
+    for path in writers:
+        rename(spark, draft_path(path, attempt), path)
+
+
+def publish_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """:func:`publish_folders` for a single output."""
+    publish_folders(spark, {path: write})
 
 
 def write_parquet(rows: DataFrame, path: str) -> None:

@@ -8,6 +8,7 @@ import pytest
 from kithgraph import Graph, cli, read_edges, read_profiles
 from kithgraph.jobs import loading, reports, validation, verification
 from kithgraph.jobs.resumable import Progress, ResumableRun
+from kithgraph.sources import files, text
 from kithgraph.sources.text import InvalidLineError
 from tests.support import assert_rows, rows_of, write_lines, written_lines
 
@@ -175,3 +176,68 @@ def test_a_stopped_run_resumes_after_its_last_complete_iteration(spark, tmp_path
 def test_an_analysis_from_the_command_line(spark, tmp_path, odd_files):
     assert cli.main(["analyse", "graph_size", odd_files, str(tmp_path / "size")]) == 0
     assert spark.read.parquet(str(tmp_path / "size")).columns == ["num_vertices", "num_edges"]
+
+
+def test_a_result_file_is_read_whatever_its_name(spark, tmp_path):
+    for verify, lines in (
+        (verification.verify_rank_files, RANKS), (verification.verify_recommendation_files, RECOMMENDATIONS)
+    ):
+        folder = tmp_path / verify.__name__
+        expected = write_lines(folder / "_expected", *lines)
+        write_lines(folder / "actual" / "part-0", *lines[1:])
+        write_lines(folder / "actual" / "_first", lines[0])
+        write_lines(folder / "actual" / "_SUCCESS", "8\t0.5")
+        write_lines(folder / "actual" / ".hidden", "8\t0.5")
+        assert verify(spark, str(folder / "actual"), expected).passed
+        write_lines(folder / "actual" / "_extra", "9\t0.5", "no user")
+        outcome = verify(spark, str(folder / "actual"), expected)
+        assert [row[0] for row in rows_of(outcome.users)] == [9]
+        assert rows_of(outcome.unreadable) == [("_extra", "no user", "actual")]
+
+
+def test_a_resumed_run_refuses_other_input_and_foreign_outputs(spark, tmp_path, graph_file, topics_file):
+    def start(graph=graph_file, topics=topics_file, stop_after=None):
+        folders = (str(tmp_path / name) for name in ("run", "ranks", "recs"))
+        return ResumableRun(
+            Graph(read_edges(spark, graph)), read_profiles(spark, topics), *folders, 2
+        ).start(stop_after)
+
+    start(stop_after=1)
+    with pytest.raises(ValueError, match="another"):
+        start(graph=write_lines(tmp_path / "same_size.tsv", *(line.replace("3", "9") for line in GRAPH)))
+    with pytest.raises(ValueError, match="another"):
+        start(topics=write_lines(tmp_path / "changed.tsv", *TOPICS[:-1], "3\t9\t3.5\t4"))
+    (tmp_path / "ranks").mkdir()
+    with pytest.raises(FileExistsError):
+        start()
+    (tmp_path / "ranks").rmdir()
+    assert start(graph=write_lines(tmp_path / "reordered.tsv", *reversed(GRAPH), GRAPH[0])).done
+
+
+def test_a_run_that_stops_between_its_two_outputs_finishes_them(spark, tmp_path, monkeypatch, graph_file):
+    topics, rename = write_lines(tmp_path / "topics.tsv", "header", "0\t1\t1\t1"), files.rename
+    folders = [str(tmp_path / name) for name in ("run", "ranks", "recs")]
+    arguments = ["rank-resumable", graph_file, topics, *folders, "--iterations", "1", "--strict", "--null-text", '""']
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(files, "rename", lambda *paths: (rename(*paths), 1 / 0))
+        cli.main(arguments)
+    assert cli.main(arguments) == 0
+    assert len(written_lines(tmp_path / "ranks")) == 4 and written_lines(tmp_path / "recs") == ['0\t""\t""']
+
+
+def test_no_output_appears_if_the_second_write_fails(spark, tmp_path, monkeypatch, graph_file, topics_file):
+    writer, outputs = text.tsv_writer, [tmp_path / "ranks", tmp_path / "recs"]
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(
+            text, "tsv_writer", lambda rows, *rest: writer(rows) if len(rows.columns) == 2 else lambda _: 1 / 0
+        )
+        reports.rank_and_recommend_job(spark, graph_file, topics_file, *map(str, outputs))
+    assert not any(output.exists() for output in outputs)
+    reports.rank_and_recommend_job(spark, graph_file, topics_file, *map(str, outputs))
+    assert_known_results(spark, tmp_path)
+
+
+def test_only_the_opening_split_of_a_topic_file_is_shuffled(spark, topics_file):
+    plan = read_profiles(spark, topics_file)._jdf.queryExecution().executedPlan().toString()
+    shuffled, passed_through = plan.split("FileScan")[:2]
+    assert "Exchange" in shuffled and " = 0)" in shuffled and "Exchange" not in passed_through
