@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithgraph.operators.graph import Graph, both_ways, undirected_pairs
-from kithgraph.plans.links import HOPS_PER_SNAPSHOT, Links, with_self_links
-from kithgraph.plans.scratch import Loop, materialize
+from kithgraph.plans.links import Links, settle, with_self_links
+from kithgraph.plans.scratch import materialize
 
 BASE = 16
 
@@ -45,21 +45,15 @@ def _next_digit(links: Links, users: DataFrame, unit: int, top_digit: int) -> Da
     kept = [F.max("floor").alias("floor"), F.expr(f"max(if({own}, core, NULL)) AS before")]
     supported = " + ".join(f"int({left} >= floor + {digit * unit})" for digit, left in counts.items())
 
-    def peel(state: DataFrame) -> DataFrame:
-        news = links.deliver(state).selectExpr("*", *levels).where(f"{own} OR level_core != level_before")
+    def peel(delivered: DataFrame) -> DataFrame:
+        news = delivered.selectExpr("*", *levels).where(f"{own} OR level_core != level_before")
         return news.groupBy("target").agg(*kept, *tallies).selectExpr(
             "target AS user_id", f"least(before, floor + {unit} * ({supported})) AS core", "before", *counts.values()
         )
 
     highest = f"least(degree, core + {top_digit * unit}) AS core"
     state = users.selectExpr("user_id", highest, "0L AS before", *(f"0L AS {left}" for left in counts.values()))
-    loop = Loop()
-    while True:
-        for _ in range(HOPS_PER_SNAPSHOT):
-            state = peel(state)
-        state = loop.save(state, peeling=F.bool_or(F.col("core") != F.col("before")))
-        if not loop.metrics["peeling"]:
-            return state.select("user_id", "core")
+    return settle(links, peel, state, F.col("core") != F.col("before")).select("user_id", "core")
 
 
 def core_numbers(graph: Graph) -> DataFrame:

@@ -4,14 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.plans.scratch import Loop
+from kithgraph.plans.buckets import ByUser
+from kithgraph.plans.scratch import Loop, materialize
 from kithgraph.plans.skew import SALT, HotKeys
 
 HOPS_PER_SNAPSHOT = 5
 
+# From this many links on, a frontier with at most one row per SPARSE_RATIO of them is looked up in the
+# links instead of being merged with them all. Results are the same either way.
+MANY_LINKS = 5_000_000
+SPARSE_RATIO = 10_000
+
+# Turns what :meth:`Links.deliver` gives into the next state.
+Absorb = Callable[[DataFrame], DataFrame]
+
 
 class Links:
     """Links ``user_id -> target``, salted, partitioned, sorted and cached by their sender.
@@ -22,21 +31,34 @@ class Links:
     """
 
     def __init__(self, links: DataFrame, hot: HotKeys, lanes: Sequence[str] = ()):
-        self._hot, self._owns_cache = hot, False
-        self._on = hot.salted(["user_id", *lanes])
+        self._hot, self._owns_cache, self._count = hot, False, 0
+        self._by_sender: ByUser | None = None
+        self.key = ["user_id", *lanes]
+        self._on = hot.salted(self.key)
         laid_out = hot.scatter(links, "user_id").repartition(hot.partitions, *self._on)
         self._links = laid_out.sortWithinPartitions(*self._on)
 
     def __enter__(self) -> Links:
         """Fill the cache now, or the chained steps of the first plan would each set out to."""
         self._owns_cache = not self._links.storageLevel.useMemory
-        if self._owns_cache:
-            self._links.persist().count()
+        self._count = (self._links.persist() if self._owns_cache else self._links).count()
         return self
 
     def __exit__(self, *error) -> None:
         if self._owns_cache:
             self._links.unpersist()
+        if self._by_sender:
+            self._by_sender.discard()
+            self._by_sender = None
+
+    def is_sparse(self, rows: int) -> bool:
+        """Whether so few rows are better served by :meth:`by_sender` than by :meth:`deliver`."""
+        return self._count >= MANY_LINKS and rows * SPARSE_RATIO <= self._count
+
+    def by_sender(self) -> ByUser:
+        """The links laid out for lookups, which happens on first use."""
+        self._by_sender = self._by_sender or ByUser(self._links.drop(SALT), self._count)
+        return self._by_sender
 
     def deliver(self, state: DataFrame) -> DataFrame:
         """One row per state row and link of its user, with the columns of both.
@@ -68,6 +90,47 @@ def repeat(step: Callable[[DataFrame], DataFrame], state: DataFrame, times: int)
     return state
 
 
+def _follow_frontier(links: Links, absorb: Absorb, state: DataFrame, count: int, moving: Column) -> DataFrame:
+    """Hop on for as long as few rows move, reading only the links and the state around them.
+
+    The state is laid out by user once. Rows that change go to a small overlay, which is merged back
+    when nothing moves any more or the overlay is no longer small.
+    """
+    stored, settled, overlays = links.by_sender(), ByUser(state, count), Loop()
+    metrics = {"count": F.count("*"), "moving": F.bool_or(moving)}
+    overlay = overlays.save(settled.rows_of(state.where(moving)), **metrics)
+    while overlays.metrics["moving"] and links.is_sparse(overlays.metrics["count"]):
+        outgoing = materialize(stored.rows_of(overlay.where(moving)))
+        reached = outgoing.select(F.col("target").alias("user_id"))
+        own = stored.rows_of(reached).where("user_id = target")
+        known = _overlaid(settled.rows_of(reached), overlay.join(reached, "user_id", "left_semi"))
+        after = absorb(outgoing.where("user_id != target").union(own).join(known, links.key))
+        overlay = overlays.save(_overlaid(overlay, after), **metrics)
+    settled.discard()
+    return _overlaid(state, overlay)
+
+
+def _overlaid(rows: DataFrame, newer: DataFrame) -> DataFrame:
+    return rows.join(newer, "user_id", "left_anti").unionByName(newer)
+
+
+def settle(links: Links, absorb: Absorb, state: DataFrame, moving: Column) -> DataFrame:
+    """Deliver and absorb until no row is ``moving``, however many hops that takes.
+
+    Only moving rows may affect other users, and ``links`` must include self links. A long chain in
+    a large graph then costs what its own hops read, not a pass over the graph for each of them.
+    """
+    loop, metrics = Loop(), {"count": F.count("*"), "moving": F.count_if(moving)}
+    while True:
+        for _ in range(HOPS_PER_SNAPSHOT):
+            state = absorb(links.deliver(state))
+        state = loop.save(state, **metrics)
+        if loop.metrics["moving"] and links.is_sparse(loop.metrics["moving"]):
+            state = loop.save(_follow_frontier(links, absorb, state, loop.metrics["count"], moving), **metrics)
+        if not loop.metrics["moving"]:
+            return state
+
+
 class LabelSpreading:
     """Hop by hop, every user keeps the greatest ``label`` that it holds or is offered.
 
@@ -94,18 +157,22 @@ class LabelSpreading:
         """The state before the first hop, from rows of ``user_id``, the lanes and ``label``."""
         return seeds.withColumns({"hops": F.lit(0), "fresh": F.lit(True)})
 
+    def _absorb(self, delivered: DataFrame) -> DataFrame:
+        return delivered.where(self._is_offer).groupBy(*self._receiver).agg(*self._outcome)
+
     def step(self, state: DataFrame) -> DataFrame:
         """The state one hop later. ``hops`` is how far a label came, ``fresh`` whether it just did."""
-        return self._links.deliver(state).where(self._is_offer).groupBy(*self._receiver).agg(*self._outcome)
+        return self._absorb(self._links.deliver(state))
 
     def run(self, state: DataFrame, hops: int | None = None) -> DataFrame:
         """The state after ``hops`` hops, or once nothing changes if there is no limit."""
-        loop, done = Loop(), 0
-        while done != hops:
-            stride = HOPS_PER_SNAPSHOT if hops is None else min(HOPS_PER_SNAPSHOT, hops - done)
-            for _ in range(stride):
+        if hops is None:
+            return settle(self._links, self._absorb, state, F.col("fresh"))
+        loop = Loop()
+        for done in range(0, hops, HOPS_PER_SNAPSHOT):
+            for _ in range(min(HOPS_PER_SNAPSHOT, hops - done)):
                 state = self.step(state)
-            state, done = loop.save(state, moving=F.bool_or("fresh")), done + stride
+            state = loop.save(state, moving=F.bool_or("fresh"))
             if not loop.metrics["moving"]:
                 break
         return state
