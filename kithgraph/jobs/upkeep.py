@@ -19,9 +19,8 @@ from kithgraph.operators.graph import PAIR, distinct_edges
 from kithgraph.operators.interests import TOPICS, merge_profiles
 from kithgraph.operators.recommend import recommendation_changes
 from kithgraph.plans.scratch import Snapshot, temporary_snapshots
-from kithgraph.plans.skew import keep_keys
 from kithgraph.sources import files
-from kithgraph.sources.tables import BatchTable
+from kithgraph.sources.tables import BatchTable, KeyedTable
 
 _START = "start"
 
@@ -33,11 +32,12 @@ class EdgeTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self._last_change = partial(changes.latest, key=PAIR, order=changes.EVENT_ORDER)
-        self._table = BatchTable(spark, path, self._SCHEMA, self._last_change)
+        self._table = KeyedTable(spark, path, self._SCHEMA, PAIR, self._last_change)
 
     def load(self, follows: DataFrame) -> None:
         """Store the crawl from before all events, unless that was done already."""
         self._table.merge(changes.starting_edges(distinct_edges(follows)), _START)
+        self._table.compact_if_due()
 
     def merge(self, events: DataFrame, name: str) -> bool:
         """Apply a batch of events. False if a batch of that name was applied before."""
@@ -48,13 +48,16 @@ class EdgeTable:
         return changes.standing_edges(self._table.read())
 
     def crawl(self) -> DataFrame:
-        """``(follower, followee)`` as first loaded."""
+        """``(follower, followee)`` as first loaded, until that batch has expired."""
         return self._table.batch(_START).select(*PAIR)
 
     def follower_gains(self, name: str) -> DataFrame:
-        """``(user_id, gain)``: by how much an applied batch changed each follower count."""
+        """``(user_id, gain)``: by how much the last batch changed each follower count.
+
+        Of the stored graph, only the buckets of the batch's pairs are read.
+        """
         batch = self._table.batch(name)
-        earlier = keep_keys(self._table.stored(before=name), batch.select(*PAIR))
+        earlier = self._table.lookup(batch, before=name)
         change = F.struct(*changes.EVENT_ORDER, F.col("following").cast("int").alias("edge"))
         was = F.coalesce(F.max(F.when(F.col("earlier"), change))["edge"], F.lit(0))
         pairs = earlier.withColumn("earlier", F.lit(True)).unionByName(batch, allowMissingColumns=True).groupBy(*PAIR)
@@ -69,7 +72,7 @@ class ProfileTable:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = ", ".join(["user_id long", *(f"{topic} {self._VALUE}" for topic in TOPICS)])
-        self._table = BatchTable(spark, path, schema, self._last_values)
+        self._table = KeyedTable(spark, path, schema, ["user_id"], self._last_values)
 
     @staticmethod
     def _last_values(rows: DataFrame) -> DataFrame:

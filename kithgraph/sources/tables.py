@@ -2,38 +2,61 @@
 
 A batch is written to a folder of its own and counts only once an empty marker file names it. A
 run that stops midway therefore leaves nothing half applied, and a batch whose name is already
-recorded is not applied twice. Nothing is renamed, overwritten or removed, so this also holds on
-object stores. A table has one writer at a time.
+recorded is not applied twice. Nothing is renamed or overwritten, so this also holds on object
+stores. A table has one writer at a time.
+
+A writer removes the superseded folders that it wrote itself, one compaction late so that readers can
+finish. It never removes what an earlier run wrote; ``superseded`` lists that for a retention job.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
+from functools import cache, partial
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kithgraph.plans import skew
+from kithgraph.plans.buckets import BUCKET, buckets_holding, in_buckets
 from kithgraph.plans.literals import small_table
 from kithgraph.sources import files
 
 COMPACT_AFTER = 30
+BUCKET_BYTES = 32 << 20
+
+# A keyed table's base is rewritten once the changes since have this share of its size.
+REBASE_SHARE = 0.25
 
 _MARKERS = "_commits"
-_WHOLE, _PART = "whole", "part"
+_WHOLE, _CHANGES, _PART = "whole", "changes", "part"
 
 
 class Commit(NamedTuple):
-    """A finished batch. ``attempt`` names its data; a ``whole`` batch supersedes all earlier ones."""
+    """A finished batch, whose data ``attempt`` names.
+
+    By its ``extent`` it supersedes all earlier batches, those since the last whole one, or none.
+    """
 
     attempt: str
     extent: str
     name: str
 
 
+def _still_live(commits: Iterable[Commit]) -> list[Commit]:
+    live: list[Commit] = []
+    for entry in commits:
+        if entry.extent != _PART:
+            live = [earlier for earlier in live if earlier.extent == _WHOLE and entry.extent == _CHANGES]
+        live.append(entry)
+    return live
+
+
 class CommitLog:
     """The batches of a folder that were finished when it was opened, or by this object since."""
 
@@ -41,6 +64,7 @@ class CommitLog:
         self._spark, self.root = spark, root.rstrip("/")
         markers = (marker.split("+") for marker in files.list_names(spark, f"{self.root}/{_MARKERS}"))
         self.commits = {unquote(name): Commit(attempt, extent, unquote(name)) for attempt, extent, name in markers}
+        self._own_attempts: set[str] = set()
 
     def __contains__(self, name: str) -> bool:
         return name in self.commits
@@ -49,11 +73,12 @@ class CommitLog:
         """Where a batch keeps its data, unless its table has a layout of its own."""
         return f"{self.root}/{self.commits[name].attempt}"
 
-    def commit(self, name: str, write: Callable[[str], object], whole: bool = False) -> bool:
+    def commit(self, name: str, write: Callable[[str], object], extent: str = _PART) -> bool:
         """Call ``write`` with a new attempt's name and record it. False if the batch was done before."""
         if name in self:
             return False
-        entry = Commit(f"v{len(self.commits):09d}-{uuid.uuid4().hex[:12]}", _WHOLE if whole else _PART, name)
+        entry = Commit(f"v{len(self.commits):09d}-{uuid.uuid4().hex[:12]}", extent, name)
+        self._own_attempts.add(entry.attempt)
         write(entry.attempt)
         marker = "+".join((entry.attempt, entry.extent, quote(name, safe="")))
         files.write_small_file(self._spark, f"{self.root}/{_MARKERS}/{marker}")
@@ -61,12 +86,16 @@ class CommitLog:
         return True
 
     def live(self, before: str | None = None) -> list[Commit]:
-        """The last whole batch and those after it, as things stand or stood ahead of a batch."""
+        """The batches that are not superseded, as things stand or stood ahead of a batch."""
         commits = list(self.commits.values())
-        if before is not None:
-            commits = commits[: commits.index(self.commits[before])]
-        wholes = [position for position, entry in enumerate(commits) if entry.extent == _WHOLE]
-        return commits[wholes[-1] :] if wholes else commits
+        return _still_live(commits[: commits.index(self.commits[before])] if before in self else commits)
+
+    def remove_own(self, folders: Iterable[str]) -> None:
+        """Remove those of some attempts' folders that this object wrote."""
+        for folder in folders:
+            if folder.rpartition("/")[2].removeprefix("attempt=") in self._own_attempts:
+                file_system, location = files.resolve(self._spark, folder)
+                file_system.delete(location, True)
 
 
 class BatchTable:
@@ -90,36 +119,51 @@ class BatchTable:
         """The number of batches so far, which only ever grows."""
         return len(self._log.commits)
 
-    def _commit(self, name: str, rows: DataFrame, whole: bool) -> bool:
-        writer = rows.to(self._empty.schema).write
-        return self._log.commit(name, lambda attempt: writer.parquet(f"{self._log.root}/{attempt}"), whole)
+    def _write(self, rows: DataFrame, extent: str, folder: str) -> None:
+        rows.write.parquet(folder)
+
+    def _commit(self, name: str, rows: DataFrame, extent: str) -> bool:
+        if extent != _PART and name not in self:
+            self._log.remove_own(self.superseded())
+        typed = rows.to(self._empty.schema)
+        return self._log.commit(name, lambda attempt: self._write(typed, extent, f"{self._log.root}/{attempt}"), extent)
+
+    def superseded(self) -> list[str]:
+        """The folders that hold no part of the table any more."""
+        outdated = {entry.attempt for entry in self._log.commits.values()} - {each.attempt for each in self._log.live()}
+        return [
+            f"{self._log.root}/{name}" for name in files.list_names(self._spark, self._log.root) if name in outdated
+        ]
 
     def replace(self, rows: DataFrame, name: str | None = None) -> bool:
         """Make ``rows`` the whole content. False if a batch of that name was applied before."""
-        return self._commit(name or uuid.uuid4().hex, rows, whole=True)
+        return self._commit(name or uuid.uuid4().hex, rows, _WHOLE)
 
     def merge(self, rows: DataFrame, name: str) -> bool:
         """Add ``rows`` to what is folded. False if a batch of that name was applied before."""
-        if name not in self and len(self._log.live()) > COMPACT_AFTER:
-            self.compact()
-        return self._commit(name, rows, whole=False)
+        if name not in self:
+            self.compact_if_due()
+        return self._commit(name, rows, _PART)
 
-    def compact(self) -> None:
-        """Store the folded content, so that readers have a single batch to read."""
-        self.replace(self.read())
+    def compact_if_due(self) -> None:
+        """Store the folded content once readers have more than ``COMPACT_AFTER`` batches to read."""
+        if len(self._log.live()) > COMPACT_AFTER:
+            self.replace(self.read())
 
-    def _scan(self, names: Collection[str]) -> DataFrame:
-        if not names:
-            return self._empty
-        return self._spark.read.schema(self._empty.schema).parquet(*map(self._log.folder, names))
+    def _scan(self, commits: Collection[Commit]) -> DataFrame:
+        return self._scan_folders([self._log.folder(entry.name) for entry in commits])
+
+    def _scan_folders(self, folders: Collection[str]) -> DataFrame:
+        reader = self._spark.read.schema(self._empty.schema).option("recursiveFileLookup", "true")
+        return reader.parquet(*folders) if folders else self._empty
 
     def batch(self, name: str) -> DataFrame:
-        """The rows that one batch brought."""
-        return self._scan([name])
+        """The rows that one batch brought, which stay readable until it has expired."""
+        return self._scan([self._log.commits[name]])
 
-    def stored(self, before: str | None = None) -> DataFrame:
-        """The rows not yet folded, as they stand or stood ahead of a batch."""
-        return self._scan([entry.name for entry in self._log.live(before)])
+    def stored(self) -> DataFrame:
+        """The rows not yet folded."""
+        return self._scan(self._log.live())
 
     def read(self) -> DataFrame:
         """The table's content."""
@@ -127,11 +171,70 @@ class BatchTable:
         return self.stored() if settled else self._fold(self.stored())
 
 
+class KeyedTable(BatchTable):
+    """A :class:`BatchTable` folded per ``key`` of ids: a base in sorted buckets, and the changes since.
+
+    A lookup opens only the buckets of its keys, and a full read folds only the keys that changed.
+    The base is rewritten when the changes have grown to ``REBASE_SHARE`` of it, so each row is
+    rewritten a bounded number of times; until then only the changes are compacted.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, schema: str, key: Sequence[str], fold: Callable[[DataFrame], DataFrame]
+    ):
+        super().__init__(spark, root, schema, fold)
+        self._key = list(key)
+        self._size = cache(lambda entry: files.size_of(spark, self._log.folder(entry.name)))
+
+    def _layers(self, before: str | None = None) -> tuple[list[Commit], list[Commit]]:
+        live = self._log.live(before)
+        return [entry for entry in live if entry.extent == _WHOLE], [entry for entry in live if entry.extent != _WHOLE]
+
+    def _write(self, rows: DataFrame, extent: str, folder: str) -> None:
+        if extent != _WHOLE:
+            return super()._write(rows, extent, folder)
+        buckets = max(math.ceil(sum(map(self._size, self._log.live())) / BUCKET_BYTES), 1)
+        return in_buckets(rows, self._key, buckets).write.partitionBy(BUCKET).parquet(f"{folder}/{buckets}")
+
+    def compact_if_due(self) -> None:
+        """Rewrite the base if the changes are large, or combine them if they are many."""
+        base, changes = self._layers()
+        if sum(map(self._size, changes)) > max(BUCKET_BYTES, REBASE_SHARE * sum(map(self._size, base))):
+            self.replace(self.read())
+        elif len(changes) > COMPACT_AFTER:
+            self._commit(uuid.uuid4().hex, self._fold(self._scan(changes)), _CHANGES)
+
+    def _buckets_of(self, base: Commit, keys: DataFrame) -> list[str]:
+        (buckets,) = files.list_names(self._spark, self._log.folder(base.name))
+        folder = f"{self._log.folder(base.name)}/{buckets}"
+        wanted = {f"{BUCKET}={bucket}" for bucket in buckets_holding(keys, int(buckets))}
+        return [f"{folder}/{name}" for name in files.list_names(self._spark, folder) if name in wanted]
+
+    def lookup(self, keys: DataFrame, before: str | None = None) -> DataFrame:
+        """The content for the keys in a table, as it stands or stood ahead of a batch."""
+        keys, (base, changes) = keys.select(*self._key), self._layers(before)
+        folders = [folder for entry in base for folder in self._buckets_of(entry, keys)]
+        return self._fold(skew.keep_keys(self._scan_folders(folders).union(self._scan(changes)), keys))
+
+    def read(self) -> DataFrame:
+        """The table's content. The base is not shuffled while the changed keys can be broadcast."""
+        base, changes = self._layers()
+        if not (base and changes):
+            return super().read()
+        rows, changed = self._scan(base), self._scan(changes)
+        keys = changed.select(*self._key)
+        if changed.count() <= skew.BROADCAST_KEYS:
+            keys = F.broadcast(keys)
+        touched, untouched = (rows.join(keys, self._key, how) for how in ("left_semi", "left_anti"))
+        return self._fold(changed.unionByName(touched)).unionByName(untouched)
+
+
 class DatedTable:
     """An append-only table laid out by date, which keeps one row per id however often it is sent.
 
     Copies of a row share its date. A batch is therefore checked only against the dates it touches,
-    and no memory of ids has to be held or to expire. Dates are passed as days since 1970.
+    and no memory of ids has to be held or to expire. A date with more than ``COMPACT_AFTER`` folders
+    is rewritten as one, so plans stay the same size. Dates are passed as days since 1970.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str, id_column: str, date_column: str):
@@ -139,20 +242,31 @@ class DatedTable:
         self._empty = small_table(spark, [], f"{schema}, attempt string")
         self._log = CommitLog(spark, root)
 
+    def _append(self, rows: DataFrame, attempt: str) -> None:
+        rows.withColumn("attempt", F.lit(attempt)).write.partitionBy(self._date, "attempt").parquet(
+            self._log.root, "append"
+        )
+
+    def _compact(self, days: Collection[int]) -> None:
+        for folder in self._date_folders(days):
+            live = self._attempt_folders(folder)
+            if len(live) > COMPACT_AFTER:
+                self._log.remove_own(self._attempt_folders(folder, superseded=True))
+                self._log.commit(uuid.uuid4().hex, partial(self._append, self._scan(live).hint("rebalance")), _WHOLE)
+
     def land(self, rows: DataFrame, name: str) -> list[int]:
         """Append the rows that are not there yet, once per batch name; return the days they touch."""
         rows = rows.select(*self._empty.drop("attempt").columns)
-        days = sorted(row[0] for row in rows.select(F.unix_date(self._date)).distinct().collect())
-
-        def append(attempt: str) -> None:
-            new = rows.distinct().join(self.read(days), self._id, "left_anti").withColumn("attempt", F.lit(attempt))
-            new.write.partitionBy(self._date, "attempt").parquet(self._log.root, "append")
-
-        if days:
-            self._log.commit(name, append)
+        spans = rows.groupBy(F.unix_date(self._date)).agg(F.min(self._id), F.max(self._id)).collect()
+        days = sorted(span[0] for span in spans)
+        if days and name not in self._log:
+            self._compact(days)
+            in_range = F.col(self._id).between(min(span[1] for span in spans), max(span[2] for span in spans))
+            landed = skew.keep_keys(self.read(days).where(in_range).select(self._id), rows.select(self._id))
+            self._log.commit(name, partial(self._append, rows.distinct().join(landed, self._id, "left_anti")))
         return days
 
-    def _folders(self, days: Collection[int] | None) -> list[str]:
+    def _date_folders(self, days: Collection[int] | None) -> list[str]:
         """The date folders that can hold the given days, so that the others are not even listed."""
         prefix = f"{self._date}="
         names = [name for name in files.list_names(self._spark, self._log.root) if name.startswith(prefix)]
@@ -164,13 +278,25 @@ class DatedTable:
                 names = [name for name in names if name in wanted]
         return [f"{self._log.root}/{name}" for name in names]
 
+    def _attempt_folders(self, date_folder: str, superseded: bool = False) -> list[str]:
+        """The folders of a date's finished batches: the live ones, or else those that are not."""
+        present = set(files.list_names(self._spark, date_folder))
+        finished = [entry for entry in self._log.commits.values() if f"attempt={entry.attempt}" in present]
+        live = _still_live(finished)
+        return [f"{date_folder}/attempt={entry.attempt}" for entry in finished if (entry in live) != superseded]
+
+    def superseded(self) -> list[str]:
+        """The folders that hold no part of the table any more."""
+        return [folder for day in self._date_folders(None) for folder in self._attempt_folders(day, superseded=True)]
+
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        reader = self._spark.read.schema(self._empty.schema).option("basePath", self._log.root)
+        return (reader.parquet(*folders) if folders else self._empty).select(*self._empty.drop("attempt").columns)
+
     def read(self, days: Collection[int] | None = None, batch: str | None = None) -> DataFrame:
-        """The landed rows: all of them, or those of some days, or those that one batch added."""
-        attempts = [entry.attempt for entry in self._log.commits.values() if batch in (None, entry.name)]
-        folders = self._folders(days)
-        if not (attempts and folders):
-            return self._empty.drop("attempt")
-        rows = self._spark.read.schema(self._empty.schema).option("basePath", self._log.root).parquet(*folders)
-        if days is not None:
-            rows = rows.where(F.unix_date(self._date).isin(*days))
-        return rows.where(F.col("attempt").isin(attempts)).select(*self._empty.drop("attempt").columns)
+        """The landed rows: all of them, or those of some days, or those that the last batch added."""
+        folders = [folder for day in self._date_folders(days) for folder in self._attempt_folders(day)]
+        if batch is not None:
+            folders = [folder for folder in folders if folder.endswith(self._log.commits[batch].attempt)]
+        rows = self._scan(folders)
+        return rows if days is None else rows.where(F.unix_date(self._date).isin(*days))

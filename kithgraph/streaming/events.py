@@ -1,7 +1,7 @@
 """Streams over the follow log: landing it, and finding trends, answers and sprees in it.
 
 Each job lands its events once in a table laid out by date. A batch then reworks only the days
-around its own events, so its cost does not grow with the age of the stream.
+around its own events. It scans those days, but shuffles only the rows of the users that it touches.
 """
 
 from __future__ import annotations
@@ -91,7 +91,9 @@ class TrendingUsers(_FollowsJob):
         self._count = count
 
     def derive(self, new: DataFrame, days: list[int]) -> DataFrame:
-        gains = activity.new_followers_per_window(self.follows.read(_and_next_to(days)))
+        """Only the followees of new follows are recounted."""
+        nearby = keep_keys(self.follows.read(_and_next_to(days)), new.select("followee"))
+        gains = activity.new_followers_per_window(nearby)
         last_moment = F.col("window_start") + (DAY - timedelta(microseconds=1))
         touched = slot_of("window_start", DAY).isin(days) | slot_of(last_moment, DAY).isin(days)
         return activity.window_leaders(gains.where(touched), self._count)

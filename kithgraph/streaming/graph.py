@@ -2,133 +2,122 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader
 
+from kithgraph.functions.numbers import sum_or_zero
 from kithgraph.jobs.loading import quarantine
 from kithgraph.jobs.reports import write_size_report
 from kithgraph.jobs.upkeep import EdgeTable
 from kithgraph.operators import structure
-from kithgraph.operators.graph import degrees_of, distinct_edges
+from kithgraph.operators.graph import PAIR, degrees_of, distinct_edges
 from kithgraph.plans.ordering import top_overall
-from kithgraph.plans.skew import Fold
-from kithgraph.sources import files, text
+from kithgraph.plans.scratch import Snapshot, materialize
+from kithgraph.sources import text
 from kithgraph.sources.dataset import SCHEMAS
-from kithgraph.sources.tables import BatchTable
-from kithgraph.streaming.base import FILES_PER_BATCH, EventJob, StreamJob, merge_stateful
+from kithgraph.sources.tables import BatchTable, KeyedTable
+from kithgraph.streaming.base import EventJob, StreamJob
+
+# So many leaders are kept per place in the list, for those who drop out of it to be replaced from.
+RESERVE_PER_PLACE = 10
+
 
+def _sum_per_user(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("user_id").agg(*(F.sum(name).alias(name) for name in rows.columns if name != "user_id"))
 
-def _per_user(fold: Fold, rows: DataFrame) -> DataFrame:
-    return rows.groupBy("user_id").agg(*(fold(name).alias(name) for name in rows.columns if name != "user_id"))
 
+def _totals_table(spark: SparkSession, path: str, columns: str) -> KeyedTable:
+    return KeyedTable(spark, path, f"user_id long, {columns}", ["user_id"], _sum_per_user)
 
-class _LineIntake(StreamJob):
-    """Splits raw graph lines into a quarantine and files of edges that are distinct within a batch."""
+
+class EdgeFileCounts(StreamJob):
+    """Follower counts and the size report for a folder that raw graph files keep arriving in.
+
+    A batch's edges and users are looked up in bucketed tables, and the new ones are added to running
+    totals. Nothing is held in Spark's state store, and no batch reads all that is stored.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.edges_path = f"{self.folder}/edges"
+        self.report_path = f"{self.folder}/size.txt"
         self._quarantine = quarantine(spark, f"{self.folder}/quarantine")
-        files.make_folder(spark, self.edges_path)
+        self._edges = KeyedTable(spark, f"{self.folder}/edges", SCHEMAS["follow_edges"], PAIR, lambda edges: edges)
+        self._degrees = _totals_table(spark, f"{self.folder}/degrees", "followers long, followees long")
+        self._size = BatchTable(spark, f"{self.folder}/size", "num_vertices long, num_edges long")
 
     def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
         return text.named_lines(reader.text(inbox))
 
     def apply(self, batch: DataFrame, name: str) -> None:
-        """Edges may be appended twice if a batch is repeated; the next stream drops repeats anyway."""
         parsed = text.parse_graph_lines(batch)
-        distinct_edges(parsed).write.parquet(self.edges_path, "append")
         self._quarantine.merge(text.invalid_lines(parsed), name)
-
-    def read(self) -> DataFrame:
-        return self._quarantine.read()
-
-
-class _DegreeCounts(StreamJob):
-    """Counts each edge once, in Spark's state store, and stores the degrees of the users it touches."""
-
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, folder: str, report_path: str):
-        super().__init__(spark, folder)
-        self._report_path = report_path
-        schema = "user_id long, followers long, followees long"
-        self._degrees = BatchTable(spark, f"{self.folder}/degrees", schema, partial(_per_user, F.max))
-
-    def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
-        return degrees_of(reader.schema(SCHEMAS["follow_edges"]).parquet(inbox).dropDuplicates())
-
-    def apply(self, batch: DataFrame, name: str) -> None:
-        merge_stateful(self._degrees, batch, name)
-        write_size_report(structure.size_from_degrees(self.read()), self._report_path)
-
-    def read(self) -> DataFrame:
-        return self._degrees.read()
-
-
-class EdgeFileCounts:
-    """Follower counts and the size report for a folder that raw graph files keep arriving in.
-
-    Two streams run in a row. The first removes the repeats within a batch with map-side combining,
-    so that an edge which fills a third of the lines reaches the state store only once per batch.
-    A batch then costs what it brings, not what is already stored, apart from the report's count.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.report_path = f"{folder}/size.txt"
-        self._intake = _LineIntake(spark, f"{folder}/intake")
-        self._counts = _DegreeCounts(spark, f"{folder}/counts", self.report_path)
-
-    def start(self, inbox: str, interval: str, files_per_batch: int = FILES_PER_BATCH) -> list[StreamingQuery]:
-        """Start both streams, which look for new files every ``interval``."""
-        intake = self._intake.start(inbox, interval, files_per_batch)
-        return [intake, self._counts.start(self._intake.edges_path, interval)]
-
-    def catch_up(self, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> None:
-        """Process the files that have arrived since the last run, then stop."""
-        self._intake.catch_up(inbox, files_per_batch)
-        self._counts.catch_up(self._intake.edges_path)
+        if name not in self._edges:
+            arrived = materialize(distinct_edges(parsed))
+            self._edges.merge(arrived.join(self._edges.lookup(arrived), list(PAIR), "left_anti"), name)
+        self._degrees.merge(degrees_of(self._edges.batch(name)), name)
+        if name not in self._size:
+            added = self._degrees.batch(name)
+            known = self._degrees.lookup(added, before=name).selectExpr("-1L AS num_vertices", "0L AS num_edges")
+            terms = added.selectExpr("1L", "followers").union(known).union(self._size.read()).toDF(*known.columns)
+            self._size.replace(terms.agg(*(sum_or_zero(total).alias(total) for total in terms.columns)), name)
+        write_size_report(self._size.read(), self.report_path)
 
     def read(self) -> DataFrame:
         """``(user_id, followers)`` for every user with a follower."""
-        return self._counts.read().where("followers > 0").select("user_id", "followers")
+        return self._degrees.read().where("followers > 0").select("user_id", "followers")
 
     def quarantined(self) -> DataFrame:
         """``(file_name, raw_line)`` for every line that was neither blank nor valid."""
-        return self._intake.read()
+        return self._quarantine.read()
 
 
 class LiveTopFollowed(EventJob):
     """The most-followed users under a stream of follows and unfollows, starting from a crawl.
 
-    Each batch is merged into the edge table, and only the pairs it touches adjust the counts.
+    Each batch is merged into the edge table, and only the pairs it touches adjust the counts. The
+    list is drawn from a longer one and the users who changed; all counts are read again only when
+    so many leaders have fallen back that the longer list runs out.
     """
 
     def __init__(self, spark: SparkSession, folder: str, follows: DataFrame, count: int = structure.TOP_USERS):
         super().__init__(spark, folder)
         self._count = count
         self._edges = EdgeTable(spark, f"{self.folder}/edges")
-        self._counts = BatchTable(
-            spark, f"{self.folder}/counts", "user_id long, followers long, net_change long", partial(_per_user, F.sum)
-        )
+        self._counts = _totals_table(spark, f"{self.folder}/counts", "followers long, net_change long")
         self._top = BatchTable(spark, f"{self.folder}/top", "user_id long, place int, followers long, net_change long")
-        self._edges.load(follows)
-        crawled = self._edges.crawl().groupBy(F.col("followee").alias("user_id")).agg(F.count("*").alias("followers"))
-        self._publish(crawled.withColumn("net_change", F.lit(0)), "crawl")
+        if "crawl" not in self._top:
+            self._edges.load(follows)
+            crawled = self._edges.crawl().groupBy(F.col("followee").alias("user_id")).count()
+            self._counts.merge(crawled.selectExpr("user_id", "count AS followers", "0L AS net_change"), "crawl")
+            self._top.replace(self._leaders(self._counts.read()), "crawl")
+
+    def _leaders(self, counts: DataFrame) -> DataFrame:
+        return top_overall(
+            counts.where("followers > 0"), structure.most_followed_first(), RESERVE_PER_PLACE * self._count
+        )
 
-    def _publish(self, adjustments: DataFrame, name: str) -> None:
-        self._counts.merge(adjustments, name)
-        followed = self._counts.read().where("followers > 0")
-        self._top.replace(top_overall(followed, structure.most_followed_first(), self._count), name)
+    def _leaders_after(self, name: str) -> DataFrame:
+        """Nobody who did not change can have passed the last of the earlier leaders."""
+        earlier, changed = self._top.read(), self._counts.lookup(self._counts.batch(name))
+        for last in earlier.orderBy(F.desc("place")).take(1):
+            counts = earlier.drop("place").join(changed, "user_id", "left_anti").unionByName(changed)
+            level = (F.col("followers") == last.followers) & (F.col("user_id") <= last.user_id)
+            leaders = Snapshot(
+                self._leaders(counts.where((F.col("followers") > last.followers) | level)), count=F.count("*")
+            )
+            if leaders.metrics["count"] >= self._count:
+                return leaders.rows
+        return self._leaders(self._counts.read())
 
     def apply(self, batch: DataFrame, name: str) -> None:
         self._edges.merge(batch, name)
-        gains = self._edges.follower_gains(name)
-        self._publish(gains.selectExpr("user_id", "gain AS followers", "gain AS net_change"), name)
+        if name not in self._counts:
+            gains = self._edges.follower_gains(name)
+            self._counts.merge(gains.selectExpr("user_id", "gain AS followers", "gain AS net_change"), name)
+        if name not in self._top:
+            self._top.replace(self._leaders_after(name), name)
 
     def read(self) -> DataFrame:
         """``(user_id, place, followers, net_change)``, where the change is the one since the crawl."""
-        return self._top.read()
+        return self._top.read().where(F.col("place") <= self._count)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kithgraph.operators import cores, neighbourhoods, paths, similarity
 from kithgraph.plans import skew
+from kithgraph.sources import tables
 from kithgraph.sources.dataset import SCHEMAS
 
 
@@ -47,10 +48,13 @@ def shrink_size_limits(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(paths, "SOURCES_PER_PASS", 4)
     monkeypatch.setattr(paths, "MANY_SEEN", 0)
     monkeypatch.setattr(cores, "BASE", 3)
+    monkeypatch.setattr(tables, "BUCKET_BYTES", 2_000)
 
 
 def scale_dir(name: str) -> str:
     """One of the generated datasets below ``TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 

@@ -1,6 +1,7 @@
 """Tables that change by batches: repeated, reordered and interrupted ones."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ def test_the_split_and_order_of_batches_do_not_matter(
     spark, tmp_path, odd_files, monkeypatch, table_type, start, log, statement
 ):
     monkeypatch.setattr(tables, "COMPACT_AFTER", 2)
+    monkeypatch.setattr(tables, "BUCKET_BYTES", 4_000)
     changes = read_table(spark, odd_files, log)
     for part in (3, 0, 2, 0, 1, 3):
         table = table_type(spark, str(tmp_path))
@@ -73,3 +75,49 @@ def test_activity_summaries_add_up_over_late_batches(spark, tmp_path, odd_files)
     at_once.merge(events, "all")
     upkeep.apply_by_day(events, by_day.merge)
     assert_rows(by_day.rolling(), rows_of(at_once.rolling()))
+
+
+def follows_at(spark, day, *pairs):
+    moment = START + timedelta(days=day)
+    log = [(100 * day + place, *pair, "follow", moment, moment) for place, pair in enumerate(pairs)]
+    return spark.createDataFrame(log, SCHEMAS["follow_events"])
+
+
+def test_a_small_batch_neither_scans_nor_shuffles_the_base(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BUCKET_BYTES", 20_000)
+    monkeypatch.setattr(tables, "COMPACT_AFTER", 1)
+    table = upkeep.EdgeTable(spark, str(tmp_path))
+    table.load(spark.range(50_000).selectExpr("id AS follower", "id + 1 AS followee"))
+    base = set(tmp_path.rglob("bucket=*/*.parquet"))
+    for day in range(4):
+        table.merge(follows_at(spark, day, (day, day + 1), (day, 0)), f"day {day}")
+    gains = table.follower_gains("day 3")
+    assert_rows(gains, [(0, 1)])
+    assert len(base) >= 10 and base == set(tmp_path.rglob("bucket=*/*.parquet"))
+    assert 1 <= sum("bucket=" in path for path in gains.inputFiles()) <= 2
+    edges = table.read()
+    assert edges.count() == 50_004
+    assert "SortMergeJoin" not in edges._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_writer_expires_its_own_old_versions_and_no_others(spark, tmp_path):
+    tables.BatchTable(spark, str(tmp_path), "id long").replace(spark.range(1))
+    (foreign,) = tmp_path.glob("v*")
+    table = tables.BatchTable(spark, str(tmp_path), "id long")
+    for size in range(2, 7):
+        table.replace(spark.range(size))
+    assert table.read().count() == 6 and len(list(tmp_path.glob("v*"))) == 3
+    assert len(table.superseded()) == 2 and foreign in map(Path, table.superseded())
+
+
+def test_many_batches_leave_a_dated_table_with_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_AFTER", 2)
+    table = tables.DatedTable(spark, str(tmp_path), "id long, day date", "id", "day")
+    for number in range(10):
+        table.land(
+            spark.range(number, number + 2, numPartitions=1).withColumn("day", F.lit(START.date())), f"b{number}"
+        )
+        assert len({Path(path).parent for path in table.read().inputFiles()}) <= 3
+        assert len(list(tmp_path.glob("day=*/attempt=*"))) <= 6
+    assert_rows(table.read().select("id"), [(number,) for number in range(11)])
+    assert_rows(table.read(batch="b9").select("id"), [(10,)])

@@ -10,8 +10,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from kithgraph import cli
-from kithgraph.sources.dataset import read_table
+from kithgraph.sources import tables
+from kithgraph.sources.dataset import SCHEMAS, read_table
 from kithgraph.sources.tables import CommitLog
+from kithgraph.streaming import graph
 from kithgraph.streaming.events import EventIntake, FollowBacks, FollowBursts, TopicFollows, TrendingUsers
 from kithgraph.streaming.graph import EdgeFileCounts, LiveTopFollowed
 from kithgraph.streaming.interests import CurrentInterests
@@ -38,11 +40,11 @@ def crash_in_next_commit(monkeypatch, call):
     """Make the next commit fail after its data is written, and again after a commit's marker is."""
     commit = CommitLog.commit
 
-    def before_marker(log, name, write, whole=False):
-        return commit(log, name, lambda attempt: (write(attempt), 1 / 0), whole)
+    def before_marker(log, name, write, *extent):
+        return commit(log, name, lambda attempt: (write(attempt), 1 / 0), *extent)
 
-    def after_marker(log, name, write, whole=False):
-        return commit(log, name, write, whole) and 1 / 0
+    def after_marker(log, name, write, *extent):
+        return commit(log, name, write, *extent) and 1 / 0
 
     for crashing in (before_marker, after_marker):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -95,6 +97,25 @@ def test_top_followed(spark, replay, events, odd_dir):
     assert_rows(replay(partial(LiveTopFollowed, follows=read_table(spark, odd_dir, "follow_edges"))), expected)
 
 
+def test_the_top_list_is_rebuilt_when_its_reserve_runs_out(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(graph, "RESERVE_PER_PLACE", 2)
+    crawl = [(follower, user) for user in (2, 3, 4) for follower in range(user)]
+    job = LiveTopFollowed(spark, str(tmp_path), spark.createDataFrame(crawl, SCHEMAS["follow_edges"]), count=1)
+    for number, (loser, leader) in enumerate([(4, (3, 1, 3, 0)), (3, (2, 1, 2, 0))]):
+        log = [(10 * number + follower, follower, loser, "unfollow", START, START) for follower in range(3)]
+        job.apply(spark.createDataFrame(log, SCHEMAS["follow_events"]), f"batch-{number}")
+        assert_rows(job.read(), [leader])
+
+
+def test_trending_recounts_only_the_followees_of_a_batch(spark, tmp_path):
+    job = TrendingUsers(spark, str(tmp_path))
+    for number, pairs in enumerate([[(1, 7), (2, 7), (1, 8)], [(2, 8)]]):
+        log = [(10 * number + place, *pair, "follow", START, START) for place, pair in enumerate(pairs)]
+        job.apply(spark.createDataFrame(log, SCHEMAS["follow_events"]), f"batch-{number}")
+    assert_rows(job.results.batch("batch-1").select("user_id", "new_followers"), [(8, 2)] * 4)
+    assert_rows(job.read().select("user_id", "place"), [(7, 1), (8, 2)] * 4)
+
+
 def test_trending_users(replay, follows):
     windows = defaultdict(lambda: defaultdict(set))
     for at, _, follower, followee in follows:
@@ -172,6 +193,7 @@ def test_catching_up_from_the_command_line(spark, tmp_path, odd_files):
 
 
 def test_edge_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BUCKET_BYTES", 300)
     inbox, folder = tmp_path / "inbox", str(tmp_path / "job")
     # The invalid lines are made up for the test.
     write_lines(inbox / "first.tsv", "1\t2", "01\t2", "2\t2", "oops", "oops", "")
@@ -182,9 +204,10 @@ def test_edge_files(spark, tmp_path, monkeypatch):
     os.utime(write_lines(inbox / "written long ago.tsv", "3\t2", "2\t4"), (0, 1e9))
     crash_in_next_commit(monkeypatch, lambda: EdgeFileCounts(spark, folder).catch_up(str(inbox), files_per_batch=1))
     job = EdgeFileCounts(spark, folder)
-    for query in job.start(str(inbox), "100 milliseconds", files_per_batch=1):
-        query.processAllAvailable()
-        query.stop()
+    query = job.start(str(inbox), "100 milliseconds", files_per_batch=1)
+    query.processAllAvailable()
+    query.stop()
+    assert not query.lastProgress["stateOperators"]
     assert_rows(job.read(), [(2, 3), (4, 1)])
     assert_rows(job.quarantined(), [("first.tsv", "oops"), ("first.tsv", "oops"), ("second.tsv", "3")])
     assert (tmp_path / "job" / "size.txt").read_text() == "num_vertices=4\nnum_edges=4"
