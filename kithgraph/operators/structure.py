@@ -191,14 +191,14 @@ def adjacency_lists(graph: Graph, ids: DataFrame) -> DataFrame:
     A very long list is sorted and printed in pieces, one per range of dense ids, so that only
     finished text meets in one task.
     """
-    targets = graph.attach(graph.edges, "followee", ids).withColumnRenamed("follower", "user_id")
-    printed = F.array_join(F.sort_array(F.collect_list("dense_id")).cast("array<string>"), ",")
-    if graph.hot:
-        id_range = F.floor(F.col("dense_id") / graph.vertex_count * graph.hot.partitions)
-        piece = F.when(graph.hot.holds("user_id"), id_range).otherwise(0).alias("piece")
-        pieces = targets.groupBy("user_id", piece).agg(printed.alias("text"))
-        in_order = F.sort_array(F.collect_list(F.struct("piece", "text")))["text"]
-        lists = pieces.groupBy("user_id").agg(F.array_join(in_order, ",").alias("followee_list"))
-    else:
-        lists = targets.groupBy("user_id").agg(printed.alias("followee_list"))
-    return ids.join(lists, "user_id", "left").fillna({"followee_list": ""})
+    targets = graph.attach(graph.edges, "followee", ids).selectExpr("follower AS user_id", "dense_id AS target")
+    rows = targets.unionByName(ids, allowMissingColumns=True)
+    own_id = F.max("dense_id").alias("dense_id")
+    printed = F.array_join(F.sort_array(F.collect_list("target")).cast("array<string>"), ",")
+    if not graph.hot:
+        return rows.groupBy("user_id").agg(own_id, printed.alias("followee_list"))
+    id_range = F.floor(F.col("target") / graph.vertex_count * graph.hot.partitions)
+    piece = F.when(graph.hot.holds("user_id"), id_range).otherwise(0).alias("piece")
+    pieces = rows.groupBy("user_id", piece).agg(own_id, F.nullif(printed, F.lit("")).alias("text"))
+    in_order = F.sort_array(F.collect_list(F.struct("piece", "text")))["text"]
+    return pieces.groupBy("user_id").agg(own_id, F.array_join(in_order, ",").alias("followee_list"))
