@@ -308,7 +308,11 @@ def drop_near_duplicates(
     documents: DataFrame, threshold: float = 0.75, width: int = 5, index: HammingIndex = HammingIndex()
 ) -> DataFrame:
     """The rows that :func:`near_duplicates` keeps, with their own columns. Of repeats, one stays."""
-    kept = snapshot(_classify(documents, threshold, width, index).where("kept").groupBy(*ROW_KEY).count())
+    counted = _classify(documents, threshold, width, index).where("kept").groupBy(*ROW_KEY).count()
+    kept = snapshot(counted.withColumnRenamed("count", "repeats"), most=F.max("repeats"))
     boxed = documents.select("doc_id", "text", F.struct("*").alias("document"))
-    found = join_by_row_key(boxed, lookup_side(kept), ["count", *ROW_KEY], "inner")
-    return found.dropDuplicates(ROW_KEY).select("document.*")
+    staying = join_by_row_key(boxed, lookup_side(kept).where("repeats = 1"), ROW_KEY, "inner")
+    if (kept.metrics["most"] or 0) > 1:
+        repeated = join_by_row_key(boxed, lookup_side(kept).where("repeats > 1"), ROW_KEY, "inner")
+        staying = staying.unionByName(repeated.dropDuplicates(ROW_KEY))
+    return staying.select("document.*")
