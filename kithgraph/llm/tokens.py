@@ -1,9 +1,8 @@
 """Fast encoding of many texts with a byte-level BPE tokenizer from a ``tokenizers`` JSON file.
 
 Such a tokenizer never merges across a space that follows a visible character. Texts are cut there,
-and each distinct word of a block is encoded once. Short words in the first 2,048 code points go to
-``tiktoken``, loaded with the same vocabulary, which is three times as fast; the rest go to
-``tokenizers`` itself.
+and each distinct word of a block is encoded once. Ordinary words go to ``tiktoken`` in one string,
+which with the same vocabulary is three times as fast; the rest go to ``tokenizers`` itself.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ import os
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
@@ -20,11 +20,14 @@ from tokenizers import Tokenizer
 from kithgraph.llm.arrays import SPACE, binary_array, offsets_of, ranges
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-SHORT_WORD_BYTES = 128
 
 # The pattern by which byte-level pre-tokenizers split a text.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Words that can be strung together without touching: a space, few of the first 2,048 code points, a visible end.
+ORDINARY_WORD = r"^ (?:[\x00-\x7F]|[\xC2-\xDF][\x80-\xBF])*[!-~]$"
+ORDINARY_WORD_BYTES = 128
+
 
 def read_definition(path: str | None = None) -> str:
     """The JSON of a byte-level BPE tokenizer, by default ``DEFAULT_FILE`` in ``$TOKENIZER_DIR``."""
@@ -32,7 +35,9 @@ def read_definition(path: str | None = None) -> str:
         definition = file.read()
     parts = json.loads(definition)
     splitter = parts["pre_tokenizer"] or {}
-    plain_bytes = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
+    plain_bytes = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter[
+        "add_prefix_space"
+    ]
     if parts["model"]["type"] != "BPE" or parts["normalizer"] or not plain_bytes:
         raise ValueError("The tokenizer must be a byte-level BPE without a normalizer or a prefix space.")
     return definition
@@ -57,16 +62,26 @@ class BlockEncoder:
             if token not in self._added
         }
         self._ranked = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int32)
+        self._token_bytes[list(ranks.values())] = list(map(len, ranks))
 
-    def _encode_words(self, words) -> list[list[int]]:
-        unusual = pc.or_(pc.greater(pc.binary_length(words), SHORT_WORD_BYTES), pc.match_substring_regex(words, r"[\xE0-\xFF]"))
+    def _encode_words(self, words: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all words, and where those of each start and how many they are. ``end_id`` comes last."""
+        sizes = pc.binary_length(words).to_numpy()
+        ordinary = pc.match_substring_regex(words, ORDINARY_WORD).to_numpy(False) & (sizes <= ORDINARY_WORD_BYTES)
         for token in self._added:
-            unusual = pc.or_(unusual, pc.match_substring(words, token))
-        quick, thorough = self._ranked.encode_ordinary, self._tokenizer.encode
-        return [
-            thorough(word.decode(errors="replace"), add_special_tokens=False).ids if odd else quick(word.decode(errors="replace"))
-            for word, odd in zip(words.to_pylist(), unusual.to_pylist())
-        ]
+            ordinary &= ~pc.match_substring(words, token).to_numpy(False)
+        quick = self._ranked.encode_to_numpy(
+            b"".join(words.filter(ordinary).to_pylist()).decode(), disallowed_special=()
+        )
+        quick_offsets = np.searchsorted(offsets_of(self._token_bytes[quick]), offsets_of(sizes[ordinary]))
+        others = (word.decode(errors="replace") for word in words.filter(~ordinary).to_pylist())
+        thorough = [*(self._tokenizer.encode(word, add_special_tokens=False).ids for word in others), [end_id]]
+        offsets = np.concatenate((quick_offsets[:-1], len(quick) + offsets_of(list(map(len, thorough)))))
+        place = np.empty(len(words) + 1, np.int64)
+        place[np.argsort(np.append(~ordinary, True), kind="stable")] = np.arange(len(place))
+        ids = np.concatenate((quick.view(np.int32), np.fromiter(chain.from_iterable(thorough), np.int32)))
+        return ids, offsets[place], np.diff(offsets)[place]
 
     def encode(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, with ``end_id`` after each text, and the offsets of the texts."""
@@ -77,10 +92,8 @@ class BlockEncoder:
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         coded = binary_array(data, cuts).dictionary_encode()
-        encoded = [*self._encode_words(coded.dictionary), [end_id]]
-        lengths = np.fromiter(map(len, encoded), np.int64)
-        known_ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+        known_ids, starts, lengths = self._encode_words(coded.dictionary, end_id)
         last_words = np.searchsorted(cuts, text_offsets[1:])
-        words = np.insert(coded.indices.to_numpy(), last_words, len(encoded) - 1)
-        ids = known_ids[ranges(offsets_of(lengths)[words], lengths[words])]
-        return ids, offsets_of(lengths[words])[np.concatenate(([0], last_words + np.arange(1, len(texts) + 1)))]
+        words = np.insert(coded.indices.to_numpy(), last_words, len(starts) - 1)
+        text_starts = np.concatenate(([0], last_words + np.arange(1, len(texts) + 1)))
+        return known_ids[ranges(starts[words], lengths[words])], offsets_of(lengths[words])[text_starts]
