@@ -39,7 +39,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document up to twice, so that the sources reach their target weights."""
-    return mixing.mix_sources(docs, mixing.cyclic_weights(queries.SOURCE_WEIGHTS), queries.MIX_SHARE, queries.MAX_COPIES)
+    return mixing.mix_sources(
+        docs, mixing.cyclic_weights(queries.SOURCE_WEIGHTS), queries.MIX_SHARE, queries.MAX_COPIES
+    )
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
