@@ -142,13 +142,19 @@ def near_duplicate_vectors(
     nonzero = F.exists("embedding", lambda component: component != 0)
     usable = F.col("label").isNotNull() & is_finite("embedding") & nonzero
     rows = embeddings.select("vec_id", "label", "embedding")
-    equal = rows.where(usable).groupBy("label", "embedding").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
+    equal = rows.where(usable).groupBy("label", "embedding").agg(
+        F.count("*").alias("copies"), F.min("vec_id").alias("first_id")
+    )
     nodes = snapshot(equal.withColumn("node", F.monotonically_increasing_id()), width=F.max(F.size("embedding")))
-    results = rows.where(~usable).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    results = rows.where(~usable).select(
+        "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id")
+    )
     if nodes.metrics["count"]:
         links = _links(nodes.rows.drop("first_id"), _fit(nodes, threshold, recall, sample_rows), threshold)
         counts = links.rows.groupBy("node").agg(F.sum("links").alias("links"))
-        named = name_components(nodes.rows, component_roots(links.rows.select("node", "root"))).join(counts, "node", "left")
+        named = name_components(
+            nodes.rows, component_roots(links.rows.select("node", "root"))
+        ).join(counts, "node", "left")
         n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
         classes = snapshot(named.select("label", "embedding", n_links, "component_id"))
         discard(nodes, links)

@@ -36,8 +36,11 @@ MAX_LENGTH = 2.0**31
 def _quantised(embeddings: DataFrame, scale: int) -> DataFrame:
     """``(id, vector, length)`` of the rows that take part."""
     scaled = F.transform("embedding", lambda component: component.cast("double") * scale)
-    usable = embeddings.where(F.col("vec_id").isNotNull() & is_finite("embedding")).select("vec_id", scaled.alias("scaled"))
-    floored = F.transform("scaled", lambda value: F.floor(F.least(F.greatest(value, F.lit(-MAX_LENGTH)), F.lit(MAX_LENGTH))))
+    takes_part = F.col("vec_id").isNotNull() & is_finite("embedding")
+    usable = embeddings.where(takes_part).select("vec_id", scaled.alias("scaled"))
+    floored = F.transform(
+        "scaled", lambda value: F.floor(F.least(F.greatest(value, F.lit(-MAX_LENGTH)), F.lit(MAX_LENGTH)))
+    )
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value))
     rows = usable.select(F.col("vec_id").cast("long").alias("id"), floored.alias("vector")).withColumn("length", length)
     return rows.where(F.col("length") < MAX_LENGTH)
@@ -150,7 +153,11 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, count: int = 5
     if len(longest) == 1:
         return leaders
     floors = leaders.where(F.col("rank") == count).selectExpr("query_id AS id", "CAST(score AS double) AS floor")
-    later = F.arrays_zip(*(F.lit(np.array(values)).alias(name) for name, values in zip(("band", "longest"), zip(*longest[1:]))))
-    visits = asked.rows.join(floors, "id", "left").select("id", "vector", "length", F.coalesce("floor", no_floor).alias("floor"), F.inline(later))
+    later = F.arrays_zip(
+        *(F.lit(np.array(values)).alias(name) for name, values in zip(("band", "longest"), zip(*longest[1:])))
+    )
+    visits = asked.rows.join(floors, "id", "left").select(
+        "id", "vector", "length", F.coalesce("floor", no_floor).alias("floor"), F.inline(later)
+    )
     promising = visits.where(F.col("length") * F.col("longest") * (1 + SLACK) >= F.col("floor"))
     return best(search(promising, banded.rows.where(F.col("band") != first_band)).unionByName(leaders.drop("rank")))

@@ -77,7 +77,9 @@ def _same_source() -> list[tuple[Column, Column]]:
 def _plan(sizes: Snapshot, weigh: Weigher, total_share: float, max_copies: float, seed: int) -> Snapshot:
     """One row per source with its target, its whole copies and the last rank that gets another."""
     size = F.col("size").cast("double")
-    totals = snapshot(sizes.rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum(size * size).alias("squares")))
+    totals = snapshot(
+        sizes.rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum(size * size).alias("squares"))
+    )
     budget = total_share * (sizes.metrics["words"] or 0)
     quotas = snapshot(
         _targets(weigh(totals.rows), budget, max_copies)
@@ -126,7 +128,9 @@ def allocate_copies(
     plan = _plan(sizes, weigh, total_share, max_copies, seed)
     discard(sizes)
     carried = sized.select("doc_id", "source", "size", F.struct("*").alias("row"))
-    planned = join_beside(carried, lookup_side(plan), _same_source(), ["source_size", "target", "whole", "chance_per_word", "cut"])
+    planned = join_beside(
+        carried, lookup_side(plan), _same_source(), ["source_size", "target", "whole", "chance_per_word", "cut"]
+    )
     copies = F.col("whole") + F.when(_pareto_rank(seed) <= F.col("cut"), 1).otherwise(0)
     added = {"source_size": F.col("source_size"), "target": F.col("target"), "copies": copies}
     row = F.col("row")
@@ -135,8 +139,11 @@ def allocate_copies(
     return planned.select(row.alias("row")).select("row.*")
 
 
-def mix_sources(documents: DataFrame, weigh: Weigher, total_share: float = 1.0, max_copies: int = 2, seed: int = 0) -> DataFrame:
+def mix_sources(
+    documents: DataFrame, weigh: Weigher, total_share: float = 1.0, max_copies: int = 2, seed: int = 0
+) -> DataFrame:
     """The mix itself: each row as often as :func:`allocate_copies` takes it, with its own columns."""
     boxed = documents.select("doc_id", "source", "text", F.struct("*").alias("document"))
     allocated = allocate_copies(boxed, weigh, total_share, max_copies, seed=seed)
-    return allocated.select("document", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("document.*")
+    each_copy = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
+    return allocated.select("document", each_copy).select("document.*")

@@ -170,7 +170,8 @@ def pack_documents(
     definition = spark.sparkContext.broadcast(read_definition(tokenizer_path))
     packer = _Packer(tuple(sorted(tiers)), workers, end_id, with_ids, POOL_BYTES)
     dealt = documents.select("doc_id", text_bytes()).repartition(shuffle_partitions(spark))
-    schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, {PIECES_SCHEMA}" + ", ids array<int>" * with_ids
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {id_type}, {PIECES_SCHEMA}" + (", ids array<int>" if with_ids else "")
     return dealt.sortWithinPartitions(F.xxhash64("doc_id", "text")).mapInArrow(
         lambda batches: packer.pack(batches, definition.value), schema
     )
@@ -180,4 +181,6 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """``(step_id, sequence_id, tier, ids, lengths)`` for a trainer; ``lengths`` delimit attention."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     sequences = pieces.groupBy("step_id", "sequence_id", "tier").agg(in_order.alias("pieces"))
-    return sequences.select("step_id", "sequence_id", "tier", F.flatten("pieces.ids").alias("ids"), F.col("pieces.length").alias("lengths"))
+    return sequences.select(
+        "step_id", "sequence_id", "tier", F.flatten("pieces.ids").alias("ids"), F.col("pieces.length").alias("lengths")
+    )

@@ -43,7 +43,9 @@ def text_features(text: bytes) -> np.ndarray:
     counts = Counter(words)
     repeats = (max(counts.values(), default=1) - 1, len(words) - len(counts), sum(map(eq, words, words[1:])))
     line_bytes = sum(map(len, lines)) - sum(map(len, set(lines)))
-    shares = np.concatenate((pairs / (len(text) + 32), np.array(repeats) / (len(words) + 4), [line_bytes / (len(text) + 32)]))
+    shares = np.concatenate(
+        (pairs / (len(text) + 32), np.array(repeats) / (len(words) + 4), [line_bytes / (len(text) + 32)])
+    )
     return np.append(np.sqrt(shares), math.log1p(len(words)) / 16)
 
 
@@ -83,7 +85,9 @@ class QualityModel:
         def strength(texts: pd.Series) -> pd.Series:
             return pd.Series([text_features(text) @ weights for text in texts], dtype=float)
 
-        return F.greatest(F.least(strength.asNondeterministic()(text_bytes()), F.lit(MAX_STRENGTH)), F.lit(-MAX_STRENGTH))
+        return F.greatest(
+            F.least(strength.asNondeterministic()(text_bytes()), F.lit(MAX_STRENGTH)), F.lit(-MAX_STRENGTH)
+        )
 
     def score(self) -> Column:
         """From 0 to 1: the strength on a logistic scale on which the cut lies at ``PASS_SCORE``."""
@@ -97,7 +101,8 @@ def _first_by_hash(rows: DataFrame, count: int) -> DataFrame:
 def _clean_labels(labels: DataFrame) -> DataFrame:
     """One label of 0 or 1 per id; ids with conflicting labels have none."""
     known = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1)).groupBy("doc_id")
-    return known.agg(F.min("quality").alias("quality"), F.max("quality").alias("best")).where("quality = best").drop("best")
+    extremes = known.agg(F.min("quality").alias("quality"), F.max("quality").alias("best"))
+    return extremes.where("quality = best").drop("best")
 
 
 def preferences_from_labels(labels: DataFrame, per_class: int = 5_000, opponents: int = 4) -> DataFrame:
@@ -106,14 +111,25 @@ def preferences_from_labels(labels: DataFrame, per_class: int = 5_000, opponents
     At most ``per_class`` ids of each label are sampled by hash, and each meets ``opponents`` others.
     """
     clean = _clean_labels(labels)
-    good, bad = ([row[0] for row in _first_by_hash(clean.where(F.col("quality") == label).select("doc_id"), per_class).collect()] for label in (1, 0))
+    good, bad = (
+        [row[0] for row in _first_by_hash(clean.where(F.col("quality") == label).select("doc_id"), per_class).collect()]
+        for label in (1, 0)
+    )
     rounds = range(max(len(good), len(bad)) if good and bad else 0)
-    pairs = [(good[(place + shift) % len(good)], bad[(place + shift * shift * 7) % len(bad)]) for place in rounds for shift in range(opponents)]
+    pairs = [
+        (good[(place + shift) % len(good)], bad[(place + shift * shift * 7) % len(bad)])
+        for place in rounds
+        for shift in range(opponents)
+    ]
     id_type = labels.schema["doc_id"].dataType.simpleString()
-    return labels.sparkSession.createDataFrame(pd.DataFrame(pairs, columns=["winner_id", "loser_id"]), f"winner_id {id_type}, loser_id {id_type}")
+    return labels.sparkSession.createDataFrame(
+        pd.DataFrame(pairs, columns=["winner_id", "loser_id"]), f"winner_id {id_type}, loser_id {id_type}"
+    )
 
 
-def fit_ranking(documents: DataFrame, preferences: DataFrame, max_pairs: int = 20_000, ridge: float = 1e-5) -> QualityModel:
+def fit_ranking(
+    documents: DataFrame, preferences: DataFrame, max_pairs: int = 20_000, ridge: float = 1e-5
+) -> QualityModel:
     """Learn weights from at most ``max_pairs`` of the ``(winner_id, loser_id)``, sampled by hash.
 
     Pairs with an unknown or null id are ignored, and without any pair all weights are 0. Of rows
@@ -125,8 +141,11 @@ def fit_ranking(documents: DataFrame, preferences: DataFrame, max_pairs: int = 2
     sampled = documents.select("doc_id", text_bytes()).join(F.broadcast(ids), "doc_id", "left_semi")
     described = sampled.select("doc_id", features("text").alias("features")).groupBy("doc_id").agg(F.max("features"))
     known = {doc_id: np.array(values) for doc_id, values in described.collect()}
-    differences = [known[winner] - known[loser] for winner, loser in pairs.collect() if winner in known and loser in known]
-    return QualityModel(tuple(fit_bradley_terry(np.reshape(differences, (-1, len(text_features(b"")))), ridge).tolist()))
+    differences = [
+        known[winner] - known[loser] for winner, loser in pairs.collect() if winner in known and loser in known
+    ]
+    weights = fit_bradley_terry(np.reshape(differences, (-1, len(text_features(b"")))), ridge)
+    return QualityModel(tuple(weights.tolist()))
 
 
 def _best_share(counts: np.ndarray, good: np.ndarray, bad: np.ndarray) -> float:
@@ -137,7 +156,9 @@ def _best_share(counts: np.ndarray, good: np.ndarray, bad: np.ndarray) -> float:
     return below[best[len(best) // 2]] / below[-1] if good.any() and bad.any() else 0.0
 
 
-def cut_at_quantile(model: QualityModel, documents: DataFrame, drop_share: float | None = None, labels: DataFrame | None = None) -> QualityModel:
+def cut_at_quantile(
+    model: QualityModel, documents: DataFrame, drop_share: float | None = None, labels: DataFrame | None = None
+) -> QualityModel:
     """The model with its cut at the quantile of all documents' strengths that drops ``drop_share``.
 
     Instead of a share, ``labels`` can be given; the share is then the one that agrees best with them.
@@ -147,9 +168,13 @@ def cut_at_quantile(model: QualityModel, documents: DataFrame, drop_share: float
     if (drop_share is None) == (labels is None):
         raise ValueError("Give either drop_share or labels.")
     binned = documents.select("doc_id", F.floor((model.strength() + MAX_STRENGTH) * BINS_PER_UNIT).alias("bin"))
-    labelled = binned.withColumn("quality", F.lit(None)) if labels is None else binned.join(_clean_labels(labels), "doc_id", "left")
+    if labels is None:
+        labelled = binned.withColumn("quality", F.lit(None))
+    else:
+        labelled = binned.join(_clean_labels(labels), "doc_id", "left")
+    per_label = (F.count_if(F.col("quality") == label) for label in (1, 0))
     histogram = np.zeros((2 * MAX_STRENGTH * BINS_PER_UNIT + 1, 3), np.int64)
-    for place, *tallies in labelled.groupBy("bin").agg(F.count("*"), *(F.count_if(F.col("quality") == label) for label in (1, 0))).collect():
+    for place, *tallies in labelled.groupBy("bin").agg(F.count("*"), *per_label).collect():
         histogram[place] = tallies
     below = np.concatenate(([0], np.cumsum(histogram[:, 0])))
     share = _best_share(*histogram.T) if drop_share is None else drop_share
@@ -176,7 +201,8 @@ def classify(documents: DataFrame, model: QualityModel) -> DataFrame:
     Only the text counts, with null as empty, so equal texts get equal scores whatever their ids.
     Other columns are kept unless they have one of the two names. Nothing is shuffled.
     """
-    return documents.withColumn("score", model.score()).withColumn("predicted", (F.col("score") >= PASS_SCORE).cast("int"))
+    scored = documents.withColumn("score", model.score())
+    return scored.withColumn("predicted", (F.col("score") >= PASS_SCORE).cast("int"))
 
 
 def keep_good(documents: DataFrame, model: QualityModel) -> DataFrame:

@@ -51,7 +51,9 @@ def _sufficient_probes(sample: np.ndarray, centres: np.ndarray, cosine: float, r
     for at in range(0, len(sample), ROWS_AT_ONCE):
         one, other = (_distances(points[at : at + ROWS_AT_ONCE], centres) for points in (sample, partners))
         rows = np.arange(len(one))
-        places = [(own <= own[rows, theirs.argmin(axis=1), None]).sum(axis=1) for own, theirs in ((one, other), (other, one))]
+        places = [
+            (own <= own[rows, theirs.argmin(axis=1), None]).sum(axis=1) for own, theirs in ((one, other), (other, one))
+        ]
         needed.append(np.minimum(*places))
     return int(np.quantile(np.concatenate(needed), recall, method="higher"))
 

@@ -70,9 +70,15 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of 150% of the corpus takes from each document, repeats counted."""
-    sizes = snapshot(read_table(spark, data_dir, "documents").select("doc_id", "source", mixing.word_count().alias("size")))
-    mix = mixing.allocate_copies(sizes.rows, mixing.cyclic_weights(SOURCE_WEIGHTS), MIX_SHARE, MAX_COPIES, F.col("size"))
-    return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
+    sizes = snapshot(
+        read_table(spark, data_dir, "documents").select("doc_id", "source", mixing.word_count().alias("size"))
+    )
+    mix = mixing.allocate_copies(
+        sizes.rows, mixing.cyclic_weights(SOURCE_WEIGHTS), MIX_SHARE, MAX_COPIES, F.col("size")
+    )
+    return mix.select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies"
+    )
 
 
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,7 +110,9 @@ class LanguageModel:
     def of(cls, counts: DataFrame, order: int) -> LanguageModel:
         """The model whose table of counts was trained at this order."""
         word = F.col("key") < 0
-        keys, tokens, vocabulary = counts.agg(F.count("*"), F.sum(F.when(word, F.col("count"))), F.count_if(word)).first()
+        keys, tokens, vocabulary = counts.agg(
+            F.count("*"), F.sum(F.when(word, F.col("count"))), F.count_if(word)
+        ).first()
         return cls(counts, order, keys, tokens or 0, vocabulary)
 
     def shared_levels(self) -> dict[int, ppm.Level]:
@@ -181,7 +183,10 @@ def _answers(questions: DataFrame, model: LanguageModel, shards: int) -> DataFra
 
     def answer(asking: pa.Table, pages: pa.Table) -> pa.Table:
         keys, counts = sum_by_key(
-            *(np.concatenate([np.zeros(0, np.int64), *map(_unpack, pages[name].to_pylist())]) for name in ("keys", "counts"))
+            *(
+                np.concatenate([np.zeros(0, np.int64), *map(_unpack, pages[name].to_pylist())])
+                for name in ("keys", "counts")
+            )
         )
         lists = [_unpack_keys(packed) for packed in asking["content"].to_pylist()]
         asked = np.sort(np.concatenate([np.zeros(0, np.int64), *lists]))
@@ -230,7 +235,9 @@ def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
             first, stop = np.searchsorted(starts, [start, start + len(grams) - 1], side="right") - [1, 0]
             logs = gram_logs[pc.index_in(grams, gram_keys).to_numpy()]
             totals[first:stop] += np.add.reduceat(logs, np.maximum(starts[first:stop] - start, 0))
-        columns = [pc.list_flatten(held["doc_ids"]), np.diff(offsets), known, np.full(len(base), train_tokens), base, totals]
+        columns = [
+            pc.list_flatten(held["doc_ids"]), np.diff(offsets), known, np.full(len(base), train_tokens), base, totals
+        ]
         return pa.table(columns, ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     questions = snapshot(_questions(documents, order, shards))

@@ -215,7 +215,9 @@ def _chain_entries(files: DataFrame, split_bytes: int, split_count: int, most_sp
         "path", "size", f"split * {split_bytes} AS start", f"least((split + 1) * {split_bytes}, size) AS end"
     )
     reached = files.select("path", F.lit(0).cast("long").alias("offset"))
-    candidates = snapshot(splits.repartition(split_count).mapInArrow(_propose, "path string, offset long, successor long, exit long"))
+    candidates = snapshot(
+        splits.repartition(split_count).mapInArrow(_propose, "path string, offset long, successor long, exit long")
+    )
     targets = reached.union(candidates.rows.select("path", "exit")).distinct()
     hops = candidates.rows.join(targets, ["path", "offset"], "left_semi").select("path", "offset", "exit")
     state = snapshot(hops.withColumn("reached", F.col("offset") == 0))
@@ -223,9 +225,13 @@ def _chain_entries(files: DataFrame, split_bytes: int, split_count: int, most_sp
     for _ in range((most_splits - 1).bit_length()):
         hops = state.rows
         ahead = hops.select("path", F.col("offset").alias("exit"), F.col("exit").alias("beyond"))
-        doubled = hops.join(ahead, ["path", "exit"], "left").selectExpr("path", "offset", "coalesce(beyond, exit) AS exit", "reached")
+        doubled = hops.join(ahead, ["path", "exit"], "left").selectExpr(
+            "path", "offset", "coalesce(beyond, exit) AS exit", "reached"
+        )
         arrivals = hops.where("reached").selectExpr("path", "exit AS offset", "NULL AS exit", "reached")
-        merged = doubled.union(arrivals).groupBy("path", "offset").agg(F.max("exit").alias("exit"), F.max("reached").alias("reached"))
+        merged = doubled.union(arrivals).groupBy("path", "offset").agg(
+            F.max("exit").alias("exit"), F.max("reached").alias("reached")
+        )
         earlier, state = state, snapshot(merged)
         discard(earlier)
     return reached.union(state.rows.where("reached AND offset > 0").select("path", "offset"))
@@ -240,11 +246,19 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = 8 << 20, st
     fails, or with ``strict`` off ends at the last whole record. Empty files hold no records.
     Executors open the files through PyArrow, which knows local, HDFS, S3, GCS and Azure paths.
     """
-    listed = spark.read.format("binaryFile").load(path).where("length > 0").select("path", F.col("length").alias("size"))
-    files = snapshot(listed.withColumn("splits", slice_count(F.col("size"), split_bytes)), total=F.sum("splits"), most=F.max("splits"))
+    listed = spark.read.format("binaryFile").load(path).where("length > 0").select(
+        "path", F.col("length").alias("size")
+    )
+    files = snapshot(
+        listed.withColumn("splits", slice_count(F.col("size"), split_bytes)),
+        total=F.sum("splits"),
+        most=F.max("splits"),
+    )
     split_count = files.metrics["total"] or 1
     entries = _chain_entries(files.rows, split_bytes, split_count, files.metrics["most"] or 1).join(files.rows, "path")
-    stretches = entries.where("offset < size").selectExpr("path", "offset", f"least((offset div {split_bytes} + 1) * {split_bytes}, size)")
+    stretches = entries.where("offset < size").selectExpr(
+        "path", "offset", f"least((offset div {split_bytes} + 1) * {split_bytes}, size)"
+    )
     schema = StructType.fromDDL(RECORD_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
 
@@ -262,10 +276,12 @@ def archived_pages(records: DataFrame) -> DataFrame:
     revisit's headers, whose ``payload`` is null.
     """
     field, revisit = F.col("headers"), F.col("headers")["warc-type"] == "revisit"
+    stated_bytes = F.col("http_headers")["content-length"].try_cast("long")
+    stated_digest = F.substring_index(field["warc-payload-digest"], ":", -1)
     return records.where(field["warc-type"].isin("response", "revisit")).select(
         field["page-id"].try_cast("long").alias("page_id"),
-        F.when(revisit, F.col("http_headers")["content-length"].try_cast("long")).otherwise(F.length("payload")).alias("payload_bytes"),
-        F.when(revisit, F.substring_index(field["warc-payload-digest"], ":", -1)).otherwise(base32_sha1(F.col("payload"))).alias("payload_digest"),
+        F.when(revisit, stated_bytes).otherwise(F.length("payload")).alias("payload_bytes"),
+        F.when(revisit, stated_digest).otherwise(base32_sha1(F.col("payload"))).alias("payload_digest"),
         field["warc-type"].alias("record_type"),
         field["refers-to-page-id"].try_cast("long").alias("refers_to"),
         field["warc-target-uri"].alias("url"),
