@@ -170,9 +170,8 @@ def _join_tile(tile: pa.Table, radius: int, threshold: float) -> pa.Table:
     """Links between the roots of a tile's two slices, which may be the same, without any cycles."""
     left, right = (tile.filter(pc.equal(tile["slice"], tile[side])) for side in ("left", "right"))
     one, other = (pc.list_flatten(side["signature"]).to_numpy().reshape(len(side), -1) for side in (left, right))
-    near = ((one[:, None] != other).sum(axis=2) <= radius) & (
-        left["root"].to_numpy()[:, None] != right["root"].to_numpy()
-    )
+    apart = left["root"].to_numpy()[:, None] != right["root"].to_numpy()
+    near = apart & ((one[:, None] != other).sum(axis=2) <= radius)
     rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
     left, right = left.take(rows), right.take(columns)
     shared = _overlaps(left["shingles"], right["shingles"])
