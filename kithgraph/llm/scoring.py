@@ -6,14 +6,16 @@ It is sharded by the last three bytes of the context: all contexts along which a
 share them, down to the orders 0 to 2, whose size is bounded by 256 ** 3 and which every task gets.
 
 Blocks of text exchange their distinct keys with the shards as compressed arrays, so that shuffles
-move a few bytes per distinct n-gram rather than a row per byte of text.
+move a few bytes per distinct n-gram rather than a row per byte of text. A task works through a
+block part by part, and holds only its keys as a whole.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -36,15 +38,18 @@ from kithgraph.llm.frames import (
     text_bytes,
 )
 
-BLOCK_BYTES = 12 << 20
-BYTES_AT_ONCE = 4 << 20
+PART_BYTES = 2 << 20
+PARTS_PER_BLOCK = 8
 KEYS_PER_SHARD = 250_000
-ASKED_PER_TASK = 2_000_000
+ASKED_PER_TASK = 1_000_000
 SHARED_ORDER = 2
 
 # Words are keyed by 63 bits of a hash and n-grams by their bytes; the sign tells them apart.
 _WORD_BIT = np.int64(-(1 << 63))
 
+Counts = tuple[np.ndarray, np.ndarray]
+_NO_COUNTS = (np.zeros(0, np.int64), np.zeros(0, np.int64))
+
 
 def _pack(values: np.ndarray) -> bytes:
     """Compress 8-byte numbers plane by plane, which makes their unused bytes almost free."""
@@ -64,21 +69,30 @@ def _unpack_keys(packed: bytes) -> np.ndarray:
     return np.cumsum(_unpack(packed))
 
 
+def _blocks_of_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[Iterator[pa.Table]]:
+    """Rows in parts of about ``PART_BYTES``, grouped into blocks that must be consumed in order."""
+    for _, block in groupby(enumerate(blocks(batches, PART_BYTES)), lambda entry: entry[0] // PARTS_PER_BLOCK):
+        yield (part for _, part in block)
+
+
 def _gram_slices(stream: np.ndarray, order: int) -> Iterator[tuple[int, np.ndarray]]:
-    for start in range(0, len(stream), BYTES_AT_ONCE):
-        yield start, ppm.grams_of(stream, order, start, start + BYTES_AT_ONCE)
+    for start in range(0, len(stream), PART_BYTES):
+        yield start, ppm.grams_of(stream, order, start, start + PART_BYTES)
+
+
+def _added(one: Counts, other: Counts) -> Counts:
+    return sum_by_key(*map(np.concatenate, zip(one, other)))
 
 
-def _count_keys(stream: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted keys of a stream's tokens and n-grams, with their counts."""
+def _count_keys(counted: Counts, stream: np.ndarray, order: int) -> Counts:
+    """Add the tokens and n-grams of a stream to sorted keys and their counts."""
     hashes, tokens, _ = stream_tokens(stream)
-    keys, counts = [hashes.view(np.int64) | _WORD_BIT], [np.bincount(tokens)]
+    found = hashes.view(np.int64) | _WORD_BIT, np.bincount(tokens)
     for _, grams in _gram_slices(stream, order):
         grams.sort()
         starts = run_starts(grams)
-        keys.append(grams[starts])
-        counts.append(np.diff(starts, append=len(grams)))
-    return sum_by_key(np.concatenate(keys), np.concatenate(counts))
+        found = _added(found, (grams[starts], np.diff(starts, append=len(grams))))
+    return _added(counted, found)
 
 
 def _hashed(values: np.ndarray, shards: int) -> np.ndarray:
@@ -129,14 +143,15 @@ def train(documents: DataFrame, order: int = 5) -> LanguageModel:
     """
     if not SHARED_ORDER < order <= 6:
         raise ValueError("The order must be from 3 to 6.")
-    texts, block_bytes = documents.select(text_bytes()), BLOCK_BYTES
-    shards = math.ceil((texts.agg(F.sum(F.length("text"))).first()[0] or 1) / block_bytes)
+    texts = documents.select(text_bytes())
+    shards = math.ceil((texts.agg(F.sum(F.length("text"))).first()[0] or 1) / (PART_BYTES * PARTS_PER_BLOCK))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, block_bytes):
-            keys, counts = _count_keys(word_stream(block["text"].to_pylist()), order)
-            parts = _by_shard(_hashed(keys, shards))
-            rows = [(shard, _pack_keys(keys[places]), _pack(counts[places])) for shard, places in parts]
+        for block in _blocks_of_parts(batches):
+            keys, counts = _NO_COUNTS
+            for part in block:
+                keys, counts = _count_keys((keys, counts), word_stream(part["text"].to_pylist()), order)
+            rows = [(shard, _pack_keys(keys[at]), _pack(counts[at])) for shard, at in _by_shard(_hashed(keys, shards))]
             yield pa.record_batch(list(zip(*rows)), ["shard", "keys", "counts"])
 
     def add_up(parts: pa.Table) -> pa.Table:
@@ -149,19 +164,22 @@ def train(documents: DataFrame, order: int = 5) -> LanguageModel:
 
 
 def _questions(documents: DataFrame, order: int, shards: int) -> DataFrame:
-    """Per block of documents a row that holds it, with a null shard, and a row of keys per shard."""
-    block_bytes = BLOCK_BYTES
+    """Per block of documents a row for each part, with a null shard, and a row of keys per shard."""
+    names = ["block", "shard", "asked", "content", "doc_ids"]
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 32
-        for number, block in enumerate(blocks(batches, block_bytes), first):
-            stream, ids = word_stream(block["text"].to_pylist()), block["doc_id"].combine_chunks()
-            keys, _ = _count_keys(stream, order)
-            rows = [(None, None, zstandard.compress(stream, 1))]
-            rows += ((shard, len(at), _pack_keys(keys[at])) for shard, at in _by_shard(_model_shard(keys, shards)))
-            listed = pa.ListArray.from_arrays([0] + [len(ids)] * len(rows), ids)
-            columns = [[number] * len(rows), *zip(*rows), listed]
-            yield pa.record_batch(columns, ["block", "shard", "asked", "content", "doc_ids"])
+        for number, block in enumerate(_blocks_of_parts(batches), TaskContext.get().partitionId() << 32):
+            counted, no_number = _NO_COUNTS, pa.nulls(1, pa.int64())
+            for part in block:
+                stream = word_stream(part["text"].to_pylist())
+                counted = _count_keys(counted, stream, order)
+                ids = pa.ListArray.from_arrays([0, len(part)], part["doc_id"].combine_chunks())
+                yield pa.record_batch([[number], no_number, no_number, [zstandard.compress(stream, 1)], ids], names)
+            keys = counted[0]
+            rows = [
+                (number, shard, len(at), _pack_keys(keys[at])) for shard, at in _by_shard(_model_shard(keys, shards))
+            ]
+            yield pa.record_batch([*zip(*rows), pa.nulls(len(rows), ids.type)], names)
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     schema = f"block long, shard long, asked long, content binary, doc_ids array<{id_type}>"
@@ -182,14 +200,10 @@ def _answers(questions: DataFrame, model: LanguageModel, shards: int) -> DataFra
             yield pa.record_batch(list(zip(*rows)), ["shard", "keys", "counts"])
 
     def answer(asking: pa.Table, pages: pa.Table) -> pa.Table:
-        keys, counts = sum_by_key(
-            *(
-                np.concatenate([np.zeros(0, np.int64), *map(_unpack, pages[name].to_pylist())])
-                for name in ("keys", "counts")
-            )
-        )
+        stored = (map(_unpack, pages[name].to_pylist()) for name in ("keys", "counts"))
+        keys, counts = sum_by_key(*(np.concatenate([none, *some]) for none, some in zip(_NO_COUNTS, stored)))
         lists = [_unpack_keys(packed) for packed in asking["content"].to_pylist()]
-        asked = np.sort(np.concatenate([np.zeros(0, np.int64), *lists]))
+        asked = np.sort(np.concatenate([_NO_COUNTS[0], *lists]))
         asked = asked[run_starts(asked)]
         levels = shared.value | ppm.shorter_levels((keys[keys >= 0], counts[keys >= 0]), order, SHARED_ORDER + 1)
         logs = ppm.log10_probabilities(levels, asked[asked >= 0]).astype(np.float32)
@@ -204,6 +218,25 @@ def _answers(questions: DataFrame, model: LanguageModel, shards: int) -> DataFra
     return apply_to_both(asking, copied, ["shard", "copy"], answer, "block long, shard long, content binary")
 
 
+def _word_totals(stream: np.ndarray, words: pa.Array, counts: np.ndarray, log_total: float) -> list[np.ndarray]:
+    """Per text of a stream its tokens, those that are known, and their log10 probability by frequency."""
+    hashes, tokens, offsets = stream_tokens(stream)
+    own = counts[pc.index_in(hashes.view(np.int64) | _WORD_BIT, words).to_numpy()]
+    known = np.add.reduceat((own > 0)[tokens], offsets[:-1], dtype=np.int64)
+    return [np.diff(offsets), known, np.add.reduceat((np.log10(own + 0.5) - log_total)[tokens], offsets[:-1])]
+
+
+def _gram_totals(stream: np.ndarray, order: int, grams: pa.Array, logs: np.ndarray) -> np.ndarray:
+    """Per text of a stream the sum of the log10 probabilities of its bytes."""
+    starts = np.concatenate(([0], np.flatnonzero(stream == END)[:-1] + 1))
+    totals = np.zeros(len(starts))
+    for start, own in _gram_slices(stream, order):
+        first, stop = np.searchsorted(starts, [start, start + len(own) - 1], side="right") - [1, 0]
+        own_logs = logs[pc.index_in(own, grams).to_numpy()]
+        totals[first:stop] += np.add.reduceat(own_logs, np.maximum(starts[first:stop] - start, 0))
+    return totals
+
+
 def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """``(doc_id, n_tokens, n_known, train_tokens, base_score, score)`` for every row.
 
@@ -218,26 +251,16 @@ def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
     log_total = math.log10(model.tokens + 0.5 * (model.vocabulary + 1))
 
     def add_up(held: pa.Table, replies: pa.Table) -> pa.Table:
-        contents = dict(zip(held["shard"].to_pylist(), held["content"].to_pylist()))
-        stream = np.frombuffer(zstandard.decompress(contents[None]), np.uint8)
-        keys = np.concatenate([_unpack_keys(contents[shard]) for shard in replies["shard"].to_pylist()])
+        contents = dict(zip(held["shard"].to_pylist(), held["content"]))
+        keys = np.concatenate([_unpack_keys(contents[shard].as_py()) for shard in replies["shard"].to_pylist()])
         values = np.concatenate([_unpack(packed, float) for packed in replies["content"].to_pylist()])
-
-        hashes, tokens, offsets = stream_tokens(stream)
-        places = pc.index_in(hashes.view(np.int64) | _WORD_BIT, pa.array(keys[keys < 0])).to_numpy()
-        counts = values[keys < 0][places]
-        known = np.add.reduceat((counts > 0)[tokens], offsets[:-1], dtype=np.int64)
-        base = np.add.reduceat((np.log10(counts + 0.5) - log_total)[tokens], offsets[:-1])
-
-        starts, totals = np.concatenate(([0], np.flatnonzero(stream == END)[:-1] + 1)), np.zeros(len(base))
-        gram_keys, gram_logs = pa.array(keys[keys >= 0]), values[keys >= 0]
-        for start, grams in _gram_slices(stream, order):
-            first, stop = np.searchsorted(starts, [start, start + len(grams) - 1], side="right") - [1, 0]
-            logs = gram_logs[pc.index_in(grams, gram_keys).to_numpy()]
-            totals[first:stop] += np.add.reduceat(logs, np.maximum(starts[first:stop] - start, 0))
-        columns = [
-            pc.list_flatten(held["doc_ids"]), np.diff(offsets), known, np.full(len(base), train_tokens), base, totals
-        ]
+        words, grams = ((pa.array(keys[kind]), values[kind]) for kind in (keys < 0, keys >= 0))
+        parts, totals = held.filter(held["shard"].is_null()), []
+        for packed in parts["content"]:
+            stream = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8)
+            totals.append([*_word_totals(stream, *words, log_total), _gram_totals(stream, order, *grams)])
+        tokens, known, base, scores = map(np.concatenate, zip(*totals))
+        columns = [pc.list_flatten(parts["doc_ids"]), tokens, known, np.full(len(base), train_tokens), base, scores]
         return pa.table(columns, ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     questions = snapshot(_questions(documents, order, shards))

@@ -67,9 +67,8 @@ def test_the_bytes_after_any_context_share_all_probability():
 
 @pytest.mark.parametrize("order", [3, 6])
 def test_scores_match_the_plain_model_across_blocks_and_shards(spark, monkeypatch, without_broadcasts, order):
-    for name, value in {
-        "BLOCK_BYTES": 2_000, "BYTES_AT_ONCE": 333, "KEYS_PER_SHARD": 900, "ASKED_PER_TASK": 700
-    }.items():
+    limits = {"PART_BYTES": 333, "PARTS_PER_BLOCK": 3, "KEYS_PER_SHARD": 900, "ASKED_PER_TASK": 700}
+    for name, value in limits.items():
         monkeypatch.setattr(scoring, name, value)
     training = [(n, prose(n, 10 * n)) for n in range(12)] + [(None, None), (3, prose(3, 30)), (20, " A\tb\n\nC\0 ")]
     rows = [*training, (21, "Unseen 🙂 words"), (22, prose(40, 3_000)), (23, "x"), (23, "")]
