@@ -22,7 +22,7 @@ from kithgraph.sources.dataset import SCHEMAS
 def local_session(checkpoint_dir: Path) -> SparkSession:
     """A local session. Its time zone is far from UTC, on which no result may depend."""
     spark = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[8]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
