@@ -14,7 +14,7 @@ COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def write_corpus(spark, folder, texts: list[tuple], labels: list[tuple]) -> str:
-    rows = [(own, text, None, ("a", "b", None)[(own or 0) % 3], text and len(text)) for own, text in texts]
+    rows = [(own, text, None, ("a", "b", None)[(own or 0) % 3], len(text or "")) for own, text in texts]
     documents = with_clashing_columns(table(spark, rows, COLUMNS), "score", "size", "spans", "kept", "copies")
     documents.write.parquet(f"{folder}/documents.parquet")
     table(spark, labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
@@ -26,7 +26,7 @@ def test_each_stage_catches_its_cases_and_leaves_the_rest(spark, tmp_path):
     # Junk that is corrupted on purpose for the test.
     junk = {n: prose(n, 80).replace(" ", "!!! ") for n in range(100, 115)}
     copies = {200: clean[1], 201: edited(clean[2], 0, 1)}
-    sharing = {n: f"{prose(n, 99)} {n}{passage}{n}" for n in (301, 312)}
+    sharing = {n: f"{prose(n, 99)} {mark}{passage}{mark}" for n, mark in ((301, "x"), (312, "y"))}
     texts = [*(clean | junk | copies | sharing).items(), (3, clean[3]), (None, prose(400, 90)), (401, None), (402, "")]
     labels = [(n, 1) for n in (*range(40), 401, 402)] + [(n, 0) for n in range(100, 110)]
     folder = write_corpus(spark, tmp_path, texts, labels)
