@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +16,14 @@ from kithgraph.llm.arrays import least_linked
 from kithgraph.llm.frames import discard, lookup_side, snapshot
 from kithgraph.plans.scratch import Snapshot
 
+LINKS_PER_TASK = 1_000_000
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the links of each batch by links to the least node that the batch connects them to."""
-    for batch in batches:
-        nodes, ends = np.unique(np.concatenate([column.to_numpy() for column in batch.columns]), return_inverse=True)
+
+def _contract(batches: Iterator[pa.RecordBatch], at_once: int) -> Iterator[pa.RecordBatch]:
+    """Replace links, so many at a time, by links to the least node that they connect each end to."""
+    while first := next(batches, None):
+        links = pa.Table.from_batches([first, *islice(batches, at_once // len(first))])
+        nodes, ends = np.unique(np.concatenate([column.to_numpy() for column in links.columns]), return_inverse=True)
         roots = nodes[least_linked(len(nodes), *ends.reshape(2, -1))]
         yield pa.record_batch({"node": nodes[roots != nodes], "root": roots[roots != nodes]})
 
@@ -25,11 +31,13 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def component_roots(links: DataFrame) -> Snapshot:
     """``(node, root)`` for each linked node but the least of its component, which is the root.
 
-    ``links`` has two columns of longs. In each step a node's smaller neighbours are hooked to the
+    ``links`` has two columns of longs and should be cheap to read. Tasks first contract about
+    ``LINKS_PER_TASK`` links each. Then, in each step, a node's smaller neighbours are hooked to the
     least of them and every pointer jumps one further, until only stars are left. Chains shrink
     geometrically, and hubs meet only in combined aggregates and in joins that Spark can split.
     """
-    edges = snapshot(links.mapInArrow(_contract, "node long, root long"))
+    gathered = links.coalesce(max(math.ceil(links.count() / LINKS_PER_TASK), 1))
+    edges = snapshot(gathered.mapInArrow(partial(_contract, at_once=LINKS_PER_TASK), "node long, root long"))
     while True:
         least = snapshot(edges.rows.groupBy("node").agg(F.min("root").alias("root")))
         if not least.metrics["count"]:

@@ -8,8 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kithgraph.llm import minhash, queries
-from kithgraph.llm.components import component_roots
+from kithgraph.llm import components, minhash, queries
 from tests.llm.support import assert_matches_sql, edited, least_reachable, prose, table, with_clashing_columns
 from tests.support import assert_rows, scale_dir
 
@@ -73,10 +72,12 @@ def test_an_empty_table_has_no_duplicates(spark):
     assert minhash.drop_near_duplicates(table(spark, [])).count() == 0
 
 
-def test_a_long_shuffled_chain_is_one_component(spark):
+@pytest.mark.parametrize("links_per_task", [components.LINKS_PER_TASK, 100])
+def test_a_long_shuffled_chain_is_one_component(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
     nodes = random.Random(0).sample(range(1, 1_000), 999)
     links = random.Random(1).sample([*zip(nodes, nodes[1:]), (2_001, 2_000), (7, 7)], 1_000)
-    roots = component_roots(table(spark, links, "one long, other long", 8))
+    roots = components.component_roots(table(spark, links, "one long, other long", 8))
     assert_rows(roots.rows, [(node, 1) for node in range(2, 1_000)] + [(2_001, 2_000)])
 
 
