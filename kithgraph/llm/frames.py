@@ -83,9 +83,13 @@ def join_beside(
 
 
 def join_by_row_key(documents: DataFrame, found: DataFrame, columns: Sequence[str], how: str = "left") -> DataFrame:
-    """:func:`join_beside` for a table with at most one row per ``ROW_KEY``."""
+    """:func:`join_beside` for a table with at most one row per ``ROW_KEY``.
+
+    Such a table grows with the corpus, so it is never broadcast: a trial on a small corpus then has
+    the plan, and shows the costs, of the full run.
+    """
     on = [(F.xxhash64("given.doc_id"), F.col("found.id_hash")), (F.xxhash64("given.text"), F.col("found.text_hash"))]
-    return join_beside(documents, found, on, columns, how)
+    return join_beside(documents, found.hint("merge"), on, columns, how)
 
 
 def slice_count(rows: Column, per_slice: int) -> Column:

@@ -312,8 +312,8 @@ def drop_near_duplicates(
     counted = _classify(documents, threshold, width, index).where("kept").groupBy(*ROW_KEY).count()
     kept = snapshot(counted.withColumnRenamed("count", "repeats"), most=F.max("repeats"))
     boxed = documents.select("doc_id", "text", F.struct("*").alias("document"))
-    staying = join_by_row_key(boxed, lookup_side(kept).where("repeats = 1"), ROW_KEY, "inner")
+    staying = join_by_row_key(boxed, kept.rows.where("repeats = 1"), ROW_KEY, "inner")
     if (kept.metrics["most"] or 0) > 1:
-        repeated = join_by_row_key(boxed, lookup_side(kept).where("repeats > 1"), ROW_KEY, "inner")
+        repeated = join_by_row_key(boxed, kept.rows.where("repeats > 1"), ROW_KEY, "inner")
         staying = staying.unionByName(repeated.dropDuplicates(ROW_KEY))
     return staying.select("document.*")

@@ -108,7 +108,7 @@ def _segments(documents: DataFrame, length: int) -> DataFrame:
 def _cut_out(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """Add ``content`` to wanted segments. A document's text is joined once, however many it has."""
     listed = wanted.groupBy(*ROW_KEY).agg(F.collect_list(F.struct(*wanted.columns)).alias("segments"))
-    texts = documents.select(*row_key(), text_bytes()).join(listed, ROW_KEY).dropDuplicates(ROW_KEY)
+    texts = documents.select(*row_key(), text_bytes()).join(listed.hint("merge"), ROW_KEY).dropDuplicates(ROW_KEY)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, BLOCK_BYTES):
