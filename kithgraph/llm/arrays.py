@@ -101,7 +101,7 @@ def stream_tokens(stream: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarra
     """
     last_bytes = np.flatnonzero((stream == SPACE) | (stream == END))
     coded = binary_array(stream, np.concatenate(([0], last_bytes + 1))).dictionary_encode()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(False)), np.uint64)
     offsets = np.concatenate(([0], np.flatnonzero(stream[last_bytes] == END) + 1))
     return hashes, coded.indices.to_numpy(), offsets
 
