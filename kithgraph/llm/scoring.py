@@ -76,7 +76,9 @@ def _blocks_of_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[Iterator[pa.
 
 
 def _gram_slices(stream: np.ndarray, order: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The n-grams of a stream, a part at a time. Arrow first gives back the pages of its hash tables."""
     for start in range(0, len(stream), PART_BYTES):
+        pa.default_memory_pool().release_unused()
         yield start, ppm.grams_of(stream, order, start, start + PART_BYTES)
 
 
