@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.llm.arrays import run_starts
-from kithgraph.llm.frames import apply_to_both, discard, each_slice, own_slice, snapshot
+from kithgraph.llm.frames import apply_to_both, discard, each_slice, lookup_side, own_slice, snapshot
 from kithgraph.llm.vectors import is_finite, matrix_of, row_norms
 from kithgraph.plans.ordering import top_per_group
 
@@ -30,7 +30,8 @@ HEAD_ENERGY = 0.8
 
 # Rounding in the rotation is below this share of the product of two lengths.
 SLACK = 1e-9
-MAX_LENGTH = 2.0**31
+MAX_COMPONENT = 2.0**62
+LONG = np.iinfo(np.int64)
 
 
 def _quantised(embeddings: DataFrame, scale: int) -> DataFrame:
@@ -39,20 +40,23 @@ def _quantised(embeddings: DataFrame, scale: int) -> DataFrame:
     takes_part = F.col("vec_id").isNotNull() & is_finite("embedding")
     usable = embeddings.where(takes_part).select("vec_id", scaled.alias("scaled"))
     floored = F.transform(
-        "scaled", lambda value: F.floor(F.least(F.greatest(value, F.lit(-MAX_LENGTH)), F.lit(MAX_LENGTH)))
+        "scaled", lambda value: F.floor(F.least(F.greatest(value, F.lit(-MAX_COMPONENT)), F.lit(MAX_COMPONENT)))
     )
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value))
-    rows = usable.select(F.col("vec_id").cast("long").alias("id"), floored.alias("vector")).withColumn("length", length)
-    return rows.where(F.col("length") < MAX_LENGTH)
+    return usable.select(F.col("vec_id").cast("long").alias("id"), floored.alias("vector")).withColumn("length", length)
 
 
 def _rotation(candidates: DataFrame, width: int) -> tuple[np.ndarray, int]:
-    """The right singular vectors of all candidates, and how many of them hold ``HEAD_ENERGY``."""
+    """The right singular vectors of all candidates, and how many of them hold ``HEAD_ENERGY``.
+
+    Only directions count, or one very long vector would decide the rotation for all others.
+    """
 
     def gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((width, width))
         for batch in batches:
             matrix = matrix_of(batch["vector"], width)
+            matrix /= np.maximum(row_norms(matrix), 1)[:, None]
             total += matrix.T @ matrix
         yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
 
@@ -86,6 +90,8 @@ class _Scan:
         asker, found, score = np.zeros((3, 0), np.int64)
         start = 0
         while start < len(ids):
+            # A saturated score ties with every lower product, so it rules none out.
+            floors[floors <= LONG.min] = -np.inf
             active = np.flatnonzero(query_lengths * lengths[start] * (1 + SLACK) >= floors)
             if not len(active):
                 break
@@ -93,9 +99,11 @@ class _Scan:
             rows, columns = np.nonzero(query_bounding[active] @ bounding[start:stop].T >= floors[active, None])
             rows, columns, start = active[rows], columns + start, stop
             products = _products(query_vectors, rows, vectors, columns)
+            for pair in np.flatnonzero(query_lengths[rows] * lengths[columns] >= MAX_COMPONENT):
+                products[pair] = _saturated_product(query_vectors[rows[pair]], vectors[columns[pair]])
             good = (products >= floors[rows]) & (query_ids[rows] != ids[columns])
             asker, found, score = np.hstack(((asker, found, score), (rows[good], ids[columns[good]], products[good])))
-            order = np.lexsort((found, -score, asker))
+            order = np.lexsort((found, ~score, asker))
             firsts = run_starts(asker[order])
             place = np.arange(len(order)) - np.repeat(firsts, np.diff(firsts, append=len(order)))
             last, best = order[place == self.count - 1], order[place < self.count]
@@ -105,7 +113,7 @@ class _Scan:
 
 
 def _products(left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """The exact products of pairs of rows, a bounded number at a time."""
+    """The products of pairs of rows, a bounded number at a time. They are exact if they fit a long."""
     products, step = np.zeros(len(rows), np.int64), (1 << 20) // left.shape[1] + 1
     for start in range(0, len(rows), step):
         part = slice(start, start + step)
@@ -113,16 +121,21 @@ def _products(left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np
     return products
 
 
+def _saturated_product(one: np.ndarray, other: np.ndarray) -> int:
+    """The product in unbounded integers, or the nearest long."""
+    return min(max(one.astype(object) @ other.astype(object), LONG.min), LONG.max)
+
+
 def top_inner_products(queries: DataFrame, candidates: DataFrame, count: int = 5, scale: int = 256) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: each query's ``count`` highest scores, ties to the smaller id.
 
     Both tables have ``vec_id`` and ``embedding``. A component x becomes ``floor(scale * x)``, and a
     score is the exact inner product of those integers. A query is never its own result.
 
-    Rows with a null id or vector, or a null or non-finite component, take no part; nor do vectors of
-    length ``2 ** 31`` or more, whose scores could overflow. Shorter vectors count as padded with
-    zeros. A repeated query is asked once, a repeated candidate can appear repeatedly, and different
-    queries under one id share one list. Other columns are ignored.
+    Rows with a null id or vector, or a null or non-finite component, take no part. Nothing overflows:
+    components saturate at ``2 ** 62`` and scores at the limits of a long. Shorter vectors count as
+    padded with zeros. A repeated query is asked once, a repeated candidate can appear repeatedly, and
+    different queries under one id share one list. Other columns are ignored.
     """
     if count < 1:
         raise ValueError("count must be positive.")
@@ -135,7 +148,9 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, count: int = 5
     banded = snapshot(by_length.withColumn("band", F.spark_partition_id().cast("long")))
     scan = _Scan(*_rotation(usable.rows, max(asked.metrics["width"], usable.metrics["width"], 1)), count)
     discard(usable)
-    longest = banded.rows.groupBy("band").agg(F.max("length").alias("longest")).orderBy("band").collect()
+    longest = snapshot(
+        banded.rows.groupBy("band").agg(F.max("length").alias("longest")), first=F.min("band"), last=F.max("band")
+    )
     block_count = math.ceil(asked.metrics["count"] / QUERY_BLOCK_ROWS)
 
     def search(visits: DataFrame, bands: DataFrame) -> DataFrame:
@@ -147,17 +162,14 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, count: int = 5
         ranked = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], count, "rank")
         return ranked.select("query_id", "rank", "vec_id", "score")
 
-    first_band, no_floor = longest[0]["band"], F.lit(float("-inf"))
+    first_band, last_band, no_floor = longest.metrics["first"], longest.metrics["last"], F.lit(float("-inf"))
     opening = asked.rows.withColumns({"floor": no_floor, "band": F.lit(first_band).cast("long")})
     leaders = snapshot(best(search(opening, banded.rows.where(F.col("band") == first_band)))).rows
-    if len(longest) == 1:
+    if first_band == last_band:
         return leaders
     floors = leaders.where(F.col("rank") == count).selectExpr("query_id AS id", "CAST(score AS double) AS floor")
-    later = F.arrays_zip(
-        *(F.lit(np.array(values)).alias(name) for name, values in zip(("band", "longest"), zip(*longest[1:])))
-    )
-    visits = asked.rows.join(floors, "id", "left").select(
-        "id", "vector", "length", F.coalesce("floor", no_floor).alias("floor"), F.inline(later)
-    )
+    later = F.explode(F.sequence(F.lit(first_band + 1).cast("long"), F.lit(last_band).cast("long")))
+    floored = asked.rows.join(floors, "id", "left").withColumn("floor", F.coalesce("floor", no_floor))
+    visits = floored.withColumn("band", later).join(lookup_side(longest), "band")
     promising = visits.where(F.col("length") * F.col("longest") * (1 + SLACK) >= F.col("floor"))
     return best(search(promising, banded.rows.where(F.col("band") != first_band)).unionByName(leaders.drop("rank")))

@@ -74,10 +74,15 @@ def test_table_lookups_are_off_by_no_more_than_the_coding_error():
 
 def best_by_brute_force(rows: list[tuple], width: int, count: int) -> list[tuple]:
     usable = [(own, padded(vector, width)) for own, vector, _ in rows if own is not None]
-    usable = [(own, np.floor(256 * vector).astype(int)) for own, vector in usable if vector is not None]
+    usable = [
+        (own, np.array([math.floor(min(max(256 * value, -(2**62)), 2**62)) for value in vector.tolist()], object))
+        for own, vector in usable
+        if vector is not None
+    ]
     results = []
     for query_id, query in {own: vector for own, vector in usable if own % 5 == 0}.items():
-        ranked = sorted((-int(query @ vector), own) for own, vector in usable if own != query_id)[:count]
+        scores = [(min(max(query @ vector, -(2**63)), 2**63 - 1), own) for own, vector in usable if own != query_id]
+        ranked = sorted((-score, own) for score, own in scores)[:count]
         results += [(query_id, rank, own, -score) for rank, (score, own) in enumerate(ranked, 1)]
     return results
 
@@ -91,12 +96,22 @@ def test_top_products_match_brute_force(spark, monkeypatch, band_rows, count):
     vectors = [*vectors, *[vectors[7] * 9] * 12, *(draw.integers(-1, 2, (40, 3)) / 256), np.zeros(10), np.zeros(0)]
     rows = [(int(n) - 50, vector.tolist(), None) for n, vector in zip(draw.permutation(len(vectors)), vectors)]
     rows += [(1_000 + 5 * n, vector, 0) for n, vector in enumerate([*UNUSABLE, [0.0], [-900.0] * 10])]
-    rows += [(None, [99.0], 0), rows[-1]]
-    embeddings = with_clashing_columns(table(spark, [*rows, (5_000, [1e30], 0)], EMBEDDINGS), "id", "score", "length")
+    rows += [(None, [99.0], 0), rows[-1], (5_000, [1e30], 0), (5_005, [0.0, -3e9, 7.0], 0)]
+    embeddings = with_clashing_columns(table(spark, rows, EMBEDDINGS), "id", "score", "length")
     found = inner_products.top_inner_products(embeddings.where(F.col("vec_id") % 5 == 0), embeddings, count)
     assert sorted(rows_of(found)) == sorted(best_by_brute_force(rows, 10, count))
 
 
+def test_huge_products_are_exact_or_saturated(spark, monkeypatch):
+    monkeypatch.setattr(inner_products, "BAND_ROWS", 15)
+    rows = [(n, [-1e10 * (1 + n % 11), 0.0], 0) for n in range(1, 40)]
+    rows += [(0, [1e10, 0.0], 0), (100, [1e10, 1e10], 0), (105, [1e10, 1 / 256 - 1e10], 0), (110, [1e307, 0.5], 0)]
+    embeddings = table(spark, rows, EMBEDDINGS)
+    found = rows_of(inner_products.top_inner_products(embeddings.where("vec_id % 5 = 0"), embeddings))
+    assert sorted(found) == sorted(best_by_brute_force(rows, 2, 5))
+    assert {(100, 1, 0, 2**63 - 1), (100, 3, 105, 256 * 10**10), (100, 4, 1, -(2**63))} <= set(found)
+
+
 @pytest.mark.parametrize("rows", [[], [(0, None, 1)], [(0, [1.0], 1)]])
 def test_tables_without_a_pair(spark, rows):
     embeddings = table(spark, rows, EMBEDDINGS)
