@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.operators.graph import PAIR, Graph, both_ways, edge_ends
-from kithgraph.plans.links import HOPS_PER_SNAPSHOT, LabelSpreading, Links, with_self_links
-from kithgraph.plans.scratch import Loop, materialize
+from kithgraph.plans.links import HOPS_PER_SNAPSHOT, LabelSpreading, Links, settle, with_self_links
+from kithgraph.plans.scratch import materialize
 from kithgraph.plans.skew import skew_join, with_group_totals
 
 
@@ -65,18 +65,25 @@ def _in_both_directions(users: DataFrame) -> DataFrame:
 
 
 def _possibly_on_cycles(links: Links, users: DataFrame) -> DataFrame:
-    """The users with endless walks both to and from them, which rules out chains and trees."""
-    loop, count = Loop(), None
-    while True:
-        walks = _in_both_directions(users)
-        for _ in range(HOPS_PER_SNAPSHOT):
-            moved = links.deliver(walks).where("target != user_id")
-            walks = moved.selectExpr("target AS user_id", "outgoing").distinct()
-        open_both_ways = walks.groupBy("user_id").count().where("count = 2").select("user_id")
-        users = loop.save(open_both_ways, count=F.count("*"))
-        if loop.metrics["count"] in (0, count):
-            return users
-        count = loop.metrics["count"]
+    """The users with endless walks both to and from them, which rules out chains and trees.
+
+    Each user counts its links that are left in either direction, and is trimmed when one count is 0.
+    Only those just trimmed tell their neighbours, so the end of a long chain costs no passes.
+    """
+    own, receiver = F.col("target") == F.col("user_id"), F.col("target").alias("user_id")
+    lanes = {"along": F.col("outgoing"), "against": ~F.col("outgoing")}
+    arriving = {name: F.count_if(~own & lane) for name, lane in lanes.items()}
+    stays = F.least(*lanes) > 0
+
+    def absorb(delivered: DataFrame) -> DataFrame:
+        left = ((F.max(F.when(own, F.col(name))) - lost).alias(name) for name, lost in arriving.items())
+        counted = delivered.where(own | F.col("fresh")).groupBy(receiver).agg(*left, F.max(own & stays).alias("stayed"))
+        return _in_both_directions(counted.select("user_id", *lanes, (F.col("stayed") & ~stays).alias("fresh")))
+
+    everyone = links.deliver(_in_both_directions(users)).groupBy(receiver)
+    degrees = everyone.agg(*(count.alias(name) for name, count in arriving.items()))
+    trimmed = settle(links, absorb, _in_both_directions(degrees.withColumn("fresh", ~stays)), F.col("fresh"))
+    return trimmed.where(stays & F.col("outgoing")).select("user_id")
 
 
 def _cycle_labels(graph: Graph) -> DataFrame:

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from kithgraph import Graph
 from kithgraph.operators import components, cores, paths
+from kithgraph.operators.graph import edge_ends
 from kithgraph.plans import buckets, links
+from kithgraph.plans.scratch import Snapshot
 from tests.support import assert_rows
 
 BULK, CHAIN = 20_000, 9
@@ -49,6 +51,31 @@ def test_a_ring_is_one_strong_component(graph):
     assert_rows(found.select("user_id", "component_id"), [(-step, -CHAIN) for step in range(CHAIN + 1)])
 
 
+def test_a_tail_behind_a_cycle_is_trimmed_without_further_passes(graph, passes):
+    returning = graph.spark.range(1).selectExpr("-1L", "0L")
+    looped = Graph(graph.edges.union(returning))
+    arcs = edge_ends(looped.edges).withColumnRenamed("other", "target")
+    everyone = components._in_both_directions(looped.vertices)
+    with links.Links(links.with_self_links(arcs, everyone), looped.hot, ["outgoing"]) as both_ways:
+        assert_rows(components._possibly_on_cycles(both_ways, looped.vertices), [(0,), (-1,)])
+    assert len(passes) == 1 + links.HOPS_PER_SNAPSHOT
+
+
+def test_brokers_read_a_large_layer_only_until_it_is_laid_out(spark, graph, monkeypatch):
+    monkeypatch.setattr(paths, "MANY_SEEN", 1_000)
+    sizes, union = [], Snapshot.union
+
+    def measured(parts):
+        sizes.append(sum(part.metrics.get("count", 0) for part in parts))
+        return union(parts)
+
+    monkeypatch.setattr(Snapshot, "union", measured)
+    ring = Graph(graph.edges.union(spark.range(1).selectExpr(f"{-CHAIN}L", "1L")))
+    found = paths.brokers(ring, spark.createDataFrame([("list", 0)], "list_name string, user_id long"))
+    assert_rows(found, [(-step, float(CHAIN - step)) for step in range(1, CHAIN)])
+    assert sum(size > BULK for size in sizes) == 2
+
+
 def test_brokers_on_the_chain(spark, graph, passes):
     found = paths.brokers(graph, spark.createDataFrame([("list", -5)], "list_name string, user_id long"))
     assert_rows(found, [(-step, float(CHAIN - step)) for step in range(6, CHAIN)])
