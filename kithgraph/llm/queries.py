@@ -19,6 +19,7 @@ from kithgraph.llm import (
     quality,
     repeats,
     scoring,
+    toxicity,
     warc,
 )
 from kithgraph.llm.frames import snapshot, text_bytes
@@ -117,6 +118,14 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", _in_fold(1, 5).alias("held_out"), *scores.columns[1:])
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity and toxic passages, learned from the labels of three of four folds."""
+    documents = read_table(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~_in_fold(2, 4)))
+    scored = toxicity.score_toxicity(documents, model)
+    return scored.select("doc_id", _in_fold(2, 4).alias("held_out"), "score", "predicted", "passages")
+
+
 _WORDS_SQL = r"""
     regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+')
