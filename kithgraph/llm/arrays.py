@@ -70,6 +70,19 @@ def blocks(batches: Iterable[pa.RecordBatch], limit: int, column: str = "text")
         yield pa.Table.from_batches(pending)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Regroup batches that are sorted by a key, so that no group is cut. Groups must be of bounded size."""
+    pending: list[pa.RecordBatch] = []
+    for batch in batches:
+        last = pc.index(batch[key], batch[key][-1]).as_py()
+        if last:
+            yield pa.Table.from_batches([*pending, batch.slice(0, last)])
+            pending = []
+        pending.append(batch.slice(last))
+    if pending:
+        yield pa.Table.from_batches(pending)
+
+
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The stretches of ``data`` between offsets as an Arrow array, without copying them."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
@@ -106,13 +119,19 @@ def stream_tokens(stream: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return hashes, coded.indices.to_numpy(), offsets
 
 
+def jump_to_ends(pointers: np.ndarray) -> np.ndarray:
+    """Where each place ends up if pointers are followed until one points to itself."""
+    while not np.array_equal(jumped := pointers[pointers], pointers):
+        pointers = jumped
+    return pointers
+
+
 def least_linked(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """For nodes 0 to ``count - 1`` and links between them, the least node that each can reach."""
     roots = np.arange(count)
     while len(one):
         np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
-        while not np.array_equal(jumped := roots[roots], roots):
-            roots = jumped
+        roots = jump_to_ends(roots)
         one, other = roots[one], roots[other]
         apart = one != other
         one, other = one[apart], other[apart]
