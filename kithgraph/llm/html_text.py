@@ -9,250 +9,148 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import zip_longest
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.llm.html_tree import BLOCKS, HEADINGS, Element, parse
+from kithgraph.llm.html_layout import Cell, Lines, collapsed, list_marker, table_lines
+from kithgraph.llm.html_style import INITIAL, LISTS, UNSEEN, Cascade, Style
+from kithgraph.llm.html_tree import HEADINGS, Element, parse
 
-# A longer line sticks out of its column instead of padding every other row to its width.
-MAX_COLUMN_WIDTH = 60
-MAX_SPAN = 100
+WIDTH = 120
 
-# Elements whose content a browser does not show, and those that its default style gives margins.
-UNSEEN = frozenset(
-    "audio canvas datalist desc iframe metadata noembed noframes noscript rp script style template title video".split()
-)
+# Elements that a browser's default style gives margins or an indent, and those that it draws as a box.
 SPACED = HEADINGS | frozenset("blockquote dl figure hr listing menu ol p pre table ul xmp".split())
-PREFORMATTED = frozenset(("listing", "pre", "textarea", "xmp"))
-LISTS = frozenset(("dir", "menu", "ol", "ul"))
 INDENTED = frozenset(("blockquote", "dd"))
+BOXED = frozenset(("button", "li", "option", "text", "textarea"))
 
-_WHITE_SPACE = re.compile(r"[\t\n\f][ \t\n\f]*| [ \t\n\f]+")
-_DECLARATION = re.compile(r"\b(display|visibility|white-space)\s*:\s*([a-z-]+)")
-_STYLE_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
+# A piece of rendering yields those that must be done before it goes on, so nesting needs no recursion.
+_Work = Iterator["_Work"]
 
 
-class _Lines:
-    """Lines of text in the making. Breaks are owed until text follows, so that margins collapse."""
-
-    def __init__(self) -> None:
-        self._lines: list[list[str]] = [[]]
-        self._owed, self._space = 0, False
-
-    def require_breaks(self, count: int) -> None:
-        self._owed = max(self._owed, count)
-
-    def new_line(self) -> None:
-        self._owed += 1
-
-    def write(self, text: str) -> None:
-        """Append text as it is, after any breaks or space that are due."""
-        if self._owed and self._lines[-1]:
-            self._lines += ([] for _ in range(self._owed))
-        elif self._space and self._lines[-1]:
-            self._lines[-1].append(" ")
-        self._lines[-1].append(text)
-        self._owed, self._space = 0, False
-
-    def flow(self, text: str) -> None:
-        """Append running text, in which any white space is one space."""
-        text = _WHITE_SPACE.sub(" ", text)
-        self._space |= text.startswith(" ")
-        if words := text.strip(" "):
-            self.write(words)
-            self._space = text.endswith(" ")
-
-    def place(self, lines: list[str]) -> None:
-        """Append finished lines, the first one where the text stands."""
-        for number, line in enumerate(lines):
-            self._owed += bool(number)
-            if line:
-                self.write(line)
-
-    def finish(self) -> list[str]:
-        return ["".join(parts).replace("\xa0", " ").rstrip(" ") for parts in self._lines if parts or self._lines[0]]
-
-
-def _descendants(element: Element) -> Iterator[Element]:
-    pending = [element]
+def _finish(work: _Work) -> None:
+    pending = [work]
     while pending:
-        yield (current := pending.pop())
-        if current.tag not in ("svg", "template"):
-            pending += (child for child in reversed(current.children) if isinstance(child, Element))
-
-
-def _style_rules(sheet: str) -> Iterator[tuple[str, dict[str, str]]]:
-    """The selectors of a style sheet's top-level rules, with the declarations that affect text."""
-    depth, selectors = 0, ""
-    for text, brace in re.findall(r"([^{}]*+)([{}]|\Z)", _STYLE_COMMENT.sub("", sheet)):
-        if brace == "{":
-            depth, selectors = depth + 1, text.rpartition(";")[2]
-        elif brace == "}":
-            if depth == 1 and (declared := dict(_DECLARATION.findall(text.lower()))):
-                yield from ((selector.strip(), declared) for selector in selectors.split(","))
-            depth = max(depth - 1, 0)
+        if inner := next(pending[-1], None):
+            pending.append(inner)
+        else:
+            pending.pop()
 
 
 def _number(element: Element, name: str, default: int) -> int:
-    digits = re.match(r"\s*(-?[0-9]{1,9})", element.attributes.get(name, ""))
-    return int(digits[1]) if digits else default
-
-
-def _align(rows: list[list[tuple[list[str], int, int]]]) -> list[str]:
-    """The lines of a table, from rows of cells as ``(lines, columns spanned, rows spanned)``."""
-    placed, taken_until, widths = [], {}, {}
-    for row_number, row in enumerate(rows):
-        column, cells = 0, []
-        for lines, across, down in row:
-            while taken_until.get(column, 0) > row_number:
-                column += 1
-            cells.append((column, across, lines))
-            taken_until.update(dict.fromkeys(range(column, column + across), row_number + down))
-            column += across
-        placed.append(cells)
-    for column, across, lines in sorted((cell for cells in placed for cell in cells), key=lambda cell: cell[1]):
-        needed = min(max(map(len, lines), default=0), MAX_COLUMN_WIDTH) + 2 * bool(lines)
-        before_last = sum(widths.get(each, 0) for each in range(column, column + across - 1))
-        widths[column + across - 1] = max(widths.get(column + across - 1, 0), needed - before_last)
-    starts = [0]
-    for column in range(len(taken_until)):
-        starts.append(starts[-1] + widths.get(column, 0))
-    output = []
-    for cells in placed:
-        for texts in zip_longest(*(lines for _, _, lines in cells)):
-            line = ""
-            for (column, _, _), text in zip(cells, texts):
-                if text:
-                    line = (line + "  " * bool(line)).ljust(starts[column]) + text
-            output.append(line)
-    return output
+    digits = re.match(r"\s*([+-]?)0*([0-9]{1,18})", element.attributes.get(name, ""))
+    return int(digits[1] + digits[2]) if digits else default
 
 
 class _Renderer:
-    """Walks a tree. Of style sheets it applies the rules for a single tag, class or id."""
-
-    def __init__(self, root: Element):
-        self._rules: dict[str, dict[str, str]] = {}
-        self.title = None
-        for element in _descendants(root):
-            if element.tag == "style" and element.attributes.get("media", "all").lower() in ("", "all", "screen"):
-                for selector, declared in _style_rules("".join(element.children)):
-                    self._rules[selector] = self._rules.get(selector, {}) | declared
-            elif element.tag == "title" and self.title is None:
-                self.title = _WHITE_SPACE.sub(" ", "".join(element.children)).strip(" ")
-
-    def _style(self, element: Element, inherited: dict[str, str]) -> dict[str, str] | None:
-        """The element's own and inherited properties, or ``None`` if it is not displayed."""
-        tag, attributes = element.tag, element.attributes
-        if tag in UNSEEN or "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
-            return None
-        style = inherited | {"display": "block" if tag in BLOCKS else "inline"}
-        if tag in PREFORMATTED:
-            style["white-space"] = "pre"
-        if self._rules:
-            classes = (f".{name}" for name in attributes.get("class", "").split())
-            for selector in (tag, *classes, "#" + attributes.get("id", "")):
-                style |= self._rules.get(selector, {})
-        style |= _DECLARATION.findall(attributes.get("style", "").lower())
-        return None if style["display"] == "none" else style
+    def __init__(self, cascade: Cascade, width: int):
+        self._cascade, self._width = cascade, width
 
-    def _shown(self, element: Element, style: dict[str, str]) -> Iterator[tuple[Element | str, dict[str, str]]]:
+    def _shown(self, element: Element, style: Style) -> Iterator[tuple[Element | str, Style]]:
         """The children that are displayed, with their styles."""
         children = element.children
         if element.tag == "details" and "open" not in element.attributes:
             children = [child for child in children if isinstance(child, Element) and child.tag == "summary"][:1]
         elif element.tag == "select" and "multiple" not in element.attributes:
-            options = [child for child in _descendants(element) if child.tag == "option"]
+            options = [child for child in element.descendants() if child.tag == "option"]
             children = [option for option in options if "selected" in option.attributes][-1:] or options[:1]
         for child in children:
             if isinstance(child, str):
-                if style.get("visibility") not in ("hidden", "collapse"):
+                if style["visibility"] == "visible":
                     yield child, style
-            elif (own := self._style(child, style)) is not None:
+            elif child.tag not in UNSEEN and (own := self._cascade.style(child, style))["display"] != "none":
                 yield child, own
 
-    def lines(self, element: Element, style: dict[str, str]) -> list[str]:
-        """The content of an element, laid out by itself."""
-        out = _Lines()
-        self._write_children(element, style, out)
-        return out.finish()
+    def _shown_elements(self, element: Element, style: Style) -> list[tuple[Element, Style]]:
+        return [(child, own) for child, own in self._shown(element, style) if isinstance(child, Element)]
 
-    def _write_children(self, element: Element, style: dict[str, str], out: _Lines) -> None:
-        number = _number(element, "start", 1) if element.tag == "ol" else None
+    def _counting(self, element: Element, style: Style) -> tuple[int, int]:
+        """The number of an element's first list item, and the step to the next."""
+        if element.tag != "ol":
+            return 1, 1
+        if "reversed" not in element.attributes:
+            return _number(element, "start", 1), 1
+        return _number(element, "start", sum(each.tag == "li" for each, _ in self._shown_elements(element, style))), -1
+
+    def content(self, element: Element, style: Style, out: Lines) -> _Work:
+        number, step = self._counting(element, style)
         for child, own in self._shown(element, style):
             if isinstance(child, str):
-                if own.get("white-space", "").startswith(("pre", "break")):
-                    out.place(child.split("\n"))
-                else:
+                if own["white-space"] in ("normal", "nowrap"):
                     out.flow(child)
+                else:
+                    out.place(child.split("\n"), running=own["white-space"] == "pre-line")
             elif child.tag == "br":
                 out.new_line()
             elif own["display"].startswith(("inline", "contents")) and child.tag != "table":
-                apart = " " * (child.tag in ("button", "li", "option", "text", "textarea"))
-                out.flow(apart)
-                self._write_children(child, own, out)
+                out.flow(apart := " " * (child.tag in BOXED))
+                yield self.content(child, own, out)
                 out.flow(apart)
             else:
                 margin = 2 if child.tag in SPACED and not (child.tag in LISTS and element.tag == "li") else 1
                 out.require_breaks(margin)
                 if child.tag == "li":
-                    number = number if number is None else _number(child, "value", number)
-                    out.place(_hanging("* " if number is None else f"{number}. ", self.lines(child, own)))
-                    number = number if number is None else number + 1
+                    number = _number(child, "value", number)
+                    yield self._indented(list_marker(own["list-style-type"], number), child, own, out)
+                    number += step
                 elif child.tag in INDENTED:
-                    out.place(_hanging("    ", self.lines(child, own)))
-                elif child.tag == "table":
-                    out.place(self._table(child, own))
+                    yield self._indented("    ", child, own, out)
                 else:
-                    self._write_children(child, own, out)
+                    yield (self._table if child.tag == "table" else self.content)(child, own, out)
                 out.require_breaks(margin)
 
-    def _table(self, table: Element, style: dict[str, str]) -> list[str]:
-        captions, rows = [], []
-        pending = list(self._shown(table, style))[::-1]
-        while pending:
-            part, own = pending.pop()
-            if isinstance(part, str):
-                continue
-            if part.tag == "tr":
-                cells = ((cell, kept) for cell, kept in self._shown(part, own) if isinstance(cell, Element))
-                rows.append([(self.lines(cell, kept), *_spans(cell)) for cell, kept in cells])
-            elif part.tag in ("tbody", "tfoot", "thead"):
-                pending += list(self._shown(part, own))[::-1]
+    def _indented(self, marker: str, element: Element, style: Style, out: Lines) -> _Work:
+        out.indent(marker)
+        yield self.content(element, style, out)
+        out.outdent()
+
+    def _rows(self, section: Element, style: Style, rows: list[list[Cell]]) -> _Work:
+        for row, row_style in self._shown_elements(section, style):
+            rows.append([])
+            for cell, own in self._shown_elements(row, row_style):
+                yield self.content(cell, own, lines := Lines(self._width))
+                across, down = _number(cell, "colspan", 1), _number(cell, "rowspan", 1)
+                rows[-1].append(Cell(lines.finish(), max(across, 1), 1 if down < 0 else down))
+
+    def _table(self, table: Element, style: Style, out: Lines) -> _Work:
+        """Captions come first, then the head, the bodies and the foot, wherever they stand in the source."""
+        captions, sections = Lines(self._width), {"thead": [], "tbody": [], "tfoot": []}
+        for part, own in self._shown_elements(table, style):
+            if part.tag in sections:
+                sections[part.tag].append([])
+                yield self._rows(part, own, sections[part.tag][-1])
             else:
-                captions += self.lines(part, own)
-        return captions + _align(rows)
-
-
-def _spans(cell: Element) -> Iterator[int]:
-    return (min(max(_number(cell, name, 1), 1), MAX_SPAN) for name in ("colspan", "rowspan"))
+                yield self.content(part, own, captions)
+                captions.require_breaks(1)
+        out.place(captions.finish() + table_lines([rows for kind in sections.values() for rows in kind], self._width))
 
 
-def _hanging(marker: str, lines: list[str]) -> list[str]:
-    return [(" " * len(marker) if number else marker) + line if line else "" for number, line in enumerate(lines)]
+def render(html: str, width: int = WIDTH) -> tuple[str | None, str]:
+    """The title of a page, if it has one, and its visible text.
 
-
-def render(html: str) -> tuple[str | None, str]:
-    """The title of a page, if it has one, and its visible text."""
+    A hidden ``html`` or ``body`` is shown all the same, since pages hide those only until their scripts ran.
+    """
     root = parse(html)
-    renderer = _Renderer(root)
-    return renderer.title, "\n".join(renderer.lines(root, {}))
+    cascade, body, out = Cascade(root), root.children[-1], Lines(width)
+    style = cascade.style(body, cascade.style(root, INITIAL)) | {"visibility": "visible"}
+    _finish(_Renderer(cascade, width).content(body, style, out))
+    titles = (collapsed("".join(each.children)).strip(" ") for each in root.descendants() if each.tag == "title")
+    return next(titles, None), "\n".join(out.finish())
 
 
-def extract_text(pages: DataFrame) -> DataFrame:
+def extract_text(pages: DataFrame, width: int = WIDTH) -> DataFrame:
     """The pages with ``title`` and ``text`` in place of ``html``. Nothing is shuffled.
 
-    A null or empty html gives a null title and an empty text, and broken markup is repaired as
-    browsers do. Each row is rendered by itself, so ids may be null or repeated. Other columns are
-    kept unless they have one of the two names.
+    ``width`` bounds padding, never text: cells are wrapped at it, and indents stop growing there. A null or
+    empty html gives a null title and an empty text, broken markup is repaired as browsers do, and a page
+    may be of any length and depth. Each row is rendered by itself, so ids may be null or repeated and an
+    empty table stays empty. Other columns are kept unless they have one of the two names.
     """
 
     @F.pandas_udf("title string, text string")
     def rendered(sources: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([render(html.decode(errors="replace")) for html in sources], columns=["title", "text"])
+        return pd.DataFrame([render(html.decode(errors="replace"), width) for html in sources])
 
     page = rendered(F.coalesce("html", F.lit("")).cast("binary"))
     return pages.withColumns({"title": page["title"], "text": page["text"]}).drop("html")

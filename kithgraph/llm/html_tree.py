@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
-# Browsers too stop nesting at some depth; deeper elements become siblings and keep their text.
-MAX_DEPTH = 200
-
 # The element categories of the HTML standard that decide which end tags are implied.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())
@@ -20,6 +18,7 @@ BLOCKS = HEADINGS | frozenset(
 )
 SCOPES = frozenset("caption object table td template th".split())
 FOREIGN = frozenset(("math", "svg"))
+METADATA = frozenset("base link meta noscript script style template title".split())
 
 _SECTIONS = frozenset(("tbody", "tfoot", "thead"))
 _BETWEEN_CELLS = _SECTIONS | {"table", "tr"}
@@ -49,7 +48,7 @@ _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE
 _OVERLONG_REFERENCE = re.compile(r"&#0*+[0-9]{8,};?|(?<=&#)0{8,}")
 
 
-@dataclass
+@dataclass(eq=False, repr=False)
 class Element:
     """A tag with its attributes, and its children, which are elements or text."""
 
@@ -57,6 +56,14 @@ class Element:
     attributes: dict[str, str] = field(default_factory=dict)
     children: list[Element | str] = field(default_factory=list)
 
+    def descendants(self) -> Iterator[Element]:
+        """This element and those below it in source order, without what is inside drawings and templates."""
+        pending = [self]
+        while pending:
+            yield (current := pending.pop())
+            if current.tag not in ("svg", "template"):
+                pending += (child for child in reversed(current.children) if isinstance(child, Element))
+
 
 def _decode(text: str) -> str:
     """Resolve character references, even ones with more digits than ``int`` accepts."""
@@ -70,36 +77,73 @@ def _attributes(source: str) -> dict[str, str]:
 
 
 class _Builder:
-    """The stack of open elements. ``html``, ``head`` and ``body`` are implied and need no nodes."""
+    """The stack of open elements. Their depths are also kept by tag, so no step searches a deep stack."""
 
     def __init__(self) -> None:
-        self.root = Element("body")
-        self._open = [self.root]
+        self._head, self._body = Element("head"), Element("body")
+        self.root, self._in_head = Element("html", children=[self._head, self._body]), True
+        # Each open element, or None if it was closed out of turn, with the list of children that it is in.
+        self._open: list[tuple[Element | None, list]] = [(self._body, self.root.children)]
+        self._depths: dict[str, list[int]] = {}
+
+    @property
+    def _current(self) -> Element:
+        return self._open[-1][0]
+
+    def _innermost(self, tags: Collection[str]) -> int:
+        return max((self._depths[tag][-1] for tag in self._depths.keys() & tags), default=0)
 
-    def _find(self, tags, stops) -> int:
+    def _find(self, tags: Collection[str], stops: Collection[str]) -> int:
         """The depth of the innermost open element with one of the tags, or 0 if a stop comes first."""
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag in tags:
-                return depth
-            if self._open[depth].tag in stops:
-                break
-        return 0
-
-    def _close(self, tags, stops) -> bool:
+        depth = self._innermost(tags)
+        return depth if depth and depth >= self._innermost(stops) else 0
+
+    def _forget(self, tag: str) -> None:
+        self._depths[tag].pop()
+        if not self._depths[tag]:
+            del self._depths[tag]
+
+    def _close_from(self, depth: int) -> None:
+        while len(self._open) > depth or self._current is None:
+            if element := self._open.pop()[0]:
+                self._forget(element.tag)
+
+    def _close(self, tags: Collection[str], stops: Collection[str]) -> bool:
         if depth := self._find(tags, stops):
-            del self._open[depth:]
+            self._close_from(depth)
         return bool(depth)
 
-    def add(self, node: Element | str) -> None:
-        """Append a node. What stands in a table but outside its cells moves in front of the table."""
-        stray = node.strip() if isinstance(node, str) else node.tag not in TABLE_PARTS
-        if stray and self._open[-1].tag in _BETWEEN_CELLS and (depth := self._find({"table"}, ())):
-            self._open[depth - 1].children.insert(-1, node)
-        else:
-            self._open[-1].children.append(node)
+    def add(self, node: Element | str) -> list:
+        """Append a node and return its siblings. What is in a table but outside its cells moves in front of it."""
+        is_text = isinstance(node, str)
+        if self._in_head and len(self._open) == 1:
+            if not node.strip(" \t\n\f") if is_text else node.tag in METADATA:
+                self._head.children.append(node)
+                return self._head.children
+            self._in_head = False
+        if self._current.tag in _BETWEEN_CELLS and (node.strip() if is_text else node.tag not in TABLE_PARTS):
+            siblings = self._open[self._innermost({"table"})][1]
+            siblings.insert(-1, node)
+            return siblings
+        self._current.children.append(node)
+        return self._current.children
+
+    def _prepare_table_part(self, tag: str) -> None:
+        """Close stray elements, and open the row and the section that a cell or row implies."""
+        is_cell = tag in ("td", "th")
+        self._close_from(self._innermost(_BETWEEN_CELLS if is_cell else _BETWEEN_CELLS - {"tr"}) + 1)
+        if is_cell and self._current.tag != "tr":
+            self.start("tr", {})
+        elif tag == "tr" and self._current.tag == "table":
+            self.start("tbody", {})
+        elif tag in ("caption", "colgroup"):
+            self._close(_SECTIONS, {"table"})
 
     def start(self, tag: str, attributes: dict[str, str], self_closing: bool = False) -> Element | None:
-        if tag in ("html", "head", "body") or (tag in TABLE_PARTS and not self._find({"table"}, ())):
+        if tag in ("html", "body"):
+            implied = self.root if tag == "html" else self._body
+            implied.attributes, self._in_head = attributes | implied.attributes, self._in_head and tag == "html"
+        if tag in ("html", "head", "body") or (tag in TABLE_PARTS and "table" not in self._depths):
             return None
         while tag in _IMPLIED_ENDS and self._close(*_IMPLIED_ENDS[tag]):
             pass
@@ -107,20 +151,15 @@ class _Builder:
             self._close({"table"}, {"caption", "td", "th"})
         if tag in BLOCKS:
             self._close({"p"}, SCOPES | {"button"})
-        if tag in HEADINGS and self._open[-1].tag in HEADINGS:
-            self._open.pop()
+        if tag in HEADINGS and self._current.tag in HEADINGS:
+            self._close_from(len(self._open) - 1)
         if tag in TABLE_PARTS:
-            del self._open[self._find(_BETWEEN_CELLS - ({"tr"} if tag not in ("td", "th") else set()), ()) + 1 :]
-            if tag in ("td", "th") and self._open[-1].tag != "tr":
-                self.start("tr", {})
-        element = Element(tag, attributes)
-        if len(self._open) > MAX_DEPTH:
-            self._open.pop()
-        self.add(element)
-        empty = tag in VOID or (self_closing and (tag in FOREIGN or self._find(FOREIGN, ())))
-        if empty:
+            self._prepare_table_part(tag)
+        siblings = self.add(element := Element(tag, attributes))
+        if tag in VOID or (self_closing and (tag in FOREIGN or self._innermost(FOREIGN))):
             return None
-        self._open.append(element)
+        self._depths.setdefault(tag, []).append(len(self._open))
+        self._open.append((element, siblings))
         return element
 
     def end(self, tag: str) -> None:
@@ -132,11 +171,12 @@ class _Builder:
         elif tag == "br":
             self.add(Element("br"))
         elif not self._close({tag}, SCOPES | BLOCKS) and (depth := self._find({tag}, SCOPES)):
-            del self._open[depth]
+            self._open[depth] = None, []
+            self._forget(tag)
 
 
 def parse(html: str) -> Element:
-    """The tree of a page. Any string has one; comments and a tag that is cut off are dropped."""
+    """The ``html`` element of a page. Any string has one; comments and a tag that is cut off are dropped."""
     html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     builder, position = _Builder(), 0
     while markup := _MARKUP.search(html, position):

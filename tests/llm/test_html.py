@@ -27,8 +27,40 @@ LAYOUTS = {
     "stray table content": ("<table>a<td>b</td><p>c</p></table>", "a\n\nc\n\nb"),
     "nested tables": ("<table><td><table><td>a<td>b<tr><td>c</table><td>d</table>", "a  b  d\nc"),
     "quotes and a cut": ('<a title="x>y" href=/a/>a</a><svg><title/><text>b</text></svg> <b class="c', "a b"),
+    "foot last": ("<table><tfoot><td>c<tbody><td>b<thead><td>a</table>", "a\nb\nc"),
+    "spans end with their section": ("<table><td rowspan=0>a<td>b<tr><td>c<tbody><td>d</table>", "a  b\n   c\nd"),
+    "huge spans": ("<table><td colspan=999999999>a<td>b<tr><td>long<td>c</table>", "a        b\nlong  c"),
+    "reversed": ("<ol reversed><li>a<li hidden>x<li>b<li value=7>c<li>d</ol>", "4. a\n3. b\n7. c\n6. d"),
+    "types": ("<ol type=a start=26><li>a<li>b<li type=I value=1994>c<li value=0>d", "z. a\naa. b\nMCMXCIV. c\n0. d"),
+    "list styles": ("<ul style='list-style: none inside'><li>a<li style=list-style-type:lower-roman>b", "a\nii. b"),
+    "items of blocks": ("<ul><li><p>a<p>b<li><li><ol><li>c</ol></ul>", "* a\n\n  b\n* 1. c"),
+    "kept lines": ("<p style='white-space:pre-line'>a   b\n  c", "a b\nc"),
     "long reference": ("&#" + "9" * 5_000 + ";&#" + "0" * 5_000 + "65;", "�A"),
 }
+
+# A style sheet and a body, in which every "yes" is visible and every "no" is hidden.
+CASCADES = {
+    "tabs": (".tab{display:none}.tab.on{display:block}", '<div class="tab on">yes</div><div class=tab>no</div>'),
+    "source order": (".b{display:none}.a{display:block}", '<p class="a b">yes<p class="b a">yes<p class=b>no'),
+    "compound": ("div.ad{display:none}", "<div class=ad>no</div><p class=ad>yes"),
+    "descendant": (".m .ad{display:none}", "<div class=m><p><b class=ad>no</b></div><b class='m ad'>yes"),
+    "case": ("P{display:none}.A{display:none}", "<p>no</p><b class=a>yes"),
+    "child": ("body>div>b{display:none}", "<div><b>no</b><i><b>yes"),
+    "siblings": ("i+b,u~s{display:none}", "<s>yes </s><u></u><i></i><b>no</b><b>yes</b><s>no"),
+    "specificity": ("#a{display:block}p.b.c{display:none}*{display:block}", "<p id=a class='b c'>yes<p class='b c'>no"),
+    "important": ("p{display:none ! important}#a{display:block}", "<b>yes</b><p id=a style=display:block>no"),
+    "attribute wins": ("#a{display:none!important}", "<p id=a style='display:block!important;display:none'>yes"),
+    "attributes": ("[lang|=en],a[href$='.PDF' i]{display:none}", "<p lang=en-GB>no<p lang=eng>yes<a href=a.pdf>no"),
+    "negation": ("li:not(.on,:first-child){display:none}", "<li>yes<li>no<li class=on>yes"),
+    "positions": ("td:nth-child(2n+3),table>tbody>:last-child{display:none}", "<table><td>yes<td>yes<td>no<tr><td>no"),
+    "states": ("p{display:none}:checked+p,b:hover+p{display:block}", "<input checked><p>yes</p><b></b><p>no"),
+    "pseudo-elements": ("p::after,p:before,b{display:none}", "<p>yes<b>no"),
+    "root": ("html.js b,body{display:none}", "<html class=js><body>yes<b>no"),
+    "media": ("@media (max-width:40em){p{display:none}}@media (min-width:600px){b{display:none}}", "<p>yes<b>no"),
+    "hidden overridden": ("p{display:block}b{display:revert}", "<p hidden>yes<b hidden>no"),
+    "invalid values": ("p{display:hidden}b{display:none;display:nonsense;x-display:block}", "<p>yes<b>no"),
+    "syntax": ("<!--/*p{display:none}*/@import 'a';p{content:'}p{display:none'}.a\\:b{display:none", "<p>yes<b class=a:b>no"),
+}
 TAGS = "p b li ul ol table tr td tbody caption h1 pre dd a br div blockquote button".split()
 
 
@@ -37,6 +69,83 @@ def test_a_layout(html, text):
     assert html_text.render(html)[1] == text
 
 
+@pytest.mark.parametrize("sheet, body", CASCADES.values(), ids=CASCADES)
+def test_a_cascade(sheet, body):
+    text = html_text.render(f"<style>{sheet}</style>{body}")[1]
+    assert re.findall("yes|no", text) == ["yes"] * body.count("yes")
+
+
+COMPOUNDS = st.sampled_from(["*", "div", "span", ".a", ".b", "div.a", ".a.b"])
+SELECTORS = st.lists(st.tuples(st.sampled_from(" >+~"), COMPOUNDS), min_size=1, max_size=3)
+RULES = st.lists(st.tuples(SELECTORS, st.sampled_from(["none", "block"]), st.booleans()), max_size=6)
+FORESTS = st.recursive(
+    st.just([]),
+    lambda below: st.lists(st.tuples(st.sampled_from(["div", "span"]), st.sets(st.sampled_from("ab")), below)),
+)
+
+
+def fits(selector: list[tuple[str, str]], path: list[tuple[list, int]]) -> bool:
+    """Whether the element at the end of a path of (siblings, place) matches, by trying every way back."""
+    (combinator, compound), (siblings, place) = selector[-1], path[-1]
+    tag, *classes = compound.split(".")
+    if tag not in ("", "*", siblings[place][0]) or not siblings[place][1].issuperset(classes):
+        return False
+    ancestors = [path[:depth] for depth in range(1, len(path))]
+    earlier = [[*path[:-1], (siblings, other)] for other in range(place)]
+    ways = {" ": ancestors, ">": ancestors[-1:], "~": earlier, "+": earlier[-1:]}[combinator]
+    return len(selector) == 1 or any(fits(selector[:-1], way) for way in ways)
+
+
+def plain_page(forest: list, rules: list, path: list) -> tuple[str, list[str]]:
+    """The markup of a forest with a word in each element, and the words that the rules leave visible."""
+    markup, words = "", []
+    for place, (tag, classes, children) in enumerate(forest):
+        own = [*path, (forest, place)]
+        word, (inner, shown) = "w" + "_".join(str(step) for _, step in own), plain_page(children, rules, own)
+        ranked = [
+            (important, sum(part.count(".") for _, part in parts), sum(part[0].isalpha() for _, part in parts), at, value)
+            for at, (parts, value, important) in enumerate(rules)
+            if fits(parts, own)
+        ]
+        markup += f"<{tag} class='{' '.join(classes)}'> {word} {inner}</{tag}>"
+        words += [] if ranked and max(ranked)[-1] == "none" else [word, *shown]
+    return markup, words
+
+
+@settings(deadline=None, max_examples=300)
+@given(FORESTS, RULES)
+def test_the_visible_words_are_those_of_a_plain_cascade(forest, rules):
+    sheet = "".join(
+        f"{''.join(map(''.join, parts))[1:]}{{display:{value}{'!important' * important}}}"
+        for parts, value, important in rules
+    )
+    body, words = plain_page(forest, rules, [([("html", set())], 0), ([("head", set()), ("body", set())], 1)])
+    assert html_text.render(f"<style>{sheet}</style>{body}")[1].split() == words
+
+
+def test_depth_changes_neither_visibility_nor_layout():
+    page = "<div style='display:none'><p>x</p></div><table><td>a<td>b<tr><td>c<td>d</table><ol><li>e<li>f</ol>"
+    assert html_text.render("<font>" * 50_000 + page * 500)[1] == "\n\n".join(["a  b\nc  d\n\n1. e\n2. f"] * 500)
+
+
+def test_a_long_row_span_keeps_its_column():
+    lines = html_text.render("<table><td rowspan=150>a" + "<td>b<tr>" * 151)[1].split("\n")
+    assert lines == ["a  b", *["   b"] * 149, "b"]
+
+
+@pytest.mark.parametrize("wide", ["x" * 80, "word " * 200, "x" * 5_000], ids=["fits", "wraps", "unbreakable"])
+def test_a_wide_cell_leaves_the_columns_aligned(wide):
+    text = html_text.render(f"<table><td>{wide}<td>|<tr><td>a<td>|<tr><td>b<td>|{wide}</table>")[1]
+    assert len({line.index("|") for line in text.split("\n") if "|" in line}) == 1
+    assert sorted(text.replace("|", " ").split()) == sorted(f"a b {wide} {wide}".split())
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from([*"{}[]():;,>+~*.#'\"\\=@! an1-", ":not(", ":nth-child(", "@media ", "{display:none}"])))
+def test_no_style_sheet_is_too_broken(pieces):
+    assert html_text.render(f"<style>{''.join(pieces)}</style><p class=a></p>w")[1] == "w"
+
+
 @settings(deadline=None, max_examples=500)
 @given(st.lists(st.sampled_from([f"<{slash}{tag}>" for tag in TAGS for slash in ("", "", "/")]), max_size=30))
 def test_no_nesting_of_tags_loses_or_repeats_text(tags):
