@@ -12,6 +12,8 @@ array based on the Burrows-Wheeler transform" (2013), with each level done as ar
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 import numpy as np
 
 from kithgraph.llm.arrays import offsets_of, ranges
@@ -82,11 +84,12 @@ def common_prefixes(transforms: list[np.ndarray], limit: int) -> np.ndarray:
     return shared
 
 
-def repeated_windows(collections: list[list[bytes]], length: int) -> np.ndarray:
-    """Marks where a window of ``length`` bytes starts that also starts elsewhere in its collection.
+def repeated_windows(collections: list[list[bytes]], windows: Mapping[int, np.ndarray]) -> dict[int, np.ndarray]:
+    """For each length, marks where a window starts that also starts elsewhere in its collection.
 
-    The result covers all strings end to end, with one unmarked position after each. A collection
-    may have at most ``MAX_SYMBOLS`` such positions.
+    ``windows`` says per length how many of each string's first windows take part. One expansion, up to
+    the greatest length, serves them all. The marks cover all strings end to end, with one unmarked
+    position after each. A collection may have at most ``MAX_SYMBOLS`` such positions.
     """
     sizes = np.array([len(string) for strings in collections for string in strings])
     offsets = offsets_of(sizes + 1)
@@ -95,11 +98,14 @@ def repeated_windows(collections: list[list[bytes]], length: int) -> np.ndarray:
     symbols[offsets[1:] - 1] = SEPARATOR
     bounds = offsets[offsets_of([len(strings) for strings in collections])]
     texts = np.split(symbols, bounds[1:-1])
-    orders = [sort_rotations(text, length) for text in texts]
-    shared = common_prefixes([text[order - 1] for text, order in zip(texts, orders)], length) == length
+    orders = [sort_rotations(text, max(windows)) for text in texts]
+    shared = common_prefixes([text[order - 1] for text, order in zip(texts, orders)], max(windows))
     positions = np.concatenate([order + start for order, start in zip(orders, bounds)])
-    repeated = np.zeros(len(symbols), dtype=bool)
-    repeated[positions[shared[:-1] | shared[1:]]] = True
-    overhang = np.minimum(sizes + 1, length)
-    repeated[ranges(offsets[1:] - overhang, overhang)] = False
-    return repeated
+    marks = {}
+    for length, counts in windows.items():
+        takes_part, marks[length] = np.zeros((2, len(symbols)), dtype=bool)
+        takes_part[ranges(offsets[:-1], np.clip(sizes - length + 1, 0, counts))] = True
+        rows = np.flatnonzero(takes_part[positions])
+        same_window = np.diff(np.cumsum(shared < length)[rows]) == 0
+        marks[length][positions[rows[:-1][same_window]]] = marks[length][positions[rows[1:][same_window]]] = True
+    return marks

@@ -1,20 +1,21 @@
 """Finding and removing every long byte string that occurs twice in a corpus.
 
-One index over a whole corpus fits no machine, so the windows of ``min_length`` bytes are sharded by
-their anchor: the least hash among the substrings of half that length inside them. Equal windows have
-equal anchors, so no repeat spans two shards. Consecutive windows with one anchor travel as a segment.
+One index over a whole corpus fits no machine, so windows are sharded by their anchor
+(:mod:`kithgraph.llm.anchors`). Equal windows have equal anchors, so no repeat spans two shards.
+Consecutive windows with one anchor travel as a segment.
 
 1. Only the segments' anchors and digests are shuffled. A segment alone under its anchor has no repeat.
 2. Copies of a segment are combined, so a passage in a billion documents is indexed once.
 3. The distinct segments of each anchor are cut out of the texts and searched in a Burrows-Wheeler
    index (:mod:`kithgraph.llm.bwt`).
-4. An anchor with more text than one index holds is split by whole windows, which are then counted.
+4. An anchor with more text than one index should hold, as at the ends of a very common passage, is
+   split: its segments go through the same steps again with less slack, which tells more windows apart.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import groupby
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import count, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -25,7 +26,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithgraph.llm import bwt
-from kithgraph.llm.arrays import blocks, offsets_of, run_starts
+from kithgraph.llm.anchors import anchored_runs
+from kithgraph.llm.arrays import blocks, offsets_of
 from kithgraph.llm.frames import (
     ROW_KEY,
     ROW_KEY_SCHEMA,
@@ -39,171 +41,199 @@ from kithgraph.llm.frames import (
 from kithgraph.plans.scratch import Snapshot
 from kithgraph.plans.skew import shuffle_partitions
 
+# Fifty words with their spaces are rarely shorter than this.
+PASSAGE_BYTES = 256
+
 BLOCK_BYTES = 4 << 20
-WINDOWS_AT_ONCE = 1 << 15
+WINDOWS_AT_ONCE = 1 << 16
 INDEX_SYMBOLS = 1 << 16
 SYMBOLS_PER_EXPANSION = 1 << 20
-MAX_ANCHOR_SYMBOLS = bwt.MAX_SYMBOLS
+MAX_ANCHOR_SYMBOLS = 1 << 18
 
-SPAN_SCHEMA = f"{ROW_KEY_SCHEMA}, start int, end int"
+# A stretch of a document answers for so many ``windows`` from its ``start``: those of the length
+# ``lane``, or of all lengths if that is 0. A segment was cut from the stretch that starts at ``origin``.
+_STRETCH = [*ROW_KEY, "lane", "start", "windows"]
+_SEGMENT_SCHEMA = (
+    f"{ROW_KEY_SCHEMA}, lane int, start int, windows int, origin int, size int, anchor long, digest long, recurs boolean"
+)
 
-_MULTIPLIERS = np.random.default_rng(0).integers(1 << 64, size=32, dtype=np.uint64) | np.uint64(1)
+# Repeats of ``length`` bytes cover a span, and so do all shorter ones.
+_SPAN_SCHEMA = f"{ROW_KEY_SCHEMA}, start int, end int, length int"
 
 
-def _doubling_steps(span: int, target: int) -> Iterator[int]:
-    """The shifts that grow a span to a target, each at most doubling it."""
-    while span < target:
-        yield min(span, target - span)
-        span *= 2
+def _slack(length: int, level: int) -> int:
+    """Without any, a segment is one window that shares its anchor only with its copies, so splitting ends."""
+    return min((length // 2, max(length // 28, 1), 1, 0)[level], length - 1)
 
 
-def anchored_runs(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cut a text's windows into runs with one anchor: their starts, anchors and whether it recurs.
+def _gather(groups: Iterable[list[tuple]], symbols: int) -> Iterator[list[list[tuple]]]:
+    """Consecutive groups of rows that end in bytes, as many at a time as stay within a number of symbols."""
+    gathered, filled = [], 0
+    for group in groups:
+        size = sum(len(row[-1]) + 1 for row in group)
+        if gathered and filled + size > symbols:
+            yield gathered
+            gathered, filled = [], 0
+        gathered.append(group)
+        filled += size
+    if gathered:
+        yield gathered
 
-    Two windows of one run can be equal only if the anchor occurs in it again, as in periodic text.
-    """
-    gram = max(length // 2, 1)
-    unit = 8 if gram >= 8 else 1
-    hashes = np.ndarray(len(text) - unit + 1, f"<u{unit}", text, strides=(1,)) * _MULTIPLIERS[:1]
-    for step, multiplier in zip(_doubling_steps(unit, gram), _MULTIPLIERS[1:]):
-        hashes = hashes[:-step] * multiplier + hashes[step:]
-    anchors = hashes
-    for step in _doubling_steps(1, length - gram + 1):
-        anchors = np.minimum(anchors[:-step], anchors[step:])
-    starts = run_starts(anchors)
-    leaving = np.flatnonzero(hashes[: len(anchors) - 1] == anchors[:-1])
-    recurs = np.zeros(len(starts), dtype=bool)
-    recurs[np.searchsorted(starts, leaving[anchors[leaving + 1] == anchors[leaving]], side="right") - 1] = True
-    return starts, anchors[starts], recurs
-
-
-def _segments(documents: DataFrame, length: int) -> DataFrame:
+
+def _describe(parts: list[tuple], lane: int, lengths: Sequence[int], level: int) -> pa.RecordBatch:
+    """The segments of some parts of stretches, which are ``(*ROW_KEY, origin, start, windows, content)``."""
+    *numbers, contents = zip(*parts)
+    id_hash, text_hash, origin, start, windows = map(np.array, numbers)
+    text, offsets, slack = b"".join(contents), offsets_of(list(map(len, contents))), _slack(min(lengths), level)
+    runs = anchored_runs(text, offsets[:-1], windows, min(lengths), slack)
+    owner = np.searchsorted(offsets, runs.starts, side="right") - 1
+    ends = np.minimum(runs.starts + runs.windows + (max(lengths) - 1), offsets[owner + 1])
+    pieces = (text[begin:end] for begin, end in zip(runs.starts.tolist(), ends.tolist()))
+    digests = np.fromiter(map(xxhash.xxh3_64_intdigest, pieces, runs.windows.tolist()), np.uint64)
+    columns = {
+        "id_hash": id_hash[owner],
+        "text_hash": text_hash[owner],
+        "lane": np.full(len(owner), lane, np.int32),
+        "start": np.int32(runs.starts + (start - offsets[:-1])[owner]),
+        "windows": np.int32(runs.windows),
+        "origin": np.int32(origin)[owner],
+        "size": np.int32(ends - runs.starts),
+        "anchor": (runs.anchors if slack or not lane else digests).view(np.int64) + lane,
+        "digest": digests.view(np.int64),
+        "recurs": runs.recurs,
+    }
+    return pa.record_batch(columns)
+
+
+def _segments(stretches: DataFrame, lengths: Sequence[int], level: int) -> DataFrame:
     """Every segment's place, anchor and digest, without its text."""
-    at_once = WINDOWS_AT_ONCE
+    at_once, lanes = WINDOWS_AT_ONCE, {length: [length] for length in lengths} if level else {0: lengths}
 
-    def describe(text: bytes) -> Iterator[tuple[np.ndarray, ...]]:
-        for first in range(0, len(text) - length + 1, at_once):
-            part = text[first : first + at_once + length - 1]
-            starts, anchors, recurs = anchored_runs(part, length)
-            ends = np.append(starts[1:] + (length - 1), len(part))
-            stretches = (part[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
-            digests = np.fromiter(map(xxhash.xxh3_64_intdigest, stretches), np.uint64)
-            yield starts + first, ends + first, anchors, digests, recurs
+    def parts(rows: Iterable[tuple], own: Sequence[int]) -> Iterator[list[tuple]]:
+        for *key, _, start, windows, content in rows:
+            windows = min(windows, len(content) - min(own) + 1)
+            for first in range(0, windows, at_once):
+                taken = min(at_once, windows - first)
+                yield [(*key, start, start + first, taken, content[first : first + taken + max(own) - 1])]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, BLOCK_BYTES):
-            found = [(row, *part) for row, text in enumerate(block["text"].to_pylist()) for part in describe(text)]
-            if found:
-                rows, *parts = zip(*found)
-                starts, ends, anchors, digests, recurs = map(np.concatenate, parts)
-                rows = np.repeat(rows, [len(part) for part in parts[0]])
-                places = [*(block[name].to_numpy()[rows] for name in ROW_KEY), np.int32(starts), np.int32(ends)]
-                columns = [*places, anchors.view(np.int64), digests.view(np.int64), recurs]
-                yield pa.record_batch(columns, [*ROW_KEY, "start", "end", "anchor", "digest", "recurs"])
+        for block in blocks(batches, BLOCK_BYTES, "content"):
+            rows = sorted(zip(*block.to_pydict().values()), key=itemgetter(2))
+            described = [
+                _describe([part for (part,) in together], lane, lanes[lane], level)
+                for lane, in_lane in groupby(rows, itemgetter(2))
+                for together in _gather(parts(in_lane, lanes[lane]), at_once)
+            ]
+            if described:
+                yield pa.concat_batches(described)
 
-    keyed = documents.select(*row_key(), text_bytes())
-    return keyed.mapInArrow(scan, f"{SPAN_SCHEMA}, anchor long, digest long, recurs boolean")
+    return stretches.select(*_STRETCH, "content").mapInArrow(scan, _SEGMENT_SCHEMA)
 
 
-def _cut_out(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Add ``content`` to wanted segments. A document's text is joined once, however many it has."""
-    listed = wanted.groupBy(*ROW_KEY).agg(F.collect_list(F.struct(*wanted.columns)).alias("segments"))
-    texts = documents.select(*row_key(), text_bytes()).join(listed.hint("merge"), ROW_KEY).dropDuplicates(ROW_KEY)
+def _without_loners(segments: Snapshot) -> Snapshot:
+    """The segments whose anchor occurs again. Most of a corpus goes here, for the price of a count."""
+    crowding = segments.rows.groupBy("anchor").agg(F.sum(F.col("recurs").cast("int") + 1).alias("occurrences"))
+    shared = snapshot(crowding.where("occurrences > 1").select("anchor"))
+    candidates = snapshot(segments.rows.join(lookup_side(shared), "anchor", "left_semi"))
+    discard(segments, shared)
+    return candidates
+
+
+def _cut_out(stretches: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add ``content`` to wanted segments. A stretch's text is joined once, however many it has."""
+    key = [*ROW_KEY, "lane", "origin"]
+    listed = wanted.groupBy(*key).agg(F.collect_list(F.struct(*wanted.columns)).alias("segments"))
+    texts = stretches.withColumnRenamed("start", "origin").join(listed.hint("merge"), key).dropDuplicates(key)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, BLOCK_BYTES):
-            texts, lists = block["text"].to_pylist(), block["segments"].combine_chunks()
+        for block in blocks(batches, BLOCK_BYTES // 4, "content"):
+            texts, lists = block["content"].to_pylist(), block["segments"].combine_chunks()
             segments = pa.RecordBatch.from_struct_array(lists.flatten())
-            places = zip(lists.value_parent_indices().tolist(), segments["start"].tolist(), segments["end"].tolist())
-            contents = pa.array((texts[row][start:end] for row, start, end in places), pa.binary())
-            yield segments.append_column("content", contents)
+            starts = segments["start"].to_numpy() - segments["origin"].to_numpy()
+            rows, ends = lists.value_parent_indices().to_numpy(), starts + segments["size"].to_numpy()
+            contents = [texts[row][start:end] for row, start, end in zip(rows.tolist(), starts.tolist(), ends.tolist())]
+            yield segments.append_column("content", pa.array(contents, pa.binary()))
 
-    return texts.select("segments", "text").mapInArrow(cut, f"{wanted.schema.toDDL()}, content binary")
+    return texts.select("segments", "content").mapInArrow(cut, f"{wanted.schema.toDDL()}, content binary")
 
 
-def _gather(groups: Iterable[list[tuple]], symbols: int) -> Iterator[list[list[tuple]]]:
-    """Consecutive groups of segments, as many at a time as stay within a number of symbols."""
-    gathered, filled = [], 0
-    for group in groups:
-        size = sum(len(segment[-1]) + 1 for segment in group)
-        if gathered and filled + size > symbols:
-            yield gathered
-            gathered, filled = [], 0
-        gathered.append(group)
-        filled += size
-    if gathered:
-        yield gathered
-
-
-def _indexed_spans(segments: DataFrame, length: int) -> DataFrame:
+def _indexed_spans(segments: DataFrame, lengths: Sequence[int]) -> DataFrame:
     """The spans of repeated windows, from indexes that each hold all segments of a few anchors."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        rows = (row for batch in batches for row in zip(*(column.to_numpy(False).tolist() for column in batch)))
         by_anchor = (list(group) for _, group in groupby(rows, itemgetter(0)))
         indexes = ([row for group in groups for row in group] for groups in _gather(by_anchor, INDEX_SYMBOLS))
         for together in _gather(indexes, SYMBOLS_PER_EXPANSION):
-            repeated = bwt.repeated_windows([[row[-1] for row in index] for index in together], length)
-            _, id_hash, text_hash, start, contents = zip(*(row for index in together for row in index))
+            _, *numbers, contents = zip(*(row for index in together for row in index))
+            id_hash, text_hash, lane, start, windows = map(np.array, numbers)
             offsets = offsets_of([len(content) + 1 for content in contents])
-            first, after = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
-            owner = np.searchsorted(offsets, first, side="right") - 1
-            shift = np.array(start)[owner] - offsets[owner]
-            spans = [np.int32(first + shift), np.int32(after - 1 + length + shift)]
-            keys = [np.array(id_hash)[owner], np.array(text_hash)[owner]]
-            yield pa.record_batch(keys + spans, [*ROW_KEY, "start", "end"])
-
-    laid_out = segments.select("anchor", *ROW_KEY, "start", "content")
+            taking_part = {length: windows * np.isin(lane, (0, length)) for length in lengths}
+            marks = bwt.repeated_windows([[row[-1] for row in index] for index in together], taking_part)
+            for length, repeated in marks.items():
+                first, after = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
+                owner = np.searchsorted(offsets, first, side="right") - 1
+                shift = start[owner] - offsets[owner]
+                spans = np.int32([first + shift, after - 1 + length + shift, np.full(len(first), length)])
+                yield pa.record_batch([id_hash[owner], text_hash[owner], *spans], [*ROW_KEY, "start", "end", "length"])
+
+    laid_out = segments.select("anchor", *_STRETCH, "content")
     sharded = laid_out.repartition(shuffle_partitions(segments.sparkSession), "anchor").sortWithinPartitions("anchor")
-    return sharded.mapInArrow(search, SPAN_SCHEMA)
-
-
-def _counted_spans(segments: DataFrame, length: int) -> DataFrame:
-    """The spans of repeated windows under oversized anchors, by counting 160-bit keys of windows."""
-    shifted = segments.withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("content") - length)))
-    window = F.substring("content", F.col("shift") + 1, length)
-    key = ["anchor", F.xxhash64(window).alias("hash"), F.crc32(window).alias("check")]
-    windows = shifted.select(*ROW_KEY, (F.col("start") + F.col("shift")).alias("start"), *key)
-    repeated = snapshot(windows.groupBy("anchor", "hash", "check").count().where("count > 1").drop("count"))
-    found = windows.join(lookup_side(repeated), ["anchor", "hash", "check"], "left_semi")
-    return found.select(*ROW_KEY, "start", (F.col("start") + length).alias("end"))
-
+    return sharded.mapInArrow(search, _SPAN_SCHEMA)
+
+
+def _merge_per_document(spans: DataFrame, lengths: Mapping[str, int]) -> DataFrame:
+    """``ROW_KEY`` and a list of spans per length, in order and with those that touch or overlap made one."""
+    earlier = Window.partitionBy(*ROW_KEY).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    reaches, lists = {}, []
+    for name, length in lengths.items():
+        end, reach = F.when(F.col("length") >= length, F.col("end")), F.col(f"reach_{length}")
+        reaches[f"reach_{length}"] = F.max(end).over(earlier)
+        opens = end.isNotNull() & (F.col("start") > F.coalesce(reach, F.lit(-1)))
+        starts, ends = (F.sort_array(F.collect_list(F.when(opens, edge))) for edge in (F.col("start"), reach))
+        zipped = F.slice(F.arrays_zip(starts, F.array_append(ends, F.max(end))), 1, F.size(starts))
+        lists.append(zipped.cast("array<struct<start: int, end: int>>").alias(name))
+    return spans.withColumns(reaches).groupBy(*ROW_KEY).agg(*lists)
+
+
+def _find_spans(documents: DataFrame, named_lengths: Mapping[str, int]) -> Snapshot:
+    lengths, spans, scratch = sorted(set(named_lengths.values())), None, []
+    texts = documents.select(*row_key(), text_bytes().alias("content"))
+    stretches = texts.withColumns({"lane": F.lit(0), "start": F.lit(0), "windows": F.length("content")})
+    for level in count():
+        segments = snapshot(_segments(stretches, lengths, level))
+        segments = segments if level else _without_loners(segments)
+        example = F.min(F.struct(*_STRETCH, "origin", "size", "recurs")).alias("example")
+        grouped = segments.rows.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), example)
+        distinct = snapshot(grouped.select("anchor", "digest", "copies", "example.*"))
+        anchors = distinct.rows.groupBy("anchor").agg(
+            F.expr("min(copies) = 1 AND (count(*) > 1 OR any(recurs)) AS undecided"),
+            (F.sum(F.col("size") + 1) > MAX_ANCHOR_SYMBOLS).alias("oversized"),
+        )
+        undecided = snapshot(anchors.where("undecided").drop("undecided"))
+        wanted = distinct.rows.join(lookup_side(undecided), "anchor").drop("digest", "copies", "recurs")
+        contents = snapshot(_cut_out(stretches, wanted), any_oversized=F.max("oversized"))
+        scratch += [segments, distinct, undecided, contents]
+
+        copied = segments.rows.join(distinct.rows.where("copies > 1"), ["anchor", "digest"], "left_semi")
+        found = _indexed_spans(contents.rows.where("NOT oversized"), lengths)
+        found = found.union(copied.selectExpr(*ROW_KEY, "start", "start + size", "size"))
+        spans = spans.union(found) if level else found
+        if not contents.metrics["any_oversized"]:
+            break
+        stretches = contents.rows.where("oversized").select(*_STRETCH, "content")
+        stretches = stretches if level else stretches.withColumn("lane", F.explode(F.lit(lengths)))
+    merged = snapshot(_merge_per_document(spans, named_lengths))
+    discard(*scratch)
+    return merged
 
-def _merge_per_document(spans: DataFrame) -> DataFrame:
-    """``ROW_KEY`` and ``spans``, in order and with those that touch or overlap made one."""
-    in_order = Window.partitionBy(*ROW_KEY).orderBy("start", "end")
-    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opening = spans.withColumn("opening", F.when(F.col("start") > F.coalesce(reach, F.lit(-1)), F.col("start")))
-    runs = opening.withColumn("start", F.max("opening").over(in_order)).groupBy(*ROW_KEY, "start")
-    merged = runs.agg(F.max("end").alias("end")).groupBy(*ROW_KEY)
-    return merged.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
-
-def _find_spans(documents: DataFrame, length: int) -> Snapshot:
-    segments = snapshot(_segments(documents, length))
-    crowding = segments.rows.groupBy("anchor").agg(F.sum(F.col("recurs").cast("int") + 1).alias("occurrences"))
-    shared = snapshot(crowding.where("occurrences > 1").select("anchor"))
-    candidates = snapshot(segments.rows.join(lookup_side(shared), "anchor", "left_semi"))
-    discard(segments, shared)
-
-    example = F.min(F.struct(*ROW_KEY, "start", "end", "recurs")).alias("example")
-    grouped = candidates.rows.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), example)
-    distinct = snapshot(grouped.select("anchor", "digest", "copies", "example.*"))
-    copied = candidates.rows.join(distinct.rows.where("copies > 1"), ["anchor", "digest"], "left_semi")
-    sizes = distinct.rows.groupBy("anchor").agg(
-        F.min("copies").alias("fewest"), F.sum(F.col("end") - F.col("start") + 1).alias("symbols")
-    )
-    oversized = (F.col("symbols") > MAX_ANCHOR_SYMBOLS).alias("oversized")
-    undecided = snapshot(sizes.where("fewest = 1").select("anchor", oversized), any_oversized=F.max("oversized"))
-    wanted = distinct.rows.join(undecided.rows, "anchor").select("anchor", "oversized", *ROW_KEY, "start", "end")
-    contents = snapshot(_cut_out(documents, wanted))
-
-    spans = copied.select(*ROW_KEY, "start", "end").union(_indexed_spans(contents.rows.where("NOT oversized"), length))
-    if undecided.metrics["any_oversized"]:
-        spans = spans.union(_counted_spans(contents.rows.where("oversized"), length))
-    merged = snapshot(_merge_per_document(spans))
-    discard(candidates, distinct, undecided, contents)
-    return merged
+def mark_repeats_at(documents: DataFrame, lengths: Mapping[str, int]) -> DataFrame:
+    """:func:`mark_repeats` for several lengths in one search, with the spans of each under its name."""
+    if not lengths or min(lengths.values()) < 1:
+        raise ValueError("There must be a length, and all must be positive.")
+    marked = join_by_row_key(documents, _find_spans(documents, lengths).rows, list(lengths))
+    return marked.withColumns({name: F.coalesce(name, F.array().cast(marked.schema[name].dataType)) for name in lengths})
 
 
 def mark_repeats(documents: DataFrame, min_length: int = 400) -> DataFrame:
@@ -213,38 +243,41 @@ def mark_repeats(documents: DataFrame, min_length: int = 400) -> DataFrame:
     document or another; overlaps count, and every occurrence is marked. A span has the offsets
     ``start`` and ``end``, the latter exclusive.
 
-    Null and short texts have no spans. Each row is a document, whatever its id, so repeated rows
-    cover each other. Other columns are kept unless one is called ``spans``.
+    Null and short texts have no spans, and very long ones are searched whole. Each row is a document,
+    whatever its id, so repeated rows cover each other. An empty table stays empty. Other columns are
+    kept unless one is called ``spans``.
     """
-    if min_length < 1:
-        raise ValueError("min_length must be positive.")
-    marked = join_by_row_key(documents, _find_spans(documents, min_length).rows, ["spans"])
-    return marked.withColumn("spans", F.coalesce("spans", F.array().cast(marked.schema["spans"].dataType)))
+    return mark_repeats_at(documents, {"spans": min_length})
+
+
+def covered_bytes(spans: str = "spans") -> Column:
+    """How many bytes some spans cover."""
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + (span["end"] - span["start"]))
 
 
 def _between_spans(text: bytes, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
     return [text[begin:stop] for begin, stop in zip([0, *ends], [*starts, len(text)])]
 
 
-def kept_bytes() -> Column:
-    """The bytes of ``text`` outside ``spans``, which may begin or end within a character."""
+def kept_bytes(spans: str = "spans") -> Column:
+    """The bytes of ``text`` outside some spans, which may begin or end within a character."""
 
     @F.pandas_udf("binary")
     def kept(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
         return pd.Series([b"".join(_between_spans(*row)) for row in zip(texts, starts, ends)], dtype=object)
 
-    return kept(text_bytes(), "spans.start", "spans.end")
+    return kept(text_bytes(), f"{spans}.start", f"{spans}.end")
 
 
-def kept_text() -> Column:
-    """The characters of ``text`` that lie wholly outside ``spans``."""
+def kept_text(spans: str = "spans") -> Column:
+    """The characters of ``text`` that lie wholly outside some spans. A null text stays null."""
 
     @F.pandas_udf("string")
     def kept(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
         pieces = (_between_spans(*row) for row in zip(texts, starts, ends))
         return pd.Series(["".join(piece.decode(errors="ignore") for piece in each) for each in pieces], dtype=object)
 
-    return kept(text_bytes(), "spans.start", "spans.end")
+    return F.when(F.col("text").isNotNull(), kept(text_bytes(), f"{spans}.start", f"{spans}.end"))
 
 
 def remove_repeats(documents: DataFrame, min_length: int = 400) -> DataFrame:
@@ -256,5 +289,4 @@ def remove_repeats(documents: DataFrame, min_length: int = 400) -> DataFrame:
     marked = mark_repeats(documents.select("doc_id", "text", F.struct("*").alias("document")), min_length)
     first = F.get("spans", 0)
     covered = (first["end"] - first["start"]).eqNullSafe(F.octet_length(text_bytes()))
-    text = F.when(F.col("text").isNotNull(), kept_text())
-    return marked.where(~covered).select(F.col("document").withField("text", text).alias("row")).select("row.*")
+    return marked.where(~covered).select(F.col("document").withField("text", kept_text()).alias("row")).select("row.*")

@@ -28,6 +28,11 @@ def covered_spans(texts: list[bytes], length: int) -> list[list[tuple[int, int]]
     return found
 
 
+def pieces_between(text: bytes, spans: list[tuple[int, int]]) -> list[bytes]:
+    edges = [0, *(edge for span in spans for edge in span), len(text)]
+    return [text[start:end] for start, end in zip(edges[::2], edges[1::2])]
+
+
 def odd_documents() -> list[tuple]:
     passage, long_text = prose(0, 30), prose(1, 4_000)
     texts = [None, "", "short", "short", "x" * 300, "abc" * 90, long_text + " " + long_text[500:640]]
@@ -38,13 +43,16 @@ def odd_documents() -> list[tuple]:
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(STRINGS, min_size=1, max_size=3), st.integers(1, 8))
-def test_the_index_marks_exactly_the_repeated_windows(collections, length):
-    expected = []
-    for strings in collections:
-        counts = Counter(text[at : at + length] for text in strings for at in range(len(text) - length + 1))
-        expected += [counts[text[at : at + length]] > 1 for text in strings for at in range(len(text) + 1)]
-    assert bwt.repeated_windows(collections, length).tolist() == expected
+@given(st.lists(STRINGS, min_size=1, max_size=3), st.sets(st.integers(1, 8), min_size=1), st.sampled_from([5, 99]))
+def test_the_index_marks_exactly_the_repeated_windows(collections, lengths, first):
+    marks = bwt.repeated_windows(collections, dict.fromkeys(lengths, first))
+    for length in lengths:
+        expected = []
+        for strings in collections:
+            counts = Counter(text[at : at + length] for text in strings for at in range(len(text) - length + 1)[:first])
+            places = ((text, at) for text in strings for at in range(len(text) + 1))
+            expected += [at < first and counts[text[at : at + length]] > 1 for text, at in places]
+        assert marks[length].tolist() == expected
 
 
 def test_interval_expansion_gives_the_common_prefixes_of_banana():
@@ -67,6 +75,31 @@ def test_spans_match_brute_force(spark, monkeypatch, without_broadcasts, length,
     assert sorted(found, key=repr) == sorted(((*row, spans) for row, spans in zip(rows, expected)), key=repr)
 
 
+def assert_marked(spark, texts: list[str], lengths: dict[str, int]) -> None:
+    marked = repeats.mark_repeats_at(table(spark, list(enumerate(texts))), lengths).orderBy("doc_id").collect()
+    for name, length in lengths.items():
+        expected = covered_spans([text.encode() for text in texts], length)
+        assert [[tuple(span) for span in row[name]] for row in marked] == expected
+
+
+def test_one_search_serves_several_lengths_down_to_single_windows(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "MAX_ANCHOR_SYMBOLS", 150)
+    assert_marked(spark, [text or "" for _, text in odd_documents()], {"short": 60, "long": 130, "again": 60})
+
+
+def test_a_passage_in_8000_documents_is_split_until_the_indexes_hold_it(spark, monkeypatch):
+    largest, index = [], repeats._indexed_spans
+
+    def measured(segments, lengths):
+        largest.append(segments.groupBy("anchor").sum("size").groupBy().max("sum(size)").first()[0] or 0)
+        return index(segments, lengths)
+
+    monkeypatch.setattr(repeats, "_indexed_spans", measured)
+    texts = [f"{prose(n, 20)} {prose(0, 85)} {prose(9_000 + n, 20)}" for n in range(1, 8_001)]
+    assert_marked(spark, texts, {"spans": 400})
+    assert len(largest) == 3 and 0 < largest[-1] <= max(largest) <= repeats.MAX_ANCHOR_SYMBOLS
+
+
 def test_removal_drops_cut_characters_and_emptied_documents(spark):
     passage = prose(0, 20)
     rows = [(1, f"aä{passage}ö!"), (2, f"bˤ{passage}ü?"), (3, passage), (4, None), (5, ""), (6, "clean")]
@@ -82,8 +115,9 @@ def test_an_empty_table_has_no_repeats(spark):
 def test_the_query_matches_brute_force(spark):
     rows = read_rows(scale_dir("sf0.001"), "documents")
     texts, expected = [row[1].encode() for row in rows], []
-    for row, text, spans in zip(rows, texts, covered_spans(texts, 400)):
-        edges = [0, *(edge for span in spans for edge in span), len(text)]
-        kept = b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
-        expected.append((row[0], len(text), len(text) - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+    for row, text, spans, passages in zip(rows, texts, covered_spans(texts, 400), covered_spans(texts, 256)):
+        kept, cleaned = b"".join(pieces_between(text, spans)), pieces_between(text, passages)
+        counts = (len(text), len(text) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        cleaned_text = "".join(piece.decode(errors="ignore") for piece in cleaned)
+        expected.append((row[0], *counts, len(text) - sum(map(len, cleaned)), cleaned_text))
     assert_rows(queries.repeated_bytes(spark, scale_dir("sf0.001")), expected)
