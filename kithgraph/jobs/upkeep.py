@@ -54,7 +54,7 @@ class EdgeTable:
     def follower_gains(self, name: str) -> DataFrame:
         """``(user_id, gain)``: by how much the last batch changed each follower count.
 
-        Of the stored graph, only the buckets of the batch's pairs are read.
+        Of the stored graph, only the slots of the batch's pairs are read.
         """
         batch = self._table.batch(name)
         earlier = self._table.lookup(batch, before=name)

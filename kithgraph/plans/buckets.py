@@ -3,17 +3,26 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kithgraph.plans.scratch import Snapshot
 from kithgraph.plans.skew import keep_keys
+from kithgraph.sources import files
 
 BUCKET = "bucket"
 ROWS_PER_BUCKET = 250_000
 
+SLOT = "slot"
+PAGE_ROWS = 2_000
+
+# Whole buckets are read if keys fall into more slots than this, or than this share of their buckets' slots.
+MOST_SLOTS = 1_000_000
+DENSE_SHARE = 0.5
+
 
 def bucket_of(key: Sequence[str], buckets: int) -> Column:
     """The bucket of a key made of ids."""
@@ -30,6 +39,45 @@ def buckets_holding(keys: DataFrame, buckets: int) -> list[int]:
     return [row[0] for row in keys.select(bucket_of(keys.columns, buckets)).distinct().collect()]
 
 
+def _slot_of(key: Sequence[str], slots: int) -> Column:
+    return F.pmod(F.hash(*(F.col(name).cast("long") for name in key)), F.lit(slots))
+
+
+def write_slotted(rows: DataFrame, key: Sequence[str], folder: str, buckets: int, slots: int) -> None:
+    """Write rows in bucket folders, sorted by a second hash of the key so that each slot has its own pages."""
+    placed = rows.withColumns({BUCKET: bucket_of(key, buckets), SLOT: _slot_of(key, slots)})
+    writer = placed.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, SLOT, *key).write.partitionBy(BUCKET)
+    writer.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(f"{folder}/{buckets}x{slots}")
+
+
+def _buckets_by_slot(keys: DataFrame, buckets: int, slots: int) -> dict[int | None, list[int]]:
+    """The buckets in which each slot holds one of some keys. The slot ``None`` stands for all."""
+    if slots > 1:
+        places = (bucket_of(keys.columns, buckets).alias(BUCKET), _slot_of(keys.columns, slots).alias(SLOT))
+        wanted = keys.select(*places).distinct()
+        slot_count, bucket_count = wanted.agg(F.count("*"), F.count_distinct(BUCKET)).first()
+        if slot_count <= min(MOST_SLOTS, DENSE_SHARE * slots * bucket_count):
+            return dict(wanted.groupBy(SLOT).agg(F.collect_list(BUCKET)).collect())
+    return {None: buckets_holding(keys, buckets)}
+
+
+def scan_slots(folder: str, schema: StructType, keys: DataFrame) -> Iterator[DataFrame]:
+    """Scans of what :func:`write_slotted` wrote that hold all rows of some keys, and few others.
+
+    Parquet skips pages for one wanted value but not for a long list of them. Hence there is a scan per
+    slot number, over the buckets in which that slot is wanted.
+    """
+    spark = keys.sparkSession
+    (layout,) = files.list_names(spark, folder)
+    buckets, _, slots = layout.partition("x")
+    present = set(files.list_names(spark, f"{folder}/{layout}"))
+    for slot, wanted in _buckets_by_slot(keys, int(buckets), int(slots or 1)).items():
+        if names := present.intersection(f"{BUCKET}={bucket}" for bucket in wanted):
+            reader = spark.read.schema(f"{schema.toDDL()}, {SLOT} int").option("recursiveFileLookup", "true")
+            rows = reader.parquet(*(f"{folder}/{layout}/{name}" for name in names))
+            yield (rows if slot is None else rows.where(F.col(SLOT) == slot)).drop(SLOT)
+
+
 class ByUser:
     """A snapshot of ``count`` rows from which those of a few users can be read at little cost."""
 

@@ -125,16 +125,35 @@ def skew_join(
     return HotKeys.find(rows, on if isinstance(on, str) else on[0]).join(rows, lookup, on, how)
 
 
-def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose values in the columns of ``keys``, all of them ids, occur there.
+class KeySet:
+    """Distinct keys, made of ids, by which other tables are filtered.
 
-    The keys are counted first. Up to a million are broadcast, so that the rows are not shuffled at
-    all; more take a salted join.
+    The keys are counted first. Up to a million are broadcast, so that the filtered rows are not
+    shuffled at all; more take a salted join.
     """
-    distinct = Snapshot(keys.distinct(), count=F.count("*"))
-    if distinct.metrics["count"] > BROADCAST_KEYS:
-        return skew_join(rows, distinct.rows, keys.columns, "left_semi")
-    return rows.join(F.broadcast(distinct.rows), keys.columns, "left_semi").select(*rows.columns)
+
+    def __init__(self, keys: DataFrame):
+        distinct = Snapshot(keys.distinct(), count=F.count("*"))
+        self.rows, self._count = distinct.rows, distinct.metrics["count"]
+
+    def _filter(self, rows: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
+        keys = self.rows.toDF(*columns)
+        if self._count > BROADCAST_KEYS:
+            return skew_join(rows, keys, columns, how)
+        return rows.join(F.broadcast(keys), list(columns), how).select(*rows.columns)
+
+    def keep(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """The rows that have one of the keys in these columns."""
+        return self._filter(rows, columns, "left_semi")
+
+    def drop(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """All other rows, among them those with a null in these columns."""
+        return self._filter(rows, columns, "left_anti")
+
+
+def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose values in the columns of ``keys`` occur there, by a :class:`KeySet`."""
+    return KeySet(keys).keep(rows, *keys.columns)
 
 
 def with_group_totals(

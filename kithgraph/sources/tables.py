@@ -15,7 +15,7 @@ import math
 import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
-from functools import cache, partial
+from functools import cache, partial, reduce
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -23,12 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithgraph.plans import skew
-from kithgraph.plans.buckets import BUCKET, buckets_holding, in_buckets
+from kithgraph.plans.buckets import scan_slots, write_slotted
 from kithgraph.plans.literals import small_table
 from kithgraph.sources import files
 
 COMPACT_AFTER = 30
 BUCKET_BYTES = 32 << 20
+SLOT_BYTES = 512 << 10
 
 # A keyed table's base is rewritten once the changes since have this share of its size.
 REBASE_SHARE = 0.25
@@ -119,6 +120,10 @@ class BatchTable:
         """The number of batches so far, which only ever grows."""
         return len(self._log.commits)
 
+    def latest(self) -> str:
+        """The name of the last batch; empty if there is none."""
+        return next(reversed(self._log.commits), "")
+
     def _write(self, rows: DataFrame, extent: str, folder: str) -> None:
         rows.write.parquet(folder)
 
@@ -151,19 +156,16 @@ class BatchTable:
             self.replace(self.read())
 
     def _scan(self, commits: Collection[Commit]) -> DataFrame:
-        return self._scan_folders([self._log.folder(entry.name) for entry in commits])
-
-    def _scan_folders(self, folders: Collection[str]) -> DataFrame:
         reader = self._spark.read.schema(self._empty.schema).option("recursiveFileLookup", "true")
-        return reader.parquet(*folders) if folders else self._empty
+        return reader.parquet(*(self._log.folder(entry.name) for entry in commits)) if commits else self._empty
 
     def batch(self, name: str) -> DataFrame:
         """The rows that one batch brought, which stay readable until it has expired."""
         return self._scan([self._log.commits[name]])
 
-    def stored(self) -> DataFrame:
-        """The rows not yet folded."""
-        return self._scan(self._log.live())
+    def stored(self, before: str | None = None) -> DataFrame:
+        """The rows not yet folded, as they stand or stood ahead of a batch."""
+        return self._scan(self._log.live(before))
 
     def read(self) -> DataFrame:
         """The table's content."""
@@ -174,7 +176,7 @@ class BatchTable:
 class KeyedTable(BatchTable):
     """A :class:`BatchTable` folded per ``key`` of ids: a base in sorted buckets, and the changes since.
 
-    A lookup opens only the buckets of its keys, and a full read folds only the keys that changed.
+    A lookup reads only the slots of its keys, and a full read folds only the keys that changed.
     The base is rewritten when the changes have grown to ``REBASE_SHARE`` of it, so each row is
     rewritten a bounded number of times; until then only the changes are compacted.
     """
@@ -194,7 +196,7 @@ class KeyedTable(BatchTable):
         if extent != _WHOLE:
             return super()._write(rows, extent, folder)
         buckets = max(math.ceil(sum(map(self._size, self._log.live())) / BUCKET_BYTES), 1)
-        return in_buckets(rows, self._key, buckets).write.partitionBy(BUCKET).parquet(f"{folder}/{buckets}")
+        return write_slotted(rows, self._key, folder, buckets, math.ceil(BUCKET_BYTES / SLOT_BYTES))
 
     def compact_if_due(self) -> None:
         """Rewrite the base if the changes are large, or combine them if they are many."""
@@ -204,17 +206,11 @@ class KeyedTable(BatchTable):
         elif len(changes) > COMPACT_AFTER:
             self._commit(uuid.uuid4().hex, self._fold(self._scan(changes)), _CHANGES)
 
-    def _buckets_of(self, base: Commit, keys: DataFrame) -> list[str]:
-        (buckets,) = files.list_names(self._spark, self._log.folder(base.name))
-        folder = f"{self._log.folder(base.name)}/{buckets}"
-        wanted = {f"{BUCKET}={bucket}" for bucket in buckets_holding(keys, int(buckets))}
-        return [f"{folder}/{name}" for name in files.list_names(self._spark, folder) if name in wanted]
-
     def lookup(self, keys: DataFrame, before: str | None = None) -> DataFrame:
         """The content for the keys in a table, as it stands or stood ahead of a batch."""
         keys, (base, changes) = keys.select(*self._key), self._layers(before)
-        folders = [folder for entry in base for folder in self._buckets_of(entry, keys)]
-        return self._fold(skew.keep_keys(self._scan_folders(folders).union(self._scan(changes)), keys))
+        nearby = (scan for entry in base for scan in scan_slots(self._log.folder(entry.name), self._empty.schema, keys))
+        return self._fold(skew.keep_keys(reduce(DataFrame.union, nearby, self._scan(changes)), keys))
 
     def read(self) -> DataFrame:
         """The table's content. The base is not shuffled while the changed keys can be broadcast."""

@@ -35,7 +35,8 @@ class EdgeFileCounts(StreamJob):
     """Follower counts and the size report for a folder that raw graph files keep arriving in.
 
     A batch's edges and users are looked up in bucketed tables, and the new ones are added to running
-    totals. Nothing is held in Spark's state store, and no batch reads all that is stored.
+    totals. Nothing is held in Spark's state store. A lookup reads up to half a megabyte per key, so only
+    a batch with a key in every megabyte of a table comes near to scanning it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
