@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import math
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,8 @@ from kithgraph.operators.interests import TOPICS, finite_profiles
 from kithgraph.plans.literals import as_rows
 from kithgraph.plans.scratch import Snapshot, materialize
 
+LINEAR_UNITS = 4
+
 
 def _views() -> dict[str, Column]:
     """Ways to weigh a neighbour. A tie to a huge account says little about either user."""
@@ -30,10 +32,22 @@ def _shrunk_average(offset: Column, weight: Column) -> Column:
     return sum_or_zero(weight * offset) / (sum_or_zero(F.when(offset.isNotNull(), weight)) + 1)
 
 
-def _unit(profiles: DataFrame, topics: Sequence[str]) -> float:
-    """The power of ten at or below the largest frequency, in whose multiples squares stay finite."""
-    largest = profiles.agg(F.max(F.greatest(F.lit(0.0), *map(F.abs, topics)))).first()[0]
-    return 10.0 ** max(math.floor(math.log10(largest)), -300) if largest else 1.0
+def _units(profiles: DataFrame, topics: Sequence[str]) -> dict[str, float]:
+    """Per topic, the power of two nearest to the geometric mean of its frequencies, which no outlier moves far."""
+    logarithms = profiles.agg(*(F.avg(F.log2(F.abs(topic))) for topic in topics)).first()
+    return {topic: 2.0 ** min(round(typical or 0.0), 1023) for topic, typical in zip(topics, logarithms)}
+
+
+def _to_level(freq: Column, unit: float) -> Column:
+    """A scale that is nearly linear up to ``LINEAR_UNITS`` and logarithmic beyond."""
+    ratio = freq / LINEAR_UNITS / unit
+    return F.signum(ratio) * F.asinh(F.least(F.abs(ratio), F.lit(sys.float_info.max / 2)))
+
+
+def _from_level(level: Column, unit: float) -> Column:
+    """The frequency at a level, to six digits of the unit or of its own size, whichever is larger."""
+    freq = F.sinh(F.round(level, DIGITS)) * LINEAR_UNITS * unit
+    return F.signum(freq) * F.least(F.abs(freq), F.lit(sys.float_info.max))
 
 
 def predict_frequencies(
@@ -42,13 +56,13 @@ def predict_frequencies(
     """``(user_id, topic, predicted_freq, actual_freq)`` wherever a vertex's frequency is unknown or held out.
 
     A user's distance from the topic's mean is regressed on weighted averages of the neighbours'
-    distances, in a unit measured on the training users. Frequencies of users who match ``held_out``
-    influence nothing.
+    distances. Each topic has its own model and its own scale, on which a wild value stands out only by
+    its logarithm. Frequencies of users who match ``held_out`` influence nothing.
     """
     merged = materialize(finite_profiles(profiles, topics))
-    unit = _unit(merged.where(~held_out), topics)
-    scaled = {topic: F.col(topic) / unit for topic in topics}
-    taught = Snapshot(merged.where(~held_out).withColumns(scaled), **{topic: F.avg(topic) for topic in topics})
+    units = _units(merged.where(~held_out), topics)
+    levels = {topic: _to_level(F.col(topic), units[topic]) for topic in topics}
+    taught = Snapshot(merged.where(~held_out).withColumns(levels), **{topic: F.avg(topic) for topic in topics})
     means = {topic: round(taught.metrics[topic] or 0.0, DIGITS) for topic in topics}
     offsets = taught.rows.join(graph.degrees, "user_id").select(
         "user_id",
@@ -64,21 +78,12 @@ def predict_frequencies(
     )
     ties = both_ways(undirected_pairs(graph.edges), "mutual")
     around = graph.attach(ties, "target", offsets).groupBy("user_id").agg(*averages)
-    users = graph.vertices.join(around, "user_id", "left").fillna(0.0)
-    per_topic = as_rows(
-        {
-            "topic": F.lit(topic),
-            "mean": F.lit(means[topic]),
-            "actual_freq": F.col(topic),
-            "offset": scaled[topic] - means[topic],
-            **{view: F.col(f"{topic}_{view}") for view in views},
-        }
-        for topic in topics
-    )
-    cases = materialize(users.join(merged, "user_id", "left").select("user_id", per_topic))
+    users = materialize(graph.vertices.join(around, "user_id", "left").fillna(0.0).join(merged, "user_id", "left"))
+
+    def case(topic: str) -> dict[str, Column]:
+        features = {view: F.col(f"{topic}_{view}") for view in views}
+        model = fit_linear(users.where(~held_out & F.col(topic).isNotNull()), features, levels[topic] - means[topic])
+        predicted = _from_level(means[topic] + model.margin(features), units[topic])
+        return {"topic": F.lit(topic), "predicted_freq": predicted, "actual_freq": F.col(topic)}
 
-    features = {view: F.col(view) for view in views}
-    wanted = held_out | F.col("actual_freq").isNull()
-    model = fit_linear(cases.where(~wanted), features, F.col("offset"))
-    predicted = F.round(F.col("mean") + model.margin(features), DIGITS) * unit
-    return cases.where(wanted).select("user_id", "topic", predicted.alias("predicted_freq"), "actual_freq")
+    return users.select("user_id", as_rows(map(case, topics))).where(held_out | F.col("actual_freq").isNull())

@@ -68,6 +68,19 @@ def test_frequencies_beat_the_topic_mean_at_any_scale(spark, larger_dir, factor)
     assert math.sqrt(error) <= 0.9 * math.sqrt(fmean((means[topic] - actual) ** 2 for _, topic, _, actual in tested))
 
 
+def test_an_outlier_and_unequal_scales_spoil_no_topic(spark, larger_dir):
+    known, factors = finite_frequencies(larger_dir), {"games": 1.0, "movies": 1e-9, "music": 1e12}
+    outlier = min(user for user in brute_force.vertices_of(brute_force.edges_in(larger_dir)) if user % 5)
+    profiles = inputs.profiles(spark, larger_dir).withColumns({name: F.col(name) * by for name, by in factors.items()})
+    profiles = profiles.union(spark.createDataFrame([(outlier, 1e9, None, None)], SCHEMAS["topic_profiles"]))
+    found = frequencies.predict_frequencies(inputs.graph(spark, larger_dir), profiles, F.col("user_id") % 5 == 0)
+    for topic, factor in factors.items():
+        mean = fmean(freqs[topic] for user, freqs in known.items() if user % 5 and topic in freqs)
+        tested = found.where(F.col("topic") == topic).dropna().select("predicted_freq", "actual_freq")
+        predicted, actual = np.array(rows_of(tested)).T / factor
+        assert np.linalg.norm(predicted - actual) <= 0.9 * np.linalg.norm(mean - actual), topic
+
+
 def test_held_out_frequencies_influence_nothing(spark, odd_dir):
     known, users = finite_frequencies(odd_dir), brute_force.vertices_of(brute_force.edges_in(odd_dir))
     found = rows_of(learning.predict_topic_frequency(spark, odd_dir))
@@ -198,6 +211,15 @@ def test_planted_bots_get_the_highest_anomaly_scores(spark, at_scale):
     assert {(row.farm_mates, row.longest_spree, row.undone_follows) for row in scored[:5]} == {(3, 0, 0), (0, 30, 30)}
 
 
+def test_accounts_that_moderators_banned_are_more_anomalous_than_genuine_ones(spark, larger_dir):
+    scores = dict(rows_of(learning.anomalous_accounts(spark, larger_dir).select("user_id", "anomaly_score")))
+    reviewed = defaultdict(list)
+    for user, verdict in set(read_rows(larger_dir, "account_reviews")):
+        if user in scores:
+            reviewed[verdict].append(scores[user])
+    assert min(area_under_curve(reviewed[kind], reviewed["genuine"]) for kind in ("bot", "farm")) >= 0.85
+
+
 def test_a_farm_with_five_followees_per_bot_stands_out_from_casual_users(spark):
     farm = [(bot, user) for bot in range(1000, 1006) for user in range(7, 300, 60)]
     casual = [(user, 0) for user in range(2000, 2200)]
