@@ -6,12 +6,13 @@ import argparse
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from kithgraph.jobs import loading, reports, validation, verification
+from kithgraph.jobs import loading, purge, recrawl, reports, shards, validation, verification
 from kithgraph.jobs.resumable import ResumableRun
 from kithgraph.operators.graph import Graph
 from kithgraph.operators.ranking import ITERATIONS
+from kithgraph.operators.sharding import SHARDS
 from kithgraph.operators.structure import TOP_USERS
 from kithgraph.queries.catalog import ANALYSES
 from kithgraph.sources import files, text
@@ -40,6 +41,7 @@ _OPTIONS = {
     "--strict": {"action": "store_true", "help": "fail on an invalid line instead of leaving it out"},
     "--count": {"type": int, "default": TOP_USERS, "help": "the length of the list"},
     "--iterations": {"type": int, "default": ITERATIONS, "help": "how often ranks and candidates spread"},
+    "--shards": {"type": int, "default": SHARDS, "help": "into how many parts the graph is split"},
     "--null-text": {"default": "", "help": "what to write where a user has no recommendation"},
     "--data-dir": {"help": "the dataset that top-followed and topic-follows start from"},
     "analysis": {"choices": ANALYSES, "metavar": "analysis", "help": "one of: %(choices)s"},
@@ -96,6 +98,10 @@ _COMMANDS: dict[str, tuple[Callable, str]] = {
     ),
     "load-edges": (loading.load_edge_files, "graph_path table_path quarantine_path --strict"),
     "load-topics": (loading.load_topic_files, "topics_path table_path quarantine_path --strict"),
+    "recrawl": (recrawl.recrawl_job, "graph_path table_path changes_path --strict"),
+    "store-dataset": (purge.store_dataset_job, "data_dir store_path"),
+    "purge": (purge.purge_accounts_job, "reviews_path store_path name"),
+    "shard": (shards.shard_graph_job, "graph_path output_path --shards --strict"),
     "validate": (validation.validate_files, "graph_path topics_path output_path"),
     "verify-ranks": (verification.verify_rank_files, "actual_path expected_path"),
     "verify-recommendations": (verification.verify_recommendation_files, "actual_path expected_path"),
@@ -126,7 +132,9 @@ def _report(outcome: object) -> int:
         outcome.summary.show(truncate=False)
         print("A strict run would", "pass." if outcome.passes_strict else "fail.")
         return 0 if outcome.passes_strict else CHECK_FAILED
-    if outcome is not None:
+    if isinstance(outcome, DataFrame):
+        outcome.show(truncate=False)
+    elif outcome is not None:
         print(outcome)
     return 0
 

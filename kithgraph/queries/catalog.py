@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from kithgraph.queries import (
     changes,
     connectivity,
+    diffusion,
     estimates,
     interests,
     learning,
+    maintenance,
     neighbourhoods,
     ranking,
     recommend,
@@ -28,8 +30,10 @@ _MODULES = (
     neighbourhoods,
     connectivity,
     changes,
+    diffusion,
     estimates,
     learning,
+    maintenance,
     validation,
 )
 

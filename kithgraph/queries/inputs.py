@@ -38,6 +38,11 @@ def scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "user_scores")
 
 
+def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moderators' verdicts on some accounts."""
+    return read_table(spark, data_dir, "account_reviews")
+
+
 def watchlists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-kept lists of users."""
     return read_table(spark, data_dir, "watchlists")

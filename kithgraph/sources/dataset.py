@@ -14,6 +14,7 @@ SCHEMAS = {
         "update_id long, user_id long, topic string, freq double, event_time timestamp, received_time timestamp"
     ),
     "user_scores": "user_id long, score double",
+    "account_reviews": "user_id long, verdict string",
     "watchlists": "list_name string, user_id long",
     "follow_lines": "file_name string, line_no long, raw_line string",
     "topic_lines": "file_name string, line_no long, raw_line string",

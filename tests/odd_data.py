@@ -131,6 +131,11 @@ def odd_tables() -> dict[str, list[tuple]]:
             *((user, draw.choice([None, 0.0, -1.0, math.nan, math.inf, 0.5, 2.0, 900.0])) for user in USERS * 2),
             *((HUB, 3.0), (530, 4.0), (8888, 5.0), (None, 6.0)),
         ],
+        "account_reviews": [
+            *((bot, "farm") for bot in FARM),
+            *((HUB, "bot"), (HUB, "bot"), (HUB, "unclear"), (1, "farm"), (1, None), (2, "bot"), (2, "genuine")),
+            *((3, "Bot"), (4, "genuine"), (9999, "bot"), (12345, "farm"), (None, "bot"), (None, "genuine")),
+        ],
         "watchlists": [
             *(("big", HUB), ("big", HUB), ("big", SECOND_HUB), ("Big", 3), ("Big", 90), ("Big", None)),
             *(("chain", CHAIN[0]), ("chain", 8888), ("gone", 8888), ("dead end", 530), ("farm", FARM[0])),
