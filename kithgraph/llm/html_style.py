@@ -35,7 +35,8 @@ _VALUES = {
     "white-space": r"normal|nowrap|pre|pre-wrap|pre-line|break-spaces",
     "list-style-type": r"none|disc|circle|square|decimal|(?:lower|upper)-(?:alpha|latin|roman)",
 }
-_VALUE = {name: re.compile(rf"(?<!\S)(?:{own}|inherit|initial|revert|unset)(?![^\s!])") for name, own in _VALUES.items()}
+_ALWAYS_VALID = "inherit|initial|revert|unset"
+_VALUE = {name: re.compile(rf"(?<!\S)(?:{own}|{_ALWAYS_VALID})(?![^\s!])") for name, own in _VALUES.items()}
 _PIECE = re.compile(r"""/\*.*?(?:\*/|\Z)|"(?:[^"\\\n]|\\.)*+"?|'(?:[^'\\\n]|\\.)*+'?|[^{};"'/]+|.""", re.DOTALL)
 _WIDTH = re.compile(r"\(\s*(min|max)-(?:device-)?width\s*:\s*([0-9]{1,9}(?:\.[0-9]+)?)(px|r?em)?\s*\)")
 

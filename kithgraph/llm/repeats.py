@@ -54,11 +54,13 @@ MAX_ANCHOR_SYMBOLS = 1 << 18
 # ``lane``, or of all lengths if that is 0. A segment was cut from the stretch that starts at ``origin``.
 _STRETCH = [*ROW_KEY, "lane", "start", "windows"]
 _SEGMENT_SCHEMA = (
-    f"{ROW_KEY_SCHEMA}, lane int, start int, windows int, origin int, size int, anchor long, digest long, recurs boolean"
+    f"{ROW_KEY_SCHEMA}, lane int, start int, windows int, "
+    "origin int, size int, anchor long, digest long, recurs boolean"
 )
 
 # Repeats of ``length`` bytes cover a span, and so do all shorter ones.
 _SPAN_SCHEMA = f"{ROW_KEY_SCHEMA}, start int, end int, length int"
+_SPANS_TYPE = "array<struct<start: int, end: int>>"
 
 
 def _slack(length: int, level: int) -> int:
@@ -192,7 +194,7 @@ def _merge_per_document(spans: DataFrame, lengths: Mapping[str, int]) -> DataFra
         opens = end.isNotNull() & (F.col("start") > F.coalesce(reach, F.lit(-1)))
         starts, ends = (F.sort_array(F.collect_list(F.when(opens, edge))) for edge in (F.col("start"), reach))
         zipped = F.slice(F.arrays_zip(starts, F.array_append(ends, F.max(end))), 1, F.size(starts))
-        lists.append(zipped.cast("array<struct<start: int, end: int>>").alias(name))
+        lists.append(zipped.cast(_SPANS_TYPE).alias(name))
     return spans.withColumns(reaches).groupBy(*ROW_KEY).agg(*lists)
 
 
@@ -233,7 +235,7 @@ def mark_repeats_at(documents: DataFrame, lengths: Mapping[str, int]) -> DataFra
     if not lengths or min(lengths.values()) < 1:
         raise ValueError("There must be a length, and all must be positive.")
     marked = join_by_row_key(documents, _find_spans(documents, lengths).rows, list(lengths))
-    return marked.withColumns({name: F.coalesce(name, F.array().cast(marked.schema[name].dataType)) for name in lengths})
+    return marked.withColumns({name: F.coalesce(name, F.array().cast(_SPANS_TYPE)) for name in lengths})
 
 
 def mark_repeats(documents: DataFrame, min_length: int = 400) -> DataFrame:

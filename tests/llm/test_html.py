@@ -59,8 +59,10 @@ CASCADES = {
     "media": ("@media (max-width:40em){p{display:none}}@media (min-width:600px){b{display:none}}", "<p>yes<b>no"),
     "hidden overridden": ("p{display:block}b{display:revert}", "<p hidden>yes<b hidden>no"),
     "invalid values": ("p{display:hidden}b{display:none;display:nonsense;x-display:block}", "<p>yes<b>no"),
-    "syntax": ("<!--/*p{display:none}*/@import 'a';p{content:'}p{display:none'}.a\\:b{display:none", "<p>yes<b class=a:b>no"),
+    "comments": ("<!--/*p{display:none}*/@import 'a';b{display:none}p{content:'}p{display:none'}", "<p>yes<b>no"),
+    "an escape and a cut": (".a\\:b{display:none", "<p>yes<b class=a:b>no"),
 }
+STYLE_PIECES = [*"{}[]():;,>+~*.#'\"\\=@! an1-", ":not(", ":nth-child(", "@media ", "{display:none}"]
 TAGS = "p b li ul ol table tr td tbody caption h1 pre dd a br div blockquote button".split()
 
 
@@ -103,7 +105,7 @@ def plain_page(forest: list, rules: list, path: list) -> tuple[str, list[str]]:
         own = [*path, (forest, place)]
         word, (inner, shown) = "w" + "_".join(str(step) for _, step in own), plain_page(children, rules, own)
         ranked = [
-            (important, sum(part.count(".") for _, part in parts), sum(part[0].isalpha() for _, part in parts), at, value)
+            (important, sum(one.count(".") for _, one in parts), sum(one[0].isalpha() for _, one in parts), at, value)
             for at, (parts, value, important) in enumerate(rules)
             if fits(parts, own)
         ]
@@ -141,7 +143,7 @@ def test_a_wide_cell_leaves_the_columns_aligned(wide):
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from([*"{}[]():;,>+~*.#'\"\\=@! an1-", ":not(", ":nth-child(", "@media ", "{display:none}"])))
+@given(st.lists(st.sampled_from(STYLE_PIECES)))
 def test_no_style_sheet_is_too_broken(pieces):
     assert html_text.render(f"<style>{''.join(pieces)}</style><p class=a></p>w")[1] == "w"
 
