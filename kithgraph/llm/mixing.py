@@ -20,6 +20,8 @@ from kithgraph.plans.scratch import Snapshot
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_DRAWN_BY = ("doc_id", "source", "size")
+
 # Takes (source, source_size) with one row per source and adds a column ``weight``.
 Weigher = Callable[[DataFrame], DataFrame]
 
@@ -63,9 +65,20 @@ def _targets(sources: DataFrame, budget: float, max_copies: float) -> DataFrame:
         per_weight, capped = (budget - spent) / open_weight, count
 
 
+def _with_repeat_numbers(rows: DataFrame, repeated: Snapshot, *order: Column) -> DataFrame:
+    """Add ``repeat``, which numbers the rows whose ``key`` is among the repeated ones and is null for all others."""
+    unnumbered = F.lit(None).cast("long")
+    if not repeated.metrics["count"]:
+        return rows.withColumn("repeat", unnumbered)
+    repeats, single = (rows.join(lookup_side(repeated), "key", how) for how in ("left_semi", "left_anti"))
+    told_apart = snapshot(repeats.withColumn("serial", F.monotonically_increasing_id())).rows
+    numbered = number_by_range(told_apart, ["key"], [*order, "serial"], "repeat")
+    return single.withColumn("repeat", unnumbered).unionByName(numbered.drop("serial"))
+
+
 def _pareto_rank(seed: int) -> Column:
     """Random odds over inclusion odds. Certain documents rank 0 and impossible ones null."""
-    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "source", "size"), 12) + 0.5) / 2.0**52
+    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *_DRAWN_BY, "repeat"), 12) + 0.5) / 2.0**52
     chance = F.col("chance_per_word") * F.col("size")
     return F.when(chance >= 1, 0.0).when(chance > 0, (draw / (1 - draw)) / (chance / (1 - chance)))
 
@@ -74,20 +87,19 @@ def _same_source() -> list[tuple[Column, Column]]:
     return [(F.col("given.source"), F.col("found.source"))]
 
 
-def _plan(sizes: Snapshot, weigh: Weigher, total_share: float, max_copies: float, seed: int) -> Snapshot:
+def _plan(sizes: DataFrame, weigh: Weigher, budget: float, max_copies: float, seed: int) -> Snapshot:
     """One row per source with its target, its whole copies and the last rank that gets another."""
     size = F.col("size").cast("double")
     totals = snapshot(
-        sizes.rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum(size * size).alias("squares"))
+        sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum(size * size).alias("squares"))
     )
-    budget = total_share * (sizes.metrics["words"] or 0)
     quotas = snapshot(
         _targets(weigh(totals.rows), budget, max_copies)
         .withColumn("whole", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
         .withColumn("remainder", F.col("target") - F.col("whole") * F.col("source_size"))
         .withColumn("chance_per_word", F.try_divide("remainder", "squares"))
     )
-    ranked = join_beside(sizes.rows, lookup_side(quotas), _same_source(), ["remainder", "chance_per_word"])
+    ranked = join_beside(sizes, lookup_side(quotas), _same_source(), ["remainder", "chance_per_word"])
     steps = (
         ranked.withColumn("rank", _pareto_rank(seed))
         .where(F.col("rank").isNotNull())
@@ -116,18 +128,22 @@ def allocate_copies(
     proportion to size, so the longest documents are certain and the cut falls among shorter ones.
 
     A null source is a source of its own, and one without a positive weight gets nothing. Null and
-    empty texts have size 0 and get only the whole copies. The draw is a hash of the seed, id, source
-    and size, so reruns agree; rows equal in these, such as repeats, share their fate. Other columns
-    are kept unless they have the name of an added one. Texts are never shuffled while the sources
-    are few enough to broadcast.
+    empty texts have size 0 and get only the whole copies; very long ones are counted and taken whole. The
+    draw is a hash of the seed, id, source and size, so reruns agree. Rows equal in these, such as repeats,
+    are numbered and each drawn by itself. An empty table stays empty. Other columns are kept unless they
+    have the name of an added one. While the sources are few enough to broadcast, only repeats are shuffled.
     """
     if max_copies < 1 or max_copies != int(max_copies) or total_share < 0:
         raise ValueError("max_copies must be a positive whole number and total_share not negative.")
     sized = documents.withColumn("size", word_count() if size is None else F.coalesce(size.cast("long"), F.lit(0)))
-    sizes = snapshot(sized.select("doc_id", "source", "size"), words=F.sum("size"))
-    plan = _plan(sizes, weigh, total_share, max_copies, seed)
+    key = F.xxhash64(*_DRAWN_BY).alias("key")
+    sizes = snapshot(sized.select(*_DRAWN_BY, key), words=F.sum("size"))
+    repeated = snapshot(sizes.rows.groupBy("key").count().where("count > 1").drop("count"))
+    budget = total_share * (sizes.metrics["words"] or 0)
+    plan = _plan(_with_repeat_numbers(sizes.rows, repeated), weigh, budget, max_copies, seed)
     discard(sizes)
-    carried = sized.select("doc_id", "source", "size", F.struct("*").alias("row"))
+    boxed = sized.select(*_DRAWN_BY, key, F.struct("*").alias("row"))
+    carried = _with_repeat_numbers(boxed, repeated, F.xxhash64(F.col("row").cast("string")))
     planned = join_beside(
         carried, lookup_side(plan), _same_source(), ["source_size", "target", "whole", "chance_per_word", "cut"]
     )

@@ -75,6 +75,26 @@ def test_inclusion_follows_size(spark):
     assert shares == pytest.approx({size: 0.2 * 43 * size / 1_605 for size in (1, 2, 40)}, abs=0.004)
 
 
+def test_the_sample_is_that_of_a_plain_sort_by_pareto_rank(spark):
+    documents = spark.range(600).selectExpr("id AS doc_id", "'all' AS source", "1 + id * id % 97 AS size")
+    rows = rows_of(documents.selectExpr("doc_id", "size", "xxhash64(5, doc_id, source, size)"))
+    remainder, squares = 0.3 * sum(row[1] for row in rows), sum(row[1] ** 2 for row in rows)
+
+    def rank(row: tuple) -> float:
+        draw, chance = (row[2] % 2**64 // 2**12 + 0.5) / 2**52, remainder * row[1] / squares
+        return (draw / (1 - draw)) / (chance / (1 - chance))
+
+    in_order = sorted(rows, key=rank)
+    taken = min(range(600), key=lambda count: abs(sum(row[1] for row in in_order[:count]) - remainder))
+    mix = mixing.allocate_copies(documents, mixing.named_weights({"all": 1}), 1.3, size=F.col("size"), seed=5)
+    assert_rows(mix.select("doc_id", "copies"), [(row[0], 1 + (at < taken)) for at, row in enumerate(in_order)])
+
+
+def test_equal_rows_are_drawn_one_by_one(spark):
+    documents = table(spark, [(1, "a b c d", "web")] * 1_000, SOURCED).withColumn("extra", F.create_map("text", "text"))
+    assert mixing.mix_sources(documents, mixing.cyclic_weights([1]), 1.5).count() == 1_500
+
+
 def test_the_mix_repeats_rows_and_leaves_out_unweighted_sources(spark):
     rows = [(1, "a b", "kept"), (2, "c", None), (3, "d e f", "other")]
     documents = with_clashing_columns(table(spark, rows, SOURCED), "copies", "document")
