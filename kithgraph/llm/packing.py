@@ -34,7 +34,8 @@ from kithgraph.plans.skew import shuffle_partitions
 
 POOL_BYTES = 8 << 20
 PIECES_SCHEMA = (
-    "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, tier int, step_id long"
+    "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
+    "tier int, step_id long, copy_id long"
 )
 
 
@@ -101,7 +102,7 @@ def balance_steps(sequences: list[list[Piece]], workers: int) -> list[list[list[
 
 @dataclass(frozen=True)
 class _Packer:
-    """Packs the pools of one partition, whose number is the high half of its sequence and step ids."""
+    """Packs the pools of one partition, whose number is the high half of its sequence, step and copy ids."""
 
     tiers: tuple[int, ...]
     workers: int
@@ -111,7 +112,7 @@ class _Packer:
 
     def pack(self, batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
         encoder = None
-        sequence_id = step_id = TaskContext.get().partitionId() << 32
+        sequence_id = step_id = copy_id = TaskContext.get().partitionId() << 32
         for pool in blocks(batches, self.pool_bytes):
             encoder = encoder or BlockEncoder(definition)
             ids, offsets = encoder.encode(pool["text"].to_pylist(), self.end_id)
@@ -124,9 +125,12 @@ class _Packer:
                         filled += piece.length
                     sequence_id += 1
                 step_id += 1
-            yield self._pieces(pool["doc_id"].combine_chunks(), ids, offsets, np.array(placed))
+            yield self._pieces(pool["doc_id"].combine_chunks(), ids, offsets, np.array(placed), copy_id)
+            copy_id += len(pool)
 
-    def _pieces(self, doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, placed: np.ndarray) -> pa.RecordBatch:
+    def _pieces(
+        self, doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, placed: np.ndarray, first_copy: int
+    ) -> pa.RecordBatch:
         length, document, start, sequence_id, offset, tier, step_id = placed.T
         first, ids = offsets[document] + start, ids.astype("<i4", copy=False)
         columns = {
@@ -139,6 +143,7 @@ class _Packer:
             "offset": offset,
             "tier": tier.astype(np.int32),
             "step_id": step_id,
+            "copy_id": document + first_copy,
         }
         if self.with_ids:
             columns["ids"] = list_array(ids[ranges(first, length)], offsets_of(length))
@@ -158,11 +163,13 @@ def pack_documents(
     A row has ``doc_id``, the piece's ``start`` and ``length`` among the document's ``doc_tokens``,
     its ``ids`` (unless ``with_ids`` is off) and their ``ids_crc32`` as little-endian 32-bit integers,
     its ``sequence_id`` and ``offset`` there, the sequence's size as ``tier``, and the ``step_id`` that
-    up to ``workers`` sequences share. Ids of sequences and steps are unique but not consecutive.
+    up to ``workers`` sequences share. ``copy_id`` numbers the input rows, and so tells the copies of a
+    document apart. Ids of sequences, steps and copies are unique but not consecutive.
 
     Every row is packed, also one with a null id and each of several repeats, which go to different
-    pools where they can. A null or empty text is ``end_id`` alone. Other columns are ignored. Rows
-    are dealt and ordered by their content, so a retried task packs them in the same way.
+    pools where they can. A null or empty text is ``end_id`` alone, a very long one fills as many sequences
+    as it takes, and an empty table has no pieces. Other columns are ignored. Rows are dealt and ordered by
+    their content, so a retried task packs them in the same way.
     """
     if not tiers or min(tiers) < 1 or workers < 1:
         raise ValueError("Packing needs at least one positive tier and one worker.")

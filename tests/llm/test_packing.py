@@ -49,6 +49,29 @@ def test_long_rests_are_filled_from_shorter_tiers():
     assert sequences == [[(16, 0, 0)], [(11, 0, 16), (5, 1, 0)], [(4, 4, 0)], [(3, 2, 0), (1, 3, 0)]]
 
 
+def plain_packing(lengths: list[int], tiers: tuple[int, ...]) -> list[list[int]]:
+    """The lengths of the pieces in each sequence that fills a tier, by searching all rests for every gap."""
+    sequences = [[tiers[-1]] for length in lengths for _ in range(length // tiers[-1])]
+    rests = [length % tiers[-1] for length in lengths if length % tiers[-1]]
+    while rests and sum(rests) >= (gap := min(tier for tier in tiers if tier >= max(rests))):
+        sequences.append([])
+        while gap:
+            rests.remove(rest := max((rest for rest in rests if rest <= gap), default=min(rests)))
+            rests += [rest - gap] * (rest > gap)
+            sequences[-1].append(min(rest, gap))
+            gap -= min(rest, gap)
+    return sequences
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.integers(1, 40), max_size=30))
+def test_the_plan_is_that_of_a_plain_packer(lengths):
+    planned = [[piece.length for piece in sequence] for sequence in packing.plan_sequences(lengths, (4, 8, 16))]
+    expected = plain_packing(lengths, (4, 8, 16))
+    assert planned[: len(expected)] == expected and sum(map(sum, planned)) == sum(lengths)
+    assert all(sum(sequence) in (1, 2, 4, 8) for sequence in planned[len(expected) :])
+
+
 def test_steps_hold_sequences_of_one_size_and_similar_cost():
     whole, halves, short = [Piece(8, 0, 0)], [Piece(4, 1, 0), Piece(4, 2, 0)], [Piece(4, 3, 0)]
     assert packing.balance_steps([whole, halves, short, whole, halves], 2) == [[whole] * 2, [halves] * 2, [short]]
@@ -62,6 +85,9 @@ def assert_packed(pieces: list, rows: list[tuple]) -> None:
         covered.update((piece.doc_id, piece.start + place) for place in range(piece.length))
         sequences[piece.sequence_id].append(piece)
     assert covered == Counter((doc_id, place) for doc_id, _ in rows for place in range(len(ids[doc_id])))
+    assert len({(piece.copy_id, piece.start) for piece in pieces}) == len(pieces)
+    copies = {(piece.doc_id, piece.copy_id) for piece in pieces}
+    assert Counter(doc_id for doc_id, _ in copies) == Counter(doc_id for doc_id, _ in rows)
     for members in sequences.values():
         offsets, lengths = np.array(sorted((piece.offset, piece.length) for piece in members)).T
         assert (offsets == lengths.cumsum() - lengths).all() and lengths.sum() == members[0].tier
