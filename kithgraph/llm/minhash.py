@@ -300,7 +300,8 @@ def near_duplicates(
 
     A text of fewer words is one shingle. Null and blank texts have none and link with nothing. Rows
     are linked by their texts alone, so repeats get equal results and rows that only share an id do
-    not. A null id names a component only if it has no other. Other columns are ignored.
+    not. A null id names a component only if it has no other. Very long texts are shingled whole, an empty
+    table stays empty, and other columns are ignored.
     """
     return _classify(documents, threshold, width, index).drop(*ROW_KEY)
 

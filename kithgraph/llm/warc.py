@@ -13,7 +13,7 @@ import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
-from urllib.parse import quote
+from urllib.parse import quote, urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +24,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kithgraph.llm.frames import discard, each_slice, lookup_side, slice_count, snapshot, text_bytes
-from kithgraph.sources.files import publish_folder
+from kithgraph.sources.files import publish_folder, resolve
 
 RECORD_END = b"\r\n\r\n"
 GZIP_MAGIC = b"\x1f\x8b\x08"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisits/identical-payload-digest"
 RECORD_SCHEMA = "path string, offset long, headers map<string,string>, http_headers map<string,string>, payload binary"
+READABLE_SCHEMES = ("file", "hdfs", "viewfs", "s3", "s3a", "s3n", "gs", "abfs", "abfss")
 
 _RECORD_MAGIC = re.compile(rb"WARC/1\.[01]\r\n")
 _MEMBER_MAGIC = re.compile(re.escape(GZIP_MAGIC))
@@ -68,7 +69,8 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, da
 
     A null html is an empty payload, a null url is ``about:blank``, and line breaks in a url are
     percent-encoded. Repeated rows give equal records. A page with a null id has no ``Page-ID`` and is
-    never revisited. Other columns are ignored. The folder appears whole or not at all.
+    never revisited. A page of any length is one record, an empty table gives an archive without records,
+    and other columns are ignored. The folder appears whole or not at all.
     """
     payloads = pages.select("page_id", "url", text_bytes("html")).withColumn("digest", base32_sha1(F.col("html")))
     originals = snapshot(
@@ -244,8 +246,13 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = 8 << 20, st
     maps by lower-cased name, and its ``payload``: the block, less the HTTP header if it has one.
     Records quoted inside payloads are not returned. Where a file is damaged or cut off, reading
     fails, or with ``strict`` off ends at the last whole record. Empty files hold no records.
-    Executors open the files through PyArrow, which knows local, HDFS, S3, GCS and Azure paths.
+
+    Executors seek in the files through PyArrow, so the path must have one of ``READABLE_SCHEMES``. Others
+    are refused before any task starts; Azure's blobs can be read as ``abfss``, but not as ``wasbs``.
     """
+    scheme = urlsplit(path).scheme or resolve(spark, path)[0].getUri().getScheme()
+    if scheme not in READABLE_SCHEMES:
+        raise ValueError(f"Archives cannot be read from {scheme} paths, only from {', '.join(READABLE_SCHEMES)}.")
     listed = spark.read.format("binaryFile").load(path).where("length > 0").select(
         "path", F.col("length").alias("size")
     )

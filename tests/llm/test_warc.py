@@ -79,6 +79,11 @@ def test_a_cut_off_archive_is_refused_or_read_up_to_the_cut(spark, tmp_path):
     assert_rows(warc.read_archives(spark, str(tmp_path), strict=False).select("payload"), [(b"whole",)])
 
 
+def test_a_path_that_tasks_could_not_open_is_refused_at_once(spark):
+    with pytest.raises(ValueError, match="from wasbs paths"):
+        warc.read_archives(spark, "wasbs://crawl@example.invalid/archives")
+
+
 def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
     warc.write_archives(table(spark, [], PAGES), str(tmp_path / "archive"))
     assert warc.read_archives(spark, str(tmp_path / "archive")).count() == 0
