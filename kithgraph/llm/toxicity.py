@@ -37,9 +37,14 @@ TOXIC_SCORE = 0.3
 STEM_LENGTHS = (4, 5, 6, 7)
 FOLDS = 5
 
-# The prior's weight in documents, and the log-likelihood ratio at which a term is as likely real as chance.
-PRIOR_DOCUMENTS = 1.0
-SIGNIFICANCE = 8.0
+# A document votes for a stem once per different word that has it, up to this often. The prior has one vote.
+MOST_VOTES = 8
+PRIOR_VOTES = 1.0
+
+# Language and topic alone can make a term so many times likelier in toxic documents. Against that, a term
+# with this log-likelihood ratio is as likely toxic as not.
+INNOCENT_RATIO = 3.0
+SIGNIFICANCE = 6.0
 
 # An ordinary word's log-odds, if about a fifth of a toxic passage's words are not ordinary.
 GAP_SCORE = -0.25
@@ -122,25 +127,32 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     return sample.join(F.broadcast(listed), "key", "left_anti")
 
 
+def _votes(text: bytes) -> list[str]:
+    """A text's terms, each as often as it votes for it."""
+    terms = sorted(term for word in set(_WORD.findall(_lowered(text))) for term in terms_of(word))
+    return terms[:MOST_VOTES] + [term for earlier, term in zip(terms, terms[MOST_VOTES:]) if term != earlier]
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many documents of each cell, a fold and a label, each term occurs."""
+    """The votes for each term from the documents of each cell, which is a fold and a label."""
     for block in blocks(batches, BLOCK_BYTES):
         cells = [Counter() for _ in range(2 * FOLDS)]
         for cell, text in zip(block["cell"].to_pylist(), block["text"].to_pylist()):
-            cells[cell].update({term for word in set(_WORD.findall(_lowered(text))) for term in terms_of(word)})
+            cells[cell].update(_votes(text))
         for cell, counts in enumerate(cells):
             if counts:
                 yield pa.record_batch({"term": [*counts], "cell": [cell] * len(counts), "count": [*counts.values()]})
 
 
 def _log_odds(toxic: Column, clean: Column, toxic_share: float) -> Column:
-    """The posterior log-odds ratio of a term's counts, times the probability that they are not chance."""
-    shares = ((toxic, toxic_share), (clean, 1 - toxic_share))
-    for_toxic, for_clean = (F.log(count / share + PRIOR_DOCUMENTS) for count, share in shares)
+    """The posterior log-odds ratio of a term's votes, times the probability that they have no innocent cause."""
+    expected = INNOCENT_RATIO * toxic_share / (INNOCENT_RATIO * toxic_share + 1 - toxic_share)
     likelihood = total(
-        F.when(count > 0, count * F.log(count / (share * (toxic + clean)))).otherwise(0) for count, share in shares
+        F.when(votes > 0, votes * F.log(votes / (share * (toxic + clean)))).otherwise(0)
+        for votes, share in ((toxic, expected), (clean, 1 - expected))
     )
-    return (for_toxic - for_clean) / (1 + F.exp(SIGNIFICANCE - likelihood))
+    ratio = F.log((toxic / toxic_share + PRIOR_VOTES) / (clean / (1 - toxic_share) + PRIOR_VOTES))
+    return F.when(toxic > expected * (toxic + clean), ratio / (1 + F.exp(SIGNIFICANCE - likelihood))).otherwise(0)
 
 
 def _learn_lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:

@@ -82,8 +82,9 @@ def test_labels_on_empty_texts_give_their_base_rate(spark):
     assert_rows(toxicity.score_toxicity(documents, model).select("score"), [(0.1,)] * 10)
 
 
-def test_the_query_is_accurate_on_held_out_labels(spark):
-    labels = {row[0]: row[2] for row in read_rows(scale_dir("sf0.1"), "labels")}
-    scores = queries.toxicity_scores(spark, scale_dir("sf0.1")).where("held_out").collect()
+@pytest.mark.parametrize("scale, least", [("sf0.01", 0.75), ("sf0.1", 0.95)])
+def test_the_query_is_accurate_on_held_out_labels(spark, scale, least):
+    labels = {row[0]: row[2] for row in read_rows(scale_dir(scale), "labels")}
+    scores = queries.toxicity_scores(spark, scale_dir(scale)).where("held_out").collect()
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in scores if labels.get(row.doc_id) == label]) >= 0.95
+        assert np.mean([row.predicted == label for row in scores if labels.get(row.doc_id) == label]) >= least
