@@ -46,7 +46,7 @@ def _with_counts_before(entries: DataFrame, span: int) -> DataFrame:
     return based.withColumn("before", F.col("before") + F.col("base")).drop("block", "base")
 
 
-def rank_ids(rows: DataFrame, id_column: str, tie_break: str) -> Ranked:
+def rank_ids(rows: DataFrame, id_column: str, *tie_break: str) -> Ranked:
     """Add ``position``, which counts from 0 by ascending id within each value of the column ``group``.
 
     ``rows`` is read twice, and ``group`` must not be null. A bitmap cannot hold null or repeated ids,
@@ -74,5 +74,5 @@ def rank_ids(rows: DataFrame, id_column: str, tie_break: str) -> Ranked:
     ranked = worded.join(directory.where("surplus = 0"), _WORD).select(*rows.columns, position)
     if not words.metrics["surplus"]:
         return Ranked(ranked, False)
-    crowded = number_by_range(worded.join(directory.where("surplus > 0"), _WORD), _WORD, [own, tie_break], "place")
+    crowded = number_by_range(worded.join(directory.where("surplus > 0"), _WORD), _WORD, [own, *tie_break], "place")
     return Ranked(ranked.union(crowded.select(*rows.columns, F.expr("before + place - 1"))), True)

@@ -59,6 +59,11 @@ def row_key() -> list[Column]:
     return [F.xxhash64("doc_id").alias("id_hash"), F.xxhash64("text").alias("text_hash")]
 
 
+def with_serial(rows: DataFrame) -> DataFrame:
+    """Add ``serial``, by which a sort can spread even equal rows over tasks. It is stable only once written."""
+    return rows.withColumn("serial", F.monotonically_increasing_id())
+
+
 def text_bytes(name: str = "text") -> Column:
     """A text as UTF-8 bytes, with null as empty."""
     return F.coalesce(F.col(name), F.lit("")).cast("binary").alias(name)

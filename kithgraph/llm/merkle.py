@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.llm.bitmap_rank import rank_ids
-from kithgraph.llm.frames import discard, quoted, snapshot
+from kithgraph.llm.frames import discard, quoted, snapshot, with_serial
 from kithgraph.plans.ordering import number_by_range
 from kithgraph.plans.scratch import Snapshot
 
@@ -113,9 +113,9 @@ class Manifest:
     def __init__(self, leaves: DataFrame, fan_out: int = FAN_OUT):
         if fan_out < 2:
             raise ValueError("fan_out must be at least 2.")
-        digested = snapshot(leaves.select("group", "doc_id", "leaf"))
-        placed, self._has_ties = rank_ids(digested.rows, "doc_id", "leaf")
-        self.leaves = snapshot(placed).rows
+        digested = snapshot(with_serial(leaves.select("group", "doc_id", "leaf")))
+        placed, self._has_ties = rank_ids(digested.rows, "doc_id", "leaf", "serial")
+        self.leaves = snapshot(placed.drop("serial")).rows
         discard(digested)
         self._forest = _Forest(self.leaves.withColumnRenamed("leaf", "digest"), fan_out)
 

@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.llm.frames import discard, join_beside, lookup_side, snapshot
+from kithgraph.llm.frames import discard, join_beside, lookup_side, snapshot, with_serial
 from kithgraph.plans.ordering import number_by_range, running_by_range
 from kithgraph.plans.scratch import Snapshot
 
@@ -71,8 +71,7 @@ def _with_repeat_numbers(rows: DataFrame, repeated: Snapshot, *order: Column) ->
     if not repeated.metrics["count"]:
         return rows.withColumn("repeat", unnumbered)
     repeats, single = (rows.join(lookup_side(repeated), "key", how) for how in ("left_semi", "left_anti"))
-    told_apart = snapshot(repeats.withColumn("serial", F.monotonically_increasing_id())).rows
-    numbered = number_by_range(told_apart, ["key"], [*order, "serial"], "repeat")
+    numbered = number_by_range(snapshot(with_serial(repeats)).rows, ["key"], [*order, "serial"], "repeat")
     return single.withColumn("repeat", unnumbered).unionByName(numbered.drop("serial"))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.llm.centroids import subtree_sums
-from kithgraph.llm.frames import lookup_side, snapshot
+from kithgraph.llm.frames import lookup_side, snapshot, with_serial
 from kithgraph.llm.mixing import word_count
 from kithgraph.plans.ordering import number_within, running_within
 from kithgraph.plans.skew import HotKeys
@@ -39,7 +39,10 @@ def _numbered(turns: DataFrame, hot: HotKeys, *content: Column | str) -> DataFra
     ties = turns.groupBy("conv_id", "turn").count().where("count > 1").select("conv_id", F.lit(True).alias("tied"))
     marked = turns.join(lookup_side(snapshot(ties.distinct())), "conv_id", "left")
     rows = marked.select("conv_id", "turn", F.when(F.col("tied"), F.struct("role", "text")).alias("tie"), *content)
-    return number_within(rows, ["conv_id"], ["turn", "tie"], hot, "depth").drop("turn", "tie")
+    order = ["turn", "tie"]
+    if hot:
+        rows, order = snapshot(with_serial(rows)).rows, [*order, "serial"]
+    return number_within(rows, ["conv_id"], order, hot, "depth").drop(*order)
 
 
 def number_turns(conversations: DataFrame) -> DataFrame:

@@ -80,9 +80,11 @@ def test_a_cascade(sheet, body):
 COMPOUNDS = st.sampled_from(["*", "div", "span", ".a", ".b", "div.a", ".a.b"])
 SELECTORS = st.lists(st.tuples(st.sampled_from(" >+~"), COMPOUNDS), min_size=1, max_size=3)
 RULES = st.lists(st.tuples(SELECTORS, st.sampled_from(["none", "block"]), st.booleans()), max_size=6)
+ELEMENTS, CLASSES = st.sampled_from(["div", "span"]), st.sampled_from([set(), {"a"}, {"b"}, {"a", "b"}])
 FORESTS = st.recursive(
     st.just([]),
-    lambda below: st.lists(st.tuples(st.sampled_from(["div", "span"]), st.sets(st.sampled_from("ab")), below)),
+    lambda below: st.lists(st.tuples(ELEMENTS, CLASSES, below), min_size=1, max_size=4),
+    max_leaves=12,
 )
 
 
