@@ -7,6 +7,7 @@ import pytest
 from kithgraph import Graph, cli
 from kithgraph.jobs import purge, recrawl, shards
 from kithgraph.operators import sharding
+from kithgraph.plans.parallel import side_by_side
 from kithgraph.plans.skew import KeySet
 from kithgraph.queries import inputs, maintenance
 from kithgraph.sources import files
@@ -132,11 +133,15 @@ def test_shards_are_even_and_cut_fewer_edges_than_placing_users_in_turn(spark):
 def test_stored_shards_hold_each_edge_once_and_reruns_agree(spark, tmp_path, odd_dir):
     edges, output = brute_force.edges_in(odd_dir), tmp_path / "shards"
     lines = write_lines(tmp_path / "graph", *(f"{one}\t{other}" for one, other in edges))
-    assert cli.main(["shard", lines, str(output), "--shards", "4"]) == 0
+    status, again = side_by_side(
+        spark,
+        lambda: cli.main(["shard", lines, str(output), "--shards", "4"]),
+        lambda: sharding.shard_graph(Graph(inputs.follows(spark, odd_dir).repartition(3)), 4),
+    )
     stored = shards.ShardedGraph(spark, str(output))
     shard_of = dict(rows_of(stored.users()))
     assert_rows(stored.edges(), [(one, other, shard_of[other], shard_of[one]) for one, other in edges])
     assert len(list(output.glob("edges/shard=*"))) == 4
     assert max(Counter(shard_of.values()).values()) <= -(-105 * len(shard_of) // 400)
-    assert_rows(sharding.shard_graph(Graph(inputs.follows(spark, odd_dir).repartition(3)), 4), shard_of.items())
-    assert cli.main(["shard", lines, str(output)]) == cli.REFUSED
+    assert_rows(again, shard_of.items())
+    assert status == 0 and cli.main(["shard", lines, str(output)]) == cli.REFUSED
