@@ -99,15 +99,20 @@ def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document repeated 400-byte strings cover, and a digest of what they leave."""
-    marked = repeats.mark_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + (span["end"] - span["start"]))
-    return marked.select(
+    """How much of each document repeated 400-byte strings cover, and a digest of what they leave.
+
+    Fifty words are often fewer bytes, so the same search also finds the repeated passages of 256.
+    ``n_passage_bytes`` is how much those cover, and ``text`` the document without them.
+    """
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeats.mark_repeats_at(documents, {"spans": 400, "passages": repeats.PASSAGE_BYTES}).select(
         "doc_id",
         F.length(text_bytes()).cast("long").alias("n_bytes"),
-        removed.alias("n_removed"),
+        repeats.covered_bytes().alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2(repeats.kept_bytes(), 256).alias("kept_sha256"),
+        repeats.covered_bytes("passages").alias("n_passage_bytes"),
+        repeats.kept_text("passages").alias("text"),
     )
 
 
