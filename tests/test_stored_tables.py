@@ -103,17 +103,17 @@ def test_a_small_batch_neither_scans_nor_shuffles_the_base(spark, tmp_path, monk
 def test_a_batch_with_more_keys_than_buckets_reads_a_small_share_of_the_base(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "BUCKET_BYTES", 4 << 20)
     monkeypatch.setattr(tables, "SLOT_BYTES", 64 << 10)
-    static = spark.newSession()
-    static.conf.set("spark.sql.adaptive.enabled", "false")
-    table = tables.KeyedTable(static, str(tmp_path), "id long, noise long", ["id"], lambda rows: rows)
-    table.merge(static.range(1_000_000).withColumn("noise", F.xxhash64("id")), "start")
+    session = spark.newSession()
+    table = tables.KeyedTable(session, str(tmp_path), "id long, noise long", ["id"], lambda rows: rows)
+    table.merge(session.range(1_000_000).withColumn("noise", F.xxhash64("id")), "start")
     table.compact_if_due()
-    found = table.lookup(static.range(12))
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    found = table.lookup(session.range(12))
     assert sorted(row.id for row in found.collect()) == list(range(12)) and len(list(tmp_path.rglob("bucket=*"))) == 3
     leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
     scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan")]
     assert 12 < sum(scan.metrics().apply("numOutputRows").value() for scan in scans) < 100_000
-    assert table.lookup(static.range(5_000)).count() == 5_000
+    assert table.lookup(session.range(5_000)).count() == 5_000
 
 
 def test_a_writer_expires_its_own_old_versions_and_no_others(spark, tmp_path):
