@@ -6,7 +6,7 @@ import re
 import textwrap
 from collections import defaultdict, deque
 from collections.abc import Iterator
-from itertools import zip_longest
+from itertools import chain, zip_longest
 from typing import NamedTuple
 
 GUTTER = 2
@@ -139,15 +139,34 @@ def _wrapped(cell: _Placed, width: int) -> _Placed:
 def _column_starts(rows: list[list[_Placed]], width: int) -> dict[int, int]:
     """The least offset of each column at which every cell to its left fits."""
     ending, starts, offset = defaultdict(list), {}, 0
-    for cell in (cell for row in rows for cell in row):
-        ending[cell.end].append(cell)
+    last = max((row[-1].first for row in rows if row), default=0)
+    for cell in chain.from_iterable(rows):
         ending.setdefault(cell.first, [])
+        if cell.end <= last:
+            ending[cell.end].append(cell)
     for column, cells in sorted(ending.items()):
         needs = (starts[cell.first] + min(max(map(len, cell.lines), default=0), width) + GUTTER for cell in cells)
         starts[column] = offset = max(offset, max(needs, default=0))
     return starts
 
 
+def _row_lines(row: list[_Placed], starts: dict[int, int]) -> list[str]:
+    if len(row) == 1 and not starts[row[0].first]:
+        return row[0].lines
+    lines: list[list[str]] = []
+    for texts in zip_longest(*(cell.lines for cell in row)):
+        lines.append([])
+        filled = 0
+        for cell, text in zip(row, texts):
+            if text and filled and filled + GUTTER > starts[cell.first]:
+                lines.append([])
+                filled = 0
+            if text:
+                lines[-1] += " " * (starts[cell.first] - filled), text
+                filled = starts[cell.first] + len(text)
+    return ["".join(parts) for parts in lines]
+
+
 def table_lines(sections: list[list[list[Cell]]], width: int) -> list[str]:
     """The lines of a table, in which every cell starts at the offset of its column.
 
@@ -156,16 +175,5 @@ def table_lines(sections: list[list[list[Cell]]], width: int) -> list[str]:
     """
     placed = (row for section in sections for row in _placed_rows(section))
     rows = [[*(_wrapped(cell, width) for cell in row[:-1]), *row[-1:]] for row in placed]
-    starts, output = _column_starts(rows, width), []
-    for row in rows:
-        for texts in zip_longest(*(cell.lines for cell in row)):
-            output.append([])
-            filled = 0
-            for cell, text in zip(row, texts):
-                if text and filled and filled + GUTTER > starts[cell.first]:
-                    output.append([])
-                    filled = 0
-                if text:
-                    output[-1] += " " * (starts[cell.first] - filled), text
-                    filled = starts[cell.first] + len(text)
-    return ["".join(parts) for parts in output]
+    starts = _column_starts(rows, width)
+    return list(chain.from_iterable(_row_lines(row, starts) for row in rows))

@@ -141,8 +141,9 @@ class _Builder:
 
     def start(self, tag: str, attributes: dict[str, str], self_closing: bool = False) -> Element | None:
         if tag in ("html", "body"):
-            implied = self.root if tag == "html" else self._body
-            implied.attributes, self._in_head = attributes | implied.attributes, self._in_head and tag == "html"
+            self._in_head &= tag == "html"
+            for name, value in attributes.items():
+                (self.root if tag == "html" else self._body).attributes.setdefault(name, value)
         if tag in ("html", "head", "body") or (tag in TABLE_PARTS and "table" not in self._depths):
             return None
         while tag in _IMPLIED_ENDS and self._close(*_IMPLIED_ENDS[tag]):
