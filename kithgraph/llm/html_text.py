@@ -25,6 +25,10 @@ SPACED = HEADINGS | frozenset("blockquote dl figure hr listing menu ol p pre tab
 INDENTED = frozenset(("blockquote", "dd"))
 BOXED = frozenset(("button", "li", "option", "text", "textarea"))
 
+_TURNS = {"thead": 1, "tbody": 2, "tfoot": 3}
+
+_Shown = tuple[Element, Style]
+
 # A piece of rendering yields those that must be done before it goes on, so nesting needs no recursion.
 _Work = Iterator["_Work"]
 
@@ -62,7 +66,7 @@ class _Renderer:
             elif child.tag not in UNSEEN and (own := self._cascade.style(child, style))["display"] != "none":
                 yield child, own
 
-    def _shown_elements(self, element: Element, style: Style) -> list[tuple[Element, Style]]:
+    def _shown_elements(self, element: Element, style: Style) -> list[_Shown]:
         return [(child, own) for child, own in self._shown(element, style) if isinstance(child, Element)]
 
     def _counting(self, element: Element, style: Style) -> tuple[int, int]:
@@ -105,25 +109,33 @@ class _Renderer:
         yield self.content(element, style, out)
         out.outdent()
 
-    def _rows(self, section: Element, style: Style, rows: list[list[Cell]]) -> _Work:
-        for row, row_style in self._shown_elements(section, style):
-            rows.append([])
-            for cell, own in self._shown_elements(row, row_style):
-                yield self.content(cell, own, lines := Lines(self._width))
-                across, down = _number(cell, "colspan", 1), _number(cell, "rowspan", 1)
-                rows[-1].append(Cell(lines.finish(), max(across, 1), 1 if down < 0 else down))
-
     def _table(self, table: Element, style: Style, out: Lines) -> _Work:
         """Captions come first, then the head, the bodies and the foot, wherever they stand in the source."""
-        captions, sections = Lines(self._width), {"thead": [], "tbody": [], "tfoot": []}
-        for part, own in self._shown_elements(table, style):
-            if part.tag in sections:
-                sections[part.tag].append([])
-                yield self._rows(part, own, sections[part.tag][-1])
+        sections = []
+        for part, own in sorted(self._shown_elements(table, style), key=lambda shown: _TURNS.get(shown[0].tag, 0)):
+            if part.tag in _TURNS:
+                sections.append([self._shown_elements(*row) for row in self._shown_elements(part, own)])
             else:
-                yield self.content(part, own, captions)
-                captions.require_breaks(1)
-        out.place(captions.finish() + table_lines([rows for kind in sections.values() for rows in kind], self._width))
+                yield self._stacked([(part, own)], out)
+        rows = [row for section in sections for row in section if row]
+        if all(len(row) == 1 and "rowspan" not in row[0][0].attributes for row in rows):
+            yield self._stacked([cell for (cell,) in rows], out)
+        else:
+            yield self._aligned(sections, out)
+
+    def _stacked(self, boxes: list[_Shown], out: Lines) -> _Work:
+        """A single column needs no aligning, so tables that only wrap each other are never copied."""
+        for element, style in boxes:
+            yield self._indented("", element, style, out)
+            out.require_breaks(1)
+
+    def _aligned(self, sections: list[list[list[_Shown]]], out: Lines) -> _Work:
+        cells = {}
+        for cell, style in (shown for section in sections for row in section for shown in row):
+            yield self.content(cell, style, lines := Lines(self._width))
+            across, down = _number(cell, "colspan", 1), _number(cell, "rowspan", 1)
+            cells[cell] = Cell(lines.finish(), max(across, 1), 1 if down < 0 else down)
+        out.place(table_lines([[[cells[cell] for cell, _ in row] for row in rows] for rows in sections], self._width))
 
 
 def render(html: str, width: int = WIDTH) -> tuple[str | None, str]:

@@ -159,7 +159,7 @@ def test_no_nesting_of_tags_loses_or_repeats_text(tags):
 
 @pytest.mark.parametrize("opening", ["<div>", "<b>", "<ul><li>", "<table><tr><td>", "<blockquote>"])
 def test_very_deep_pages_keep_their_text(opening):
-    assert html_text.render(f"{opening}w " * 1_000)[1].count("w") == 1_000
+    assert html_text.render(f"{opening}w " * 10_000)[1].count("w") == 10_000
 
 
 def test_odd_rows(spark):
