@@ -50,7 +50,9 @@ def sums_below(parents: np.ndarray, loads: np.ndarray, values: np.ndarray) -> np
 
 def _cut_at_centroids(nodes: DataFrame, routes: DataFrame) -> Snapshot:
     """Add ``on_path``, the ``centroid``, and ``part``: the new top of each node that is cut off with it."""
-    marked = nodes.withColumn("on_path", 2 * F.col("load") > F.col("whole_load")).drop("whole_load")
+    # Written first, since Spark would not split a huge component in a join that feeds an aggregate on it.
+    stored = snapshot(nodes.withColumn("on_path", 2 * F.col("load") > F.col("whole_load")).drop("whole_load"))
+    marked = stored.rows
     deepest = F.max(F.struct("depth", "node", "load")).alias("centroid")
     centroids = snapshot(
         marked.where("on_path").groupBy("component").agg(deepest).withColumn("step", F.col("centroid.depth") + 1)
@@ -60,7 +62,7 @@ def _cut_at_centroids(nodes: DataFrame, routes: DataFrame) -> Snapshot:
     placed = marked.join(lookup_side(centroids), "component").join(branches, ["route", "step"], "left")
     part = "CASE WHEN node = centroid.node THEN node WHEN depth >= step AND fork = centroid.node THEN branch END"
     cut = snapshot(placed.select(*marked.columns, "centroid", F.expr(part).alias("part")))
-    discard(centroids)
+    discard(stored, centroids)
     return cut
 
 
