@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.operators.changes import edge_changes, follow_history
-from kithgraph.operators.graph import PAIR, Graph, edge_ends
+from kithgraph.operators.graph import PAIR, degrees_of, edge_ends
 from kithgraph.plans.literals import as_rows
 from kithgraph.plans.ordering import running_within
 from kithgraph.plans.scratch import materialize
@@ -33,12 +33,13 @@ def _lasting(spells: DataFrame) -> DataFrame:
 
 def _path_spells(spells: DataFrame, pairs: DataFrame) -> DataFrame:
     """For some pairs, a spell for each time in which the follower follows a user who follows the followee."""
-    ever = Graph(spells)
-    sized = ever.attach(pairs, "follower", ever.degrees.drop("followers"))
-    sized = ever.attach(sized, "followee", ever.degrees.drop("followees"))
+    legs, degrees = edge_ends(spells, *_SPAN), materialize(degrees_of(spells))
+    hot = HotKeys.find(legs, "user_id")
+    sized = hot.join(pairs, degrees.selectExpr("user_id AS follower", "followees"), "follower")
+    sized = hot.join(sized, degrees.selectExpr("user_id AS followee", "followers"), "followee")
     starts = sized.selectExpr(*PAIR, "followees <= followers AS outgoing")
     starts = starts.withColumn("user_id", F.expr("if(outgoing, follower, followee)"))
-    first_legs = ever.attach(edge_ends(spells, *_SPAN), "user_id", starts, also=["outgoing"]).selectExpr(
+    first_legs = hot.join(legs, starts, ["user_id", "outgoing"]).selectExpr(
         *PAIR, *_SPAN, "if(outgoing, other, follower) AS tail", "if(outgoing, followee, other) AS head"
     )
     paths = first_legs.join(spells.toDF("tail", "head", "since", "until"), ["tail", "head"])
