@@ -3,106 +3,59 @@
 A document's strength is a weighted sum of features of its whole text. One document is preferred to
 another with probability ``sigmoid(difference of strengths)``, so the weights minimise the logistic
 loss on differences of features. Strengths only rank; a quantile of them over the corpus decides.
+
+The features are the text's shape, and how rare its hashed words and trigrams are among winners and
+among losers. Besides the given pairs, winners are preferred to enciphered copies of each other, which
+have a good shape and are gibberish, so that the latter loses even if no label shows any.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from operator import eq
+from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.llm.frames import text_bytes
+from kithgraph.llm.arrays import blocks, offsets_of
+from kithgraph.llm.frames import discard, snapshot, text_bytes
+from kithgraph.llm.supervision import clean_labels, first_by_hash, fit_logistic
+from kithgraph.llm.text_features import BUCKETS, enciphered, gram_buckets, shape_features, shrunk_mean
 
 PASS_SCORE = 0.7
-MAX_STRENGTH = 64
 BINS_PER_UNIT = 64
+BLOCK_BYTES = 4 << 20
 
-# The kinds of bytes whose neighbouring pairs are counted. Other symbols are one more; non-ASCII counts as the first.
-_KINDS = (b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" \t", b"\r\n", b".,;:'\"()-?")
-_KIND_OF = bytes(
-    0 if byte > 0x7F else next((kind for kind, members in enumerate(_KINDS) if byte in members), len(_KINDS))
-    for byte in range(256)
-)
-_KIND_COUNT = len(_KINDS) + 1
-
-
-def text_features(text: bytes) -> np.ndarray:
-    """The shares of pairs of byte kinds, and of repeated words and lines, as square roots.
-
-    Shares are shrunk towards 0 in very short texts, which hold too little evidence of anything.
-    """
-    kinds = np.frombuffer(text.translate(_KIND_OF), np.uint8)
-    pairs = np.bincount(kinds[:-1] * _KIND_COUNT + kinds[1:], minlength=_KIND_COUNT**2)
-    words, lines = text.split(), text.splitlines()
-    counts = Counter(words)
-    repeats = (max(counts.values(), default=1) - 1, len(words) - len(counts), sum(map(eq, words, words[1:])))
-    line_bytes = sum(map(len, lines)) - sum(map(len, set(lines)))
-    shares = np.concatenate(
-        (pairs / (len(text) + 32), np.array(repeats) / (len(words) + 4), [line_bytes / (len(text) + 32)])
-    )
-    return np.append(np.sqrt(shares), math.log1p(len(words)) / 16)
-
-
-def fit_bradley_terry(differences: np.ndarray, ridge: float) -> np.ndarray:
-    """The weights that best explain rows of ``winner - loser`` features, by damped Newton steps."""
-    count, width = differences.shape
-    weights = np.zeros(width)
-
-    def loss(candidate: np.ndarray) -> float:
-        return np.logaddexp(0, -differences @ candidate).sum() / count + ridge / 2 * candidate @ candidate
-
-    while count:
-        upset = np.exp(-np.logaddexp(0, differences @ weights))
-        gradient = ridge * weights - differences.T @ upset / count
-        curvature = (differences.T * (upset * (1 - upset))) @ differences / count + ridge * np.eye(width)
-        step = np.linalg.solve(curvature, gradient)
-        if gradient @ step < 1e-12:
-            break
-        while loss(weights - step) > loss(weights):
-            step /= 2
-        weights -= step
-    return weights
+_ROLES = ("wins", "loses")
+_SHAPE_WIDTH = len(shape_features(b""))
+_RARITY_WIDTH = 3
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Feature weights, and the ``cut``: the strength from which a document passes."""
+    """Weights for a text's shape and for each bucket of n-grams, and the strength from which a document passes."""
 
-    weights: tuple[float, ...]
+    shape_weights: np.ndarray
+    gram_weights: np.ndarray
     cut: float = 0.0
 
-    def strength(self) -> Column:
-        """The Bradley-Terry strength of the column ``text``."""
-        weights = np.array(self.weights)
-
-        @F.pandas_udf("double")
-        def strength(texts: pd.Series) -> pd.Series:
-            return pd.Series([text_features(text) @ weights for text in texts], dtype=float)
-
-        return F.greatest(
-            F.least(strength.asNondeterministic()(text_bytes()), F.lit(MAX_STRENGTH)), F.lit(-MAX_STRENGTH)
-        )
-
-    def score(self) -> Column:
-        """From 0 to 1: the strength on a logistic scale on which the cut lies at ``PASS_SCORE``."""
-        return 1 / (1 + F.exp(self.cut - self.strength()) * ((1 - PASS_SCORE) / PASS_SCORE))
-
-
-def _first_by_hash(rows: DataFrame, count: int) -> DataFrame:
-    return rows.distinct().orderBy(F.xxhash64(*rows.columns), *rows.columns).limit(count)
+    def strength_of(self, text: bytes) -> float:
+        """The Bradley-Terry strength of one text."""
+        grams = (shrunk_mean(self.gram_weights[buckets]) for buckets in gram_buckets(text))
+        return shape_features(text) @ self.shape_weights + sum(grams)
 
+    def strength(self) -> Column:
+        """The strength of the column ``text``. It is computed once per row, even under a filter."""
+        strength = F.pandas_udf(lambda texts: texts.map(self.strength_of), "double")
+        return strength.asNondeterministic()(text_bytes())
 
-def _clean_labels(labels: DataFrame) -> DataFrame:
-    """One label of 0 or 1 per id; ids with conflicting labels have none."""
-    known = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1)).groupBy("doc_id")
-    extremes = known.agg(F.min("quality").alias("quality"), F.max("quality").alias("best"))
-    return extremes.where("quality = best").drop("best")
+    def score(self, strength: Column) -> Column:
+        """From 0 to 1: a strength on a logistic scale on which the cut lies at ``PASS_SCORE``."""
+        return 1 / (1 + F.exp(self.cut - strength) * ((1 - PASS_SCORE) / PASS_SCORE))
 
 
 def preferences_from_labels(labels: DataFrame, per_class: int = 5_000, opponents: int = 4) -> DataFrame:
@@ -110,9 +63,9 @@ def preferences_from_labels(labels: DataFrame, per_class: int = 5_000, opponents
 
     At most ``per_class`` ids of each label are sampled by hash, and each meets ``opponents`` others.
     """
-    clean = _clean_labels(labels)
+    clean = clean_labels(labels, "quality")
     good, bad = (
-        [row[0] for row in _first_by_hash(clean.where(F.col("quality") == label).select("doc_id"), per_class).collect()]
+        [row[0] for row in first_by_hash(clean.where(F.col("label") == label).select("doc_id"), per_class).collect()]
         for label in (1, 0)
     )
     rounds = range(max(len(good), len(bad)) if good and bad else 0)
@@ -127,6 +80,35 @@ def preferences_from_labels(labels: DataFrame, per_class: int = 5_000, opponents
     )
 
 
+def _bucket_counts(sample: DataFrame) -> np.ndarray:
+    """Per bucket, how many winners and how many losers have an n-gram in it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((len(_ROLES), BUCKETS), np.int64)
+        for block in blocks(batches, BLOCK_BYTES):
+            for text, *roles in zip(*block.to_pydict().values()):
+                counts[np.ix_(roles, np.concatenate(gram_buckets(text)))] += 1
+        used = np.flatnonzero(counts.any(axis=0))
+        yield pa.record_batch([used, *counts[:, used]], ["bucket", *_ROLES])
+
+    partial_counts = sample.select("text", *_ROLES).mapInArrow(count, "bucket long, wins long, loses long")
+    used, *totals = (column.to_numpy() for column in partial_counts.groupBy("bucket").sum(*_ROLES).toArrow())
+    counts = np.zeros((BUCKETS, len(_ROLES)), np.int32)
+    counts[used] = np.column_stack(totals)
+    return counts
+
+
+def _rarities(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """For rows of counts among winners and losers: the surprise in either, and whether no winner has it."""
+    return np.column_stack((np.log((totals + 1) / (counts + 0.5)) / 4, counts[:, 0] == 0))
+
+
+def _training_features(text: bytes, roles: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """A text's own n-grams are taken out of the counts, so that it looks as a text outside the sample would."""
+    grams = (shrunk_mean(_rarities(counts[buckets] - roles, totals - roles)) for buckets in gram_buckets(text))
+    return np.concatenate((shape_features(text), *grams))
+
+
 def fit_ranking(
     documents: DataFrame, preferences: DataFrame, max_pairs: int = 20_000, ridge: float = 1e-5
 ) -> QualityModel:
@@ -135,25 +117,56 @@ def fit_ranking(
     Pairs with an unknown or null id are ignored, and without any pair all weights are 0. Of rows
     that share an id, one stands for all. Only the features of the sampled documents are collected.
     """
-    pairs = _first_by_hash(preferences.select("winner_id", "loser_id").dropna(), max_pairs)
-    ids = pairs.select(F.explode(F.array("winner_id", "loser_id")).alias("doc_id")).distinct()
-    features = F.pandas_udf(lambda texts: texts.map(text_features), "array<double>")
-    sampled = documents.select("doc_id", text_bytes()).join(F.broadcast(ids), "doc_id", "left_semi")
-    described = sampled.select("doc_id", features("text").alias("features")).groupBy("doc_id").agg(F.max("features"))
-    known = {doc_id: np.array(values) for doc_id, values in described.collect()}
-    differences = [
-        known[winner] - known[loser] for winner, loser in pairs.collect() if winner in known and loser in known
-    ]
-    weights = fit_bradley_terry(np.reshape(differences, (-1, len(text_features(b"")))), ridge)
-    return QualityModel(tuple(weights.tolist()))
-
-
-def _best_share(counts: np.ndarray, good: np.ndarray, bad: np.ndarray) -> float:
-    """The share of the corpus below the cut that misjudges the fewest labelled documents."""
-    errors = np.concatenate(([0], np.cumsum(good - bad)))
-    best = np.flatnonzero(errors == errors.min())
-    below = np.concatenate(([0], np.cumsum(counts)))
-    return below[best[len(best) // 2]] / below[-1] if good.any() and bad.any() else 0.0
+    pairs = snapshot(first_by_hash(preferences.select("winner_id", "loser_id").dropna(), max_pairs))
+    sides = pairs.rows.select(F.posexplode(F.array("winner_id", "loser_id")).alias("side", "doc_id"))
+    roles = sides.groupBy("doc_id").agg(*(F.bool_or(F.col("side") == at).alias(name) for at, name in enumerate(_ROLES)))
+    sampled = documents.select("doc_id", text_bytes()).join(F.broadcast(roles), "doc_id").groupBy("doc_id", *_ROLES)
+    sample = snapshot(sampled.agg(F.max("text").alias("text")), **{name: F.count_if(name) for name in _ROLES})
+    counts, totals = _bucket_counts(sample.rows), np.array([sample.metrics[name] for name in _ROLES])
+    features = partial(_training_features, counts=counts, totals=totals)
+
+    @F.pandas_udf("own array<double>, decoy array<double>")
+    def described(texts: pd.Series, wins: pd.Series, loses: pd.Series) -> pd.DataFrame:
+        gibberish = (features(enciphered(text), np.zeros(2)) if winner else None for text, winner in zip(texts, wins))
+        return pd.DataFrame(zip(map(features, texts, np.column_stack((wins, loses))), gibberish))
+
+    rows = sample.rows.select("doc_id", described("text", *_ROLES).alias("both")).select("doc_id", "both.*").toArrow()
+    own, decoys = (dict(zip(rows["doc_id"].to_pylist(), rows[name].to_numpy())) for name in ("own", "decoy"))
+    known = sorted(pair for pair in pairs.rows.collect() if pair.winner_id in own and pair.loser_id in own)
+    discard(pairs, sample)
+    winners = sorted({winner for winner, _ in known})
+    differences = [own[winner] - own[loser] for winner, loser in known]
+    differences += [own[winner] - decoys[winners[place - 1]] for place, winner in enumerate(winners)]
+    weights = fit_logistic(np.reshape(differences, (-1, _SHAPE_WIDTH + 2 * _RARITY_WIDTH)), ridge)
+    per_kind = _rarities(counts, totals).reshape(2, -1, _RARITY_WIDTH) @ weights[_SHAPE_WIDTH:].reshape(2, -1, 1)
+    return QualityModel(weights[:_SHAPE_WIDTH], per_kind.ravel().astype(np.float32))
+
+
+def _best_share(bins: np.ndarray, counts: np.ndarray, good: np.ndarray, bad: np.ndarray) -> float:
+    """The share of the corpus below the widest of the gaps that misjudge the fewest labelled documents."""
+    if not good.any() or not bad.any():
+        return 0.0
+    errors, gaps = offsets_of(good - bad), np.diff(bins, prepend=bins[0], append=bins[-1])
+    return counts[: np.lexsort((-gaps, errors))[0]].sum() / counts.sum()
+
+
+def _quantile(rated: DataFrame, drop_share: float | None, labels: DataFrame | None) -> float:
+    """The cut for rows of ``(doc_id, strength)``, halfway between the bins on either side of it."""
+    if (drop_share is None) == (labels is None):
+        raise ValueError("Give either drop_share or labels.")
+    binned = rated.select("doc_id", F.floor(F.col("strength") * BINS_PER_UNIT).alias("bin"))
+    if labels is None:
+        labelled = binned.withColumn("label", F.lit(None))
+    else:
+        labelled = binned.join(clean_labels(labels, "quality"), "doc_id", "left")
+    histogram = labelled.groupBy("bin").agg(F.count("*"), *(F.count_if(F.col("label") == label) for label in (1, 0)))
+    bins, *tallies = (column.to_numpy() for column in histogram.toArrow().sort_by("bin"))
+    if not len(bins):
+        return -np.inf
+    share = _best_share(bins, *tallies) if drop_share is None else drop_share
+    dropped = np.searchsorted(np.cumsum(tallies[0]), share * tallies[0].sum() + 1e-6)
+    padded = [bins[0] - 1, *bins, bins[-1] + 1]
+    return float(padded[dropped] + 1 + padded[dropped + 1] - 1e-6) / (2 * BINS_PER_UNIT)
 
 
 def cut_at_quantile(
@@ -162,25 +175,20 @@ def cut_at_quantile(
     """The model with its cut at the quantile of all documents' strengths that drops ``drop_share``.
 
     Instead of a share, ``labels`` can be given; the share is then the one that agrees best with them.
-    Strengths are counted in bins of ``1 / BINS_PER_UNIT``, at most 8,193 of them. Ties stay together
-    and pass, so never more than the share is dropped.
+    Strengths of any size are counted in bins of ``1 / BINS_PER_UNIT``; as features are bounded, so is the
+    number of bins in use. Ties stay together and pass, so never more than the share is dropped.
     """
-    if (drop_share is None) == (labels is None):
-        raise ValueError("Give either drop_share or labels.")
-    binned = documents.select("doc_id", F.floor((model.strength() + MAX_STRENGTH) * BINS_PER_UNIT).alias("bin"))
-    if labels is None:
-        labelled = binned.withColumn("quality", F.lit(None))
-    else:
-        labelled = binned.join(_clean_labels(labels), "doc_id", "left")
-    per_label = (F.count_if(F.col("quality") == label) for label in (1, 0))
-    histogram = np.zeros((2 * MAX_STRENGTH * BINS_PER_UNIT + 1, 3), np.int64)
-    for place, *tallies in labelled.groupBy("bin").agg(F.count("*"), *per_label).collect():
-        histogram[place] = tallies
-    below = np.concatenate(([0], np.cumsum(histogram[:, 0])))
-    share = _best_share(*histogram.T) if drop_share is None else drop_share
-    dropped = below[below <= share * below[-1] + 1e-6].max()
-    gap = np.flatnonzero(below == dropped)
-    return replace(model, cut=float((gap[0] + gap[-1]) / 2 - 1e-6) / BINS_PER_UNIT - MAX_STRENGTH)
+    rated = documents.select("doc_id", model.strength().alias("strength"))
+    return replace(model, cut=_quantile(rated, drop_share, labels))
+
+
+def _fit_and_rate(
+    documents: DataFrame, labels: DataFrame, per_class: int, *carried: Column
+) -> tuple[QualityModel, DataFrame]:
+    present = labels.select("doc_id", "quality").join(documents.select("doc_id"), "doc_id", "left_semi")
+    ranking = fit_ranking(documents, preferences_from_labels(snapshot(present).rows, per_class), 4 * per_class)
+    rated = snapshot(documents.select("doc_id", ranking.strength().alias("strength"), *carried)).rows
+    return replace(ranking, cut=_quantile(rated, None, labels)), rated
 
 
 def fit_classifier(documents: DataFrame, labels: DataFrame, per_class: int = 5_000) -> QualityModel:
@@ -188,23 +196,37 @@ def fit_classifier(documents: DataFrame, labels: DataFrame, per_class: int = 5_0
 
     The weights are fitted on at most ``per_class`` documents of each label; the cut is taken over all
     documents and labels. Null, conflicting and unmatched labels are ignored. Without both labels
-    there is nothing to learn, and every document gets the same score.
+    there is nothing to learn, and every document passes with the same score.
     """
-    present = labels.select("doc_id", "quality").join(documents.select("doc_id"), "doc_id", "left_semi")
-    ranking = fit_ranking(documents, preferences_from_labels(present, per_class), max_pairs=4 * per_class)
-    return cut_at_quantile(ranking, documents, labels=labels)
+    return _fit_and_rate(documents, labels, per_class)[0]
+
+
+def _with_verdicts(rows: DataFrame, score: Column) -> DataFrame:
+    return rows.withColumn("score", score).withColumn("predicted", (F.col("score") >= PASS_SCORE).cast("int"))
 
 
 def classify(documents: DataFrame, model: QualityModel) -> DataFrame:
     """The documents with ``score`` and ``predicted``, which is 1 from ``PASS_SCORE`` on and else 0.
 
-    Only the text counts, with null as empty, so equal texts get equal scores whatever their ids.
-    Other columns are kept unless they have one of the two names. Nothing is shuffled.
+    Only the text counts, whole however long and with null as empty, so equal texts get equal scores
+    whatever their ids. An empty table stays empty. Other columns are kept unless they have one of the two
+    names. Nothing is shuffled.
     """
-    scored = documents.withColumn("score", model.score())
-    return scored.withColumn("predicted", (F.col("score") >= PASS_SCORE).cast("int"))
+    return _with_verdicts(documents, model.score(model.strength()))
 
 
 def keep_good(documents: DataFrame, model: QualityModel) -> DataFrame:
     """The documents that :func:`classify` predicts as 1, with their own columns."""
-    return documents.where(model.score() >= PASS_SCORE)
+    return documents.where(model.score(model.strength()) >= PASS_SCORE)
+
+
+def fit_and_classify(documents: DataFrame, labels: DataFrame, per_class: int = 5_000) -> DataFrame:
+    """``(doc_id, score, predicted)`` as :func:`fit_classifier` and :func:`classify` give, rating each text once."""
+    model, rated = _fit_and_rate(documents, labels, per_class)
+    return _with_verdicts(rated, model.score(F.col("strength"))).drop("strength")
+
+
+def fit_and_keep_good(documents: DataFrame, labels: DataFrame, per_class: int = 5_000) -> DataFrame:
+    """What :func:`fit_classifier` and :func:`keep_good` give, rating each text once."""
+    model, rated = _fit_and_rate(documents, labels, per_class, F.struct("*").alias("document"))
+    return rated.where(model.score(F.col("strength")) >= PASS_SCORE).select("document.*")

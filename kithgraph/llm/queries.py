@@ -47,15 +47,14 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.archived_pages(warc.read_archives(spark, folder)).drop("payload")
 
 
-def quality_model(spark: SparkSession, documents: DataFrame, data_dir: str) -> quality.QualityModel:
-    """The classifier learned from the labels of three of four folds."""
-    return quality.fit_classifier(documents, read_table(spark, data_dir, "labels").where(~_in_fold(2, 4)))
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels of three of four folds."""
+    return read_table(spark, data_dir, "labels").where(~_in_fold(2, 4))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score, and whether its label was held out of training."""
-    documents = read_table(spark, data_dir, "documents")
-    scored = quality.classify(documents, quality_model(spark, documents, data_dir))
+    scored = quality.fit_and_classify(read_table(spark, data_dir, "documents"), training_labels(spark, data_dir))
     return scored.select("doc_id", _in_fold(2, 4).alias("held_out"), "score", "predicted")
 
 
@@ -126,8 +125,7 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity and toxic passages, learned from the labels of three of four folds."""
     documents = read_table(spark, data_dir, "documents")
-    model = toxicity.fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~_in_fold(2, 4)))
-    scored = toxicity.score_toxicity(documents, model)
+    scored = toxicity.score_toxicity(documents, toxicity.fit_toxicity(documents, training_labels(spark, data_dir)))
     return scored.select("doc_id", _in_fold(2, 4).alias("held_out"), "score", "predicted", "passages")
 
 

@@ -3,12 +3,14 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from kithgraph.plans.scratch import materialize
 from tests.llm.support import edited, prose, table, with_clashing_columns
-from tests.llm.test_packing import assert_packed
-from tests.support import scale_dir
+from tests.llm.test_packing import TOKENIZER, assert_packed
+from tests.llm.test_repeats import covered_spans
+from tests.support import read_rows, scale_dir
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -50,6 +52,18 @@ def test_each_stage_catches_its_cases_and_leaves_the_rest(spark, tmp_path):
     assert_packed(results["packing"], [(row.doc_id, row.text) for row in results["source_mix"]])
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
+def test_a_stage_takes_very_long_null_and_repeated_rows(spark, tmp_path, name, stage):
+    texts = [(0, prose(0, 150_000)), (3, None), (None, ""), *[(6, prose(6, 80))] * 2]
+    folder = write_corpus(spark, tmp_path, texts, [])
+    rows = stage(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder).collect()
+    if name == "packing":
+        return assert_packed(rows, texts)
+    found, given = Counter((row.doc_id, row.text) for row in rows), Counter(texts)
+    expected = {"quality": texts, "near_duplicates": texts[:4], "repeated_passages": texts[:3]}
+    assert found == Counter(expected[name]) if name in expected else given <= found <= given + given
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).count() == 0
 
@@ -57,3 +71,10 @@ def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
 def test_a_generated_corpus_is_packed(spark):
     pieces = corpus_pipeline.run(spark, scale_dir("sf0.001"))
     assert 100 < pieces.select("doc_id").distinct().count() < 200
+    texts = dict(row[:2] for row in read_rows(scale_dir("sf0.001"), "documents"))
+    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("start", "ids")))["ids"])
+    copies = pieces.groupBy("doc_id", "copy_id").agg(in_order).collect()
+    decoded = {own: TOKENIZER.decode(ids[:-1]) for own, _, ids in copies}
+    assert max(map(len, covered_spans([text.encode() for text in decoded.values()], 256))) == 0
+    assert all(Counter(text) <= Counter(texts[own]) for own, text in decoded.items())
+    assert sum(text == texts[own] for own, text in decoded.items()) > 0.8 * len(decoded)
