@@ -1,8 +1,8 @@
 """From a raw corpus to packed training sequences, in five stages.
 
 Each stage is a function ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus's
-tables. All but the last return rows with the columns of their input. How a stage treats nulls,
-empty texts and repeated rows is said by the operator that it calls.
+tables. All but the last return rows with the columns of their input, extra ones of any name included.
+Every stage works on whole texts of any length, and passes an empty table on as empty.
 """
 
 from __future__ import annotations
@@ -14,23 +14,29 @@ from kithgraph.llm import minhash, mixing, packing, quality, queries, repeats
 from kithgraph.llm.frames import prompt_shuffle_cleanup
 from kithgraph.plans.scratch import snapshots_of_this_scope, temporary_snapshots
 
-# Fifty words with their spaces are rarely shorter than this.
-REPEAT_BYTES = 256
-
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier rejects. Without labels of both kinds, all stay."""
-    return quality.keep_good(docs, queries.quality_model(spark, docs, sf_dir))
+    """Drop the documents that the classifier rejects. Without labels of both kinds, all stay.
+
+    A null text is judged as an empty one. Equal texts stay or go together, whatever their ids.
+    """
+    return quality.fit_and_keep_good(docs, queries.training_labels(spark, sf_dir))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, once. Blank texts stay."""
+    """Keep the document with the smallest id of each group of near copies, once even if its row is repeated.
+
+    Null and blank texts are nobody's copies, and stay.
+    """
     return minhash.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every repeated passage, drop documents with nothing else, and recount ``n_chars``."""
-    cut = repeats.remove_repeats(docs, REPEAT_BYTES)
+    """Cut out every repeated passage, drop documents with nothing else, and recount ``n_chars``.
+
+    Null, empty and short texts stay as they are. Repeated rows cover each other, and so all go.
+    """
+    cut = repeats.remove_repeats(docs, repeats.PASSAGE_BYTES)
     if "n_chars" not in docs.columns:
         return cut
     recounted = F.when(F.col("text").isNull(), F.col("n_chars")).otherwise(F.length("text"))
@@ -38,14 +44,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to twice, so that the sources reach their target weights."""
+    """Take each document up to twice, so that the sources reach their target weights.
+
+    A null source is one of its own, null and empty texts have size 0, and repeated rows are drawn one by one.
+    """
     return mixing.mix_sources(
         docs, mixing.cyclic_weights(queries.SOURCE_WEIGHTS), queries.MIX_SHARE, queries.MAX_COPIES
     )
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row and return its pieces, with their token ids and places in the sequences."""
+    """Tokenize every row and return its pieces, with their token ids and places in the sequences.
+
+    A null or empty text is one end token. Repeated rows are each packed, under their own ``copy_id``.
+    """
     return packing.pack_documents(docs)
 
 
