@@ -5,9 +5,11 @@ table of counts, of n-grams and of words, that grows with the corpus and is neve
 It is sharded by the last three bytes of the context: all contexts along which a prediction escapes
 share them, down to the orders 0 to 2, whose size is bounded by 256 ** 3 and which every task gets.
 
-Blocks of text exchange their distinct keys with the shards as compressed arrays, so that shuffles
-move a few bytes per distinct n-gram rather than a row per byte of text. A task works through a
-block part by part, and holds only its keys as a whole.
+Blocks of text reach the shards in two steps. A block deals its distinct keys into ``FAN_OUT`` lanes,
+as compressed arrays, so it sends a few bytes per distinct n-gram and no more rows in a larger corpus.
+A relay takes one lane of ``FAN_OUT`` blocks and combines their keys, of which most are common to them.
+Only those go on to the shards, as plain rows. The relay remembers who asked for what as bit masks, and
+hands each block just the answers, in the order of its keys.
 """
 
 from __future__ import annotations
@@ -15,14 +17,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from kithgraph.llm import ppm
@@ -37,19 +37,19 @@ from kithgraph.llm.frames import (
     snapshot,
     text_bytes,
 )
-
-PART_BYTES = 2 << 20
-PARTS_PER_BLOCK = 8
-KEYS_PER_SHARD = 250_000
-ASKED_PER_TASK = 1_000_000
+from kithgraph.plans.ordering import running_by_range
+from kithgraph.plans.scratch import Snapshot
+
+PART_BYTES = 1 << 20
+PARTS_PER_BLOCK = 7
+FAN_OUT = 128
+KEYS_PER_SHARD = 50_000
+ASKED_PER_TASK = 500_000
 SHARED_ORDER = 2
 
 # Words are keyed by 63 bits of a hash and n-grams by their bytes; the sign tells them apart.
 _WORD_BIT = np.int64(-(1 << 63))
 
-Counts = tuple[np.ndarray, np.ndarray]
-_NO_COUNTS = (np.zeros(0, np.int64), np.zeros(0, np.int64))
-
 
 def _pack(values: np.ndarray) -> bytes:
     """Compress 8-byte numbers plane by plane, which makes their unused bytes almost free."""
@@ -69,47 +69,51 @@ def _unpack_keys(packed: bytes) -> np.ndarray:
     return np.cumsum(_unpack(packed))
 
 
-def _blocks_of_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[Iterator[pa.Table]]:
-    """Rows in parts of about ``PART_BYTES``, grouped into blocks that must be consumed in order."""
-    for _, block in groupby(enumerate(blocks(batches, PART_BYTES)), lambda entry: entry[0] // PARTS_PER_BLOCK):
-        yield (part for _, part in block)
+def _streams(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows in blocks of about ``PARTS_PER_BLOCK`` parts, each with its texts as one stream."""
+    for block in blocks(batches, PART_BYTES * PARTS_PER_BLOCK):
+        yield block, word_stream(block["text"].to_pylist())
+
 
+def _unpack_bytes(packed: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8)
 
-def _gram_slices(stream: np.ndarray, order: int) -> Iterator[tuple[int, np.ndarray]]:
+
+def _gram_slices(stream: np.ndarray, order: int) -> Iterator[np.ndarray]:
     """The n-grams of a stream, a part at a time. Arrow first gives back the pages of its hash tables."""
     for start in range(0, len(stream), PART_BYTES):
         pa.default_memory_pool().release_unused()
-        yield start, ppm.grams_of(stream, order, start, start + PART_BYTES)
-
+        yield ppm.grams_of(stream, order, start, start + PART_BYTES)
 
-def _added(one: Counts, other: Counts) -> Counts:
-    return sum_by_key(*map(np.concatenate, zip(one, other)))
 
-
-def _count_keys(counted: Counts, stream: np.ndarray, order: int) -> Counts:
-    """Add the tokens and n-grams of a stream to sorted keys and their counts."""
+def _count_keys(stream: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys of a stream's tokens and n-grams, and their counts."""
     hashes, tokens, _ = stream_tokens(stream)
-    found = hashes.view(np.int64) | _WORD_BIT, np.bincount(tokens)
-    for _, grams in _gram_slices(stream, order):
+    found = [(hashes.view(np.int64) | _WORD_BIT, np.bincount(tokens))]
+    for grams in _gram_slices(stream, order):
         grams.sort()
         starts = run_starts(grams)
-        found = _added(found, (grams[starts], np.diff(starts, append=len(grams))))
-    return _added(counted, found)
+        found.append((grams[starts], np.diff(starts, append=len(grams))))
+    return sum_by_key(*map(np.concatenate, zip(*found)))
 
 
-def _hashed(values: np.ndarray, shards: int) -> np.ndarray:
-    return ((values.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 32) % shards).view(np.int64)
+def _by_lane(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each lane with the places of its keys, in their order."""
+    lanes = ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 32) * FAN_OUT >> 32).astype(np.uint16)
+    order = np.argsort(lanes, kind="stable")
+    starts = run_starts(lanes[order])
+    return zip(lanes[order[starts]].tolist(), np.split(order, starts[1:]))
 
 
-def _model_shard(keys: np.ndarray, shards: int) -> np.ndarray:
-    return _hashed(np.where(keys < 0, keys, ppm.last_bytes(keys >> 8, SHARED_ORDER + 1)), shards)
+def _model_shard(shards: int) -> Column:
+    """The shard of ``key``: that of a word's hash, or of the last bytes of an n-gram's context."""
+    context = F.shiftright("key", 8) % 256 ** (SHARED_ORDER + 1)
+    return own_slice(shards, F.when(F.col("key") < 0, F.col("key")).otherwise(context))
 
 
-def _by_shard(shard_of: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard with the places of its keys, in their order."""
-    order = np.argsort(shard_of.astype(np.min_scalar_type(shard_of.max())), kind="stable")
-    starts = run_starts(shard_of[order])
-    return zip(shard_of[order[starts]].tolist(), np.split(order, starts[1:]))
+def _dealt(rows: DataFrame, name: str, tasks: int) -> GroupedData:
+    """Groups that are numbered without gaps, dealt out in turn. Hashing would give some tasks several."""
+    return rows.withColumn(name, F.col(name).cast("int")).repartitionById(max(tasks, 1), name).groupBy(name)
 
 
 @dataclass(frozen=True)
@@ -141,102 +145,128 @@ class LanguageModel:
 def train(documents: DataFrame, order: int = 5) -> LanguageModel:
     """Count all n-grams and words of the whole texts, for contexts of 3 to 6 bytes.
 
-    A null text is empty, and is one end mark. Repeated rows count each time; only ``text`` is read.
+    A null text is empty, and is one end mark; a very long one is counted whole. Repeated rows count each
+    time, an empty table gives a model without counts, and only ``text`` is read.
     """
     if not SHARED_ORDER < order <= 6:
         raise ValueError("The order must be from 3 to 6.")
     texts = documents.select(text_bytes())
-    shards = math.ceil((texts.agg(F.sum(F.length("text"))).first()[0] or 1) / (PART_BYTES * PARTS_PER_BLOCK))
+    block_count = math.ceil((texts.agg(F.sum(F.length("text"))).first()[0] or 1) / (PART_BYTES * PARTS_PER_BLOCK))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks_of_parts(batches):
-            keys, counts = _NO_COUNTS
-            for part in block:
-                keys, counts = _count_keys((keys, counts), word_stream(part["text"].to_pylist()), order)
-            rows = [(shard, _pack_keys(keys[at]), _pack(counts[at])) for shard, at in _by_shard(_hashed(keys, shards))]
-            yield pa.record_batch(list(zip(*rows)), ["shard", "keys", "counts"])
+        for number, (_, stream) in enumerate(_streams(batches), TaskContext.get().partitionId() << 32):
+            keys, counts = _count_keys(stream, order)
+            rows = [(number, lane, _pack_keys(keys[at]), _pack(counts[at])) for lane, at in _by_lane(keys)]
+            yield pa.record_batch(list(zip(*rows)), ["block", "lane", "keys", "counts"])
 
     def add_up(parts: pa.Table) -> pa.Table:
         keys = np.concatenate([_unpack_keys(packed) for packed in parts["keys"].to_pylist()])
         counts = np.concatenate([_unpack(packed) for packed in parts["counts"].to_pylist()])
         return pa.table(list(sum_by_key(keys, counts)), ["key", "count"])
 
-    partial = texts.mapInArrow(count, "shard long, keys binary, counts binary")
-    return LanguageModel.of(snapshot(partial.groupBy("shard").applyInArrow(add_up, "key long, count long")).rows, order)
+    partial = texts.mapInArrow(count, "block long, lane long, keys binary, counts binary")
+    relay = own_slice(math.ceil(block_count / FAN_OUT), "block") * FAN_OUT + F.col("lane")
+    relays = _dealt(partial.withColumn("relay", relay), "relay", block_count)
+    relayed = relays.applyInArrow(add_up, "key long, count long")
+    return LanguageModel.of(snapshot(relayed.groupBy("key").agg(F.sum("count").alias("count"))).rows, order)
 
 
-def _questions(documents: DataFrame, order: int, shards: int) -> DataFrame:
-    """Per block of documents a row for each part, with a null shard, and a row of keys per shard."""
-    names = ["block", "shard", "asked", "content", "doc_ids"]
+def _stored_blocks(documents: DataFrame) -> Snapshot:
+    """``(task, block, content, doc_ids)``: the compressed stream of each block, numbered within its task."""
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, block in enumerate(_blocks_of_parts(batches), TaskContext.get().partitionId() << 32):
-            counted, no_number = _NO_COUNTS, pa.nulls(1, pa.int64())
-            for part in block:
-                stream = word_stream(part["text"].to_pylist())
-                counted = _count_keys(counted, stream, order)
-                ids = pa.ListArray.from_arrays([0, len(part)], part["doc_id"].combine_chunks())
-                yield pa.record_batch([[number], no_number, no_number, [zstandard.compress(stream, 1)], ids], names)
-            keys = counted[0]
-            rows = [
-                (number, shard, len(at), _pack_keys(keys[at])) for shard, at in _by_shard(_model_shard(keys, shards))
-            ]
-            yield pa.record_batch([*zip(*rows), pa.nulls(len(rows), ids.type)], names)
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, (block, stream) in enumerate(_streams(batches)):
+            ids = pa.ListArray.from_arrays([0, len(block)], block["doc_id"].combine_chunks())
+            row = [[TaskContext.get().partitionId()], [number], [zstandard.compress(stream, 1)], ids]
+            yield pa.record_batch(row, ["task", "block", "content", "doc_ids"])
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    schema = f"block long, shard long, asked long, content binary, doc_ids array<{id_type}>"
-    return documents.select("doc_id", text_bytes()).mapInArrow(ask, schema)
+    schema = f"task long, block long, content binary, doc_ids array<{id_type}>"
+    return snapshot(documents.select("doc_id", text_bytes()).mapInArrow(store, schema))
+
+
+def _numbered(stored: DataFrame) -> DataFrame:
+    """The blocks numbered from 0 without gaps, so that relays fill evenly and each block can have its own task."""
+    counted = snapshot(running_by_range(stored.groupBy("task").count(), [], ["task"], "so_far", F.sum, F.col("count")))
+    placed = stored.join(lookup_side(counted), "task")
+    return placed.selectExpr("so_far - count + block AS block", "content", "doc_ids")
+
 
+def _questions(numbered: DataFrame, order: int) -> DataFrame:
+    """``(relay, block, keys)``: at most ``FAN_OUT`` rows per block."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, content in (row for batch in batches for row in zip(batch["block"].to_pylist(), batch["content"])):
+            keys, _ = _count_keys(_unpack_bytes(content), order)
+            rows = [(block - block % FAN_OUT + lane, block, _pack_keys(keys[at])) for lane, at in _by_lane(keys)]
+            yield pa.record_batch(list(zip(*rows)), ["relay", "block", "keys"])
+
+    return numbered.select("block", "content").mapInArrow(ask, "relay long, block long, keys binary")
+
+
+def _combine_questions(questions: pa.Table) -> pa.Table:
+    """A row for each distinct ``key`` of a relay, and one for each ``block`` with a ``mask`` of those it asked."""
+    lists = [_unpack_keys(packed) for packed in questions["keys"].to_pylist()]
+    keys = np.sort(np.concatenate(lists))
+    keys, masks = keys[run_starts(keys)], []
+    for own in lists:
+        mask = np.zeros(len(keys), dtype=bool)
+        mask[np.searchsorted(keys, own)] = True
+        masks.append(zstandard.compress(np.packbits(mask), 1))
+    distinct = pa.table({"relay": pa.repeat(questions["relay"][0], len(keys)), "key": keys})
+    askers = questions.select(["relay", "block"]).append_column("mask", [masks])
+    return pa.concat_tables([distinct, askers], promote_options="default")
 
-def _answers(questions: DataFrame, model: LanguageModel, shards: int) -> DataFrame:
-    """Per block and shard, the count of each asked word and the log10 probability of each n-gram.
+
+def _answers(asked: DataFrame, model: LanguageModel) -> DataFrame:
+    """``(relay, key, value)``: the count of each asked word and the log10 probability of each n-gram.
 
     A shard that is asked more than one task should answer is copied to as many as it takes.
     """
-    order, shared = model.order, questions.sparkSession.sparkContext.broadcast(model.shared_levels())
-
-    def page(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, counts = batch["key"].to_numpy(), batch["count"].to_numpy()
-            rows = [(shard, _pack(keys[at]), _pack(counts[at])) for shard, at in _by_shard(_model_shard(keys, shards))]
-            yield pa.record_batch(list(zip(*rows)), ["shard", "keys", "counts"])
-
-    def answer(asking: pa.Table, pages: pa.Table) -> pa.Table:
-        stored = (map(_unpack, pages[name].to_pylist()) for name in ("keys", "counts"))
-        keys, counts = sum_by_key(*(np.concatenate([none, *some]) for none, some in zip(_NO_COUNTS, stored)))
-        lists = [_unpack_keys(packed) for packed in asking["content"].to_pylist()]
-        asked = np.sort(np.concatenate([_NO_COUNTS[0], *lists]))
-        asked = asked[run_starts(asked)]
+    order, shared = model.order, asked.sparkSession.sparkContext.broadcast(model.shared_levels())
+
+    def answer(asking: pa.Table, stored: pa.Table) -> pa.Table:
+        keys, counts = sum_by_key(stored["key"].to_numpy(), stored["count"].to_numpy())
+        wanted, places = np.unique(asking["key"].to_numpy(), return_inverse=True)
         levels = shared.value | ppm.shorter_levels((keys[keys >= 0], counts[keys >= 0]), order, SHARED_ORDER + 1)
-        logs = ppm.log10_probabilities(levels, asked[asked >= 0]).astype(np.float32)
-        values = np.concatenate((look_up(keys, counts, asked[asked < 0]), logs), dtype=float)
-        replies = pa.array((_pack(values[np.searchsorted(asked, each)]) for each in lists), pa.binary())
-        return asking.select(["block", "shard"]).append_column("content", replies)
+        logs = ppm.log10_probabilities(levels, wanted[wanted >= 0]).astype(np.float32)
+        values = np.concatenate((look_up(keys, counts, wanted[wanted < 0]), logs), dtype=float)
+        return asking.select(["relay", "key"]).append_column("value", [values[places]])
 
-    loads = snapshot(questions.groupBy("shard").agg(slice_count(F.sum("asked"), ASKED_PER_TASK).alias("copies")))
-    asking = questions.join(lookup_side(loads), "shard").withColumn("copy", own_slice(F.col("copies"), "block"))
-    pages = model.counts.mapInArrow(page, "shard long, keys binary, counts binary").join(lookup_side(loads), "shard")
-    copied = pages.withColumn("copy", each_slice(F.col("copies")))
-    return apply_to_both(asking, copied, ["shard", "copy"], answer, "block long, shard long, content binary")
+    shard = _model_shard(max(math.ceil(model.keys / KEYS_PER_SHARD), 1))
+    asked, stored = asked.withColumn("shard", shard), model.counts.withColumn("shard", shard)
+    loads = lookup_side(snapshot(asked.groupBy("shard").agg(slice_count(F.count("*"), ASKED_PER_TASK).alias("copies"))))
+    asking = asked.join(loads, "shard").withColumn("copy", own_slice(F.col("copies"), "relay")).drop("copies")
+    copied = stored.join(loads, "shard").withColumn("copy", each_slice(F.col("copies"))).drop("copies")
+    return apply_to_both(asking, copied, ["shard", "copy"], answer, "relay int, key long, value double")
 
 
-def _word_totals(stream: np.ndarray, words: pa.Array, counts: np.ndarray, log_total: float) -> list[np.ndarray]:
-    """Per text of a stream its tokens, those that are known, and their log10 probability by frequency."""
-    hashes, tokens, offsets = stream_tokens(stream)
-    own = counts[pc.index_in(hashes.view(np.int64) | _WORD_BIT, words).to_numpy()]
-    known = np.add.reduceat((own > 0)[tokens], offsets[:-1], dtype=np.int64)
-    return [np.diff(offsets), known, np.add.reduceat((np.log10(own + 0.5) - log_total)[tokens], offsets[:-1])]
+def _replies(askers: pa.Table, answers: pa.Table) -> pa.Table:
+    """``(relay, block, content)``: the values that each block asked of a relay, in the order of its keys."""
+    values = answers.sort_by("key")["value"].to_numpy()
+    masks = (np.unpackbits(_unpack_bytes(mask), count=len(values)).view(bool) for mask in askers["mask"])
+    return askers.select(["relay", "block"]).append_column("content", [[_pack(values[mask]) for mask in masks]])
 
 
-def _gram_totals(stream: np.ndarray, order: int, grams: pa.Array, logs: np.ndarray) -> np.ndarray:
-    """Per text of a stream the sum of the log10 probabilities of its bytes."""
+def _text_totals(stream: np.ndarray, replies: dict[int, bytes], order: int, log_total: float) -> list[np.ndarray]:
+    """Per text of a block: its tokens, those that are known, and its log10 probability by words and by bytes."""
+    hashes, tokens, offsets = stream_tokens(stream)
+    parts = [pa.array(grams).dictionary_encode() for grams in _gram_slices(stream, order)]
+    distinct = [hashes.view(np.int64) | _WORD_BIT, *(part.dictionary.to_numpy() for part in parts)]
+    keys, places = np.unique(np.concatenate(distinct), return_inverse=True)
+    values = np.empty(len(keys))
+    for lane, at in _by_lane(keys):
+        values[at] = _unpack(replies[lane], float)
+    counts, *logs = np.split(values[places], np.cumsum([len(own) for own in distinct[:-1]]))
+
     starts = np.concatenate(([0], np.flatnonzero(stream == END)[:-1] + 1))
-    totals = np.zeros(len(starts))
-    for start, own in _gram_slices(stream, order):
-        first, stop = np.searchsorted(starts, [start, start + len(own) - 1], side="right") - [1, 0]
-        own_logs = logs[pc.index_in(own, grams).to_numpy()]
-        totals[first:stop] += np.add.reduceat(own_logs, np.maximum(starts[first:stop] - start, 0))
-    return totals
+    by_bytes = np.zeros(len(starts))
+    for start, part, own in zip(range(0, len(stream), PART_BYTES), parts, logs):
+        first, stop = np.searchsorted(starts, [start, start + len(part) - 1], side="right") - [1, 0]
+        by_bytes[first:stop] += np.add.reduceat(own[part.indices.to_numpy()], np.maximum(starts[first:stop] - start, 0))
+    known = np.add.reduceat((counts > 0)[tokens], offsets[:-1], dtype=np.int64)
+    by_words = np.add.reduceat((np.log10(counts + 0.5) - log_total)[tokens], offsets[:-1])
+    return [np.diff(offsets), known, by_words, by_bytes]
 
 
 def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -246,29 +276,30 @@ def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
     length in bits is ``-score / log10(2)``. ``base_score`` is that of the tokens under word counts c
     smoothed as ``(c + 0.5) / (N + 0.5 * (V + 1))``, and ``n_known`` counts the tokens with c > 0.
 
-    A null text is empty and has one token. Only the text counts, so null and repeated ids do no harm,
-    and other columns are ignored. A model trained on nothing gives every byte the chance 1/256.
+    A null text is empty and has one token, and a very long one is scored whole. Only the text counts, so
+    null and repeated ids do no harm, and other columns are ignored. An empty table stays empty. A model
+    trained on nothing gives every byte the chance 1/256.
     """
-    order, train_tokens, shards = model.order, model.tokens, max(math.ceil(model.keys / KEYS_PER_SHARD), 1)
+    order, train_tokens = model.order, model.tokens
     log_total = math.log10(model.tokens + 0.5 * (model.vocabulary + 1))
 
-    def add_up(held: pa.Table, replies: pa.Table) -> pa.Table:
-        contents = dict(zip(held["shard"].to_pylist(), held["content"]))
-        keys = np.concatenate([_unpack_keys(contents[shard].as_py()) for shard in replies["shard"].to_pylist()])
-        values = np.concatenate([_unpack(packed, float) for packed in replies["content"].to_pylist()])
-        words, grams = ((pa.array(keys[kind]), values[kind]) for kind in (keys < 0, keys >= 0))
-        parts, totals = held.filter(held["shard"].is_null()), []
-        for packed in parts["content"]:
-            stream = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8)
-            totals.append([*_word_totals(stream, *words, log_total), _gram_totals(stream, order, *grams)])
-        tokens, known, base, scores = map(np.concatenate, zip(*totals))
-        columns = [pc.list_flatten(parts["doc_ids"]), tokens, known, np.full(len(base), train_tokens), base, scores]
+    def add_up(rows: pa.Table) -> pa.Table:
+        block, answered = rows.filter(rows["relay"].is_null()), rows.filter(rows["relay"].is_valid())
+        replies = dict(zip(answered["relay"].to_numpy() % FAN_OUT, answered["content"].to_pylist()))
+        tokens, known, base, scores = _text_totals(_unpack_bytes(block["content"][0]), replies, order, log_total)
+        columns = [block["doc_ids"][0].values, tokens, known, np.full(len(base), train_tokens), base, scores]
         return pa.table(columns, ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    questions = snapshot(_questions(documents, order, shards))
-    answers = snapshot(_answers(questions.rows.where("shard IS NOT NULL").drop("doc_ids"), model, shards))
+    stored = _stored_blocks(documents)
+    numbered, block_count = _numbered(stored.rows), stored.metrics["count"]
+    relays = _dealt(_questions(numbered, order), "relay", block_count)
+    asked = snapshot(relays.applyInArrow(_combine_questions, "relay int, key long, block long, mask binary"))
+    answers = snapshot(_answers(asked.rows.select("relay", "key").dropna(), model))
+    askers = asked.rows.select("relay", "block", "mask").dropna()
+    replies = apply_to_both(askers, answers.rows, ["relay"], _replies, "relay int, block long, content binary")
+    together = numbered.unionByName(replies, allowMissingColumns=True)
     id_type = documents.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    scores = snapshot(apply_to_both(questions.rows, answers.rows, ["block"], add_up, schema))
-    discard(questions, answers)
+    scores = snapshot(_dealt(together, "block", block_count).applyInArrow(add_up, schema))
+    discard(stored, asked, answers)
     return scores.rows

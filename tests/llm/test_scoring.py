@@ -67,7 +67,7 @@ def test_the_bytes_after_any_context_share_all_probability():
 
 @pytest.mark.parametrize("order", [3, 6])
 def test_scores_match_the_plain_model_across_blocks_and_shards(spark, monkeypatch, without_broadcasts, order):
-    limits = {"PART_BYTES": 333, "PARTS_PER_BLOCK": 3, "KEYS_PER_SHARD": 900, "ASKED_PER_TASK": 700}
+    limits = {"PART_BYTES": 333, "PARTS_PER_BLOCK": 3, "FAN_OUT": 2, "KEYS_PER_SHARD": 900, "ASKED_PER_TASK": 700}
     for name, value in limits.items():
         monkeypatch.setattr(scoring, name, value)
     training = [(n, prose(n, 10 * n)) for n in range(12)] + [(None, None), (3, prose(3, 30)), (20, " A\tb\n\nC\0 ")]
@@ -78,6 +78,17 @@ def test_scores_match_the_plain_model_across_blocks_and_shards(spark, monkeypatc
     assert_close(rows_of(scores), [(doc_id, *plain.row(text)) for doc_id, text in rows])
 
 
+def test_a_block_sends_no_more_rows_to_a_model_with_more_shards(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "FAN_OUT", 4)
+    monkeypatch.setattr(scoring, "KEYS_PER_SHARD", 20)
+    sent, ask = [], scoring._questions
+    monkeypatch.setattr(scoring, "_questions", lambda *given: sent.append(ask(*given).count()) or ask(*given))
+    documents = table(spark, [(n, prose(n, 100)) for n in range(10)], partitions=1)
+    model = scoring.train(documents)
+    assert scoring.score(documents, model).count() == 10
+    assert model.keys > 100 * scoring.KEYS_PER_SHARD and sent == [4]
+
+
 def test_without_training_all_bytes_are_equally_likely(spark):
     model = scoring.train(table(spark, []))
     assert_close(rows_of(scoring.score(table(spark, [(1, "ab")]), model)), [(1, 2, 0, 0, 0.0, -4 * math.log10(256))])
