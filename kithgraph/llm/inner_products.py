@@ -1,10 +1,12 @@
 """Exact top-k search by integer inner product, over vectors sorted by length.
 
-Candidates are cut into bands of descending length. The longest band gives every query a score to
-beat, and a query visits a later band only if the product of their lengths could reach it. Within a
-band, vectors are rotated by the corpus's singular vectors so that the first coordinates carry most
-of a product. That partial sum, plus the Cauchy-Schwarz bound on the other coordinates, decides which
-products are worth computing exactly. Bounds are rounded up, so no result is ever pruned.
+Candidates are cut into bands of descending length, which are visited in waves that double in size.
+Each wave raises the score that a query has to beat, and so the least length that can still reach it.
+Queries that reach equally far share a block, and a band is sent only to the blocks that reach it.
+
+Within a band, vectors are rotated by the corpus's singular vectors so that the first coordinates carry
+most of a product. That partial sum, plus the Cauchy-Schwarz bound on the other coordinates, decides
+which products are worth computing exactly. Bounds are rounded up, so no result is ever pruned.
 """
 
 from __future__ import annotations
@@ -15,16 +17,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.llm.arrays import run_starts
-from kithgraph.llm.frames import apply_to_both, discard, each_slice, lookup_side, own_slice, snapshot
+from kithgraph.llm.frames import apply_to_both, discard, lookup_side, snapshot
 from kithgraph.llm.vectors import is_finite, matrix_of, row_norms
-from kithgraph.plans.ordering import top_per_group
+from kithgraph.plans.ordering import running_by_range, top_per_group
+from kithgraph.plans.scratch import Snapshot
 
-BAND_ROWS = 8_192
-QUERY_BLOCK_ROWS = 2_048
+BAND_BYTES = 8 << 20
+QUERY_BLOCK_BYTES = 16 << 20
+QUERIES_AT_ONCE = 2_048
 STRIDE_ROWS = 512
 HEAD_ENERGY = 0.8
 
@@ -33,6 +37,8 @@ SLACK = 1e-9
 MAX_COMPONENT = 2.0**62
 LONG = np.iinfo(np.int64)
 
+_FOUND = "query_id long, vec_id long, score long"
+
 
 def _quantised(embeddings: DataFrame, scale: int) -> DataFrame:
     """``(id, vector, length)`` of the rows that take part."""
@@ -84,9 +90,15 @@ class _Scan:
 
     def __call__(self, queries: pa.Table, band: pa.Table) -> pa.Table:
         band = band.sort_by([("length", "descending"), ("id", "ascending")])
-        query_ids, ids, floors = queries["id"].to_numpy(), band["id"].to_numpy(), queries["floor"].to_numpy().copy()
+        prepared = band["id"].to_numpy(), *self._prepare(band["vector"])
+        parts = (queries.slice(start, QUERIES_AT_ONCE) for start in range(0, len(queries), QUERIES_AT_ONCE))
+        return pa.concat_tables(self._search(part, *prepared) for part in parts)
+
+    def _search(
+        self, queries: pa.Table, ids: np.ndarray, vectors: np.ndarray, lengths: np.ndarray, bounding: np.ndarray
+    ) -> pa.Table:
+        query_ids, floors = queries["id"].to_numpy(), queries["floor"].to_numpy().copy()
         query_vectors, query_lengths, query_bounding = self._prepare(queries["vector"])
-        vectors, lengths, bounding = self._prepare(band["vector"])
         asker, found, score = np.zeros((3, 0), np.int64)
         start = 0
         while start < len(ids):
@@ -126,6 +138,35 @@ def _saturated_product(one: np.ndarray, other: np.ndarray) -> int:
     return min(max(one.astype(object) @ other.astype(object), LONG.min), LONG.max)
 
 
+def _in_ranges(vectors: Snapshot, name: str, size: int, order: Column) -> Snapshot:
+    """Number ranges of about ``size`` bytes in some order. They are written, as Spark draws bounds anew each time."""
+    parts = math.ceil(vectors.metrics["bytes"] / size)
+    return snapshot(vectors.rows.repartitionByRange(parts, order, "id").withColumn(name, F.spark_partition_id()))
+
+
+def _measured(vectors: DataFrame) -> Snapshot:
+    return snapshot(vectors, width=F.max(F.size("vector")), bytes=F.sum(8 * (F.size("vector") + 1)))
+
+
+def _waves(banded: DataFrame, first_rows: float) -> Snapshot:
+    """``(band, longest, wave)``, where a wave has as many vectors as all before it and ``first_rows`` more."""
+    bands = banded.groupBy("band").agg(F.max("length").alias("longest"), F.count("*").alias("size"))
+    placed = running_by_range(bands, [], ["band"], "so_far", F.sum, F.col("size"))
+    return snapshot(placed.selectExpr("band", "longest", f"floor(log2(1.5 + (so_far - size) / {first_rows})) AS wave"))
+
+
+def _visits(blocked: DataFrame, banded: DataFrame, bands: Snapshot, first: int, last: int) -> tuple[DataFrame, ...]:
+    """The queries and the candidates of each pair of a ``band`` in a wave and a ``block`` that reaches it.
+
+    A block that is still active has visited all earlier waves, so it is offered at most twice what it visits.
+    """
+    blocks = blocked.groupBy("block").agg(F.min("reach").alias("reach"))
+    offered = blocks.withColumn("band", F.expr(f"explode(sequence({first}, {last}))")).join(lookup_side(bands), "band")
+    pairs = lookup_side(snapshot(offered.where("longest >= reach").select("band", "block", "longest")))
+    candidates = banded.where(F.col("band").between(first, last))
+    return blocked.join(pairs, "block").where("longest >= reach"), candidates.join(pairs, "band")
+
+
 def top_inner_products(queries: DataFrame, candidates: DataFrame, count: int = 5, scale: int = 256) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: each query's ``count`` highest scores, ties to the smaller id.
 
@@ -135,41 +176,34 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, count: int = 5
     Rows with a null id or vector, or a null or non-finite component, take no part. Nothing overflows:
     components saturate at ``2 ** 62`` and scores at the limits of a long. Shorter vectors count as
     padded with zeros. A repeated query is asked once, a repeated candidate can appear repeatedly, and
-    different queries under one id share one list. Other columns are ignored.
+    different queries under one id share one list. An empty table on either side gives no rows. Other
+    columns are ignored.
     """
     if count < 1:
         raise ValueError("count must be positive.")
-    spark, widest = candidates.sparkSession, F.max(F.size("vector"))
-    asked = snapshot(_quantised(queries, scale).distinct(), width=widest)
-    usable = snapshot(_quantised(candidates, scale), width=widest)
+    asked, usable = _measured(_quantised(queries, scale).distinct()), _measured(_quantised(candidates, scale))
     if not asked.metrics["count"] or not usable.metrics["count"]:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    by_length = usable.rows.repartitionByRange(math.ceil(usable.metrics["count"] / BAND_ROWS), F.desc("length"), "id")
-    banded = snapshot(by_length.withColumn("band", F.spark_partition_id().cast("long")))
+        return candidates.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     scan = _Scan(*_rotation(usable.rows, max(asked.metrics["width"], usable.metrics["width"], 1)), count)
+    banded = _in_ranges(usable, "band", BAND_BYTES, F.desc("length"))
+    bands = _waves(banded.rows, usable.metrics["count"] * BAND_BYTES / usable.metrics["bytes"])
     discard(usable)
-    longest = snapshot(
-        banded.rows.groupBy("band").agg(F.max("length").alias("longest")), first=F.min("band"), last=F.max("band")
-    )
-    block_count = math.ceil(asked.metrics["count"] / QUERY_BLOCK_ROWS)
-
-    def search(visits: DataFrame, bands: DataFrame) -> DataFrame:
-        blocked = visits.withColumn("block", own_slice(block_count, "id"))
-        copied = bands.withColumn("block", each_slice(block_count))
-        return apply_to_both(blocked, copied, ["band", "block"], scan, "query_id long, vec_id long, score long")
-
-    def best(found: DataFrame) -> DataFrame:
-        ranked = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], count, "rank")
-        return ranked.select("query_id", "rank", "vec_id", "score")
-
-    first_band, last_band, no_floor = longest.metrics["first"], longest.metrics["last"], F.lit(float("-inf"))
-    opening = asked.rows.withColumns({"floor": no_floor, "band": F.lit(first_band).cast("long")})
-    leaders = snapshot(best(search(opening, banded.rows.where(F.col("band") == first_band)))).rows
-    if first_band == last_band:
-        return leaders
-    floors = leaders.where(F.col("rank") == count).selectExpr("query_id AS id", "CAST(score AS double) AS floor")
-    later = F.explode(F.sequence(F.lit(first_band + 1).cast("long"), F.lit(last_band).cast("long")))
-    floored = asked.rows.join(floors, "id", "left").withColumn("floor", F.coalesce("floor", no_floor))
-    visits = floored.withColumn("band", later).join(lookup_side(longest), "band")
-    promising = visits.where(F.col("length") * F.col("longest") * (1 + SLACK) >= F.col("floor"))
-    return best(search(promising, banded.rows.where(F.col("band") != first_band)).unionByName(leaders.drop("rank")))
+
+    # The shortest candidate that could still match a query's floor.
+    reach = F.coalesce(F.try_divide("floor", F.col("length") * (1 + SLACK)), F.lit(-math.inf))
+    floored, leaders, spent = asked.rows.withColumn("floor", F.lit(-math.inf)), None, [asked]
+    waves = bands.rows.groupBy("wave").agg(F.min("band"), F.max("band"), F.max("longest"))
+    for _, first, last, longest in sorted(waves.collect()):
+        active = _measured(floored.withColumn("reach", reach).where(F.col("reach") <= longest))
+        if not active.metrics["count"]:
+            break
+        blocked = _in_ranges(active, "block", QUERY_BLOCK_BYTES, F.col("reach"))
+        found = apply_to_both(*_visits(blocked.rows, banded.rows, bands, first, last), ["band", "block"], scan, _FOUND)
+        found = found if leaders is None else found.union(leaders.drop("rank"))
+        best = snapshot(top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], count, "rank"))
+        discard(blocked, *spent)
+        leaders, spent = best.rows, [active, best]
+        floors = leaders.where(F.col("rank") == count).selectExpr("query_id AS id", "CAST(score AS double) AS floor")
+        floored = active.rows.drop("floor").join(floors, "id", "left").fillna({"floor": -math.inf})
+    discard(banded, bands)
+    return leaders.select("query_id", "rank", "vec_id", "score")
