@@ -1,12 +1,13 @@
 """Near-duplicate embeddings, by inverted lists with product-quantised residuals.
 
 Every vector is a member of its nearest list and probes a few lists, as many as a calibration at the
-threshold finds sufficient. Table lookups give its distance to each member's code. Members carry
-their quantisation error, so the triangle inequality rules out pairs without losing any, and the rest
-are decided by exact cosine. A pair is missed only if neither vector probes the other's list.
+threshold finds sufficient. Members travel as codes and probes with one byte per component, each with
+its error. Table lookups give their distances, and the triangle inequality rules out pairs without
+losing any. Only for those who remain are the vectors fetched, and exact cosines decide. A pair is
+missed only if neither vector probes the other's list.
 
-Equal vectors are searched once. Long lists are cut into tiles, and a tile returns link counts and a
-spanning forest rather than its pairs, so the output stays linear however many copies there are.
+Equal vectors are searched once. Long lists are cut into tiles. A tile names who remains, and later
+returns link counts and a spanning forest, never its pairs, so the output stays linear in its size.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.llm.arrays import binary_array, least_linked, list_array
 from kithgraph.llm.components import component_roots, name_components
-from kithgraph.llm.frames import apply_to_both, discard, each_slice, own_slice, slice_count, snapshot
+from kithgraph.llm.frames import apply_to_both, discard, each_slice, lookup_side, own_slice, slice_count, snapshot
 from kithgraph.llm.quantiser import SUBSPACE_WIDTH, Quantiser
 from kithgraph.llm.vectors import is_finite, matrix_of, row_norms
 from kithgraph.plans.scratch import Snapshot
@@ -30,11 +31,12 @@ from kithgraph.plans.scratch import Snapshot
 TILE_MEMBERS = 2_048
 TILE_QUERIES = 8_192
 QUERIES_AT_ONCE = 512
-SAMPLE_ROWS_PER_LIST = 16
 
 # More than the rounding of single precision in the lookup tables.
 ROUNDING = 1e-4
 
+_TILE = ["grid", "row", "column"]
+
 
 def _unit_rows(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     matrix = matrix_of(vectors, width)
@@ -46,80 +48,105 @@ def _fit(nodes: Snapshot, threshold: float, recall: float, sample_rows: int) ->
     width = math.ceil(nodes.metrics["width"] / SUBSPACE_WIDTH) * SUBSPACE_WIDTH
     sample = nodes.rows.select("embedding").orderBy(F.xxhash64("embedding")).limit(sample_rows).toArrow()
     largest_label = nodes.rows.groupBy("label").count().agg(F.max("count")).first()[0]
-    lists = max(min(math.isqrt(largest_label), len(sample) // SAMPLE_ROWS_PER_LIST), 1)
+    lists = 1 if recall == 1 else math.isqrt(largest_label)
     return Quantiser.fit(_unit_rows(sample["embedding"], width), lists, threshold, recall)
 
 
-def _search_tile(queries: pa.Table, members: pa.Table, quantiser: Quantiser, threshold: float) -> pa.Table:
-    """``(node, links, root)`` for the linked nodes of a tile.
+def _packed(matrix: np.ndarray) -> pa.Array:
+    return binary_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1]).cast(pa.binary())
 
-    If both nodes of a pair probe each other's list, it counts where the smaller one is the query.
-    """
-    width = quantiser.centres.shape[1]
-    asking, held = queries["node"].to_numpy(), members["node"].to_numpy()
-    nodes, places = np.unique(np.concatenate((asking, held)), return_inverse=True)
-    query_place, member_place = np.split(places, [len(asking)])
-    links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    if len(asking) and len(held):
-        query_vectors, vectors = _unit_rows(queries["embedding"], width), _unit_rows(members["embedding"], width)
-        codes = np.frombuffer(b"".join(members["codes"].to_pylist()), np.uint8).reshape(len(held), -1)
-        reach = (math.sqrt(2 - 2 * threshold) + members["error"].to_numpy()[:, None]) ** 2 + ROUNDING
-        probes = np.zeros((len(held), len(quantiser.centres)), dtype=bool)
-        probes[np.arange(len(held))[:, None], matrix_of(members["probed"], quantiser.probes).astype(int)] = True
-        homes, query_copies = queries["home"].to_numpy(), queries["copies"].to_numpy()
-        for start in range(0, len(asking), QUERIES_AT_ONCE):
-            part = slice(start, start + QUERIES_AT_ONCE)
-            close = quantiser.squared_distances(query_vectors[part], members["list"][0].as_py(), codes) <= reach
-            close &= ~probes[:, homes[part]] | (asking[part] < held[:, None])
-            rows, columns = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
-            linked = close[np.ix_(rows, columns)] & (vectors[rows] @ query_vectors[columns + start].T >= threshold)
-            one, other = member_place[rows], query_place[columns + start]
-            links[one] += linked @ query_copies[columns + start]
-            links[other] += members["copies"].to_numpy()[rows] @ linked
-            row, column = np.nonzero(linked)
-            roots = least_linked(len(nodes), roots[one[row]], roots[other[column]])[roots]
-    return pa.table({"node": nodes[links > 0], "links": links[links > 0], "root": nodes[roots[links > 0]]})
+
+def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_numpy()), kind).reshape(len(column), -1)
 
 
 def _coded(nodes: DataFrame, quantiser: Quantiser) -> DataFrame:
-    """Add the lists that each node probes, its codes and their error."""
+    """Add the lists that each node probes, its ``codes`` as a member and its ``sketch`` as a probe."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            probed, codes, errors = quantiser.encode(_unit_rows(batch["embedding"], quantiser.centres.shape[1]))
-            rows = np.arange(len(batch) + 1)
+            vectors = _unit_rows(batch["embedding"], quantiser.width)
+            probed, codes, errors = quantiser.encode(vectors)
+            sketches = np.rint(vectors * (127 / np.abs(vectors).max(axis=1, keepdims=True)))
             yield (
-                batch.append_column("probed", list_array(probed.ravel(), rows * probed.shape[1]))
-                .append_column("codes", binary_array(codes.ravel(), rows * codes.shape[1]).cast(pa.binary()))
-                .append_column("error", pa.array(errors))
+                batch.append_column("probed", list_array(probed.ravel(), np.arange(len(batch) + 1) * probed.shape[1]))
+                .append_column("codes", _packed(codes))
+                .append_column("code_error", pa.array(errors))
+                .append_column("sketch", _packed(sketches.astype(np.int8)))
+                .append_column("sketch_error", pa.array(row_norms(vectors - sketches / row_norms(sketches)[:, None])))
             )
 
-    return nodes.mapInArrow(encode, f"{nodes.schema.toDDL()}, probed array<long>, codes binary, error double")
+    added = "probed array<long>, codes binary, code_error double, sketch binary, sketch_error double"
+    return nodes.mapInArrow(encode, f"{nodes.schema.toDDL()}, {added}")
 
 
-def _links(nodes: DataFrame, quantiser: Quantiser, threshold: float) -> Snapshot:
-    """Search each list of each label, as a grid of tiles with members in rows and queries in columns."""
-    coded = snapshot(_coded(nodes, quantiser))
-    home = F.col("probed")[0]
-    members = coded.rows.withColumn("list", home)
-    visits = coded.rows.select(*nodes.columns, home.alias("home"), F.explode("probed").alias("list"))
-    residents = F.count_if(F.col("home") == F.col("list"))
+def _tiles(coded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The probes and the members of each list of each label, in a grid with members in rows and probes in columns."""
+    members = coded.withColumn("list", F.col("probed")[0])
+    visits = coded.select("*", F.posexplode("probed").alias("turn", "list"))
+    residents = F.count_if(F.col("turn") == 0)
     shapes = visits.groupBy("label", "list").agg(
         F.when(residents > 0, slice_count(residents, TILE_MEMBERS)).alias("rows"),
         slice_count(F.count("*"), TILE_QUERIES).alias("columns"),
     )
-    grid = snapshot(shapes.dropna())
-    asking = visits.join(grid.rows, ["label", "list"]).withColumn("column", own_slice(F.col("columns"), "node"))
-    held = members.join(grid.rows, ["label", "list"]).withColumn("row", own_slice(F.col("rows"), "node"))
-    found = apply_to_both(
-        asking.withColumn("row", each_slice(F.col("rows"))),
-        held.withColumn("column", each_slice(F.col("columns"))),
-        ["label", "list", "row", "column"],
-        partial(_search_tile, quantiser=quantiser, threshold=threshold),
-        "node long, links long, root long",
+    grids = lookup_side(snapshot(shapes.dropna().withColumn("grid", F.monotonically_increasing_id())))
+    asking = visits.join(grids, ["label", "list"]).withColumn("column", own_slice(F.col("columns"), "node"))
+    held = members.join(grids, ["label", "list"]).withColumn("row", own_slice(F.col("rows"), "node"))
+    return (
+        asking.withColumn("row", each_slice(F.col("rows"))).select(*_TILE, "node", "sketch", "sketch_error"),
+        held.withColumn("column", each_slice(F.col("columns"))).select(*_TILE, "node", "list", "codes", "code_error"),
     )
-    links = snapshot(found)
-    discard(coded, grid)
+
+
+def _screen_tile(queries: pa.Table, members: pa.Table, quantiser: Quantiser, threshold: float) -> pa.Table:
+    """The probes and members of a tile that could be linked with another node there, going by their codes."""
+    asks, is_asked = np.zeros(len(queries), dtype=bool), np.zeros(len(members), dtype=bool)
+    if len(queries) and len(members):
+        directions, codes = _unpacked(queries["sketch"], np.int8).astype(float), _unpacked(members["codes"], np.uint8)
+        directions /= row_norms(directions)[:, None]
+        errors = members["code_error"].to_numpy() + queries["sketch_error"].to_numpy().max()
+        reach = (math.sqrt(2 - 2 * threshold) + errors[:, None]) ** 2 + ROUNDING
+        for start in range(0, len(queries), QUERIES_AT_ONCE):
+            part = slice(start, start + QUERIES_AT_ONCE)
+            close = quantiser.squared_distances(directions[part], members["list"][0].as_py(), codes) <= reach
+            close &= queries["node"].to_numpy()[part] != members["node"].to_numpy()[:, None]
+            asks[part], is_asked = close.any(axis=0), is_asked | close.any(axis=1)
+    remaining = (side.select([*_TILE, "node"]).filter(kept) for side, kept in ((queries, asks), (members, is_asked)))
+    return pa.concat_tables(remaining).append_column("asks", [np.repeat([True, False], [asks.sum(), is_asked.sum()])])
+
+
+def _rerank_tile(tile: pa.Table, width: int, probes: int, threshold: float) -> pa.Table:
+    """``(node, links, root)`` for the linked nodes of a tile.
+
+    If both nodes of a pair probe each other's list, it counts where the smaller one is the probe.
+    """
+    nodes, firsts, places = np.unique(tile["node"].to_numpy(), return_index=True, return_inverse=True)
+    asks, distinct = tile["asks"].to_numpy(), tile.take(firsts)
+    vectors, copies = _unit_rows(distinct["embedding"], width), distinct["copies"].to_numpy()
+    probed, asking, held = matrix_of(distinct["probed"], probes), places[asks], places[~asks]
+    links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    for start in range(0, len(asking), QUERIES_AT_ONCE):
+        part = asking[start : start + QUERIES_AT_ONCE]
+        homes, home_of = np.unique(probed[part, 0], return_inverse=True)
+        probes_back = (probed[held, :, None] == homes).any(axis=1)[:, home_of]
+        linked = (vectors[held] @ vectors[part].T >= threshold) & (~probes_back | (part < held[:, None]))
+        links[held] += linked @ copies[part]
+        links[part] += copies[held] @ linked
+        rows, columns = np.nonzero(linked)
+        roots = least_linked(len(nodes), roots[held[rows]], roots[part[columns]])[roots]
+    return pa.table({"node": nodes[links > 0], "links": links[links > 0], "root": nodes[roots[links > 0]]})
+
+
+def _links(nodes: DataFrame, quantiser: Quantiser, threshold: float) -> Snapshot:
+    coded = snapshot(_coded(nodes, quantiser))
+    screen = partial(_screen_tile, quantiser=quantiser, threshold=threshold)
+    rerank = partial(_rerank_tile, width=quantiser.width, probes=quantiser.probes, threshold=threshold)
+    schema = "grid long, row long, column long, node long, asks boolean"
+    remaining = snapshot(apply_to_both(*_tiles(coded.rows), _TILE, screen, schema))
+    fetched = coded.rows.select("node", "embedding", "copies", "probed").join(lookup_side(remaining), "node")
+    tiles = fetched.groupBy(*_TILE)
+    links = snapshot(tiles.applyInArrow(lambda tile: rerank(tile), "node long, links long, root long"))
+    discard(coded, remaining)
     return links
 
 
@@ -130,19 +157,22 @@ def near_duplicate_vectors(
 
     Vectors with the same label are linked if they are found to have a cosine of at least ``threshold``
     in double precision. ``recall`` is the share of the pairs at the threshold that probing aims to
-    find; closer pairs are found more often. The quantiser is fitted on ``sample_rows`` vectors, which
-    also bounds the lists to a sixteenth of that number; every vector is indexed.
+    find; closer pairs are found more often. With a ``recall`` of 1 there is one list, which all probe, so
+    the result is exact and the work quadratic. The quantiser is fitted on ``sample_rows`` vectors, and
+    every vector is indexed. There are as many lists as the square root of the largest label's size.
 
     A row with a null label, or whose vector is null, zero or has a null or non-finite component, links
     with nothing. Shorter vectors count as padded with zeros. Repeated rows link with each other. A
-    null id names a component only if it has no other. Other columns are ignored.
+    null id names a component only if it has no other. An empty table stays empty, and other columns
+    are ignored.
     """
     if not -1 <= threshold <= 1 or not 0 < recall <= 1:
         raise ValueError("The threshold must be a cosine and the recall a share.")
     nonzero = F.exists("embedding", lambda component: component != 0)
     usable = F.col("label").isNotNull() & is_finite("embedding") & nonzero
-    rows = embeddings.select("vec_id", "label", "embedding")
-    equal = rows.where(usable).groupBy("label", "embedding").agg(
+    halves = (F.xxhash64(F.lit(half), "label", "embedding").alias(half) for half in ("high", "low"))
+    rows = embeddings.select("vec_id", "label", "embedding", *halves)
+    equal = rows.where(usable).groupBy("high", "low", "label", "embedding").agg(
         F.count("*").alias("copies"), F.min("vec_id").alias("first_id")
     )
     nodes = snapshot(equal.withColumn("node", F.monotonically_increasing_id()), width=F.max(F.size("embedding")))
@@ -150,13 +180,12 @@ def near_duplicate_vectors(
         "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id")
     )
     if nodes.metrics["count"]:
-        links = _links(nodes.rows.drop("first_id"), _fit(nodes, threshold, recall, sample_rows), threshold)
+        quantiser = _fit(nodes, threshold, recall, sample_rows)
+        links = _links(nodes.rows.select("node", "label", "embedding", "copies"), quantiser, threshold)
         counts = links.rows.groupBy("node").agg(F.sum("links").alias("links"))
-        named = name_components(
-            nodes.rows, component_roots(links.rows.select("node", "root"))
-        ).join(counts, "node", "left")
+        named = name_components(nodes.rows, component_roots(links.rows.select("node", "root")))
         n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-        classes = snapshot(named.select("label", "embedding", n_links, "component_id"))
+        classes = snapshot(named.join(counts, "node", "left").select("high", "low", n_links, "component_id"))
         discard(nodes, links)
-        results = results.union(rows.where(usable).join(classes.rows, ["label", "embedding"]).select(*results.columns))
+        results = results.union(rows.where(usable).join(classes.rows, ["high", "low"]).select(*results.columns))
     return results.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

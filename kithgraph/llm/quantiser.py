@@ -1,4 +1,8 @@
-"""A product quantiser for unit vectors: coarse lists, and one byte per subspace of the residual."""
+"""A product quantiser for unit vectors: coarse lists, and one byte per subspace of the residual.
+
+A list's centre is the sum of a centre of the first level and an offset of the second. Two small tables,
+which a bounded sample can fit, thus name as many lists as the product of their sizes.
+"""
 
 from __future__ import annotations
 
@@ -12,6 +16,7 @@ from kithgraph.llm.vectors import row_norms
 CODEWORDS = 256
 SUBSPACE_WIDTH = 4
 ROWS_AT_ONCE = 1_024
+SAMPLE_ROWS_PER_CENTRE = 16
 
 
 def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -38,8 +43,23 @@ def k_means(points: np.ndarray, count: int, tolerance: float = 0.01) -> np.ndarr
         centres[sizes > 0] = sums[sizes > 0] / sizes[sizes > 0, None]
 
 
-def _sufficient_probes(sample: np.ndarray, centres: np.ndarray, cosine: float, recall: float) -> int:
-    """How many lists a vector must probe to meet ``recall`` of its partners at exactly ``cosine``.
+def _rank_of(chosen: np.ndarray, points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each point, how many other centres are as near as its chosen one."""
+    distances = _distances(points, centres)
+    return (distances <= distances[np.arange(len(points)), chosen, None]).sum(axis=1) - 1
+
+
+def _ranks_of_homes(points: np.ndarray, others: np.ndarray, centres: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where each other point's list comes, at either level, in the order in which a point probes."""
+    coarse = nearest(others, centres)[:, 0]
+    fine = nearest(others - centres[coarse], offsets)[:, 0]
+    return np.array([_rank_of(coarse, points, centres), _rank_of(fine, points - centres[coarse], offsets)])
+
+
+def _sufficient_probes(
+    sample: np.ndarray, centres: np.ndarray, offsets: np.ndarray, cosine: float, recall: float
+) -> tuple[int, int]:
+    """The fewest centres, and offsets of each, to probe in order to meet ``recall`` of the pairs at ``cosine``.
 
     Each sampled vector gets a partner turned towards another sampled vector, so that differences lie
     where the data varies. A pair is met if either of the two probes the other's list.
@@ -47,48 +67,71 @@ def _sufficient_probes(sample: np.ndarray, centres: np.ndarray, cosine: float, r
     away = np.roll(sample, 1, axis=0) + 1e-3 * np.random.default_rng(0).normal(size=sample.shape)
     away -= np.einsum("ij,ij->i", away, sample)[:, None] * sample
     partners = cosine * sample + math.sqrt(1 - cosine**2) * away / np.maximum(row_norms(away), 1e-30)[:, None]
-    needed = []
+    first_met = np.zeros((len(centres), len(offsets)), np.int64)
     for at in range(0, len(sample), ROWS_AT_ONCE):
-        one, other = (_distances(points[at : at + ROWS_AT_ONCE], centres) for points in (sample, partners))
-        rows = np.arange(len(one))
-        places = [
-            (own <= own[rows, theirs.argmin(axis=1), None]).sum(axis=1) for own, theirs in ((one, other), (other, one))
-        ]
-        needed.append(np.minimum(*places))
-    return int(np.quantile(np.concatenate(needed), recall, method="higher"))
+        pair = sample[at : at + ROWS_AT_ONCE], partners[at : at + ROWS_AT_ONCE]
+        there, back = (_ranks_of_homes(*ends, centres, offsets) for ends in (pair, pair[::-1]))
+        for ranks, sign in ((there, 1), (back, 1), (np.maximum(there, back), -1)):
+            np.add.at(first_met, tuple(ranks), sign)
+    enough = np.argwhere(first_met.cumsum(axis=0).cumsum(axis=1) >= recall * len(sample)) + 1
+    return tuple(enough[enough.prod(axis=1).argmin()].tolist())
 
 
 @dataclass(frozen=True)
 class Quantiser:
-    """List centres, codebooks of the shape ``(subspace, codeword, SUBSPACE_WIDTH)``, and a probe count."""
+    """Two levels of lists, how many of each are probed, and codebooks of ``(subspace, codeword, SUBSPACE_WIDTH)``."""
 
     centres: np.ndarray
+    offsets: np.ndarray
+    probed_centres: int
+    probed_offsets: int
     codebooks: np.ndarray
-    probes: int
 
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int, cosine: float, recall: float) -> Quantiser:
-        """Learn from unit vectors in random order, whose width is a multiple of ``SUBSPACE_WIDTH``."""
-        centres = k_means(sample, lists)
-        residuals = (sample - centres[nearest(sample, centres)[:, 0]])[: 16 * CODEWORDS]
+        """Learn from unit vectors in random order, whose width is a multiple of ``SUBSPACE_WIDTH``.
+
+        Each level has at most one entry per ``SAMPLE_ROWS_PER_CENTRE`` of them.
+        """
+        most = max(len(sample) // SAMPLE_ROWS_PER_CENTRE, 1)
+        centres = k_means(sample, min(lists, most))
+        residuals = sample - centres[nearest(sample, centres)[:, 0]]
+        offsets = k_means(residuals, min(math.ceil(lists / len(centres)), most))
+        residuals -= offsets[nearest(residuals, offsets)[:, 0]]
         subspaces = np.split(residuals, sample.shape[1] // SUBSPACE_WIDTH, axis=1)
         codebooks = np.stack([k_means(subspace, CODEWORDS) for subspace in subspaces])
-        return cls(centres, codebooks, _sufficient_probes(sample, centres, cosine, recall))
+        return cls(centres, offsets, *_sufficient_probes(sample, centres, offsets, cosine, recall), codebooks)
+
+    @property
+    def probes(self) -> int:
+        """How many lists a vector probes."""
+        return self.probed_centres * self.probed_offsets
+
+    @property
+    def width(self) -> int:
+        """The number of components of a vector."""
+        return self.centres.shape[1]
+
+    def _list_centres(self, lists: np.ndarray | int) -> np.ndarray:
+        coarse, fine = np.divmod(lists, len(self.offsets))
+        return self.centres[coarse] + self.offsets[fine]
 
     def _decode(self, codes: np.ndarray) -> np.ndarray:
         return self.codebooks[np.arange(len(self.codebooks)), codes].reshape(len(codes), -1)
 
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The lists that each vector probes, its own first; its codes; and how far those are off."""
-        probed = nearest(vectors, self.centres, self.probes)
-        residuals = vectors - self.centres[probed[:, 0]]
+        coarse = nearest(vectors, self.centres, self.probed_centres)
+        fine = np.hstack([nearest(vectors - self.centres[own], self.offsets, self.probed_offsets) for own in coarse.T])
+        probed = np.repeat(coarse, self.probed_offsets, axis=1) * len(self.offsets) + fine
+        residuals = vectors - self._list_centres(probed[:, 0])
         subspaces = np.split(residuals, len(self.codebooks), axis=1)
         codes = np.hstack([nearest(*pair) for pair in zip(subspaces, self.codebooks)]).astype(np.uint8)
         return probed, codes, row_norms(residuals - self._decode(codes))
 
     def squared_distances(self, queries: np.ndarray, home: int, codes: np.ndarray) -> np.ndarray:
-        """From the coded members of a list (rows) to exact queries (columns), by table lookups."""
-        residuals = (queries - self.centres[home]).astype(np.float32)
+        """From the coded members of a list (rows) to uncoded queries (columns), by table lookups."""
+        residuals = (queries - self._list_centres(home)).astype(np.float32)
         distances = np.tile(row_norms(residuals) ** 2, (len(codes), 1))
         subspaces = np.split(residuals, len(self.codebooks), axis=1)
         for subspace, codebook, code in zip(subspaces, self.codebooks.astype(np.float32), codes.T):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kithgraph.llm import embedding_dedup, inner_products, queries
 from kithgraph.llm.quantiser import Quantiser
 from tests.llm.support import assert_matches_sql, least_reachable, table, with_clashing_columns
-from tests.support import assert_rows, rows_of, scale_dir
+from tests.support import assert_rows, read_rows, rows_of, scale_dir
 
 EMBEDDINGS = "vec_id long, embedding array<double>, label int"
 UNUSABLE = [None, [1.0, None], [math.nan, 1.0], [1.0, math.inf], [-math.inf]]
@@ -40,7 +40,8 @@ def linked_by_brute_force(rows: list[tuple], width: int) -> list[tuple]:
     return [(own, int(count), first, own == first) for own, count, first in zip(ids, linked.sum(axis=1), least)]
 
 
-def test_links_match_brute_force_across_tiles(spark, monkeypatch, without_broadcasts):
+@pytest.mark.parametrize("recall", [0.9999, 1.0])
+def test_links_match_brute_force_across_tiles(spark, monkeypatch, without_broadcasts, recall):
     for name, value in {"TILE_MEMBERS": 40, "TILE_QUERIES": 90, "QUERIES_AT_ONCE": 16}.items():
         monkeypatch.setattr(embedding_dedup, name, value)
     base = units(150, 14, 0)
@@ -50,15 +51,37 @@ def test_links_match_brute_force_across_tiles(spark, monkeypatch, without_broadc
     rows += [(1_000 + n, vector, 0) for n, vector in enumerate([*UNUSABLE, [], [0.0], [0.0], [1.0], [2.0, 0.0]])]
     rows += [rows[5], (None, base[6].tolist(), 0), (2_000, base[2].tolist(), None), (2_001, base[2].tolist(), None)]
     embeddings = with_clashing_columns(table(spark, rows, EMBEDDINGS), "node", "copies", "kept")
-    assert_rows(embedding_dedup.near_duplicate_vectors(embeddings, recall=1.0), linked_by_brute_force(rows, 14))
+    assert_rows(embedding_dedup.near_duplicate_vectors(embeddings, recall=recall), linked_by_brute_force(rows, 14))
 
 
-def test_recall_just_above_the_threshold(spark):
+@pytest.mark.parametrize(
+    "sample_rows, aim, least", [(1_500, 0.995, 0.97), (400, 0.995, 0.97), (20, 1, 1)], ids=["one level", "two", "exact"]
+)
+def test_recall_just_above_the_threshold(spark, sample_rows, aim, least):
     base = units(2_000, 64, 0)
     rows = [(n, vector.tolist(), 0) for n, vector in enumerate([*base, *at_cosine(base, 0.9301, 1)])]
-    found = embedding_dedup.near_duplicate_vectors(table(spark, rows, EMBEDDINGS), sample_rows=1_500).collect()
+    found = embedding_dedup.near_duplicate_vectors(table(spark, rows, EMBEDDINGS), 0.93, aim, sample_rows).collect()
     assert all(row.component_id in (row.vec_id, row.vec_id - 2_000) for row in found)
-    assert sum(row.n_links for row in found) / len(rows) >= 0.97
+    assert sum(row.n_links for row in found) / len(rows) >= least
+
+
+def test_the_query_finds_planted_links_and_fetches_few_vectors(spark, tmp_path, monkeypatch):
+    screenings, screen = [], embedding_dedup.apply_to_both
+
+    def watched(probes, members, *rest):
+        remaining = screen(probes, members, *rest)
+        screenings.append(({*probes.columns, *members.columns}, remaining.select("node").distinct().count()))
+        return remaining
+
+    monkeypatch.setattr(embedding_dedup, "apply_to_both", watched)
+    rows = read_rows(scale_dir("sf0.1"), "embeddings")
+    originals = np.array([row[1] for row in rows[:100]])
+    rows += [(-1 - n, vector.tolist(), rows[n][2]) for n, vector in enumerate(at_cosine(originals, 0.97, 0))]
+    table(spark, rows, EMBEDDINGS).write.parquet(f"{tmp_path}/embeddings.parquet")
+    expected = linked_by_brute_force(rows, originals.shape[1])
+    assert_rows(queries.duplicate_vectors(spark, str(tmp_path)), expected)
+    ((columns, fetched),) = screenings
+    assert "embedding" not in columns and 200 <= sum(row[1] > 0 for row in expected) <= fetched < 250
 
 
 def test_table_lookups_are_off_by_no_more_than_the_coding_error():
@@ -89,8 +112,8 @@ def best_by_brute_force(rows: list[tuple], width: int, count: int) -> list[tuple
 
 @pytest.mark.parametrize("band_rows, count", [(10_000, 5), (40, 5), (150, 1_000)])
 def test_top_products_match_brute_force(spark, monkeypatch, band_rows, count):
-    monkeypatch.setattr(inner_products, "BAND_ROWS", band_rows)
-    monkeypatch.setattr(inner_products, "QUERY_BLOCK_ROWS", 30)
+    for name, value in {"BAND_BYTES": 88 * band_rows, "QUERY_BLOCK_BYTES": 88 * 30, "QUERIES_AT_ONCE": 16}.items():
+        monkeypatch.setattr(inner_products, name, value)
     draw = np.random.default_rng(0)
     vectors = units(300, 10, 1) * draw.lognormal(size=(300, 1)) * np.geomspace(4, 0.1, 10)
     vectors = [*vectors, *[vectors[7] * 9] * 12, *(draw.integers(-1, 2, (40, 3)) / 256), np.zeros(10), np.zeros(0)]
@@ -102,8 +125,27 @@ def test_top_products_match_brute_force(spark, monkeypatch, band_rows, count):
     assert sorted(rows_of(found)) == sorted(best_by_brute_force(rows, 10, count))
 
 
+def test_bands_that_no_query_reaches_send_no_rows(spark, monkeypatch):
+    monkeypatch.setattr(inner_products, "BAND_BYTES", 24 * 50)
+    monkeypatch.setattr(inner_products, "QUERY_BLOCK_BYTES", 24 * 50)
+    sent, visits = [], inner_products._visits
+
+    def watched(*arguments):
+        sides = visits(*arguments)
+        sent.append([rows_of(side.select("band", "block")) for side in sides])
+        return sides
+
+    monkeypatch.setattr(inner_products, "_visits", watched)
+    rows = [(n, [0.0, 0.995**n] if n >= 70 and n % 2 else [0.995**n, 0.0], 0) for n in range(1_000)]
+    embeddings = table(spark, rows, EMBEDDINGS)
+    found = inner_products.top_inner_products(embeddings.where("vec_id % 5 = 0"), embeddings)
+    assert sorted(rows_of(found)) == sorted(best_by_brute_force(rows, 2, 5))
+    assert len(sent) == 2 and all(set(asking) == set(offered) for asking, offered in sent)
+    assert max(band for _, offered in sent for band, _ in offered) <= 3
+
+
 def test_huge_products_are_exact_or_saturated(spark, monkeypatch):
-    monkeypatch.setattr(inner_products, "BAND_ROWS", 15)
+    monkeypatch.setattr(inner_products, "BAND_BYTES", 24 * 15)
     rows = [(n, [-1e10 * (1 + n % 11), 0.0], 0) for n in range(1, 40)]
     rows += [(0, [1e10, 0.0], 0), (100, [1e10, 1e10], 0), (105, [1e10, 1 / 256 - 1e10], 0), (110, [1e307, 0.5], 0)]
     embeddings = table(spark, rows, EMBEDDINGS)
