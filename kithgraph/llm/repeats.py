@@ -10,6 +10,8 @@ Consecutive windows with one anchor travel as a segment.
    index (:mod:`kithgraph.llm.bwt`).
 4. An anchor with more text than one index should hold, as at the ends of a very common passage, is
    split: its segments go through the same steps again with less slack, which tells more windows apart.
+
+All these tables grow with the corpus, so none is broadcast and the plan is the same at every size.
 """
 
 from __future__ import annotations
@@ -33,7 +35,6 @@ from kithgraph.llm.frames import (
     ROW_KEY_SCHEMA,
     discard,
     join_by_row_key,
-    lookup_side,
     row_key,
     snapshot,
     text_bytes,
@@ -136,7 +137,7 @@ def _without_loners(segments: Snapshot) -> Snapshot:
     """The segments whose anchor occurs again. Most of a corpus goes here, for the price of a count."""
     crowding = segments.rows.groupBy("anchor").agg(F.sum(F.col("recurs").cast("int") + 1).alias("occurrences"))
     shared = snapshot(crowding.where("occurrences > 1").select("anchor"))
-    candidates = snapshot(segments.rows.join(lookup_side(shared), "anchor", "left_semi"))
+    candidates = snapshot(segments.rows.join(shared.rows.hint("merge"), "anchor", "left_semi"))
     discard(segments, shared)
     return candidates
 
@@ -213,11 +214,11 @@ def _find_spans(documents: DataFrame, named_lengths: Mapping[str, int]) -> Snaps
             (F.sum(F.col("size") + 1) > MAX_ANCHOR_SYMBOLS).alias("oversized"),
         )
         undecided = snapshot(anchors.where("undecided").drop("undecided"))
-        wanted = distinct.rows.join(lookup_side(undecided), "anchor").drop("digest", "copies", "recurs")
+        wanted = distinct.rows.join(undecided.rows.hint("merge"), "anchor").drop("digest", "copies", "recurs")
         contents = snapshot(_cut_out(stretches, wanted), any_oversized=F.max("oversized"))
         scratch += [segments, distinct, undecided, contents]
 
-        copied = segments.rows.join(distinct.rows.where("copies > 1"), ["anchor", "digest"], "left_semi")
+        copied = segments.rows.join(distinct.rows.where("copies > 1").hint("merge"), ["anchor", "digest"], "left_semi")
         found = _indexed_spans(contents.rows.where("NOT oversized"), lengths)
         found = found.union(copied.selectExpr(*ROW_KEY, "start", "start + size", "size"))
         spans = spans.union(found) if level else found
