@@ -38,6 +38,7 @@ MAX_COMPONENT = 2.0**62
 LONG = np.iinfo(np.int64)
 
 _FOUND = "query_id long, vec_id long, score long"
+_ROW_BYTES = "8 * (size(vector) + 1)"
 
 
 def _quantised(embeddings: DataFrame, scale: int) -> DataFrame:
@@ -138,14 +139,21 @@ def _saturated_product(one: np.ndarray, other: np.ndarray) -> int:
     return min(max(one.astype(object) @ other.astype(object), LONG.min), LONG.max)
 
 
-def _in_ranges(vectors: Snapshot, name: str, size: int, order: Column) -> Snapshot:
-    """Number ranges of about ``size`` bytes in some order. They are written, as Spark draws bounds anew each time."""
-    parts = math.ceil(vectors.metrics["bytes"] / size)
-    return snapshot(vectors.rows.repartitionByRange(parts, order, "id").withColumn(name, F.spark_partition_id()))
+def _measured(vectors: DataFrame) -> Snapshot:
+    return snapshot(vectors, width=F.max(F.size("vector")), bytes=F.sum(F.expr(_ROW_BYTES)))
 
 
-def _measured(vectors: DataFrame) -> Snapshot:
-    return snapshot(vectors, width=F.max(F.size("vector")), bytes=F.sum(8 * (F.size("vector") + 1)))
+def _in_bands(candidates: Snapshot) -> Snapshot:
+    """Add ``band``, in one shuffle. The result is written, as Spark draws the bounds anew in every job."""
+    parts = math.ceil(candidates.metrics["bytes"] / BAND_BYTES)
+    by_length = candidates.rows.repartitionByRange(parts, F.desc("length"), "id")
+    return snapshot(by_length.withColumn("band", F.spark_partition_id()))
+
+
+def _in_blocks(queries: DataFrame) -> Snapshot:
+    """Add ``block``. Each one costs a copy of the bands that it reaches, so blocks are filled exactly."""
+    placed = running_by_range(queries, [], ["reach", "id"], "block", F.sum, F.expr(_ROW_BYTES))
+    return snapshot(placed.withColumn("block", F.expr(f"(block - 1) div {QUERY_BLOCK_BYTES}")))
 
 
 def _waves(banded: DataFrame, first_rows: float) -> Snapshot:
@@ -185,7 +193,7 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, count: int = 5
     if not asked.metrics["count"] or not usable.metrics["count"]:
         return candidates.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     scan = _Scan(*_rotation(usable.rows, max(asked.metrics["width"], usable.metrics["width"], 1)), count)
-    banded = _in_ranges(usable, "band", BAND_BYTES, F.desc("length"))
+    banded = _in_bands(usable)
     bands = _waves(banded.rows, usable.metrics["count"] * BAND_BYTES / usable.metrics["bytes"])
     discard(usable)
 
@@ -194,10 +202,10 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, count: int = 5
     floored, leaders, spent = asked.rows.withColumn("floor", F.lit(-math.inf)), None, [asked]
     waves = bands.rows.groupBy("wave").agg(F.min("band"), F.max("band"), F.max("longest"))
     for _, first, last, longest in sorted(waves.collect()):
-        active = _measured(floored.withColumn("reach", reach).where(F.col("reach") <= longest))
+        active = snapshot(floored.withColumn("reach", reach).where(F.col("reach") <= longest))
         if not active.metrics["count"]:
             break
-        blocked = _in_ranges(active, "block", QUERY_BLOCK_BYTES, F.col("reach"))
+        blocked = _in_blocks(active.rows)
         found = apply_to_both(*_visits(blocked.rows, banded.rows, bands, first, last), ["band", "block"], scan, _FOUND)
         found = found if leaders is None else found.union(leaders.drop("rank"))
         best = snapshot(top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], count, "rank"))
