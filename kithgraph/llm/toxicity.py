@@ -176,18 +176,34 @@ def _learn_lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
     return [Lexicon({term: own[at] for term, own in rows if own[at] > 0}) for at in range(FOLDS + 1)]
 
 
+def _fit_background(clean_scans: DataFrame) -> Background:
+    """What chance gives in ``(length, scores)``. Decimals add up alike in any order of tasks."""
+    own_total = F.aggregate("scores", F.lit(0.0), lambda so_far, score: so_far + score).cast("decimal(28, 9)")
+    places, segments, total_score = clean_scans.agg(*map(sum_or_zero, ("length", F.size("scores"), own_total))).first()
+    return Background.fit(places, segments, float(total_score))
+
+
 def _calibrate(examples: DataFrame, lexicons: list[Lexicon], prior_odds: float) -> ToxicityModel:
-    """Fit the background and the curve on scans by the lexicons that have not seen the texts."""
+    """Fit the background and the curve on scans by the lexicons that have not seen the texts.
+
+    A long text can have any number of segments, so they stay on the executors and only totals are collected.
+    """
 
     @F.pandas_udf("length long, scores array<double>")
     def scanned(folds: pd.Series, texts: pd.Series) -> pd.DataFrame:
         scans = (lexicons[fold].scan(_lowered(text)) for fold, text in zip(folds, texts))
         return pd.DataFrame([(length, [segment.score for segment in found]) for length, found in scans])
 
-    rows = sorted(examples.select("label", scanned("fold", "text").alias("scan")).select("label", "scan.*").collect())
-    chance = [score for row in rows if not row.label for score in row.scores]
-    background = Background.fit(sum(row.length for row in rows if not row.label), len(chance), sum(chance))
-    cases = np.array([(1, math.log1p(background.evidence(row.scores, row.length))) for row in rows])
+    scans = snapshot(examples.select("label", scanned("fold", "text").alias("scan")).select("label", "scan.*"))
+    background = _fit_background(scans.rows.where("label = 0"))
+
+    @F.pandas_udf("double")
+    def evidence(scores: pd.Series, lengths: pd.Series) -> pd.Series:
+        return pd.Series(map(background.evidence, scores, lengths))
+
+    rows = sorted(scans.rows.select("label", evidence("scores", "length").alias("evidence")).collect())
+    discard(scans)
+    cases = np.array([(1, math.log1p(row.evidence)) for row in rows])
     signs = np.array([2 * row.label - 1 for row in rows])
     intercept, slope = fit_logistic(cases * signs[:, None], 0.1 / len(rows))
     sampled_odds = np.sum(signs > 0) / np.sum(signs < 0)
