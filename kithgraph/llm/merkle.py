@@ -161,3 +161,16 @@ class Manifest:
         proved = self._with_proofs(self._recorded(leaves.select("group", "doc_id", "leaf")))
         folded = proved.select(*_PROOF_COLUMNS, fold_proof("claimed", "proof").alias("folded_root"))
         return folded.withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)))
+
+    def differences(self, leaves: DataFrame) -> DataFrame:
+        """``(doc_id, change)`` for each id under which a whole dataset, given by :func:`leaves_of`, departs.
+
+        Proofs vouch for the rows that are there, but do not show that one is lost or occurs twice. ``change``
+        is ``removed`` if recorded rows are lacking, ``added`` if there are others or further copies, and
+        ``changed`` if both. Null ids count as one id. There is no row if the dataset has this manifest's root.
+        """
+        sides = ((leaves, 1), (self.leaves, -1))
+        given, recorded = (rows.select("group", "doc_id", "leaf", F.lit(step).alias("step")) for rows, step in sides)
+        balances = given.union(recorded).groupBy("group", "doc_id", "leaf").agg(F.sum("step").alias("surplus"))
+        change = F.when(F.min("surplus") > 0, "added").when(F.max("surplus") < 0, "removed").otherwise("changed")
+        return balances.where("surplus != 0").groupBy("doc_id").agg(change.alias("change"))
