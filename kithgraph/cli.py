@@ -42,10 +42,13 @@ _OPTIONS = {
     "--count": {"type": int, "default": TOP_USERS, "help": "the length of the list"},
     "--iterations": {"type": int, "default": ITERATIONS, "help": "how often ranks and candidates spread"},
     "--shards": {"type": int, "default": SHARDS, "help": "into how many parts the graph is split"},
+    "--visited-path": {"help": "a Parquet table of the crawled user_id values, for those who now follow nobody"},
+    "--max-loss": {"type": float, "default": 1.0, "help": "the share of its users' edges that a crawl may remove"},
     "--null-text": {"default": "", "help": "what to write where a user has no recommendation"},
     "--data-dir": {"help": "the dataset that top-followed and topic-follows start from"},
     "analysis": {"choices": ANALYSES, "metavar": "analysis", "help": "one of: %(choices)s"},
     "stream": {"choices": _STREAMS},
+    "table": {"choices": purge.USER_COLUMNS},
 }
 
 
@@ -98,8 +101,9 @@ _COMMANDS: dict[str, tuple[Callable, str]] = {
     ),
     "load-edges": (loading.load_edge_files, "graph_path table_path quarantine_path --strict"),
     "load-topics": (loading.load_topic_files, "topics_path table_path quarantine_path --strict"),
-    "recrawl": (recrawl.recrawl_job, "graph_path table_path changes_path --strict"),
+    "recrawl": (recrawl.recrawl_job, "graph_path table_path changes_path --strict --visited-path --max-loss"),
     "store-dataset": (purge.store_dataset_job, "data_dir store_path"),
+    "add-rows": (purge.add_rows_job, "table rows_path store_path name"),
     "purge": (purge.purge_accounts_job, "reviews_path store_path name"),
     "shard": (shards.shard_graph_job, "graph_path output_path --shards --strict"),
     "validate": (validation.validate_files, "graph_path topics_path output_path"),

@@ -3,13 +3,16 @@
 A purge first records whom it bans. It then takes the tables in turn: it replaces each with its
 remaining rows in one batch, reads it back, and records the tally. After a stop every table is thus
 untouched or wholly purged, and starting again under the same name does only what is left.
+
+Later crawls and logs still name those accounts. Rows that are added to the tables are therefore
+checked against the records of all purges, finished or not.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial
-from urllib.parse import quote
+from functools import partial, reduce
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +21,7 @@ from kithgraph.operators.graph import PAIR
 from kithgraph.plans.literals import small_table
 from kithgraph.plans.scratch import temporary_snapshots
 from kithgraph.plans.skew import KeySet
+from kithgraph.sources import files
 from kithgraph.sources.dataset import SCHEMAS, read_table
 from kithgraph.sources.tables import BatchTable, CommitLog
 
@@ -58,7 +62,7 @@ class StoredDataset:
         self._spark, self._path = spark, path.rstrip("/")
 
     def table(self, name: str) -> BatchTable:
-        """One of the tables, to read or to add rows to."""
+        """One of the tables, to read."""
         return BatchTable(self._spark, f"{self._path}/{name}", SCHEMAS[name])
 
     def load(self, data_dir: str) -> None:
@@ -70,14 +74,30 @@ class StoredDataset:
         """The folders of earlier versions. Purged rows stay on disk until a retention job removes these."""
         return [folder for name in USER_COLUMNS for folder in self.table(name).superseded()]
 
+    def _record(self, batch: str) -> CommitLog:
+        return CommitLog(self._spark, f"{self._path}/purges/{quote(batch, safe='')}")
+
+    def banned(self) -> DataFrame:
+        """``user_id`` of everyone whom a purge has banned, even if it has not finished."""
+        records = (self._record(unquote(name)) for name in files.list_names(self._spark, f"{self._path}/purges"))
+        folders = [record.folder(_BANNED) for record in records if _BANNED in record]
+        return self._spark.read.schema("user_id long").parquet(*folders).distinct()
+
+    def add(self, table_name: str, rows: DataFrame, name: str) -> bool:
+        """Add rows to a table, except those that name a banned user. False if the name was used there before."""
+        if table_name not in USER_COLUMNS or not len(table := self.table(table_name)):
+            raise ValueError(f"{self._path} does not hold {table_name}")
+        if (batch := f"add-{name}") in table:
+            return False
+        with temporary_snapshots():
+            return table.merge(reduce(KeySet(self.banned()).drop, USER_COLUMNS[table_name], rows), batch)
+
     def _purge_table(self, name: str, banned: KeySet, batch: str) -> DataFrame:
         """Purge a table unless it is clean or the batch is there already, check it, and return its tally."""
         table, columns = self.table(name), USER_COLUMNS[name]
         before = kept = table.stored(before=batch)
         if present := _count_present(before, columns, banned):
-            for column in columns:
-                kept = banned.drop(kept, column)
-            table.replace(kept, batch)
+            table.replace(reduce(banned.drop, columns, before), batch)
             kept = self.table(name).batch(batch)
             if left := _count_present(kept, columns, banned):
                 raise IncompletePurgeError(f"{name} still names {left} banned users.")
@@ -94,14 +114,14 @@ class StoredDataset:
         if missing := [table for table in USER_COLUMNS if not len(self.table(table))]:
             raise ValueError(f"{self._path} does not hold {', '.join(missing)}")
         batch = f"purge-{name}"
-        record = CommitLog(self._spark, f"{self._path}/purges/{quote(batch, safe='')}")
+        record, ids = self._record(batch), banned.select(F.col("user_id").cast("long")).dropna()
 
         def step(title: str, outcome: Callable[[], DataFrame]) -> str:
             record.commit(title, lambda attempt: outcome().write.parquet(f"{record.root}/{attempt}"))
             return record.folder(title)
 
         with temporary_snapshots():
-            users = KeySet(self._spark.read.parquet(step(_BANNED, lambda: banned.select("user_id"))))
+            users = KeySet(self._spark.read.parquet(step(_BANNED, lambda: ids)))
             tallies = [step(table, partial(self._purge_table, table, users, batch)) for table in USER_COLUMNS]
         return self._spark.read.schema(_TALLY).parquet(*tallies)
 
@@ -111,6 +131,11 @@ def store_dataset_job(spark: SparkSession, data_dir: str, store_path: str) -> No
     StoredDataset(spark, store_path).load(data_dir)
 
 
+def add_rows_job(spark: SparkSession, table: str, rows_path: str, store_path: str, name: str) -> None:
+    """Add Parquet rows to a table of a stored dataset, once per name and without those of purged accounts."""
+    StoredDataset(spark, store_path).add(table, spark.read.parquet(rows_path), name)
+
+
 def purge_accounts_job(spark: SparkSession, reviews_path: str, store_path: str, name: str) -> DataFrame:
     """Remove the bots and farms in a table of reviews from a stored dataset; repeat the name to resume."""
     reviews = spark.read.schema(SCHEMAS["account_reviews"]).parquet(reviews_path)

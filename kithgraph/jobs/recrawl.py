@@ -16,11 +16,24 @@ from kithgraph.functions.numbers import set_fingerprint
 from kithgraph.operators.graph import PAIR, distinct_edges
 from kithgraph.plans.scratch import Snapshot, temporary_snapshots
 from kithgraph.sources import files, text
-from kithgraph.sources.tables import KeyedTable
+from kithgraph.sources.tables import CommitLog, KeyedTable
 
 _START = "start"
 
 
+class ExcessiveLossError(ValueError):
+    """Raised if a crawl would remove a larger share of its users' edges than the caller allows."""
+
+
+def _crawled(follows: DataFrame, visited: DataFrame | None) -> DataFrame:
+    """The distinct edges of a crawl, and a row with a null ``followee`` for each user listed as visited."""
+    edges = distinct_edges(follows)
+    if visited is None:
+        return edges
+    users = visited.select(F.col("user_id").cast("long").alias("follower")).dropna().distinct()
+    return edges.unionByName(users, allowMissingColumns=True)
+
+
 def _net_steps(steps: DataFrame) -> DataFrame:
     return steps.groupBy(*PAIR).agg(F.sum("step").cast("int").alias("step")).where("step != 0")
 
@@ -31,6 +44,7 @@ class CrawledGraph:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._table = KeyedTable(spark, path, "follower long, followee long, step int", ["follower"], _net_steps)
+        self._published = CommitLog(spark, f"{path.rstrip('/')}/published")
 
     def load(self, follows: DataFrame) -> None:
         """Store the first crawl, unless the table holds one already."""
@@ -41,27 +55,61 @@ class CrawledGraph:
         """``(follower, followee)`` for every current edge."""
         return self._table.read().select(*PAIR)
 
-    def recrawl(self, follows: DataFrame, changes_path: str) -> None:
+    def _apply(self, crawl: DataFrame, batch: str, max_loss: float) -> None:
+        """Store the differences between a crawl and its users' edges as one batch, unless too many would go."""
+        self._table.compact_if_due()
+        replaced = Snapshot(self._table.lookup(crawl).withColumn("step", F.lit(-1)), count=F.count("*"))
+        listed = crawl.where(F.col("followee").isNotNull()).withColumn("step", F.lit(1))
+        steps = Snapshot(_net_steps(listed.unionByName(replaced.rows)), lost=F.count_if(F.col("step") < 0))
+        lost, held = steps.metrics["lost"], replaced.metrics["count"]
+        if lost > max_loss * held:
+            raise ExcessiveLossError(f"The crawl would remove {lost} of the {held} edges of its users.")
+        self._table.merge(steps.rows, batch)
+
+    def _publish(self, batch: str, changes_path: str) -> None:
+        if not files.exists(self._spark, changes_path):
+            change = F.when(F.col("step") > 0, "added").otherwise("removed").alias("change")
+            files.write_parquet(self._table.batch(batch).select(*PAIR, change), changes_path)
+
+    def recrawl(
+        self, follows: DataFrame, changes_path: str, visited: DataFrame | None = None, max_loss: float = 1.0
+    ) -> None:
         """Replace all edges of the followers in a crawl, and write what changed to a new Parquet folder.
 
         The changes are ``(follower, followee, change)``, which is ``added`` or ``removed``. They are copied
-        from the table's batch, so they appear only once it is applied. Repeating the last call finishes it
-        if it was stopped and else does nothing; the same crawl with another path finds no changes.
+        from the table's batch, so they appear only once it is applied.
+
+        Someone who has stopped following anyone has no row in a crawl. ``visited`` can list such users as
+        ``user_id``, and they lose all their edges. A crawl that was cut short looks like mass unfollowing, so
+        one that would remove more than the share ``max_loss`` of its users' edges is refused as a whole.
+
+        Repeating a call finishes it if it was stopped and else does nothing, so a late retry of an applied
+        crawl never undoes a newer one. With another path, or once its folder is gone, a crawl counts as new.
         """
+        if not 0 <= max_loss <= 1:
+            raise ValueError(f"max_loss must be from 0 to 1, got {max_loss}")
         with temporary_snapshots():
-            crawl = Snapshot(distinct_edges(follows), fingerprint=set_fingerprint(F.struct(*PAIR)))
+            crawl = Snapshot(_crawled(follows, visited), fingerprint=set_fingerprint(F.struct(*PAIR)))
             call = hashlib.sha256(f"{changes_path} {tuple(crawl.metrics['fingerprint'])}".encode()).hexdigest()
-            if not self._table.latest().startswith(call):
+            finished = sum(name.startswith(call) for name in self._published.commits)
+            batch = f"{call}-{finished}"
+            if batch not in self._table:
+                if finished and files.exists(self._spark, changes_path):
+                    return
                 files.refuse_existing(self._spark, changes_path)
-                self._table.compact_if_due()
-                replaced = self._table.lookup(crawl.rows).withColumn("step", F.lit(-1))
-                steps = _net_steps(crawl.rows.withColumn("step", F.lit(1)).unionByName(replaced))
-                self._table.merge(steps, f"{call}-{len(self._table)}")
-        if not files.exists(self._spark, changes_path):
-            change = F.when(F.col("step") > 0, "added").otherwise("removed").alias("change")
-            files.write_parquet(self._table.batch(self._table.latest()).select(*PAIR, change), changes_path)
-
-
-def recrawl_job(spark: SparkSession, graph_path: str, table_path: str, changes_path: str, strict: bool = False) -> None:
+                self._apply(crawl.rows, batch, max_loss)
+        self._published.commit(batch, lambda _: self._publish(batch, changes_path))
+
+
+def recrawl_job(
+    spark: SparkSession,
+    graph_path: str,
+    table_path: str,
+    changes_path: str,
+    strict: bool = False,
+    visited_path: str | None = None,
+    max_loss: float = 1.0,
+) -> None:
     """Bring a stored graph up to date from the files of a crawl, and write the follows gained and lost."""
-    CrawledGraph(spark, table_path).recrawl(text.read_edges(spark, graph_path, strict), changes_path)
+    visited = spark.read.parquet(visited_path) if visited_path else None
+    CrawledGraph(spark, table_path).recrawl(text.read_edges(spark, graph_path, strict), changes_path, visited, max_loss)

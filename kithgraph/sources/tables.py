@@ -120,10 +120,6 @@ class BatchTable:
         """The number of batches so far, which only ever grows."""
         return len(self._log.commits)
 
-    def latest(self) -> str:
-        """The name of the last batch; empty if there is none."""
-        return next(reversed(self._log.commits), "")
-
     def _write(self, rows: DataFrame, extent: str, folder: str) -> None:
         rows.write.parquet(folder)
 

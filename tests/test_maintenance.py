@@ -70,6 +70,38 @@ def test_a_recrawl_that_stops_around_its_commit_is_resumed(spark, tmp_path, monk
     assert_rows(recrawl.CrawledGraph(spark, table).read(), new)
 
 
+def test_a_late_retry_writes_its_changes_and_leaves_a_newer_crawl_alone(spark, tmp_path, monkeypatch):
+    table = str(tmp_path / "table")
+    recrawl.CrawledGraph(spark, table).load(spark.createDataFrame([(1, 2)], SCHEMAS["follow_edges"]))
+    older, newer = (
+        ["recrawl", write_lines(tmp_path / f"crawl-{other}", f"1\t{other}"), table, str(tmp_path / f"changes-{other}")]
+        for other in (3, 4)
+    )
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_at(patch, "rename", "changes-3")
+        cli.main(older)
+    assert [cli.main(arguments) for arguments in (newer, older, older)] == [0, 0, 0]
+    assert_rows(spark.read.parquet(older[-1]), differences({(1, 2)}, {(1, 3)}))
+    assert_rows(spark.read.parquet(newer[-1]), differences({(1, 3)}, {(1, 4)}))
+    assert_rows(recrawl.CrawledGraph(spark, table).read(), [(1, 4)])
+
+
+def test_visited_users_can_lose_all_edges_unless_the_loss_is_too_large(spark, tmp_path):
+    old, new = {(1, 2), (1, 3), (2, 1), (2, 3), (3, 1)}, {(1, 2), (1, 5), (3, 1)}
+    table, changes, visited = (str(tmp_path / name) for name in ("table", "changes", "visited"))
+    recrawl.CrawledGraph(spark, table).load(spark.createDataFrame(list(old), SCHEMAS["follow_edges"]))
+    spark.createDataFrame([(2,), (2,), (9,), (None,)], "user_id int").write.parquet(visited)
+    lines = write_lines(tmp_path / "crawl", "1\t2", "1\t5")
+    arguments = ["recrawl", lines, table, changes, "--visited-path", visited, "--max-loss"]
+    assert cli.main([*arguments, "0.7"]) == cli.main([*arguments, "nan"]) == cli.REFUSED
+    assert_rows(recrawl.CrawledGraph(spark, table).read(), old)
+    assert not files.exists(spark, changes)
+
+    assert cli.main([*arguments, "0.75"]) == 0
+    assert_rows(spark.read.parquet(changes), differences(old, new))
+    assert_rows(recrawl.CrawledGraph(spark, table).read(), new)
+
+
 def assert_purged(stored: purge.StoredDataset, data_dir: str, count: int) -> None:
     """The first ``count`` tables have lost exactly the banned users' rows, and the others nothing."""
     for place, (name, columns) in enumerate(purge.USER_COLUMNS.items()):
@@ -105,6 +137,25 @@ def test_a_purge_that_leaves_a_banned_user_fails(spark, tmp_path, odd_files, mon
         purge.purge_accounts_job(spark, f"{odd_files}/account_reviews.parquet", str(tmp_path), "may")
 
 
+def test_added_rows_do_not_bring_purged_users_back(spark, tmp_path, empty_dir, monkeypatch):
+    store, arrivals = str(tmp_path / "store"), str(tmp_path / "arrivals")
+    stored, rows = purge.StoredDataset(spark, store), [(5, 7), (8, 5), (5, 6), (5, 6), (None, 7), (None, 6)]
+    spark.createDataFrame(rows, SCHEMAS["follow_edges"]).select("followee", "follower").write.parquet(arrivals)
+    adding = ["add-rows", "follow_edges", arrivals, store]
+    assert cli.main([*adding, "monday"]) == cli.REFUSED
+    stored.load(empty_dir)
+    assert cli.main([*adding, "monday"]) == cli.main([*adding, "monday"]) == 0
+    assert_rows(stored.table("follow_edges").read(), [(None, 1), *rows])
+
+    stored.purge(spark.createDataFrame([(7,), (None,)], "user_id int"), "finished 1/2")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_at(patch, "write_small_file", "+follow_events")
+        stored.purge(spark.range(7, 9).toDF("user_id"), "stopped")
+    assert cli.main([*adding, "tuesday"]) == 0
+    assert_rows(stored.banned(), [(7,), (8,)])
+    assert_rows(stored.table("follow_edges").read(), [(None, 1), *[(5, 6), (5, 6), (None, 6)] * 2])
+
+
 def cut_of_placing_in_turn(edges: brute_force.Edges, count: int, capacity: int) -> int:
     """The edges between shards if each user, by ascending id, joins the shard with room and the most ties."""
     neighbours, shard_of, sizes = defaultdict(list), {}, Counter()
