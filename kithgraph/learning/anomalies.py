@@ -14,7 +14,7 @@ from kithgraph.operators.graph import PAIR, Graph
 from kithgraph.operators.interests import interest_sets
 from kithgraph.operators.structure import with_friend_counts
 from kithgraph.plans.scratch import Snapshot, materialize
-from kithgraph.plans.skew import skew_join, with_group_totals
+from kithgraph.plans.skew import HotKeys, skew_join
 
 # Sets that agree by 80% share a bucket nine times in ten, and sets that agree by 40% once in sixty.
 BANDS, HASHES_PER_BAND = 10, 7
@@ -31,19 +31,24 @@ def _farm_mates(graph: Graph) -> DataFrame:
     A bucket also names the size of the set to within a factor of two, so that sharing one huge
     followee with many tiny accounts does not count. Each band draws those limits elsewhere.
     """
-    bands = (
+    bands = [
         F.xxhash64(
             F.floor(F.log2(F.count("*")) + band / BANDS),
             *(F.min(F.xxhash64(F.lit(band), F.lit(row), "followee")) for row in range(HASHES_PER_BAND)),
         )
         for band in range(BANDS)
-    )
-    accounts = graph.edges.groupBy(F.col("follower").alias("user_id")).agg(
-        F.count("*").alias("followees"), F.array(*bands).alias("buckets")
-    )
-    buckets = materialize(accounts.select("user_id", "followees", F.explode("buckets").alias("bucket")))
-    sized = with_group_totals(buckets, "bucket", size=(F.sum, F.lit(1)))
-    return sized.groupBy("user_id").agg(F.max("size") - 1, F.max("followees").alias("support"))
+    ]
+
+    def signatures(edges: DataFrame) -> DataFrame:
+        accounts = edges.groupBy(F.col("follower").alias("user_id"))
+        return accounts.agg(F.count("*").alias("support"), F.array(*bands).alias("buckets"))
+
+    accounts = materialize(graph.hot.per_key(graph.edges, "follower", signatures))
+    buckets = accounts.select("user_id", F.explode("buckets").alias("bucket"))
+    shared = materialize(buckets.groupBy("bucket").count().where("count > 1"))
+    crowded = HotKeys.of_counts(shared, "bucket", graph.hot.partitions)
+    mates = crowded.join(buckets, shared, "bucket").groupBy("user_id").agg((F.max("count") - 1).alias("mates"))
+    return accounts.join(mates, "user_id", "left").select("user_id", F.coalesce("mates", F.lit(0)), "support")
 
 
 def _off_topic_percent(graph: Graph, profiles: DataFrame) -> DataFrame:
