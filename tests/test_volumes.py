@@ -1,5 +1,6 @@
 """How much the heavy analyses shuffle, and how long those files stay on disk."""
 
+import time
 from contextlib import suppress
 from pathlib import Path
 
@@ -7,7 +8,9 @@ import pytest
 
 from kithgraph import Graph
 from kithgraph.learning import anomalies
+from kithgraph.operators import sketches
 from kithgraph.plans import scratch
+from tests.support import assert_rows
 
 USERS, FOLLOWS = 20_000, 4
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -48,5 +51,28 @@ def bytes_per_edge(spark, graph, monkeypatch):
     spark.conf.unset(CLEANUP)
 
 
+@pytest.fixture
+def ring(spark):
+    """Six users who each follow the next."""
+    return Graph(spark.range(6, numPartitions=1).selectExpr("id AS follower", "(id + 1) % 6 AS followee"))
+
+
 def test_signatures_of_followees_are_not_shuffled(graph, bytes_per_edge):
     assert bytes_per_edge(lambda: anomalies._farm_mates(graph)) < 200
+
+
+def test_a_hop_of_sketches_leaves_no_shuffle_files(spark, ring, monkeypatch):
+    left, write = [], scratch.write_measured
+
+    def noting(*arguments):
+        earlier, metrics = shuffle_files(spark), write(*arguments)
+        left.extend(shuffle_files(spark) - earlier)
+        return metrics
+
+    monkeypatch.setattr(scratch, "write_measured", noting)
+    assert_rows(sketches.approx_separation(ring, max_hops=2), [(1, 6.0), (2, 12.0)])
+    deadline = time.monotonic() + 10
+    while any(file.exists() for file in left) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not any(file.exists() for file in left)
+    assert spark.conf.get(CLEANUP, None) is None
