@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from kithgraph import Graph
-from kithgraph.learning import anomalies
+from kithgraph.learning import anomalies, embeddings
 from kithgraph.operators import sketches
 from kithgraph.plans import scratch
 from tests.support import assert_rows
@@ -61,6 +61,10 @@ def test_signatures_of_followees_are_not_shuffled(graph, bytes_per_edge):
     assert bytes_per_edge(lambda: anomalies._farm_mates(graph)) < 200
 
 
+def test_the_noise_that_embeddings_start_from_is_not_shuffled(graph, bytes_per_edge):
+    assert bytes_per_edge(lambda: embeddings.user_embeddings(graph, iterations=1)) < 200
+
+
 def test_a_hop_of_sketches_leaves_no_shuffle_files(spark, ring, monkeypatch):
     left, write = [], scratch.write_measured
 
