@@ -1,5 +1,6 @@
 """How much the heavy analyses shuffle, and how long those files stay on disk."""
 
+import re
 import time
 from contextlib import suppress
 from pathlib import Path
@@ -7,7 +8,8 @@ from pathlib import Path
 import pytest
 
 from kithgraph import Graph
-from kithgraph.learning import anomalies, embeddings
+from kithgraph.learning import anomalies, embeddings, who_to_follow
+from kithgraph.learning.linear import LinearModel
 from kithgraph.operators import sketches
 from kithgraph.plans import scratch
 from tests.support import assert_rows
@@ -57,6 +59,25 @@ def ring(spark):
     return Graph(spark.range(6, numPartitions=1).selectExpr("id AS follower", "(id + 1) % 6 AS followee"))
 
 
+def shuffle_keys(rows) -> set[tuple[str, ...]]:
+    """The names of the columns by which a plan shuffles, per shuffle."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return {tuple(re.findall(r"(\w+)#", keys)) for keys in re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)}
+
+
+@pytest.fixture
+def shuffled_by(monkeypatch):
+    """Collects the :func:`shuffle_keys` of all snapshots."""
+    keys, write = set(), scratch.write_measured
+
+    def noting(rows, *arguments):
+        keys.update(shuffle_keys(rows))
+        return write(rows, *arguments)
+
+    monkeypatch.setattr(scratch, "write_measured", noting)
+    return keys
+
+
 def test_signatures_of_followees_are_not_shuffled(graph, bytes_per_edge):
     assert bytes_per_edge(lambda: anomalies._farm_mates(graph)) < 200
 
@@ -80,3 +101,10 @@ def test_a_hop_of_sketches_leaves_no_shuffle_files(spark, ring, monkeypatch):
         time.sleep(0.1)
     assert not any(file.exists() for file in left)
     assert spark.conf.get(CLEANUP, None) is None
+
+
+def test_contenders_are_scored_where_their_user_is(spark, ring, shuffled_by):
+    profiles = spark.range(6).selectExpr("id AS user_id", "5D AS games", "0D AS movies", "0D AS music")
+    found = who_to_follow.suggest_follows(ring, profiles, LinearModel(0.0, {"paths": 1.0}), count=1)
+    assert ("user_id", "suggested_id") not in shuffled_by | shuffle_keys(found)
+    assert_rows(found, [(user, 1, (user + 2) % 6) for user in range(6)])
