@@ -10,8 +10,8 @@ import pytest
 from kithgraph import Graph
 from kithgraph.learning import anomalies, embeddings, who_to_follow
 from kithgraph.learning.linear import LinearModel
-from kithgraph.operators import sketches
-from kithgraph.plans import scratch
+from kithgraph.operators import recommend, sketches
+from kithgraph.plans import links, scratch
 from tests.support import assert_rows
 
 USERS, FOLLOWS = 20_000, 4
@@ -103,6 +103,15 @@ def test_a_hop_of_sketches_leaves_no_shuffle_files(spark, ring, monkeypatch):
     assert spark.conf.get(CLEANUP, None) is None
 
 
+def test_thresholds_share_their_links(spark, ring, monkeypatch):
+    counts, enter = [], links.Links.__enter__
+    monkeypatch.setattr(links.Links, "__enter__", lambda self: (enter(self), counts.append(self._count))[0])
+    profiles = spark.range(6).selectExpr("id AS user_id", "if(id = 4, 2D, 9D - id) AS games")
+    found = recommend.threshold_sweep(ring, profiles, [2.0, 3.0, 10.0], iterations=2, topics=["games"])
+    assert_rows(found, [(2.0, 6, 1, 4), (3.0, 5, 2, 3), (10.0, 0, 0, 0)])
+    assert counts == [12]
+
+
 def test_contenders_are_scored_where_their_user_is(spark, ring, shuffled_by):
     profiles = spark.range(6).selectExpr("id AS user_id", "5D AS games", "0D AS movies", "0D AS music")
     found = who_to_follow.suggest_follows(ring, profiles, LinearModel(0.0, {"paths": 1.0}), count=1)
