@@ -10,7 +10,7 @@ import pytest
 from kithgraph import Graph
 from kithgraph.learning import anomalies, embeddings, who_to_follow
 from kithgraph.learning.linear import LinearModel
-from kithgraph.operators import recommend, sketches
+from kithgraph.operators import neighbourhoods, recommend, sketches
 from kithgraph.plans import links, scratch
 from tests.support import assert_rows
 
@@ -112,6 +112,12 @@ def test_thresholds_share_their_links(spark, ring, monkeypatch):
     assert counts == [12]
 
 
+def test_paths_are_counted_where_their_user_is(ring):
+    found = neighbourhoods.friends_of_friends(ring)
+    assert ("user_id", "suggested_id") not in shuffle_keys(found)
+    assert_rows(found, [(user, 1, (user + 2) % 6, 1) for user in range(6)])
+
+
 def test_contenders_are_scored_where_their_user_is(spark, ring, shuffled_by):
     profiles = spark.range(6).selectExpr("id AS user_id", "5D AS games", "0D AS movies", "0D AS music")
     found = who_to_follow.suggest_follows(ring, profiles, LinearModel(0.0, {"paths": 1.0}), count=1)
