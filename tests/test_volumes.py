@@ -10,7 +10,7 @@ import pytest
 from kithgraph import Graph
 from kithgraph.learning import anomalies, embeddings, who_to_follow
 from kithgraph.learning.linear import LinearModel
-from kithgraph.operators import neighbourhoods, recommend, sketches
+from kithgraph.operators import communities, neighbourhoods, recommend, sketches
 from kithgraph.plans import links, scratch
 from tests.support import assert_rows
 
@@ -123,3 +123,9 @@ def test_contenders_are_scored_where_their_user_is(spark, ring, shuffled_by):
     found = who_to_follow.suggest_follows(ring, profiles, LinearModel(0.0, {"paths": 1.0}), count=1)
     assert ("user_id", "suggested_id") not in shuffled_by | shuffle_keys(found)
     assert_rows(found, [(user, 1, (user + 2) % 6) for user in range(6)])
+
+
+def test_a_sweep_shuffles_no_row_per_neighbouring_community(ring, shuffled_by):
+    found = communities.modularity_communities(ring)
+    assert not any({"target", "community"} <= set(keys) for keys in shuffled_by)
+    assert found.where("level = 1").count() == 6
