@@ -10,7 +10,7 @@ import pytest
 from kithgraph import Graph
 from kithgraph.learning import anomalies, embeddings, who_to_follow
 from kithgraph.learning.linear import LinearModel
-from kithgraph.operators import communities, neighbourhoods, recommend, sketches
+from kithgraph.operators import communities, neighbourhoods, recommend, sharding, sketches
 from kithgraph.plans import links, scratch
 from tests.support import assert_rows
 
@@ -129,3 +129,9 @@ def test_a_sweep_shuffles_no_row_per_neighbouring_community(ring, shuffled_by):
     found = communities.modularity_communities(ring)
     assert not any({"target", "community"} <= set(keys) for keys in shuffled_by)
     assert found.where("level = 1").count() == 6
+
+
+def test_a_sweep_shuffles_no_row_per_neighbouring_shard(ring, shuffled_by):
+    found = sharding.shard_graph(ring, shards=2, spare_percent=0)
+    assert ("target", "shard") not in shuffled_by
+    assert_rows(found.groupBy("shard").count(), [(0, 3), (1, 3)])
