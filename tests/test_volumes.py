@@ -10,7 +10,7 @@ import pytest
 from kithgraph import Graph
 from kithgraph.learning import anomalies, embeddings, who_to_follow
 from kithgraph.learning.linear import LinearModel
-from kithgraph.operators import communities, neighbourhoods, recommend, sharding, sketches
+from kithgraph.operators import communities, neighbourhoods, paths, recommend, sharding, sketches
 from kithgraph.plans import links, scratch
 from tests.support import assert_rows
 
@@ -135,3 +135,21 @@ def test_a_sweep_shuffles_no_row_per_neighbouring_shard(ring, shuffled_by):
     found = sharding.shard_graph(ring, shards=2, spare_percent=0)
     assert ("target", "shard") not in shuffled_by
     assert_rows(found.groupBy("shard").count(), [(0, 3), (1, 3)])
+
+
+@pytest.fixture
+def sent_rows(monkeypatch):
+    """Collects the number of state rows that each hop sends along the links."""
+    counts, deliver = [], links.Links.deliver
+    monkeypatch.setattr(
+        links.Links, "deliver", lambda self, state: (counts.append(state.count()), deliver(self, state))[1]
+    )
+    return counts
+
+
+def test_sources_at_one_distance_share_their_messages(spark, sent_rows):
+    arcs = [*((source, 0) for source in range(1, 41)), (0, -1), (-1, -2)]
+    listed = spark.range(1, 41).selectExpr("'list' AS list_name", "id AS user_id")
+    found = paths.brokers(Graph(spark.createDataFrame(arcs, "follower long, followee long")), listed)
+    assert_rows(found, [(0, 80.0), (-1, 40.0)])
+    assert sent_rows == [40, 1, 1, 1, 1, 1]
