@@ -86,21 +86,32 @@ def _possibly_on_cycles(links: Links, users: DataFrame) -> DataFrame:
     return trimmed.where(stays & F.col("outgoing")).select("user_id")
 
 
+def _pivot(graph: Graph) -> DataFrame:
+    """The user with the most paths of two edges through them, who is likely to be in the largest component."""
+    paths = F.col("followers").cast("double") * F.col("followees")
+    return materialize(graph.degrees.orderBy(paths.desc(), "user_id").limit(1).select("user_id"))
+
+
 def _cycle_labels(graph: Graph) -> DataFrame:
     """``(user_id, label)`` for at least every user who shares a cycle with another.
 
     Each phase finds the greatest label that reaches a user and the greatest that the user reaches.
     Where both are the same, the user is in that label's component. Users who differ in either
     cannot share a component, so the edges between them go and the next phase has less to do.
+
+    In the first phase only a pivot has a label. No edge then carries more than one message each way,
+    and no label from outside can hide the pivot's component, which usually holds most of the edges.
     """
     found = []
     while not found or graph.edge_count:
         arcs = edge_ends(graph.edges).withColumnRenamed("other", "target")
         with Links(with_self_links(arcs, _in_both_directions(graph.vertices)), graph.hot, ["outgoing"]) as links:
-            suspects = _possibly_on_cycles(links, graph.vertices) if found else graph.vertices
+            suspects = _possibly_on_cycles(links, graph.vertices) if found else _pivot(graph)
             if found and suspects.isEmpty():
                 break
             labels = LabelSpreading(links, ["outgoing"]).run(_as_own_labels(_in_both_directions(suspects)))
+        if not found:
+            labels = labels.unionByName(graph.vertices, allowMissingColumns=True)
         sides = materialize(
             labels.groupBy("user_id").agg(
                 F.max(F.when(F.col("outgoing"), F.col("label"))).alias("label"),
@@ -108,7 +119,7 @@ def _cycle_labels(graph: Graph) -> DataFrame:
             )
         )
         found.append(sides.where("label = reached").select("user_id", "label"))
-        undecided = sides.where("label != reached").select("user_id", F.struct("label", "reached"))
+        undecided = sides.where("(label = reached) IS NOT TRUE").select("user_id", F.struct("label", "reached"))
         alike = _label_both_ends(graph, undecided).where("follower_label = followee_label")
         graph = Graph(alike.where("follower != followee"))
     return reduce(DataFrame.union, found)

@@ -3,14 +3,16 @@
 import re
 import time
 from contextlib import suppress
+from itertools import permutations
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from kithgraph import Graph
 from kithgraph.learning import anomalies, embeddings, who_to_follow
 from kithgraph.learning.linear import LinearModel
-from kithgraph.operators import communities, neighbourhoods, paths, recommend, sharding, sketches
+from kithgraph.operators import communities, components, neighbourhoods, paths, recommend, sharding, sketches
 from kithgraph.plans import links, scratch
 from tests.support import assert_rows
 
@@ -153,3 +155,16 @@ def test_sources_at_one_distance_share_their_messages(spark, sent_rows):
     found = paths.brokers(Graph(spark.createDataFrame(arcs, "follower long, followee long")), listed)
     assert_rows(found, [(0, 80.0), (-1, 40.0)])
     assert sent_rows == [40, 1, 1, 1, 1, 1]
+
+
+def test_the_main_component_is_spread_over_only_once(spark, monkeypatch):
+    """The user with the greatest label follows into a clique, which that label must not hide."""
+    outsider, *members = (row.id for row in spark.range(5).orderBy(F.desc(F.xxhash64("id"))).collect())
+    arcs = [(outsider, members[0]), *permutations(members, 2)]
+    seeded, run = [], links.LabelSpreading.run
+    monkeypatch.setattr(
+        links.LabelSpreading, "run", lambda self, state: (seeded.append(state.count()), run(self, state))[1]
+    )
+    found = components.strong_components(Graph(spark.createDataFrame(arcs, "follower long, followee long")))
+    assert_rows(found, [(outsider, outsider, 1, False), *((user, min(members), 4, True) for user in members)])
+    assert seeded == [2]
