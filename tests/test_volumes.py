@@ -168,3 +168,11 @@ def test_the_main_component_is_spread_over_only_once(spark, monkeypatch):
     found = components.strong_components(Graph(spark.createDataFrame(arcs, "follower long, followee long")))
     assert_rows(found, [(outsider, outsider, 1, False), *((user, min(members), 4, True) for user in members)])
     assert seeded == [2]
+
+
+def test_relayed_candidates_share_a_row(spark, ring, sent_rows):
+    interests = spark.range(6).selectExpr("id AS user_id", "'games' AS topic", "5D AS freq")
+    found = recommend.recommend_others(ring, interests, count=2, iterations=2)
+    before = {user: sorted([(user - 1) % 6, (user - 2) % 6], reverse=True) for user in range(6)}
+    assert_rows(found, [(user, place + 1, before[user][place], 5.0) for user in range(6) for place in (0, 1)])
+    assert sent_rows == [6, 6]
