@@ -19,7 +19,7 @@ from kithgraph.operators.interests import INTEREST_THRESHOLD, TOPICS, frequencie
 from kithgraph.operators.structure import TOP_USERS, most_followed_first
 from kithgraph.plans.ordering import number_within, running_within, top_per_group
 from kithgraph.plans.scratch import materialize
-from kithgraph.plans.skew import HotKeys
+from kithgraph.plans.skew import HotKeys, bounded_partitions
 
 EVENT_ORDER = ("event_time", "event_id")
 UPDATE_ORDER = ("event_time", "update_id")
@@ -88,6 +88,11 @@ def current_interests(
     return standing.where(F.col("freq") >= threshold).select("user_id", "topic", "freq")
 
 
+def _timeline_partitions(follows: DataFrame, events: DataFrame) -> int:
+    """The partitions in which to sort a crawl together with its log."""
+    return bounded_partitions(follows.sparkSession, follows.count() + events.count())
+
+
 def follow_history(follows: DataFrame, events: DataFrame) -> DataFrame:
     """``(follower, followee, spell_no, followed_at, unfollowed_at)`` per unbroken spell of following.
 
@@ -107,14 +112,16 @@ def follow_history(follows: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def _daily_edge_steps(follows: DataFrame, events: DataFrame) -> DataFrame:
+def _daily_edge_steps(follows: DataFrame, events: DataFrame, partitions: int) -> DataFrame:
     """``(follower, followee, event_date, step)``: +1, -1 or 0 from one midnight to the next.
 
     The starting edges step up on a null date. Each day is reduced to its last change first, so the
     window of a pair holds at most one row per day.
     """
-    timeline = starting_edges(complete_pairs(follows)).unionByName(edge_changes(events))
-    days = latest(timeline.withColumn("event_date", utc_date("event_time")), [*PAIR, "event_date"], EVENT_ORDER)
+    dated = edge_changes(events).withColumn("event_date", utc_date("event_time"))
+    logged = latest(dated, [*PAIR, "event_date"], EVENT_ORDER).drop(*EVENT_ORDER)
+    crawled = distinct_edges(follows).withColumn("following", F.lit(True))
+    days = logged.unionByName(crawled, allowMissingColumns=True).repartition(partitions, *PAIR)
     present = F.col("following").cast("int")
     step = present - F.lag(present, 1, 0).over(Window.partitionBy(*PAIR).orderBy("event_date"))
     return days.select(*PAIR, "event_date", step.alias("step"))
@@ -126,7 +133,8 @@ def daily_graph_size(follows: DataFrame, events: DataFrame) -> DataFrame:
     Nothing is recounted per day. Edge steps add up to each user's degree, and a user enters or
     leaves the graph when that degree leaves or reaches zero.
     """
-    ends = _daily_edge_steps(follows, events).withColumn("user_id", F.explode(F.array(*PAIR)))
+    partitions = _timeline_partitions(follows, events)
+    ends = _daily_edge_steps(follows, events, partitions).withColumn("user_id", F.explode(F.array(*PAIR)))
     users = ends.groupBy("user_id", "event_date").agg(
         F.count_if(F.col("step") > 0).alias("gained"), F.count_if(F.col("step") < 0).alias("lost")
     )
@@ -134,7 +142,8 @@ def daily_graph_size(follows: DataFrame, events: DataFrame) -> DataFrame:
     degree = F.sum(net).over(Window.partitionBy("user_id").orderBy("event_date"))
     once_per_edge = (F.expr(f"sum({name}) div 2").alias(name) for name in ("gained", "lost"))
     days = (
-        users.withColumn("entered", (degree > 0).cast("int") - (degree - net > 0).cast("int"))
+        users.repartition(partitions, "user_id")
+        .withColumn("entered", (degree > 0).cast("int") - (degree - net > 0).cast("int"))
         .groupBy("event_date")
         .agg(F.sum("entered").alias("entered"), *once_per_edge)
     )
@@ -151,7 +160,8 @@ def daily_graph_size(follows: DataFrame, events: DataFrame) -> DataFrame:
 
 def _follower_spans(follows: DataFrame, events: DataFrame) -> DataFrame:
     """``(user_id, since, until, followers)`` per span of days; a null date leaves that end open."""
-    steps = _daily_edge_steps(follows, events).groupBy(F.col("followee").alias("user_id"), "event_date")
+    edge_steps = _daily_edge_steps(follows, events, _timeline_partitions(follows, events))
+    steps = edge_steps.groupBy(F.col("followee").alias("user_id"), "event_date")
     by_day = Window.partitionBy("user_id").orderBy("event_date")
     return steps.agg(F.sum("step").alias("step")).select(
         "user_id",

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from kithgraph import Graph
 from kithgraph.learning import anomalies, embeddings, who_to_follow
 from kithgraph.learning.linear import LinearModel
-from kithgraph.operators import communities, components, neighbourhoods, paths, recommend, sharding, sketches
-from kithgraph.plans import links, scratch
+from kithgraph.operators import changes, communities, components, neighbourhoods, paths, recommend, sharding, sketches
+from kithgraph.plans import links, scratch, skew
 from tests.support import assert_rows
 
 USERS, FOLLOWS = 20_000, 4
@@ -176,3 +176,26 @@ def test_relayed_candidates_share_a_row(spark, ring, sent_rows):
     before = {user: sorted([(user - 1) % 6, (user - 2) % 6], reverse=True) for user in range(6)}
     assert_rows(found, [(user, place + 1, before[user][place], 5.0) for user in range(6) for place in (0, 1)])
     assert sent_rows == [6, 6]
+
+
+@pytest.fixture
+def crawl_and_log(spark, monkeypatch):
+    """A chain of 100 edges and the end of its first, in a session whose tasks may sort five rows each."""
+    monkeypatch.setattr(skew, "ROWS_PER_SORT", 5, raising=False)
+    unfollow = "1L AS event_id", "0L AS follower", "1L AS followee", "'unfollow' AS event_kind"
+    log = spark.range(1).selectExpr(*unfollow, "timestamp_seconds(0) AS event_time")
+    return spark.range(100).selectExpr("id AS follower", "id + 1 AS followee"), log
+
+
+def sorted_in(rows) -> dict[str, set[int]]:
+    """The partition counts that a plan fixes for its shuffles, by their first column."""
+    plan, counts = rows._jdf.queryExecution().executedPlan().toString(), {}
+    for key, count in re.findall(r"hashpartitioning\((\w+)#[^)]*, (\d+)\), REPARTITION_BY_NUM", plan):
+        counts.setdefault(key, set()).add(int(count))
+    return counts
+
+
+def test_daily_sizes_are_sorted_in_more_partitions_as_the_crawl_grows(crawl_and_log):
+    found = changes.daily_graph_size(*crawl_and_log)
+    assert sorted_in(found) == {"follower": {21}, "user_id": {21}}
+    assert_rows(found.drop("event_date"), [(100, 99, 0, 1)])
