@@ -100,12 +100,14 @@ def follow_history(follows: DataFrame, events: DataFrame) -> DataFrame:
     of changes 2n - 1 and 2n.
     """
     changes = materialize(edge_changes(events).distinct())
-    hot = HotKeys.find(changes, *PAIR)
-    timeline = starting_edges(distinct_edges(follows)).unionByName(changes)
+    hot, partitions = HotKeys.find(changes, *PAIR), _timeline_partitions(follows, changes)
+    timeline = starting_edges(distinct_edges(follows)).unionByName(changes).repartition(partitions, *PAIR)
     change = F.struct(*EVENT_ORDER, "following")
     compared = running_within(timeline, PAIR, EVENT_ORDER, hot, "previous", F.max, change, with_current=False)
     turns = compared.where(F.col("following") != F.coalesce("previous.following", F.lit(False))).drop("previous")
-    numbered = number_within(materialize(turns) if hot else turns, PAIR, EVENT_ORDER, hot, "turn")
+    if hot:
+        turns = materialize(turns).repartition(partitions, *PAIR)
+    numbered = number_within(turns, PAIR, EVENT_ORDER, hot, "turn")
     return numbered.groupBy(*PAIR, F.ceil(F.col("turn") / 2).cast("int").alias("spell_no")).agg(
         F.max(F.when(F.col("following"), F.col("event_time"))).alias("followed_at"),
         F.max(F.when(~F.col("following"), F.col("event_time"))).alias("unfollowed_at"),

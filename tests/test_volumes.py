@@ -199,3 +199,9 @@ def test_daily_sizes_are_sorted_in_more_partitions_as_the_crawl_grows(crawl_and_
     found = changes.daily_graph_size(*crawl_and_log)
     assert sorted_in(found) == {"follower": {21}, "user_id": {21}}
     assert_rows(found.drop("event_date"), [(100, 99, 0, 1)])
+
+
+def test_a_history_is_sorted_in_more_partitions_as_the_crawl_grows(crawl_and_log):
+    found = changes.follow_history(*crawl_and_log)
+    assert sorted_in(found) == {"follower": {21}}
+    assert_rows(found.groupBy(F.col("unfollowed_at").isNull()).count(), [(True, 99), (False, 1)])
