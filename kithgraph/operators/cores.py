@@ -4,14 +4,19 @@ The k-core is what remains when users with fewer than k neighbours are peeled of
 Many values of k are peeled at once, which finds one digit of every core number in base ``BASE``.
 Users count their remaining neighbours per value, and only those who drop out send a message, so a
 long cascade does not shuffle the edges again. The result is exact, with no limit on steps.
+
+A large graph first has its upper bounds lowered over packed links, as in Montresor et al., "Distributed
+k-Core Decomposition" (2013). Bounds that come to rest are the core numbers; otherwise peeling starts from them.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithgraph.operators.graph import Graph, both_ways, undirected_pairs
+from kithgraph.plans import packed
 from kithgraph.plans.links import Links, settle, with_self_links
 from kithgraph.plans.scratch import materialize
 
@@ -56,11 +61,37 @@ def _next_digit(links: Links, users: DataFrame, unit: int, top_digit: int) -> Da
     return settle(links, peel, state, F.col("core") != F.col("before")).select("user_id", "core")
 
 
+def _lowering_bounds() -> packed.Rule:
+    """A user's ``bound`` falls to the greatest k for which k neighbours have a bound of k or more."""
+
+    def tell(state):
+        return state["bound"], [], {"bound": state["bound"]}
+
+    def learn(state, heard, _):
+        (user, told, count), bound = heard, state["bound"]
+        ends, owner = np.cumsum(bound + 1), np.repeat(np.arange(len(bound)), bound + 1)
+        starts = ends - bound - 1
+        below = np.r_[0, np.cumsum(np.bincount(starts[user] + np.minimum(told, bound[user]), count, ends[-1]))]
+        enough = below[ends][owner] - below[:-1] >= np.arange(ends[-1]) - starts[owner]
+        lowered = np.add.reduceat(enough.astype(np.int64), starts) - 1
+        return {"bound": lowered, "moved": lowered != bound}
+
+    return packed.Rule(tell, learn, fold=None)
+
+
 def core_numbers(graph: Graph) -> DataFrame:
     """``(user_id, core_number)``: the greatest k for which each user is in the k-core."""
     degrees = graph.degrees.selectExpr("user_id", "followers + followees AS degree")
-    ties = with_self_links(both_ways(materialize(undirected_pairs(graph.edges))), graph.vertices)
+    neighbours = both_ways(materialize(undirected_pairs(graph.edges)))
+    ties = with_self_links(neighbours, graph.vertices)
     cores, unit, largest = graph.vertices.selectExpr("user_id", "0L AS core"), 1, _largest_possible_core(degrees)
+    if graph.edge_count >= packed.MANY_EDGES:
+        bounds = degrees.selectExpr("user_id", f"least(degree, {largest}) AS bound", "true AS moved")
+        with graph.packed(neighbours) as blocks:
+            bounds, moving = blocks.run_while(bounds, _lowering_bounds(), F.col("moved"), packed.MOST_ROUNDS)
+        if not moving:
+            return bounds.selectExpr("user_id", "int(bound) AS core_number")
+        degrees = bounds.selectExpr("user_id", "bound AS degree")
     while unit * BASE <= largest:
         unit *= BASE
     while 0 < unit <= largest:

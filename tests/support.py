@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from kithgraph.operators import cores, neighbourhoods, paths, similarity
-from kithgraph.plans import skew
+from kithgraph.plans import packed, skew
 from kithgraph.sources import tables
 from kithgraph.sources.dataset import SCHEMAS
 
@@ -43,6 +43,7 @@ def shrink_size_limits(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 0)
     monkeypatch.setattr(skew, "ROWS_PER_PARTITION", 10)
     monkeypatch.setattr(skew, "BROADCAST_KEYS", 5)
+    monkeypatch.setattr(packed, "LINKS_WORTH_A_TASK", 10)
     monkeypatch.setattr(similarity, "CHUNK_MEMBERS", 3)
     monkeypatch.setattr(neighbourhoods, "MIN_HUB_FOLLOWEES", 8)
     monkeypatch.setattr(paths, "SOURCES_PER_PASS", 4)

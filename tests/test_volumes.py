@@ -10,10 +10,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from kithgraph import Graph
+from kithgraph.jobs.resumable import ResumableRun
+from kithgraph.jobs.upkeep import EdgeTable
 from kithgraph.learning import anomalies, embeddings, who_to_follow
 from kithgraph.learning.linear import LinearModel
-from kithgraph.operators import changes, communities, components, neighbourhoods, paths, recommend, sharding, sketches
-from kithgraph.plans import links, scratch, skew
+from kithgraph.operators import (
+    changes,
+    communities,
+    components,
+    cores,
+    neighbourhoods,
+    origins,
+    paths,
+    ranking,
+    recommend,
+    sharding,
+    sketches,
+)
+from kithgraph.plans import links, packed, scratch, skew
+from kithgraph.queries.ranking import warm_start_drift
 from tests.support import assert_rows
 
 USERS, FOLLOWS = 20_000, 4
@@ -205,3 +220,22 @@ def test_a_history_is_sorted_in_more_partitions_as_the_crawl_grows(crawl_and_log
     found = changes.follow_history(*crawl_and_log)
     assert sorted_in(found) == {"follower": {21}}
     assert_rows(found.groupBy(F.col("unfollowed_at").isNull()).count(), [(True, 99), (False, 1)])
+
+
+@pytest.fixture(params=[1, packed.MOST_ROUNDS], ids=["handed over", "packed throughout"])
+def kite(request, spark, at_scale, monkeypatch):
+    """A clique of the users 0 to 4, in which the hot user 0 also follows 100 to 139 and a chain from -1 to -6."""
+    monkeypatch.setattr(packed, "MANY_EDGES", 0)
+    monkeypatch.setattr(packed, "MOST_ROUNDS", request.param)
+    arcs = [*permutations(range(5), 2), *((0, leaf) for leaf in range(100, 140)), *((-n, -n - 1) for n in range(6))]
+    graph = Graph(spark.createDataFrame([*arcs, (50, 50)], "follower long, followee long"))
+    assert graph.hot
+    return graph
+
+
+def test_cores_are_peeled_only_if_packed_bounds_do_not_settle(kite, monkeypatch):
+    peeled, peel = [], cores._next_digit
+    monkeypatch.setattr(cores, "_next_digit", lambda *arguments: (peeled.append(1), peel(*arguments))[1])
+    outer = [(user, 1) for user in (*range(100, 140), *range(-6, 0))]
+    assert_rows(cores.core_numbers(kite), [*((user, 4) for user in range(5)), *outer, (50, 0)])
+    assert bool(peeled) == (packed.MOST_ROUNDS == 1)
