@@ -239,3 +239,20 @@ def test_cores_are_peeled_only_if_packed_bounds_do_not_settle(kite, monkeypatch)
     outer = [(user, 1) for user in (*range(100, 140), *range(-6, 0))]
     assert_rows(cores.core_numbers(kite), [*((user, 4) for user in range(5)), *outer, (50, 0)])
     assert bool(peeled) == (packed.MOST_ROUNDS == 1)
+
+
+@pytest.fixture
+def row_passes(monkeypatch):
+    """Counts the hops that send a row along every link."""
+    calls, deliver = [], links.Links.deliver
+    monkeypatch.setattr(links.Links, "deliver", lambda self, state: (calls.append(1), deliver(self, state))[1])
+    return calls
+
+
+@pytest.mark.parametrize("rounds", [1, packed.MOST_ROUNDS])
+def test_candidates_travel_as_rows_only_on_long_chains(spark, ring, row_passes, monkeypatch, rounds):
+    monkeypatch.setattr(packed, "MOST_ROUNDS", rounds)
+    interests = spark.range(12).selectExpr("id % 6 AS user_id", "'games' AS topic", "5D AS freq")
+    found = recommend.recommend_until_stable(ring, interests, usual_iterations=2)
+    assert_rows(found, [(user, 5, 5.0, user in (2, 3, 4)) for user in range(6)])
+    assert bool(row_passes) == (rounds == 1)
