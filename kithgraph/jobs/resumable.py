@@ -100,17 +100,15 @@ class ResumableRun:
             return self._spark.read.schema(start[part].schema).parquet(f"{folder}/{part}")
 
         iteration = ranking.plain_iteration(self._graph)
-        dangling = iteration.measure(state_after(found, "ranks"))
-        with self._graph.links() as edges, recommend.topic_links(self._graph, seeds) as topic_edges:
+        with self._graph.packed_links as edges, recommend.topic_links(self._graph, seeds) as topic_edges:
             spreading = LabelSpreading(topic_edges, recommend.BY_TOPIC)
 
             def save(number: int, attempt: str) -> None:
-                nonlocal dangling
-                ranks = iteration.step(edges, state_after(number - 1, "ranks"), dangling)
+                ranks = iteration.step(edges, state_after(number - 1, "ranks"))
                 candidates = spreading.step(state_after(number - 1, "candidates"))
-                dangling, _ = side_by_side(
+                side_by_side(
                     self._spark,
-                    partial(write_measured, ranks, f"{log.root}/{attempt}/ranks", iteration.dangling),
+                    partial(write_measured, ranks, f"{log.root}/{attempt}/ranks", {}),
                     partial(write_measured, candidates, f"{log.root}/{attempt}/candidates", {}),
                 )
 

@@ -8,8 +8,10 @@ iterations, not the fixed point, unless a function says otherwise.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import math
+from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from kithgraph.operators.structure import TOP_USERS, most_followed_first
 from kithgraph.plans.links import Links
 from kithgraph.plans.literals import small_table
 from kithgraph.plans.ordering import top_overall
+from kithgraph.plans.packed import ROUNDS_PER_SNAPSHOT, PackedLinks, Rule
 from kithgraph.plans.parallel import side_by_side
 from kithgraph.plans.scratch import Loop, Snapshot, materialize
 
@@ -27,8 +30,6 @@ ITERATIONS = 10
 DAMPING = 0.85
 NOISE_FLOOR = 1e-12
 
-Measures = Mapping[str, float]
-
 
 def check_iterations(iterations: int) -> None:
     """Reject a negative count. Zero iterations return the starting state."""
@@ -36,36 +37,57 @@ def check_iterations(iterations: int) -> None:
         raise ValueError(f"iterations must not be negative, got {iterations}")
 
 
+def _rank_rule(ranks: Sequence[str], damping: float) -> Rule:
+    """Users split each rank over their followees. The totals are the dangling ranks."""
+
+    def tell(state):
+        held, followees = np.column_stack([state.pop(rank) for rank in ranks]), state["followees"]
+        return held / np.maximum(followees, 1)[:, None], held[followees == 0].sum(axis=0), state
+
+    def learn(state, received, dangling):
+        for rank, arrived, mass in zip(ranks, received.T, dangling):
+            state[rank] = damping * arrived + (1 - damping + damping * mass) * state[f"{rank}_restart"]
+        return state
+
+    return Rule(tell, learn)
+
+
+def _tracking_rule(plain: Rule, tolerance: float) -> Rule:
+    """Also notes the ``change`` of ``page_rank``, and rests once an iteration moved less than ``tolerance``."""
+    share, update = plain.tell, plain.learn
+
+    def tell(state):
+        change, previous = state.pop("change"), state["page_rank"]
+        shares, dangling, kept = share(state)
+        return shares * ~state["resting"][:, None], [*dangling, change.sum()], kept | {"page_rank": previous}
+
+    def learn(state, received, totals):
+        previous = state["page_rank"]
+        if totals[-1] < tolerance:
+            return state | {"change": np.zeros_like(previous), "resting": np.ones_like(state["resting"])}
+        state = update(state, received, totals)
+        return state | {"change": np.abs(state["page_rank"] - previous), "rounds": state["rounds"] + 1}
+
+    return Rule(tell, learn)
+
+
 class RankIteration:
-    """One synchronous iteration for one or more rank columns that share the edges.
+    """Synchronous iterations for one or more rank columns that share the edges.
 
-    A state has one row per vertex with ``user_id``, ``followees`` and the rank columns; any other
-    column is carried along. ``restarts`` gives each rank column's restart chance per row.
+    A state has one row per vertex with ``user_id``, ``followees`` and the rank columns; other numeric and
+    boolean columns are carried along. ``restarts`` gives each rank column's restart chance per row.
     """
 
     def __init__(self, restarts: Mapping[str, Column], damping: float = DAMPING):
         if not 0 <= damping < 1:
             raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
-        self._restarts, self._damping = restarts, damping
-        self._shares = [(F.col(rank) / F.col("followees")).alias(rank) for rank in restarts]
-        self._received = [sum_or_zero(rank).alias(rank) for rank in restarts]
-        self.dangling = {rank: sum_or_zero(F.when(F.col("followees") == 0, F.col(rank))) for rank in restarts}
-
-    def measure(self, state: DataFrame) -> Measures:
-        """The rank that sits with users who follow nobody, per rank column."""
-        return state.agg(*(mass.alias(rank) for rank, mass in self.dangling.items())).first().asDict()
-
-    def step(self, links: Links, state: DataFrame, dangling: Measures) -> DataFrame:
-        """The next state. The union keeps users without followers at no cost of a further join."""
-        own = state.drop(*self._restarts)
-        shares = state.where("followees > 0").select("user_id", *self._shares)
-        arriving = links.deliver(shares).selectExpr("target AS user_id", *self._restarts)
-        carried = [F.max(name).alias(name) for name in own.columns if name != "user_id"]
-        summed = own.unionByName(arriving, allowMissingColumns=True).groupBy("user_id").agg(*carried, *self._received)
-        d = self._damping
-        return summed.withColumns(
-            {rank: d * F.col(rank) + (1 - d + d * dangling[rank]) * t for rank, t in self._restarts.items()}
-        )
+        self._restarts = {f"{rank}_restart": chance for rank, chance in restarts.items()}
+        self._rule = _rank_rule(list(restarts), damping)
+
+    def step(self, links: PackedLinks, state: DataFrame, times: int = 1, tolerance: float | None = None) -> DataFrame:
+        """The state some iterations later. A ``tolerance`` needs the columns of :func:`_tracked_start`."""
+        rule = self._rule if tolerance is None else _tracking_rule(self._rule, tolerance)
+        return links.run(state.withColumns(self._restarts), rule, times).drop(*self._restarts)
 
 
 def _uniform(graph: Graph) -> Column:
@@ -82,39 +104,23 @@ def even_start(graph: Graph) -> DataFrame:
     return graph.degrees.select("user_id", "followees", _uniform(graph).alias("page_rank"))
 
 
-def _iterate(
-    graph: Graph,
-    iteration: RankIteration,
-    state: DataFrame,
-    finished: Callable[[list[Measures]], bool],
-    track_change: bool = False,
-) -> tuple[DataFrame, list[Measures]]:
-    """Iterate until ``finished``; return the last state and the measures of all states so far.
-
-    Every iteration is one query: the dangling rank is summed while its state is written.
-    """
-    measures = dict(iteration.dangling)
-    if track_change:
-        change = F.abs(F.col("page_rank") - F.col("previous"))
-        measures.update(total_change=sum_or_zero(change), max_change=F.max(change), total_rank=F.sum("page_rank"))
-    history, loop = [iteration.measure(state)], Loop()
-    with graph.links() as links:
-        while graph.vertex_count and not finished(history):
-            if track_change:
-                state = state.withColumn("previous", F.col("page_rank"))
-            state = loop.save(iteration.step(links, state, history[-1]), **measures)
-            history.append(loop.metrics)
-    return state, history
-
-
-def _after(iterations: int) -> Callable[[list[Measures]], bool]:
+def _tracked_start(graph: Graph) -> DataFrame:
+    return even_start(graph).withColumns({"change": F.lit(math.inf), "rounds": F.lit(0), "resting": F.lit(False)})
+
+
+def _iterate(graph: Graph, iteration: RankIteration, state: DataFrame, iterations: int) -> DataFrame:
+    """The state after a fixed number of iterations."""
     check_iterations(iterations)
-    return lambda history: len(history) > iterations
+    loop = Loop()
+    with graph.packed_links as links:
+        for done in range(0, iterations if graph.vertex_count else 0, ROUNDS_PER_SNAPSHOT):
+            state = loop.save(iteration.step(links, state, min(ROUNDS_PER_SNAPSHOT, iterations - done)))
+    return state
 
 
 def pagerank(graph: Graph, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:
     """``(user_id, page_rank)`` for every vertex. The ranks sum to 1."""
-    ranks, _ = _iterate(graph, plain_iteration(graph, damping), even_start(graph), _after(iterations))
+    ranks = _iterate(graph, plain_iteration(graph, damping), even_start(graph), iterations)
     return ranks.select("user_id", "page_rank")
 
 
@@ -122,21 +128,26 @@ def pagerank_converged(graph: Graph, tolerance: float = 1e-4, damping: float = D
     """``(user_id, page_rank, rounds)`` after the first iteration that moves less rank than ``tolerance``."""
     if tolerance < NOISE_FLOOR:
         raise ValueError(f"a tolerance below {NOISE_FLOOR} may never be met in double precision")
-
-    def settled(history: list[Measures]) -> bool:
-        return len(history) > 1 and history[-1]["total_change"] < tolerance
-
-    ranks, history = _iterate(graph, plain_iteration(graph, damping), even_start(graph), settled, True)
-    return ranks.select("user_id", "page_rank", F.lit(len(history) - 1).alias("rounds"))
+    iteration, state, loop = plain_iteration(graph, damping), _tracked_start(graph), Loop()
+    with graph.packed_links as links:
+        while graph.vertex_count and loop.metrics.get("change", math.inf) >= tolerance:
+            state = loop.save(iteration.step(links, state, ROUNDS_PER_SNAPSHOT, tolerance), change=F.sum("change"))
+    return state.select("user_id", "page_rank", "rounds")
 
 
 def pagerank_trace(graph: Graph, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:
     """Per iteration: how far the ranks moved, the dangling rank it spread, and the total after it."""
-    _, history = _iterate(graph, plain_iteration(graph, damping), even_start(graph), _after(iterations), True)
-    rows = []
-    for number, (before, after) in enumerate(zip(history, history[1:]), start=1):
-        changes = (after[name] if after[name] >= NOISE_FLOOR else 0.0 for name in ("total_change", "max_change"))
-        rows.append((number, *changes, before["page_rank"], after["total_rank"]))
+    check_iterations(iterations)
+    iteration, state, loop, rows = plain_iteration(graph, damping), _tracked_start(graph), Loop(), []
+    dangling = sum_or_zero(F.when(F.col("followees") == 0, F.col("page_rank")))
+    measures = {"moved": F.sum("change"), "most": F.max("change"), "dangling": dangling, "total": F.sum("page_rank")}
+    spread = state.agg(dangling).first()[0]
+    with graph.packed_links as links:
+        for number in range(iterations if graph.vertex_count else 0):
+            state = loop.save(iteration.step(links, state, tolerance=0.0), **measures)
+            changes = (loop.metrics[name] if loop.metrics[name] >= NOISE_FLOOR else 0.0 for name in ("moved", "most"))
+            rows.append((number + 1, *changes, spread, loop.metrics["total"]))
+            spread = loop.metrics["dangling"]
     schema = "round_no int, total_change double, max_change double, dangling_mass double, total_rank double"
     return small_table(graph.spark, rows, schema)
 
@@ -179,7 +190,7 @@ def pagerank_from_scores(
         relative = F.col("score") / scored.metrics["greatest"]
         start_rank = relative / scored.rows.agg(F.sum(relative)).first()[0]
     start = scored.rows.select("user_id", "followees", start_rank.alias("start_rank"), start_rank.alias("page_rank"))
-    ranks, _ = _iterate(graph, plain_iteration(graph, damping), start, _after(iterations))
+    ranks = _iterate(graph, plain_iteration(graph, damping), start, iterations)
     return ranks.select("user_id", "start_rank", "page_rank")
 
 
@@ -203,7 +214,7 @@ def topic_pagerank(
     fans = flagged.metrics
     restarts = {f"{topic}_rank": F.col(topic).cast("double") / max(fans[topic], 1) for topic in topics}
     start = flagged.rows.withColumns(restarts)
-    ranks, _ = _iterate(graph, RankIteration(restarts, damping), start, _after(iterations))
+    ranks = _iterate(graph, RankIteration(restarts, damping), start, iterations)
     columns = (F.when(F.lit(fans[topic] > 0), F.col(f"{topic}_rank")).alias(f"{topic}_rank") for topic in topics)
     return ranks.select("user_id", *columns)
 

@@ -256,3 +256,11 @@ def test_candidates_travel_as_rows_only_on_long_chains(spark, ring, row_passes,
     found = recommend.recommend_until_stable(ring, interests, usual_iterations=2)
     assert_rows(found, [(user, 5, 5.0, user in (2, 3, 4)) for user in range(6)])
     assert bool(row_passes) == (rounds == 1)
+
+
+def test_a_resumable_run_sends_no_ranks_as_rows(spark, ring, row_passes, tmp_path):
+    profiles = spark.range(6).selectExpr("id AS user_id", "5D AS games", "0D AS movies", "0D AS music")
+    run, ranks, found = (str(tmp_path / name) for name in ("run", "ranks", "found"))
+    assert ResumableRun(ring, profiles, run, ranks, found, iterations=1).start().done
+    assert_rows(spark.read.csv(ranks, "user_id long, rank double", sep="\t").agg(F.round(F.sum("rank"), 6)), [(1.0,)])
+    assert len(row_passes) == 1
