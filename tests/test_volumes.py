@@ -264,3 +264,14 @@ def test_a_resumable_run_sends_no_ranks_as_rows(spark, ring, row_passes, tmp_pat
     assert ResumableRun(ring, profiles, run, ranks, found, iterations=1).start().done
     assert_rows(spark.read.csv(ranks, "user_id long, rank double", sep="\t").agg(F.round(F.sum("rank"), 6)), [(1.0,)])
     assert len(row_passes) == 1
+
+
+def test_ranks_rest_between_snapshots_once_they_have_settled(spark, row_passes):
+    """User 1 follows user 2, who follows nobody."""
+    rank, change, rounds = 0.5, 1.0, 0
+    while change >= 1e-4:
+        after = 0.075 + 0.425 * (1 - rank)
+        rank, change, rounds = after, 2 * abs(after - rank), rounds + 1
+    found = ranking.pagerank_converged(Graph(spark.range(1).selectExpr("1L AS follower", "2L AS followee")))
+    assert_rows(found, [(1, rank, rounds), (2, 1 - rank, rounds)])
+    assert rounds % packed.ROUNDS_PER_SNAPSHOT and not row_passes
