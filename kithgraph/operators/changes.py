@@ -55,11 +55,17 @@ def standing_edges(states: DataFrame) -> DataFrame:
 
 
 def current_edges(follows: DataFrame, events: DataFrame, before: datetime | Column | None = None) -> DataFrame:
-    """The edges after the whole log, or after the events earlier than ``before``."""
+    """The edges after the whole log, or after the events earlier than ``before``.
+
+    Only the log is sorted. The crawl meets each pair's last change in a hash aggregate.
+    """
     changes = edge_changes(events)
     if before is not None:
         changes = changes.where(F.col("event_time") < before)
-    return standing_edges(latest(starting_edges(complete_pairs(follows)).unionByName(changes), PAIR, EVENT_ORDER))
+    last = latest(changes, PAIR, EVENT_ORDER).drop("event_id")
+    pairs = complete_pairs(follows).unionByName(last, allowMissingColumns=True).groupBy(*PAIR)
+    following = F.coalesce(F.max("following"), F.lit(True)).alias("following")
+    return standing_edges(pairs.agg(following, F.max("event_time").alias("event_time")))
 
 
 def frequency_changes(updates: DataFrame) -> DataFrame:

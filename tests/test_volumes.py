@@ -275,3 +275,10 @@ def test_ranks_rest_between_snapshots_once_they_have_settled(spark, row_passes):
     found = ranking.pagerank_converged(Graph(spark.range(1).selectExpr("1L AS follower", "2L AS followee")))
     assert_rows(found, [(1, rank, rounds), (2, 1 - rank, rounds)])
     assert rounds % packed.ROUNDS_PER_SNAPSHOT and not row_passes
+
+
+def test_the_crawl_is_not_sorted_to_apply_its_log(crawl_and_log):
+    found = changes.current_edges(*crawl_and_log)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan.partition("Union")[0]
+    assert_rows(found, [(user, user + 1, None) for user in range(1, 100)])
