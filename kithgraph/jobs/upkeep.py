@@ -37,7 +37,7 @@ class EdgeTable:
     def load(self, follows: DataFrame) -> None:
         """Store the crawl from before all events, unless that was done already."""
         self._table.merge(changes.starting_edges(distinct_edges(follows)), _START)
-        self._table.compact_if_due()
+        self._table.compact_if_due(folded=_START)
 
     def merge(self, events: DataFrame, name: str) -> bool:
         """Apply a batch of events. False if a batch of that name was applied before."""

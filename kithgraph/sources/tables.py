@@ -194,11 +194,14 @@ class KeyedTable(BatchTable):
         buckets = max(math.ceil(sum(map(self._size, self._log.live())) / BUCKET_BYTES), 1)
         return write_slotted(rows, self._key, folder, buckets, math.ceil(BUCKET_BYTES / SLOT_BYTES))
 
-    def compact_if_due(self) -> None:
-        """Rewrite the base if the changes are large, or combine them if they are many."""
+    def compact_if_due(self, folded: str | None = None) -> None:
+        """Rewrite the base if the changes are large, or combine them if they are many.
+
+        ``folded`` names a batch that holds each key once. While it is the only one, it needs no folding.
+        """
         base, changes = self._layers()
         if sum(map(self._size, changes)) > max(BUCKET_BYTES, REBASE_SHARE * sum(map(self._size, base))):
-            self.replace(self.read())
+            self.replace(self.stored() if [entry.name for entry in base + changes] == [folded] else self.read())
         elif len(changes) > COMPACT_AFTER:
             self._commit(uuid.uuid4().hex, self._fold(self._scan(changes)), _CHANGES)
 

@@ -282,3 +282,19 @@ def test_the_crawl_is_not_sorted_to_apply_its_log(crawl_and_log):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Sort" not in plan.partition("Union")[0]
     assert_rows(found, [(user, user + 1, None) for user in range(1, 100)])
+
+
+def test_most_rows_stay_out_of_a_join_with_many_keys(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_KEYS", 100)
+    joined, join = [], skew.skew_join
+    monkeypatch.setattr(skew, "skew_join", lambda rows, *others: (joined.append(rows.count()), join(rows, *others))[1])
+    keys = skew.KeySet(spark.range(-250, 250).selectExpr("int(id)"))
+    assert_rows(keys.keep(spark.range(-10_000, 10_000), "id"), [(key,) for key in range(-250, 250)])
+    assert len(joined) == 1 and joined[0] < 2_000
+
+
+def test_a_loaded_crawl_is_not_folded_again(spark, crawl_and_log, at_scale, monkeypatch, tmp_path):
+    monkeypatch.setattr(changes, "latest", lambda *_, **__: pytest.fail("distinct edges were folded"))
+    table = EdgeTable(spark, str(tmp_path))
+    table.load(crawl_and_log[0])
+    assert_rows(table.read(), [(user, user + 1, None) for user in range(100)])
