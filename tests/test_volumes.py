@@ -298,3 +298,9 @@ def test_a_loaded_crawl_is_not_folded_again(spark, crawl_and_log, at_scale, monk
     table = EdgeTable(spark, str(tmp_path))
     table.load(crawl_and_log[0])
     assert_rows(table.read(), [(user, user + 1, None) for user in range(100)])
+
+
+def test_both_graphs_are_ranked_over_packed_links(spark, ring, row_passes):
+    found = ranking.rank_movers(ring, Graph(spark.range(1).selectExpr("0L AS follower", "0L AS followee")), 2)
+    assert_rows(found, [(0, 1 / 6, 1.0, 6.0), *((user, 1 / 6, None, None) for user in range(1, 6))])
+    assert not row_passes
