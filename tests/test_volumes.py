@@ -304,3 +304,10 @@ def test_both_graphs_are_ranked_over_packed_links(spark, ring, row_passes):
     found = ranking.rank_movers(ring, Graph(spark.range(1).selectExpr("0L AS follower", "0L AS followee")), 2)
     assert_rows(found, [(0, 1 / 6, 1.0, 6.0), *((user, 1 / 6, None, None) for user in range(1, 6))])
     assert not row_passes
+
+
+def test_ranks_and_candidates_both_travel_packed(spark, ring, row_passes):
+    profiles = spark.range(6).selectExpr("id AS user_id", "5D AS games", "0D AS movies", "0D AS music")
+    ranks, found = recommend.rank_and_recommend(ring, profiles, iterations=1)
+    assert_rows(ranks.join(found, "user_id"), [(user, 1 / 6, user or 5, 5.0) for user in range(6)])
+    assert not row_passes
