@@ -62,7 +62,7 @@ def warm_start_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     It holds a warm start against an even one, at the tolerance used for checking rank files.
     """
     graph, scores = inputs.graph(spark, data_dir), inputs.scores(spark, data_dir)
-    with graph.links():
+    with graph.packed_links:
         warm, even = side_by_side(
             spark, lambda: ranking.pagerank_from_scores(graph, scores), lambda: ranking.pagerank(graph)
         )

@@ -311,3 +311,10 @@ def test_ranks_and_candidates_both_travel_packed(spark, ring, row_passes):
     ranks, found = recommend.rank_and_recommend(ring, profiles, iterations=1)
     assert_rows(ranks.join(found, "user_id"), [(user, 1 / 6, user or 5, 5.0) for user in range(6)])
     assert not row_passes
+
+
+def test_warm_and_even_starts_share_their_packed_links(spark, odd_files, monkeypatch):
+    holders, enter = [], packed.PackedLinks.__enter__
+    monkeypatch.setattr(packed.PackedLinks, "__enter__", lambda self: (holders.append(self._holders), enter(self))[1])
+    warm_start_drift(spark, odd_files)
+    assert len(holders) == 3 and holders.count(0) == 1
