@@ -318,3 +318,10 @@ def test_warm_and_even_starts_share_their_packed_links(spark, odd_files, monkeyp
     monkeypatch.setattr(packed.PackedLinks, "__enter__", lambda self: (holders.append(self._holders), enter(self))[1])
     warm_start_drift(spark, odd_files)
     assert len(holders) == 3 and holders.count(0) == 1
+
+
+def test_all_topics_share_packed_rounds(spark, ring, row_passes):
+    profiles = spark.range(2).selectExpr("id AS user_id", "5D * (1 - id) AS games", "5D * id AS movies", "0D AS music")
+    found = ranking.topic_pagerank(ring, profiles, iterations=1).where("user_id < 3")
+    assert_rows(found, [(0, 0.15, 0.0, None), (1, 0.85, 0.15, None), (2, 0.0, 0.85, None)])
+    assert not row_passes
