@@ -18,7 +18,7 @@ from kithgraph.operators.graph import PAIR, degrees_of, edge_ends
 from kithgraph.plans.literals import as_rows
 from kithgraph.plans.ordering import running_within
 from kithgraph.plans.scratch import materialize
-from kithgraph.plans.skew import HotKeys, KeySet
+from kithgraph.plans.skew import HotKeys, KeySet, partitions_for
 
 # Weights that let one sum tell three things about a pair: its own edge, the reverse one, and its paths.
 _OWN, _REVERSE, _PATH = 1, 2, 4
@@ -33,12 +33,14 @@ def _lasting(spells: DataFrame) -> DataFrame:
 
 def _path_spells(spells: DataFrame, pairs: DataFrame) -> DataFrame:
     """For some pairs, a spell for each time in which the follower follows a user who follows the followee."""
-    legs, degrees = edge_ends(spells, *_SPAN), materialize(degrees_of(spells))
-    hot = HotKeys.find(legs, "user_id")
+    degrees = materialize(degrees_of(spells))
+    counts = degrees.selectExpr("user_id", "followers + followees AS count")
+    hot = HotKeys.of_counts(counts, "user_id", partitions_for(spells.sparkSession, 2 * spells.count()))
     sized = hot.join(pairs, degrees.selectExpr("user_id AS follower", "followees"), "follower")
     sized = hot.join(sized, degrees.selectExpr("user_id AS followee", "followers"), "followee")
     starts = sized.selectExpr(*PAIR, "followees <= followers AS outgoing")
-    starts = starts.withColumn("user_id", F.expr("if(outgoing, follower, followee)"))
+    starts = materialize(starts.withColumn("user_id", F.expr("if(outgoing, follower, followee)")))
+    legs = KeySet(starts.select("user_id", "outgoing")).keep(edge_ends(spells, *_SPAN), "user_id", "outgoing")
     first_legs = hot.join(legs, starts, ["user_id", "outgoing"]).selectExpr(
         *PAIR, *_SPAN, "if(outgoing, other, follower) AS tail", "if(outgoing, followee, other) AS head"
     )
@@ -76,6 +78,7 @@ def follow_origins(follows: DataFrame, events: DataFrame) -> DataFrame:
     )
     ties = pairs.keep(either_way, *PAIR).union(_path_spells(spells, pairs.rows).withColumn("weight", F.lit(_PATH)))
     new = _with_open_weight(asked, ties, PAIR, "ties").where(F.col("ties").bitwiseAND(_OWN) == 0)
-    counted = _with_open_weight(new, spells.withColumn("weight", F.lit(1)), ["followee"], "prior_followers")
+    audiences = KeySet(asked.select("followee")).keep(spells, "followee")
+    counted = _with_open_weight(new, audiences.withColumn("weight", F.lit(1)), ["followee"], "prior_followers")
     decoded = (f"ties & {_REVERSE} > 0 AS returns_follow", f"ties div {_PATH} AS via_users")
     return counted.selectExpr("event_id", *PAIR, *decoded, "prior_followers")

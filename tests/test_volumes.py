@@ -325,3 +325,13 @@ def test_all_topics_share_packed_rounds(spark, ring, row_passes):
     found = ranking.topic_pagerank(ring, profiles, iterations=1).where("user_id < 3")
     assert_rows(found, [(0, 0.15, 0.0, None), (1, 0.85, 0.15, None), (2, 0.0, 0.85, None)])
     assert not row_passes
+
+
+def test_only_audiences_of_newly_followed_users_are_traced(crawl_and_log, monkeypatch):
+    """The pair has its own spell and one path, and user 2 has an old follower and the new one."""
+    sizes, trace = [], origins._with_open_weight
+    monkeypatch.setattr(origins, "_with_open_weight", lambda *given: (sizes.append(given[1].count()), trace(*given))[1])
+    crawl, log = crawl_and_log
+    follow = log.withColumns({"followee": F.col("followee") + 1, "event_kind": F.lit("follow")})
+    assert_rows(origins.follow_origins(crawl, follow), [(1, 0, 2, False, 1, 1)])
+    assert sizes == [2, 2]
