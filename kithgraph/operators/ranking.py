@@ -253,29 +253,28 @@ def personalized_pagerank(
 def hubs_and_authorities(graph: Graph, iterations: int = ITERATIONS) -> DataFrame:
     """``(user_id, authority, hub)`` by Kleinberg's mutual reinforcement; each column sums to 1.
 
-    Scaling commutes with the sums, so the scores are scaled only where they are written anyway.
+    Scaling commutes with the sums, so each pass scales by the total of the pass before it.
     """
     if iterations < 1:
         raise ValueError(f"iterations must be at least 1, got {iterations}")
 
-    def push(links: Links, scores: DataFrame) -> DataFrame:
-        arriving = links.deliver(scores).groupBy(F.col("target").alias("user_id"))
-        return arriving.agg(F.sum("score").alias("score"))
+    def tell(state):
+        return state["score"][:, None], [state["score"].sum()], {}
+
+    def learn(_, received, totals):
+        return {"score": received[:, 0] / totals[0]}
 
     def scaled(loop: Loop, scores: DataFrame) -> DataFrame:
         saved = loop.save(scores, total=F.sum("score"))
         return saved.withColumn("score", F.col("score") / (loop.metrics["total"] or 1.0))
 
-    hubs, loop = graph.vertices.withColumn("score", F.lit(1.0)), Loop()
-    with graph.links() as forward, graph.links(backward=True) as backward:
-        for remaining in reversed(range(iterations)):
-            authorities = push(forward, hubs)
-            if remaining % 3 == 0:
-                authorities = scaled(loop, authorities)
-            hubs = push(backward, authorities)
-        hubs = scaled(Loop(), hubs)
-    scores = graph.vertices.join(authorities.toDF("user_id", "authority"), "user_id", "left")
-    return scores.join(hubs.toDF("user_id", "hub"), "user_id", "left").fillna(0.0, ["authority", "hub"])
+    rule, passes = Rule(tell, learn), 2 * iterations - 1
+    authorities, loop = graph.vertices.withColumn("score", F.lit(1.0)), Loop()
+    with graph.packed(graph.arcs(), graph.arcs(backward=True)) as links:
+        for done in range(0, passes, ROUNDS_PER_SNAPSHOT):
+            authorities = scaled(loop, links.run(authorities, rule, min(ROUNDS_PER_SNAPSHOT, passes - done), done))
+        hubs = scaled(Loop(), links.run(authorities, rule, 1, passes))
+    return authorities.toDF("user_id", "authority").join(hubs.toDF("user_id", "hub"), "user_id")
 
 
 def ranked_vs_followed(graph: Graph, ranks: DataFrame, count: int = TOP_USERS) -> DataFrame:

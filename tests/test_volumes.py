@@ -335,3 +335,10 @@ def test_only_audiences_of_newly_followed_users_are_traced(crawl_and_log, monkey
     follow = log.withColumns({"followee": F.col("followee") + 1, "event_kind": F.lit("follow")})
     assert_rows(origins.follow_origins(crawl, follow), [(1, 0, 2, False, 1, 1)])
     assert sizes == [2, 2]
+
+
+def test_hub_scores_travel_packed_in_both_directions(spark, row_passes):
+    graph = Graph(spark.createDataFrame([(1, 3), (2, 3), (2, 4)], "follower long, followee long"))
+    found = ranking.hubs_and_authorities(graph, iterations=2)
+    assert_rows(found, [(1, 0.0, 5 / 13), (2, 0.0, 8 / 13), (3, 5 / 8, 0.0), (4, 3 / 8, 0.0)])
+    assert not row_passes
