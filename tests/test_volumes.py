@@ -342,3 +342,13 @@ def test_hub_scores_travel_packed_in_both_directions(spark, row_passes):
     found = ranking.hubs_and_authorities(graph, iterations=2)
     assert_rows(found, [(1, 0.0, 5 / 13), (2, 0.0, 8 / 13), (3, 5 / 8, 0.0), (4, 3 / 8, 0.0)])
     assert not row_passes
+
+
+def test_lists_are_searched_as_rows_only_on_long_chains(spark, kite, row_passes, monkeypatch):
+    monkeypatch.setattr(paths, "LISTS_PER_PASS", 2)
+    members = [("a", 2), ("a", 1), ("a", 1), ("b", -5), ("c", 50), ("d", 77)]
+    found = paths.hop_distances(kite, spark.createDataFrame(members, "list_name string, user_id long"))
+    hops = {1: 0, 0: 1, 3: 1, 4: 1} | dict.fromkeys(range(100, 140), 2) | {-n: n + 1 for n in range(1, 7)}
+    others = [("a", 2, 0, 2), ("b", -5, 0, -5), ("b", -6, 1, -5), ("c", 50, 0, 50)]
+    assert_rows(found, [*(("a", user, count, 1) for user, count in hops.items()), *others])
+    assert bool(row_passes) == (packed.MOST_ROUNDS == 1)
