@@ -352,3 +352,12 @@ def test_lists_are_searched_as_rows_only_on_long_chains(spark, kite, row_passes,
     others = [("a", 2, 0, 2), ("b", -5, 0, -5), ("b", -6, 1, -5), ("c", 50, 0, 50)]
     assert_rows(found, [*(("a", user, count, 1) for user, count in hops.items()), *others])
     assert bool(row_passes) == (packed.MOST_ROUNDS == 1)
+
+
+def test_only_edges_to_recommended_users_are_shuffled(spark, graph, bytes_per_edge):
+    found = spark.range(1, 50).selectExpr("id AS user_id", "0L AS rec_id")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert bytes_per_edge(lambda: recommend.most_recommended(graph, found)) < 1
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
