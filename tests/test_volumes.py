@@ -361,3 +361,27 @@ def test_only_edges_to_recommended_users_are_shuffled(spark, graph, bytes_per_ed
         assert bytes_per_edge(lambda: recommend.most_recommended(graph, found)) < 1
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_degrees_of_a_large_graph_are_counted_in_bundles(graph, bytes_per_edge, monkeypatch):
+    monkeypatch.setattr(packed, "MANY_EDGES", 0)
+    monkeypatch.setattr(packed, "LINKS_PER_BLOCK", 9_000)
+    assert bytes_per_edge(lambda: Graph._degrees.func(graph).rows) < 6
+    assert_rows(Graph(graph.edges).degrees, graph.degrees.collect())
+
+
+@pytest.fixture
+def few_broadcasts(spark):
+    """As on a large graph, tables with a row per user are too large to be broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_a_hub_costs_no_shuffle_of_all_edges(spark, graph, few_broadcasts, bytes_per_edge):
+    hub = spark.range(3_000).selectExpr("if(id < 5, id, -1L) AS follower", "if(id < 5, -1L, id) AS followee")
+    with_hub = Graph(graph.edges.union(hub)).prepare()
+    prepared = bytes_per_edge(lambda: with_hub.vertices)
+    plain = bytes_per_edge(lambda: neighbourhoods.path_counts(graph, 5, neighbourhoods.by_paths)) - prepared
+    both = bytes_per_edge(lambda: neighbourhoods.path_counts(with_hub, 5, neighbourhoods.by_paths)) - prepared
+    assert both - plain < 1.3 * plain
