@@ -52,21 +52,25 @@ def _rank_rule(ranks: Sequence[str], damping: float) -> Rule:
     return Rule(tell, learn)
 
 
-def _tracking_rule(plain: Rule, tolerance: float) -> Rule:
-    """Also notes the ``change`` of ``page_rank``, and rests once an iteration moved less than ``tolerance``."""
-    share, update = plain.tell, plain.learn
+def _tracking_rule(damping: float, tolerance: float) -> Rule:
+    """Also notes the ``previous`` value of ``page_rank``, and rests once an iteration moved less than ``tolerance``.
+
+    Users keep their rank, so they send only how their shares have changed. The difference of two close
+    doubles is exact and has few significant bits, so the messages shrink as the ranks settle.
+    """
 
     def tell(state):
-        change, previous = state.pop("change"), state["page_rank"]
-        shares, dangling, kept = share(state)
-        return shares * ~state["resting"][:, None], [*dangling, change.sum()], kept | {"page_rank": previous}
+        rank, previous, followees = state["page_rank"], state.pop("previous"), state["followees"]
+        changes = rank / np.maximum(followees, 1) - previous / np.maximum(followees, 1)
+        moved = rank - previous
+        return changes[:, None], [moved[followees == 0].sum(), np.abs(moved).sum()], state
 
     def learn(state, received, totals):
-        previous = state["page_rank"]
-        if totals[-1] < tolerance:
-            return state | {"change": np.zeros_like(previous), "resting": np.ones_like(state["resting"])}
-        state = update(state, received, totals)
-        return state | {"change": np.abs(state["page_rank"] - previous), "rounds": state["rounds"] + 1}
+        previous, restart, started = state["page_rank"], state["page_rank_restart"], state["rounds"] > 0
+        if started.all() and totals[1] < tolerance:
+            return state | {"previous": previous}
+        rank = np.where(started, previous, (1 - damping) * restart) + damping * (received[:, 0] + totals[0] * restart)
+        return state | {"page_rank": rank, "previous": previous, "rounds": state["rounds"] + 1}
 
     return Rule(tell, learn)
 
@@ -82,11 +86,11 @@ class RankIteration:
         if not 0 <= damping < 1:
             raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
         self._restarts = {f"{rank}_restart": chance for rank, chance in restarts.items()}
-        self._rule = _rank_rule(list(restarts), damping)
+        self._rule, self._damping = _rank_rule(list(restarts), damping), damping
 
     def step(self, links: PackedLinks, state: DataFrame, times: int = 1, tolerance: float | None = None) -> DataFrame:
         """The state some iterations later. A ``tolerance`` needs the columns of :func:`_tracked_start`."""
-        rule = self._rule if tolerance is None else _tracking_rule(self._rule, tolerance)
+        rule = self._rule if tolerance is None else _tracking_rule(self._damping, tolerance)
         return links.run(state.withColumns(self._restarts), rule, times).drop(*self._restarts)
 
 
@@ -105,7 +109,11 @@ def even_start(graph: Graph) -> DataFrame:
 
 
 def _tracked_start(graph: Graph) -> DataFrame:
-    return even_start(graph).withColumns({"change": F.lit(math.inf), "rounds": F.lit(0), "resting": F.lit(False)})
+    return even_start(graph).withColumns({"previous": F.lit(0.0), "rounds": F.lit(0)})
+
+
+def _change() -> Column:
+    return F.abs(F.col("page_rank") - F.col("previous"))
 
 
 def _iterate(graph: Graph, iteration: RankIteration, state: DataFrame, iterations: int) -> DataFrame:
@@ -131,7 +139,7 @@ def pagerank_converged(graph: Graph, tolerance: float = 1e-4, damping: float = D
     iteration, state, loop = plain_iteration(graph, damping), _tracked_start(graph), Loop()
     with graph.packed_links as links:
         while graph.vertex_count and loop.metrics.get("change", math.inf) >= tolerance:
-            state = loop.save(iteration.step(links, state, ROUNDS_PER_SNAPSHOT, tolerance), change=F.sum("change"))
+            state = loop.save(iteration.step(links, state, ROUNDS_PER_SNAPSHOT, tolerance), change=F.sum(_change()))
     return state.select("user_id", "page_rank", "rounds")
 
 
@@ -140,7 +148,7 @@ def pagerank_trace(graph: Graph, iterations: int = ITERATIONS, damping: float =
     check_iterations(iterations)
     iteration, state, loop, rows = plain_iteration(graph, damping), _tracked_start(graph), Loop(), []
     dangling = sum_or_zero(F.when(F.col("followees") == 0, F.col("page_rank")))
-    measures = {"moved": F.sum("change"), "most": F.max("change"), "dangling": dangling, "total": F.sum("page_rank")}
+    measures = {"moved": F.sum(_change()), "most": F.max(_change()), "dangling": dangling, "total": F.sum("page_rank")}
     spread = state.agg(dangling).first()[0]
     with graph.packed_links as links:
         for number in range(iterations if graph.vertex_count else 0):

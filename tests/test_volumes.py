@@ -6,6 +6,7 @@ from contextlib import suppress
 from itertools import permutations
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ from kithgraph.operators import (
     sharding,
     sketches,
 )
-from kithgraph.plans import links, packed, scratch, skew
+from kithgraph.plans import links, packed, parcels, scratch, skew
 from kithgraph.queries.ranking import warm_start_drift
 from tests.support import assert_rows
 
@@ -385,3 +386,15 @@ def test_a_hub_costs_no_shuffle_of_all_edges(spark, graph, few_broadcasts, bytes
     plain = bytes_per_edge(lambda: neighbourhoods.path_counts(graph, 5, neighbourhoods.by_paths)) - prepared
     both = bytes_per_edge(lambda: neighbourhoods.path_counts(with_hub, 5, neighbourhoods.by_paths)) - prepared
     assert both - plain < 1.3 * plain
+
+
+def test_links_and_ranks_reach_their_blocks_in_bundles(graph, bytes_per_edge):
+    assert bytes_per_edge(lambda: ranking.pagerank(graph, iterations=1)) < 13
+
+
+def test_settling_ranks_send_only_their_changes():
+    rule, shares = ranking._tracking_rule(0.85, 1e-4), np.random.default_rng(1).random(10_000)
+    state = {"page_rank": shares * (1 + 1e-6), "previous": shares, "followees": np.full(10_000, 3)}
+    sent, _, _ = rule.tell(state)
+    assert (shares / 3 + sent[:, 0] == state["page_rank"] / 3).all()
+    assert len(parcels.wrapping()[0](sent)) < 5.5 * len(shares)
