@@ -38,18 +38,21 @@ def check_iterations(iterations: int) -> None:
 
 
 def _rank_rule(ranks: Sequence[str], damping: float) -> Rule:
-    """Users split each rank over their followees. The totals are the dangling ranks."""
+    """Users split each rank over their followees, and whatever does not arrive that way restarts.
+
+    The totals are the ranks that are split. Ranks sum to 1, so no round needs those of users who follow nobody.
+    """
 
     def tell(state):
         held, followees = np.column_stack([state.pop(rank) for rank in ranks]), state["followees"]
-        return held / np.maximum(followees, 1)[:, None], held[followees == 0].sum(axis=0), state
+        return held / np.maximum(followees, 1)[:, None], [lane[followees > 0].sum() for lane in held.T], state
 
-    def learn(state, received, dangling):
-        for rank, arrived, mass in zip(ranks, received.T, dangling):
-            state[rank] = damping * arrived + (1 - damping + damping * mass) * state[f"{rank}_restart"]
+    def learn(state, received, totals):
+        for rank, arrived, split in zip(ranks, received.T, totals):
+            state[rank] = damping * arrived + (1 - damping * split) * state[f"{rank}_restart"]
         return state
 
-    return Rule(tell, learn)
+    return Rule(tell, learn, forgets=True)
 
 
 def _tracking_rule(damping: float, tolerance: float) -> Rule:
@@ -78,8 +81,8 @@ def _tracking_rule(damping: float, tolerance: float) -> Rule:
 class RankIteration:
     """Synchronous iterations for one or more rank columns that share the edges.
 
-    A state has one row per vertex with ``user_id``, ``followees`` and the rank columns; other numeric and
-    boolean columns are carried along. ``restarts`` gives each rank column's restart chance per row.
+    A state has one row per vertex with ``user_id``, ``followees`` and the rank columns, which each sum to 1; other
+    numeric and boolean columns are carried along. ``restarts`` gives each rank column's restart chance per row.
     """
 
     def __init__(self, restarts: Mapping[str, Column], damping: float = DAMPING):

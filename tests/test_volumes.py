@@ -398,3 +398,13 @@ def test_settling_ranks_send_only_their_changes():
     sent, _, _ = rule.tell(state)
     assert (shares / 3 + sent[:, 0] == state["page_rank"] / 3).all()
     assert len(parcels.wrapping()[0](sent)) < 5.5 * len(shares)
+
+
+def test_users_who_follow_nobody_are_left_out_of_the_middle_rounds(spark, graph, bytes_per_edge):
+    """Three in four edges lead to a user who has no other edge."""
+    ends = spark.range(12 * USERS).selectExpr(f"pmod(xxhash64(id, 1), {USERS}) AS follower", "-1 - id AS followee")
+    dead_ends = Graph(graph.edges.union(ends)).prepare()
+    prepared = bytes_per_edge(lambda: dead_ends.vertices)
+    short = bytes_per_edge(lambda: ranking.pagerank(dead_ends, iterations=5)) - prepared
+    longer = bytes_per_edge(lambda: ranking.pagerank(dead_ends, iterations=10)) - prepared - short
+    assert (longer - short) / 5 < 8
