@@ -408,3 +408,20 @@ def test_users_who_follow_nobody_are_left_out_of_the_middle_rounds(spark, graph,
     short = bytes_per_edge(lambda: ranking.pagerank(dead_ends, iterations=5)) - prepared
     longer = bytes_per_edge(lambda: ranking.pagerank(dead_ends, iterations=10)) - prepared - short
     assert (longer - short) / 5 < 8
+
+
+def test_ranks_and_candidates_share_their_packed_links(spark, ring, monkeypatch):
+    entered, enter = set(), packed.PackedLinks.__enter__
+    monkeypatch.setattr(packed.PackedLinks, "__enter__", lambda self: (entered.add(self), enter(self))[1])
+    profiles = spark.range(6).selectExpr("id AS user_id", "if(id = 2, 0D, 9D - id) AS games", "3D AS movies")
+    _, found = recommend.rank_and_recommend(ring, profiles, iterations=2, topics=["games", "movies"])
+    assert_rows(found, [(0, 0, 9.0), (1, 0, 9.0), (2, 2, 3.0), (3, 3, 6.0), (4, 3, 6.0), (5, 3, 6.0)])
+    assert len(entered) == 1
+
+
+def test_topics_spread_alike_as_columns_and_between_fans(spark, kite, monkeypatch):
+    liked = kite.vertices.selectExpr("user_id", "explode(array('games', 'music', NULL)) AS topic")
+    interests = liked.withColumn("freq", F.expr("double(pmod(xxhash64(user_id, topic), 9))")).where("freq > 1")
+    as_columns = recommend.propagate_candidates(kite, interests, packed.MOST_ROUNDS).collect()
+    monkeypatch.setattr(recommend, "FEW_TOPICS", 0)
+    assert_rows(recommend.propagate_candidates(kite, interests, packed.MOST_ROUNDS), as_columns)
