@@ -425,3 +425,25 @@ def test_topics_spread_alike_as_columns_and_between_fans(spark, kite, monkeypatc
     as_columns = recommend.propagate_candidates(kite, interests, packed.MOST_ROUNDS).collect()
     monkeypatch.setattr(recommend, "FEW_TOPICS", 0)
     assert_rows(recommend.propagate_candidates(kite, interests, packed.MOST_ROUNDS), as_columns)
+
+
+def test_topics_restart_with_the_rank_of_users_who_were_left_out(spark, kite):
+    """Most of the kite's users follow nobody, and one of them is the only fan of movies."""
+    profiles = spark.createDataFrame([(1, 5.0, 0.0), (100, 5.0, 5.0)], "user_id long, games double, movies double")
+    degrees, edges = {row.user_id: row.followees for row in kite.degrees.collect()}, kite.edges.collect()
+    expected = []
+    for fans in ((1, 100), (100,)):
+        ranks = restart = {user: (user in fans) / len(fans) for user in degrees}
+        for _ in range(5):
+            mass, before = sum(rank for user, rank in ranks.items() if not degrees[user]), ranks
+            ranks = {user: (0.15 + 0.85 * mass) * chance for user, chance in restart.items()}
+            for follower, followee in edges:
+                ranks[followee] += 0.85 * before[follower] / degrees[follower]
+        expected.append(ranks)
+    found = ranking.topic_pagerank(kite, profiles, iterations=5, topics=["games", "movies"])
+    assert_rows(found, [(user, expected[0][user], expected[1][user]) for user in degrees])
+
+
+def test_topic_ranks_are_shuffled_in_few_bytes(spark, graph, bytes_per_edge):
+    profiles = spark.range(0, USERS, 3).selectExpr("id AS user_id", "5D AS games", "id % 6D AS movies", "0D AS music")
+    assert bytes_per_edge(lambda: ranking.topic_pagerank(graph, profiles, iterations=1)) < 20
