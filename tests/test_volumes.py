@@ -447,3 +447,8 @@ def test_topics_restart_with_the_rank_of_users_who_were_left_out(spark, kite):
 def test_topic_ranks_are_shuffled_in_few_bytes(spark, graph, bytes_per_edge):
     profiles = spark.range(0, USERS, 3).selectExpr("id AS user_id", "5D AS games", "id % 6D AS movies", "0D AS music")
     assert bytes_per_edge(lambda: ranking.topic_pagerank(graph, profiles, iterations=1)) < 20
+
+
+def test_sketches_of_a_large_graph_travel_packed(graph, bytes_per_edge, monkeypatch):
+    monkeypatch.setattr(packed, "MANY_EDGES", 0)
+    assert bytes_per_edge(lambda: sketches.approx_reach(graph)) < 100
