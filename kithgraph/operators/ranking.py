@@ -89,7 +89,7 @@ class RankIteration:
         if not 0 <= damping < 1:
             raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
         self._restarts = {f"{rank}_restart": chance for rank, chance in restarts.items()}
-        self._rule, self._damping = _rank_rule(list(restarts), damping), damping
+        self._rule, self._damping, self.width = _rank_rule(list(restarts), damping), damping, len(restarts)
 
     def step(self, links: PackedLinks, state: DataFrame, times: int = 1, tolerance: float | None = None) -> DataFrame:
         """The state some iterations later. A ``tolerance`` needs the columns of :func:`_tracked_start`."""
@@ -123,7 +123,7 @@ def _iterate(graph: Graph, iteration: RankIteration, state: DataFrame, iteration
     """The state after a fixed number of iterations."""
     check_iterations(iterations)
     loop = Loop()
-    with graph.packed_links as links:
+    with graph.packed_for(iterations * iteration.width) as links:
         for done in range(0, iterations if graph.vertex_count else 0, ROUNDS_PER_SNAPSHOT):
             state = loop.save(iteration.step(links, state, min(ROUNDS_PER_SNAPSHOT, iterations - done)))
     return state
@@ -140,7 +140,8 @@ def pagerank_converged(graph: Graph, tolerance: float = 1e-4, damping: float = D
     if tolerance < NOISE_FLOOR:
         raise ValueError(f"a tolerance below {NOISE_FLOOR} may never be met in double precision")
     iteration, state, loop = plain_iteration(graph, damping), _tracked_start(graph), Loop()
-    with graph.packed_links as links:
+    likely_rounds = math.log(tolerance, damping) if damping else 1
+    with graph.packed_for(likely_rounds) as links:
         while graph.vertex_count and loop.metrics.get("change", math.inf) >= tolerance:
             state = loop.save(iteration.step(links, state, ROUNDS_PER_SNAPSHOT, tolerance), change=F.sum(_change()))
     return state.select("user_id", "page_rank", "rounds")
@@ -217,9 +218,10 @@ def topic_pagerank(
 
     All topics share each pass over the edges. A topic without fans has null ranks.
     """
-    users = graph.degrees.join(merge_profiles(profiles, topics), "user_id", "left")
+    likes = profiles.select("user_id", *(is_interested(topic, threshold).alias(topic) for topic in topics))
+    users = graph.degrees.join(merge_profiles(likes, topics), "user_id", "left")
     flagged = Snapshot(
-        users.select("user_id", "followees", *(is_interested(topic, threshold).alias(topic) for topic in topics)),
+        users.select("user_id", "followees", *(F.coalesce(topic, F.lit(False)).alias(topic) for topic in topics)),
         **{topic: F.count_if(topic) for topic in topics},
     )
     fans = flagged.metrics

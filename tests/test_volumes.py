@@ -449,6 +449,19 @@ def test_topic_ranks_are_shuffled_in_few_bytes(spark, graph, bytes_per_edge):
     assert bytes_per_edge(lambda: ranking.topic_pagerank(graph, profiles, iterations=1)) < 20
 
 
+def test_ranks_that_stay_within_a_community_are_shuffled_once_per_user(spark, graph, bytes_per_edge, monkeypatch):
+    """Circles of twenty users with scattered ids, in which everyone follows about eight others."""
+    monkeypatch.setattr(packed, "LINKS_WORTH_A_TASK", 10)
+    member = f"id % {USERS}"
+    ends = f"xxhash64({member})", f"xxhash64({member} - id % 20 + pmod(xxhash64(id, 1), 20))"
+    circles = Graph(spark.range(10 * USERS).selectExpr(*ends).toDF("follower", "followee")).prepare()
+    likes = (f"double(pmod(xxhash64(user_id, '{topic}'), 6)) AS {topic}" for topic in ("games", "movies", "music"))
+    profiles = circles.vertices.selectExpr("user_id", *likes)
+    prepared = bytes_per_edge(lambda: circles.vertices)
+    shuffled = (bytes_per_edge(lambda: ranking.topic_pagerank(circles, profiles)) - prepared) * graph.edge_count
+    assert shuffled / circles.edge_count < 100
+
+
 def test_sketches_of_a_large_graph_travel_packed(graph, bytes_per_edge, monkeypatch):
     monkeypatch.setattr(packed, "MANY_EDGES", 0)
     assert bytes_per_edge(lambda: sketches.approx_reach(graph)) < 100
